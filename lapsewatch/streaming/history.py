@@ -1,0 +1,20 @@
+"""Memory of earlier micro-batches for streams that may drop nothing, however late it comes.
+
+Without a watermark, Spark's own joins and deduplication would hold every row ever seen in the
+state store. Here those rows lie in Parquet, and a batch reads only the days that it can match.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewatch.sources.stored import StoredTable
+
+
+def earlier_rows(history: StoredTable, batch: DataFrame, reach_days: int = 0) -> DataFrame:
+    """The stored rows whose `day`, a day number, is within `reach_days` of the days of `batch`."""
+    if not history.exists():
+        return batch.limit(0)
+    first, last = batch.select(F.min("day"), F.max("day")).first()
+    if first is None:
+        return batch.limit(0)
+    return history.read().where(F.col("day").between(first - reach_days, last + reach_days))
