@@ -1,4 +1,4 @@
-"""Customer-retention analytics on Spark: raw shop data in, features, churn models and reports out."""
+"""Customer-retention analytics on Spark: from raw shop data to churn scores and reports."""
 
 from lapsewatch.spec import FeatureSpec
 

@@ -30,7 +30,9 @@ def coefficients(model: ChurnModel, train: DataFrame) -> DataFrame:
     return small_table(train.sparkSession, rows, schema)
 
 
-def risk_reasons(model: ChurnModel, train: DataFrame, examples: DataFrame, top: int = 3) -> DataFrame:
+def risk_reasons(
+    model: ChurnModel, train: DataFrame, examples: DataFrame, top: int = 3
+) -> DataFrame:
     """Each example's `top` features by how far they raise a logistic model's log-odds of leaving.
 
     A contribution is the coefficient times the feature's distance from its mean in `train`.

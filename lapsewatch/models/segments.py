@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.labels import DEFAULT_SEED
@@ -67,12 +67,14 @@ def fill_empty_segments(assigned: DataFrame, empty: Sequence[int]) -> DataFrame:
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size, share of leavers and centre, in standard deviations from the mean."""
     return segmented.groupBy("segment").agg(
-        F.expr("count(*) AS customers"),
-        F.expr("avg(label) AS leaver_share"),
-        *(F.expr(f"avg({name}) AS centre_{name}") for name in COORDINATES),
+        F.expr("count(*) AS customers"), F.expr("avg(label) AS leaver_share"), *_centre()
     )
 
 
+def _centre() -> list[Column]:
+    return [F.expr(f"avg({name}) AS centre_{name}") for name in COORDINATES]
+
+
 def _scaled_points(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """The coordinates on a signed log scale, which tames shared accounts, then standardised."""
     values = {name: f"features[{features.index(name)}]" for name in COORDINATES}
@@ -83,20 +85,20 @@ def _scaled_points(examples: DataFrame, features: Sequence[str]) -> DataFrame:
             *(f"signum({value}) * log1p(abs({value})) AS {name}" for name, value in values.items()),
         )
     )
-    moments = logged.selectExpr(*(f"array(avg({c}), stddev_samp({c}))" for c in COORDINATES)).first()
+    moments = logged.selectExpr(*(f"array(avg({c}), stddev_samp({c}))" for c in COORDINATES))
     return logged.selectExpr(
         "customer_id",
         "label",
         *(
             f"({name} - ({mean!r}D)) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
-            for name, (mean, deviation) in zip(COORDINATES, moments)
+            for name, (mean, deviation) in zip(COORDINATES, moments.first())
         ),
     )
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in COORDINATES)
-    one_row_per_segment = F.broadcast(segment_profiles(assigned))
+    one_row_per_segment = F.broadcast(assigned.groupBy("segment").agg(*_centre()))
     return assigned.join(one_row_per_segment, "segment").selectExpr(
         *assigned.columns, f"sqrt({squares}) AS distance"
     )

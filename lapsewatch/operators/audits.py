@@ -21,11 +21,12 @@ def input_quality(
     accounts: DataFrame, receipts: DataFrame, returns: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """One row per activity table, counting repeats, bad keys, bad times and negative amounts."""
-    checks = [
-        partial(_quality, accounts, "receipt_lines", receipts, "signal_date", ["item_qty", "price"]),
-        partial(_quality, accounts, "return_lines", returns, "signal_date", ["item_qty"]),
-        partial(_quality, accounts, "web_sessions", sessions, "start_time", SESSION_COUNTERS),
+    tables = [
+        ("receipt_lines", receipts, "signal_date", ["item_qty", "price"]),
+        ("return_lines", returns, "signal_date", ["item_qty"]),
+        ("web_sessions", sessions, "start_time", SESSION_COUNTERS),
     ]
+    checks = [partial(_quality, accounts, *table) for table in tables]
     return reduce(DataFrame.unionByName, concurrently(accounts.sparkSession, checks))
 
 

@@ -23,7 +23,9 @@ def name_of_slot(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(repr, features))})[slot] AS feature")
 
 
-def feature_coverage(purchase: DataFrame, browsing: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_coverage(
+    purchase: DataFrame, browsing: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Accounts and their churn rate by the first cause that keeps them out of training."""
     return (
         purchase.join(browsing, "customer_id", "left")

@@ -31,48 +31,48 @@ def feature_snapshots(
     """Each account's main features as they stood at the midnight that begins each of `dates`.
 
     An account appears from the first date after its creation. Every activity row is added to the
-    first snapshot that covers it, and later snapshots follow as running sums, so activity is
-    never repeated per date.
+    first snapshot that covers it, later snapshots follow as running sums, and those without new
+    activity are filled in last. So no shuffle carries a row once per date.
     """
     dates = sorted(set(dates))
     if not dates:
         raise ValueError("at least one snapshot date is needed")
 
-    def first_snapshot(moment: str) -> str:
-        cases = " ".join(f"WHEN {moment} < TIMESTAMP_NTZ '{d}' THEN DATE '{d}'" for d in dates)
-        return f"CASE {cases} END AS snapshot_date"
+    def contribution(rows: DataFrame, moment: str, *measures: str) -> DataFrame:
+        is_before = [f"{moment} < TIMESTAMP_NTZ '{day}'" for day in dates]
+        cases = " ".join(f"WHEN {test} THEN {step}" for step, test in enumerate(is_before))
+        covered = rows.where(f"customer_id IS NOT NULL AND {is_before[-1]}")
+        return covered.selectExpr("customer_id", f"CASE {cases} END AS step", *measures)
 
-    every_date = ", ".join(f"DATE '{day}'" for day in dates)
     contributions = [
-        receipts.selectExpr("customer_id", first_snapshot("signal_date"), "price", "item_qty"),
-        order_times(receipts.where("price IS NOT NULL")).selectExpr(
-            "customer_id", first_snapshot("ordered_at"), "1 AS orders"
-        ),
-        returns.where("return_id IS NOT NULL").selectExpr(
-            "customer_id", first_snapshot("signal_date"), "1 AS returns"
-        ),
-        sessions.selectExpr(
-            "customer_id",
-            first_snapshot("start_time"),
+        contribution(accounts, "date_created", "1 AS openings"),
+        contribution(receipts, "signal_date", "price", "item_qty"),
+        contribution(order_times(receipts.where("price IS NOT NULL")), "ordered_at", "1 AS orders"),
+        contribution(returns.where("return_id IS NOT NULL"), "signal_date", "1 AS returns"),
+        contribution(
+            sessions,
+            "start_time",
             "1 AS sessions",
             "page_view_count AS page_views",
             "CAST(page_view_count IS NOT NULL AS INT) AS measured_sessions",
         ),
-        accounts.selectExpr("*", f"explode(array({every_date})) AS snapshot_date")
-        .where("CAST(date_created AS DATE) < snapshot_date")
-        .selectExpr("customer_id", "snapshot_date", "1 AS open_dates"),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contributions)
-    keys, measures = stacked.columns[:2], stacked.columns[2:]
-    so_far = "OVER (PARTITION BY customer_id ORDER BY snapshot_date)"
+    measures = stacked.drop("customer_id", "step").columns
+    by_step = "OVER (PARTITION BY customer_id ORDER BY step)"
+    every_date = ", ".join(f"DATE '{day}'" for day in dates)
     return (
-        stacked.dropna(subset=keys)
-        .groupBy(*keys)
+        stacked.groupBy("customer_id", "step")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
-        .selectExpr(*keys, *(f"sum({name}) {so_far} AS {name}" for name in measures))
-        .where("open_dates > 0")
         .selectExpr(
-            "snapshot_date",
+            "customer_id",
+            "step",
+            f"lead(step, 1, {len(dates)}) {by_step} AS next_step",
+            *(f"sum({name}) {by_step} AS {name}" for name in measures),
+        )
+        .where("openings > 0")
+        .selectExpr(
+            f"explode(slice(array({every_date}), step + 1, next_step - step)) AS snapshot_date",
             "customer_id",
             "CAST(price AS DOUBLE) AS sum_orders",
             "item_qty AS sum_item_qty",

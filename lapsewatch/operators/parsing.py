@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def drop_superseded(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Of the accepted lines that share the feed's key, keep the last delivered. Rejects all stay."""
+    """Of the accepted lines that share the feed's key, keep the last delivered. Rejects stay."""
     if feed.key is None:
         return parsed
     identity = F.expr(f"if(reason IS NULL, {feed.key}, line_id)")
@@ -80,6 +80,15 @@ def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.where("outcome = 'accepted'").select("line_id", *feed.schema.names)
 
 
+def read_accepted(lines: DataFrame, feed: Feed) -> DataFrame:
+    """`accepted_rows` straight from raw lines, for reading a delivery without loading it."""
+    row = ", ".join(["line_id", *feed.schema.names])
+    # A filter would be pushed below the parsing and repeat it for every field; a generator is not.
+    return parse_lines(lines, feed).selectExpr(
+        f"inline(if(reason IS NULL, array(struct({row})), NULL))"
+    )
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The refused lines as they were delivered, with file name and reason."""
     return parsed.where("outcome = 'rejected'").select(*REJECTED_COLUMNS)

@@ -18,7 +18,7 @@ from lapsewatch.functions.numbers import money_total, or_zero, ratio_or_zero
 from lapsewatch.operators.accounts import of_known_customers
 from lapsewatch.operators.orders import RECEIPT_KEY
 from lapsewatch.operators.skew import hot_keys, salted_join
-from lapsewatch.runtime import concurrently
+from lapsewatch.runtime import concurrently, materialize
 from lapsewatch.spec import FeatureSpec
 
 LINE_KEY = (*RECEIPT_KEY, "product_code", "is_uncoded")
@@ -37,19 +37,38 @@ def with_line_key(lines: DataFrame) -> DataFrame:
 
 def return_statistics(receipts: DataFrame, returns: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Counts and sums of the return lines of every customer who has any."""
-    totals = returns.groupBy("customer_id").agg(
-        *(F.expr(f"count_if(source_id = {c}) AS source_id_{c}") for c in spec.return_sources),
-        # A shared account's ids add up to more than 64 bits.
-        F.expr("CAST(sum(CAST(return_id AS DECIMAL(28, 0))) AS DOUBLE) AS sum_returns"),
-        F.expr("count(return_id) AS corrected_sum_returns"),
-    )
-    returned_receipts = (
-        _distinct_line_keys(receipts)
-        .join(_distinct_line_keys(returns.where("return_id IS NOT NULL")), [*LINE_KEY], "left_semi")
+    return (
+        returns.select("customer_id", "source_id", "return_id")
+        .unionByName(returned_receipts(receipts, returns), allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.expr("count(DISTINCT receipt_id) AS receipts_with_returns"))
+        .agg(
+            *(F.expr(f"count_if(source_id = {c}) AS source_id_{c}") for c in spec.return_sources),
+            # A shared account's ids add up to more than 64 bits.
+            F.expr("CAST(sum(CAST(return_id AS DECIMAL(28, 0))) AS DOUBLE) AS sum_returns"),
+            F.expr("count(return_id) AS corrected_sum_returns"),
+            F.expr("count(receipt_id) AS receipts_with_returns"),
+        )
+    )
+
+
+def returned_receipts(receipts: DataFrame, returns: DataFrame) -> DataFrame:
+    """The receipts with a product, coded or not, that their buyer sent back in a parcel.
+
+    Grouping both kinds of line together finds them without a join: nothing is sorted, and copies
+    of a line collapse before the shuffle.
+    """
+    keys = (*RECEIPT_KEY, "product_id")
+    bought = receipts.selectExpr(*keys, "false AS is_return")
+    sent_back = returns.where("return_id IS NOT NULL").selectExpr(*keys, "true AS is_return")
+    return (
+        bought.union(sent_back)
+        .where("customer_id IS NOT NULL AND receipt_id IS NOT NULL")
+        .groupBy(*keys)
+        .agg(F.expr("min(is_return) != max(is_return) AS has_both"))
+        .where("has_both")
+        .select(*RECEIPT_KEY)
+        .distinct()
     )
-    return totals.join(returned_receipts, "customer_id", "left")
 
 
 def with_return_features(buyers: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -133,40 +152,40 @@ def product_return_rates(receipts: DataFrame, returns: DataFrame) -> DataFrame:
     keys = [*RECEIPT_KEY, "product_id"]
     sold = (
         receipts.where("product_id IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("lines"), F.sum("price").alias("value"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("lines_sold"))
     )
     sent_back = returns.dropna(subset=[*keys, "return_id"])
-    returned = sent_back.select(*keys).distinct().withColumn("is_returned", F.lit(True))
-    rates = (
-        sold.join(returned, keys, "left")
-        .groupBy("product_id")
-        .agg(
-            F.expr("sum(lines) AS lines_sold"),
-            F.expr("sum(if(is_returned, lines, 0)) AS lines_returned"),
-            money_total(F.expr("if(is_returned, value, NULL)")).alias("returned_value"),
-        )
+    # Both the rates and the reasons need this, and it takes the only shuffle of all receipt lines.
+    matched = materialize(
+        receipts.groupBy(*keys)
+        .agg(F.count("*").alias("lines"), F.sum("price").alias("value"))
+        .join(sent_back.select(*keys).distinct(), keys, "left_semi")
+    )
+    returned = matched.groupBy("product_id").agg(
+        F.sum("lines").alias("lines_returned"), money_total("value").alias("returned_value")
     )
 
     explained = sent_back.where("return_reason != ''").select(*keys, "return_reason")
     top_reasons = (
-        salted_join(explained, sold, keys, "left_semi", hot_left=hot_keys(sent_back, keys))
+        salted_join(explained, matched, keys, "left_semi", hot_left=hot_keys(sent_back, keys))
         .groupBy("product_id", "return_reason")
         .count()
         .groupBy("product_id")
         .agg(F.expr("min(struct(-count AS rarity, return_reason)).return_reason AS top_reason"))
     )
-    return rates.join(top_reasons, "product_id", "left").selectExpr(
-        *("product_id", "lines_sold", "lines_returned"),
-        "lines_returned / lines_sold AS return_rate",
-        *("returned_value", "top_reason"),
+    return (
+        sold.join(returned, "product_id", "left")
+        .join(top_reasons, "product_id", "left")
+        .fillna(0, subset=["lines_returned", "returned_value"])
+        .selectExpr(
+            *("product_id", "lines_sold", "lines_returned"),
+            "lines_returned / lines_sold AS return_rate",
+            *("returned_value", "top_reason"),
+        )
     )
 
 
-def _distinct_line_keys(lines: DataFrame) -> DataFrame:
-    return with_line_key(lines.dropna(subset=RECEIPT_KEY)).select(*LINE_KEY).distinct()
-
-
 def _per_returned_receipt(amount: str) -> Column:
     """0 for a buyer who returned nothing, but null where the amount is null or 0 as well."""
     return F.expr(

@@ -64,10 +64,16 @@ def salted_join(
     if hot_right is None:
         return left.join(right, [*keys, *helpers], how).drop(*helpers)
 
-    right, left = _salt(right.withColumn("_found", F.lit(True)), left, hot_right, "_right_salt")
+    if how not in ("inner", "left"):
+        raise ValueError(f"the right side of a {how} join cannot be split")
+    # A null key matches nothing, so it is not worth shuffling, nor copying left rows for.
+    filled = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    copied = hot_right & filled
+    right = right.where(filled).withColumn("_found", F.lit(True))
+    right, left = _salt(right, left, copied, "_right_salt")
     helpers.append("_right_salt")
     # A key that is hot on the right has partners there, so a copy that met none is surplus.
-    joined = left.join(right, [*keys, *helpers], how).where(F.col("_found") | ~hot_right)
+    joined = left.join(right, [*keys, *helpers], how).where(F.col("_found") | ~copied)
     return joined.drop(*helpers, "_found")
 
 

@@ -28,10 +28,7 @@ def publish_indexed_examples(
 def publish_segments(examples: DataFrame, features: Sequence[str], output_dir: str) -> StoredTable:
     """Store each customer's behaviour segment, with a report of the segments' profiles."""
     spark = examples.sparkSession
-    segmented = segments.segment_customers(examples, features)
-    table = StoredTable(spark, f"{output_dir}/segments", schema=segmented.schema)
-    with table.new_version() as folder:
-        segmented.write.parquet(folder)
-        stored = spark.read.schema(segmented.schema).parquet(folder)
+    table = StoredTable(spark, f"{output_dir}/segments")
+    with table.replacing(segments.segment_customers(examples, features)) as (stored, folder):
         write_report(spark, folder, {"segments": segments.segment_profiles(stored)})
     return table

@@ -70,15 +70,16 @@ def run_experiment(
     training: Training = Training(),
     *,
     from_files: bool = False,
+    mode: str = "ignore",
 ) -> Experiment:
-    """The whole chain from a data folder to a report.
+    """The whole chain from a data folder, through both stored feature tables, to a report.
 
-    Feature tables that are already finished in `output_dir` are used as they are, and missing ones
-    are built first. So several experiments share them, and a stopped run resumes. After the inputs
-    or `spec` change, rebuild them with `build_feature_tables`.
+    `mode` is the write mode of the feature tables. By default, finished ones in `output_dir` are
+    used as they are, so experiments share them and a stopped run resumes. Pass "overwrite" after
+    the inputs or `spec` have changed.
     """
     store = build_feature_tables(
-        spark, data_dir, output_dir, spec, from_files=from_files, export_text=False, mode="ignore"
+        spark, data_dir, output_dir, spec, from_files=from_files, export_text=False, mode=mode
     )
     dataset = training.dataset(store, spec)
     model = fit_dataset(training.kind, dataset, training.balance)
@@ -87,10 +88,8 @@ def run_experiment(
     else:
         description = inspection.tree_size(spark, model)
 
-    scored = model.score(dataset.test()).select(*SCORE_COLUMNS)
-    with StoredTable(spark, f"{output_dir}/experiments/{training.run_name}").new_version() as folder:
-        scored.write.parquet(folder)
-        scores = spark.read.schema(scored.schema).parquet(folder)
+    output = StoredTable(spark, f"{output_dir}/experiments/{training.run_name}")
+    with output.replacing(model.score(dataset.test()).select(*SCORE_COLUMNS)) as (scores, folder):
         sections = {
             "class_counts": dataset.class_counts(),
             "model": description,
@@ -102,6 +101,16 @@ def run_experiment(
     return Experiment(model, scores, report)
 
 
+def publish_tree_rules(dataset: Dataset, output_dir: str) -> StoredTable:
+    """Fit the decision tree and store it as a table of rules, with a report of its size."""
+    spark = dataset.examples.sparkSession
+    model = fit_dataset("tree", dataset)
+    rules = StoredTable(spark, f"{output_dir}/tree_rules")
+    with rules.replacing(inspection.tree_nodes(spark, model)) as (_, folder):
+        write_report(spark, folder, {"model": inspection.tree_size(spark, model)})
+    return rules
+
+
 def preview(model: ChurnModel, examples: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first few examples by customer, scored and with their features."""
     return model.score(examples.orderBy("customer_id").limit(rows))

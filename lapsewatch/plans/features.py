@@ -1,7 +1,6 @@
 """Building and publishing the feature tables that training and scoring load."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -21,19 +20,24 @@ from lapsewatch.spec import FeatureSpec
 
 PURCHASE_TABLE = "purchase_features"
 SESSION_TABLE = "session_features"
+FEATURE_TABLES = (PURCHASE_TABLE, SESSION_TABLE)
 
 _FEEDS_OF = {PURCHASE_TABLE: PURCHASE_FEEDS, SESSION_TABLE: (CUSTOMER_FEED, SESSION_FEED)}
 
 
-@dataclass(frozen=True)
 class FeatureStore:
     """Where the two feature tables and their text exports lie within an output folder."""
 
-    spark: SparkSession
-    output_dir: str
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.spark = spark
+        self.output_dir = output_dir
+        self._tables = {
+            name: StoredTable(spark, f"{output_dir}/{name}", key=["customer_id"])
+            for name in FEATURE_TABLES
+        }
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", key=["customer_id"])
+        return self._tables[name]
 
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.output_dir}/{name}_text")
@@ -48,7 +52,7 @@ def build_feature_tables(
     data_dir: str,
     output_dir: str,
     spec: FeatureSpec,
-    tables: Sequence[str] = (PURCHASE_TABLE, SESSION_TABLE),
+    tables: Sequence[str] = FEATURE_TABLES,
     *,
     from_files: bool = False,
     export_text: bool = True,
@@ -84,14 +88,10 @@ def build_feature_tables(
     }
 
     def publish(name: str) -> None:
-        rows = compute[name]()
-        # The table is marked finished last, so a finished table implies a finished export.
-        with store.table(name).new_version() as folder:
-            rows.write.parquet(folder)
+        with store.table(name).replacing(compute[name]()) as (stored, _):
             if export_text:
-                with store.export(name).new_version() as text_folder:
-                    stored = spark.read.schema(rows.schema).parquet(folder)
-                    write_text(stored, text_folder, sort_by="customer_id")
+                with store.export(name).new_version() as folder:
+                    write_text(stored, folder, sort_by="customer_id")
 
     concurrently(spark, [partial(publish, name) for name in due])
     return store

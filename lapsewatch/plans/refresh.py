@@ -7,12 +7,12 @@ the output folder, and the customers it touches are recomputed from their summar
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import midnight
-from lapsewatch.operators.accounts import of_known_customers
 from lapsewatch.operators.feature_table import assemble_purchase_features
 from lapsewatch.operators.orders import (
     RECEIPT_KEY,
@@ -21,6 +21,7 @@ from lapsewatch.operators.orders import (
     receipt_totals,
 )
 from lapsewatch.operators.returns import return_statistics
+from lapsewatch.operators.skew import hot_keys, salted_join
 from lapsewatch.plans.features import PURCHASE_TABLE, FeatureStore
 from lapsewatch.runtime import concurrently, materialize
 from lapsewatch.sources.stored import StoredTable
@@ -51,18 +52,23 @@ class PurchaseRefresh:
         if self.features.has_batch(batch):
             return
         self._summarise(batch, receipts, returns)
-        summaries = [table.read() for table in (self._totals, self._bought, self._returned)]
-        if self.features.exists():
+        totals, bought, returned = self._totals.read(), self._bought.read(), self._returned.read()
+        is_first = self.features.last_batch() < 0
+        if not is_first:
             accounts = materialize(accounts.join(self._touched(batch), "customer_id", "left_semi"))
-            summaries = [of_known_customers(summary, accounts) for summary in summaries]
-        totals, bought, returned = summaries
+            hot = hot_keys(bought.unionByName(returned, allowMissingColumns=True), ["customer_id"])
+            totals, bought, returned = (
+                salted_join(summary, accounts, ["customer_id"], "left_semi", hot_left=hot)
+                for summary in (totals, bought, returned)
+            )
         rows = assemble_purchase_features(
             accounts,
             order_statistics(merge_receipt_totals(totals), self.spec),
             return_statistics(bought, returned, self.spec),
             self.spec,
         )
-        self.features.add(rows.withColumn("last_batch", F.lit(batch)), batch)
+        store = self.features.replace if is_first else self.features.add
+        store(rows.withColumn("last_batch", F.lit(batch)), batch)
         self.features.compact()
         self._totals.compact(merge_receipt_totals)
         self._bought.compact(DataFrame.distinct)
@@ -98,14 +104,15 @@ def refresh_purchase_features(
     """
     shop = ShopTables(spark, data_dir)
     refresh = PurchaseRefresh(spark, output_dir, spec)
-    for batch in range(len(batch_starts) + 1):
-        in_batch = _batch_number(batch_starts) == batch
+    for batch, (start, end) in enumerate(pairwise([None, *sorted(batch_starts), None])):
+        in_batch = _dated_between(start, end)
         refresh.apply(
             batch, shop.accounts, shop.receipts.where(in_batch), shop.returns.where(in_batch)
         )
     return refresh.features
 
 
-def _batch_number(batch_starts: Sequence[date]) -> Column:
-    reached = ((F.col("signal_date") >= midnight(start)).cast("int") for start in batch_starts)
-    return F.coalesce(sum(reached, F.lit(0)), F.lit(len(batch_starts)))
+def _dated_between(start: date | None, end: date | None) -> Column:
+    moment = F.col("signal_date")
+    has_begun = moment >= midnight(start) if start else F.lit(True)
+    return has_begun & (moment < midnight(end)) if end else has_begun | moment.isNull()

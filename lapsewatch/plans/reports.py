@@ -31,5 +31,5 @@ def format_report(report: Report) -> str:
     lines = []
     for title, rows in report.items():
         lines.append(title)
-        lines += ["  " + "  ".join(f"{name}={value}" for name, value in row.items()) for row in rows]
+        lines += ["".join(f"  {name}={value}" for name, value in row.items()) for row in rows]
     return "\n".join(lines)

@@ -15,7 +15,7 @@ def train_model(
     spec: FeatureSpec,
     training: Training = Training(balance=True),
 ) -> ChurnModel:
-    """Fit a model to the feature tables in `output_dir` and save it there with its feature order."""
+    """Fit a model to the feature tables in `output_dir` and save it, with its feature order."""
     dataset = training.dataset(FeatureStore(spark, output_dir), spec)
     model = fit_dataset(training.kind, dataset, training.balance)
     with _saved_models(spark, output_dir).new_version() as folder:

@@ -22,7 +22,7 @@ def complete_cases(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC)
 def training_examples(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC, missing: str = "drop"
 ) -> DataFrame:
-    """Labelled examples with the features in fixed slots; `missing` is "drop", "zero" or "error"."""
+    """Labelled examples with features in fixed slots; `missing` is "drop", "zero" or "error"."""
     table = customer_feature_table(spark, data_dir, spec)
     return examples.labelled_examples(table, spec.features, missing)
 

@@ -129,7 +129,7 @@ def monthly_feature_snapshots(
 def recent_activity_features(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC
 ) -> DataFrame:
-    """How recently each account bought and browsed, and how much in the last 30, 90 and 365 days."""
+    """How recently each account bought and browsed, and how much within 30, 90 and 365 days."""
     shop = ShopTables(spark, data_dir)
     return history.recent_activity(shop.accounts, shop.receipts, shop.sessions, spec.as_of)
 

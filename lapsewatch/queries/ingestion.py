@@ -120,7 +120,7 @@ def session_features_from_files(
 
 
 def _scan(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return parsing.accepted_rows(parsing.parse_lines(read_feed(spark, data_dir, feed), feed), feed)
+    return parsing.read_accepted(read_feed(spark, data_dir, feed), feed)
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

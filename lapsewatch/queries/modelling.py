@@ -30,7 +30,7 @@ def decision_tree_experiment(
 def boosted_trees_experiment(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC, balance: bool = False
 ) -> DataFrame:
-    """Train and report on gradient-boosted trees; return their scores for the held-out customers."""
+    """Train and report on boosted trees; return their scores for the held-out customers."""
     return _experiment(spark, data_dir, spec, Training("boosted", balance))
 
 
@@ -109,7 +109,8 @@ def customer_risk_reasons(
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     """The decision tree as readable rules, with the training customers that reach each node."""
-    return inspection.tree_nodes(spark, fit_dataset("tree", _dataset(spark, data_dir, spec)))
+    dataset = _dataset(spark, data_dir, spec)
+    return experiments.publish_tree_rules(dataset, fresh_folder(spark, "experiment")).read()
 
 
 def tree_model_summary(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:

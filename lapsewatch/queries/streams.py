@@ -20,7 +20,7 @@ from lapsewatch.streaming.traffic import start_activity_periods, start_daily_act
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw lines as they arrive; return the ledger of lines accepted and refused per file."""
+    """Load the raw lines as they arrive; return the ledger of what became of each file."""
     return start_delivery(spark, data_dir, fresh_folder(spark, "stream")).finish()
 
 

@@ -56,7 +56,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that a lost executor cannot take them along."""
+    """Compute `rows` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

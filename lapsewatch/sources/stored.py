@@ -92,7 +92,7 @@ class VersionedFolder:
         ]
 
     def _finished(self) -> Iterator[Version]:
-        """Finished versions, newest first. Markers are looked up only as far as the caller reads."""
+        """Finished versions, newest first. Markers are checked only as far as the caller reads."""
         return (v for v in reversed(self._versions()) if self.files.exists(f"{v.path}/{_MARKER}"))
 
 
@@ -129,6 +129,15 @@ class StoredTable(VersionedFolder):
         with self.new_version(full=True, batch=batch) as folder:
             self._write(rows, folder)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
+        """Like `replace`, but in effect only if the block, given the stored rows and their folder,
+        completes. Exports and reports made in the block are thus never missing from a version.
+        """
+        with self.new_version() as folder:
+            self._write(rows, folder)
+            yield self._scan([folder]).drop("version"), folder
+
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store one batch's rows and no others. Adding a batch a second time changes nothing."""
         if not self.has_batch(batch):
@@ -177,11 +186,18 @@ class PartitionedTable(StoredTable):
             for value in values:
                 self.files.make_folder(f"{folder}/{self.partition_by}={value}")
 
+    def live_folders(self) -> list[str]:
+        """The versions that hold the current content of at least one partition."""
+        return sorted(set(self._holders().values()))
+
     def read(self) -> DataFrame:
-        newest = {
-            name: f"{folder}/{name}"
-            for folder in self.live_folders()
+        partitions = (f"{folder}/{name}" for name, folder in self._holders().items())
+        return self._scan(partitions).drop("version")
+
+    def _holders(self) -> dict[str, str]:
+        return {
+            name: folder
+            for folder in super().live_folders()
             for name in self.files.names(folder)
             if name.startswith(f"{self.partition_by}=")
         }
-        return self._scan(newest.values()).drop("version")

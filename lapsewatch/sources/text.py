@@ -13,7 +13,7 @@ MAX_SORTED_FILES = 100_000
 
 
 def write_text(rows: DataFrame, folder: str, sort_by: str | None = None) -> None:
-    """Write part files into a new folder; with `sort_by`, rows ascend through them in name order."""
+    """Write part files to a new folder; with `sort_by`, rows ascend through them in name order."""
     if sort_by is not None:
         if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_FILES:
             rows = rows.repartitionByRange(MAX_SORTED_FILES, sort_by).sortWithinPartitions(sort_by)
@@ -28,7 +28,7 @@ def read_text(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
 
 
 def read_text_with_positions(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """`read_text` plus `export_position`: the row's place, from 1, through the files in name order."""
+    """`read_text` plus `export_position`: the row's place, from 1, with files in name order."""
     rows = read_text(spark, folder, schema).selectExpr(
         "*",
         "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"

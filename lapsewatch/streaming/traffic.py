@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.digests import row_digest
 from lapsewatch.operators.traffic import SPELL_GAP_DAYS, activity_periods
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
@@ -37,9 +38,8 @@ def start_daily_activity(
         daily.add(new_totals(daily, increments), number)
 
     sessions = ShopTables(spark, data_dir).stream("web_sessions", pace.files_per_batch)
-    whole_row = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     visits = sessions.where("start_time IS NOT NULL").select(
-        F.unhex(F.sha2(whole_row, 256)).alias("digest"),
+        row_digest(sessions.schema).alias("digest"),
         F.expr("unix_date(to_date(start_time)) AS day"),
         "site",
         F.expr("page_view_count AS page_views"),

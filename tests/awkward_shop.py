@@ -125,8 +125,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     receipts = with_repeats([receipt_line() for _ in range(700)])
     returns = with_repeats([return_line(pick(receipts)) for _ in range(250)])
     sessions = with_repeats([session() for _ in range(700)])
-    sessions += [row | {"start_time": datetime(2016, 5, 5) + n * _TICK} for n, row in
-                 enumerate([sessions[0]] * 3)]
+    sessions += [sessions[0] | {"start_time": datetime(2016, 5, 5) + n * _TICK} for n in range(3)]
     stayer = next(row["customer_id"] for row in accounts if row["churn_label"] == 1)
     one_class_run = {"customer_id": stayer, "run_name": "solo", "prediction": 0, "probability": 0.2}
     delivered = {

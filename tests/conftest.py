@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from lapsewatch.runtime import build_session
+from tests.awkward_shop import awkward_tables
+from tests.support import write_shop
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,16 @@ def small_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

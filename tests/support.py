@@ -1,20 +1,36 @@
 """Helpers for building small shops and for comparing results with DuckDB."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewatch import schemas
+from lapsewatch.operators.skew import HOT_ROWS_SETTING
 from lapsewatch.queries.catalog import QUERIES
+from lapsewatch.sources.filesystem import FileSystem
+
+# What a large cluster would do: no broadcasts, many partitions, and hot keys treated as hot.
+AS_ON_A_CLUSTER = {
+    HOT_ROWS_SETTING: 25,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
 
 
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
@@ -92,6 +108,31 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before_finish(folder_pattern: str) -> Iterator[None]:
+    """Expect a stop after a version's files are written but before it is marked finished."""
+    create = FileSystem.create
+
+    def create_or_stop(self: FileSystem, path: str, text: str = "") -> None:
+        if re.search(f"{folder_pattern}.*/_FINISHED$", path):
+            raise Stopped(f"stopped at {path}")
+        create(self, path, text)
+
+    with patch.object(FileSystem, "create", create_or_stop):
+        with pytest.raises(Exception, match="stopped at"):
+            yield
+
+
+def write_raw_files(data_dir: Path, lines: Iterable[dict]) -> str:
+    """Lay rows of `export_lines` out as the files that they describe."""
+    for line in lines:
+        path = data_dir / line["folder"] / line["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("ab") as file:
+            file.write(f"{line['line_text']}\n".encode())
+    return str(data_dir)
+
+
 def _plain(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
 

@@ -2,32 +2,13 @@
 
 import pytest
 
-from lapsewatch.operators.skew import HOT_ROWS_SETTING
 from lapsewatch.queries.catalog import QUERIES
-from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_rows, duckdb_result, settings, statement_of, write_shop
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, duckdb_result, settings, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
 # A group of features is only a choice of columns from a table that is checked itself.
 WHOLE_TABLES = [name for name in STATED if not QUERIES[name].__module__.endswith("feature_groups")]
 
-# What a large cluster would do: no broadcasts, many partitions, and hot keys treated as hot.
-AS_ON_A_CLUSTER = {
-    HOT_ROWS_SETTING: 25,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-}
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("empty"))
-
 
 def check(spark, name, folder):
     assert_same_rows(QUERIES[name](spark, folder), duckdb_result(statement_of(name), folder))
