@@ -176,7 +176,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, data, spec)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "10 minutes"; without it, catch up and end')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     query = command("query", _query, data, spec)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     return parser

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.runtime import shuffle_partitions
+
 HOT_ROWS_SETTING = "spark.lapsewatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -55,7 +57,7 @@ def salted_join(
     Args:
         how: "inner" or "left"; without `hot_right` also "left_semi" or "left_anti".
         hot_left: `hot_keys` of the left side, or of a table that it derives from.
-        hot_right: `hot_keys` of the right side.
+        hot_right: `hot_keys` of the right side; for a left join, of exactly that side.
     """
     helpers = []
     if hot_left is not None:
@@ -92,7 +94,7 @@ def _salt(
     The salt is the row's source partition: unlike a hash of the row it separates exact copies,
     and unlike a random number it is the same when a task is retried.
     """
-    salts = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(crowded.sparkSession)
     own_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     return crowded.withColumn(name, own_salt), partner.withColumn(name, every_salt)

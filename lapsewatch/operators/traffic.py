@@ -11,6 +11,7 @@ from lapsewatch.operators.accounts import labelled_accounts
 from lapsewatch.operators.orders import RECEIPT_KEY, order_times
 from lapsewatch.operators.running import running_totals_by_heat
 from lapsewatch.operators.skew import hot_keys
+from lapsewatch.runtime import shuffle_partitions
 
 ACTIVE_WINDOWS = (1, 7, 30)
 SPELL_GAP_DAYS = 30
@@ -129,7 +130,10 @@ def heavy_visitors(sessions: DataFrame, min_share: float = 0.002) -> DataFrame:
     customer. A second pass counts only the candidates, so no shuffle carries all customers.
     """
     visitors = sessions.select("customer_id").dropna()
-    candidates = visitors.freqItems(["customer_id"], support=min_share / 2).first()[0]
+    # One task merges all sketches, so their number must not grow with the input splits.
+    spark = sessions.sparkSession
+    sketches = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    candidates = visitors.coalesce(sketches).freqItems(["customer_id"], min_share / 2).first()[0]
     customer = F.col("customer_id")
     return (
         visitors.groupBy(F.when(customer.isin(candidates), customer).alias("customer_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import midnight
 from lapsewatch.operators.feature_table import assemble_purchase_features
+from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.operators.orders import (
     RECEIPT_KEY,
     merge_receipt_totals,
@@ -21,9 +22,8 @@ from lapsewatch.operators.orders import (
     receipt_totals,
 )
 from lapsewatch.operators.returns import return_statistics
-from lapsewatch.operators.skew import hot_keys, salted_join
 from lapsewatch.plans.features import PURCHASE_TABLE, FeatureStore
-from lapsewatch.runtime import concurrently, materialize
+from lapsewatch.runtime import concurrently
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -55,12 +55,8 @@ class PurchaseRefresh:
         totals, bought, returned = self._totals.read(), self._bought.read(), self._returned.read()
         is_first = self.features.last_batch() < 0
         if not is_first:
-            accounts = materialize(accounts.join(self._touched(batch), "customer_id", "left_semi"))
-            hot = hot_keys(bought.unionByName(returned, allowMissingColumns=True), ["customer_id"])
-            totals, bought, returned = (
-                salted_join(summary, accounts, ["customer_id"], "left_semi", hot_left=hot)
-                for summary in (totals, bought, returned)
-            )
+            touched = narrowing_to(self._customers_in(batch))
+            accounts, totals, bought, returned = map(touched, (accounts, totals, bought, returned))
         rows = assemble_purchase_features(
             accounts,
             order_statistics(merge_receipt_totals(totals), self.spec),
@@ -86,7 +82,7 @@ class PurchaseRefresh:
             ],
         )
 
-    def _touched(self, batch: int) -> DataFrame:
+    def _customers_in(self, batch: int) -> DataFrame:
         buyers = self._totals.read_batch(batch).select("customer_id")
         return buyers.union(self._returned.read_batch(batch).select("customer_id")).distinct()
 

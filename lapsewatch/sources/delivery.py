@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch import schemas
 from lapsewatch.sources.filesystem import FileSystem
-from lapsewatch.sources.tables import ShopTables, file_stream
+from lapsewatch.sources.tables import ShopTables
 
 ARCHIVE = "export_lines"
 
@@ -73,15 +73,13 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return identify_lines(lines.where(feed.reads_file()))
 
 
-def stream_delivery(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_delivery(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     """The lines of all four folders as they land. Pass each batch through `identify_lines`."""
     if _is_archived(spark, data_dir):
         return ShopTables(spark, data_dir).stream(ARCHIVE, files_per_batch)
     folders = ",".join(feed.folder for feed in FEEDS)
-    text = file_stream(spark, files_per_batch).text(f"{data_dir}/{{{folders}}}", **_TEXT_OPTIONS)
-    return _locate(text, data_dir)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _locate(reader.text(f"{data_dir}/{{{folders}}}", **_TEXT_OPTIONS), data_dir)
 
 
 def identify_lines(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from lapsewatch import schemas
 
@@ -21,11 +20,12 @@ class ShopTables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
-        reader = file_stream(self.spark, files_per_batch).schema(schemas.TABLES[table])
+        reader = self.spark.readStream.schema(schemas.TABLES[table])
         # A stream takes a folder or a pattern; as a pattern, the path may also name a single file.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        pattern = self.path(f"{{{table}}}")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     @property
     def accounts(self) -> DataFrame:
@@ -46,10 +46,3 @@ class ShopTables:
     @property
     def scores(self) -> DataFrame:
         return self.read("past_scores")
-
-
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes all waiting files at once, or `files_per_batch` at a time."""
-    if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)

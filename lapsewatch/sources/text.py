@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.operators.running import running_totals
+from lapsewatch.runtime import shuffle_partitions
 
 _FORMAT = {"sep": "\t", "header": True}
 
@@ -15,7 +16,7 @@ MAX_SORTED_FILES = 100_000
 def write_text(rows: DataFrame, folder: str, sort_by: str | None = None) -> None:
     """Write part files to a new folder; with `sort_by`, rows ascend through them in name order."""
     if sort_by is not None:
-        if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_FILES:
+        if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
             rows = rows.repartitionByRange(MAX_SORTED_FILES, sort_by).sortWithinPartitions(sort_by)
         else:
             rows = rows.orderBy(sort_by)

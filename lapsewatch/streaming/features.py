@@ -5,8 +5,8 @@ Lifetime features count every row, however late, so there is no watermark.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators.accounts import of_known_customers
 from lapsewatch.operators.feature_table import combine_features
+from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.operators.orders import merge_receipt_totals, order_statistics, receipt_totals
 from lapsewatch.operators.sessions import session_statistics
 from lapsewatch.plans.features import PURCHASE_TABLE, SESSION_TABLE, FeatureStore
@@ -22,12 +22,14 @@ def start_session_features(
 ) -> Stream:
     """Maintain the browsing features that training loads. State is one row per visitor."""
     shop = ShopTables(spark, data_dir)
-    return start_upserts(
-        session_statistics(shop.stream("web_sessions", pace.files_per_batch), spec),
-        FeatureStore(spark, output_dir).table(SESSION_TABLE),
-        pace,
-        lambda changed: changed.join(shop.accounts, "customer_id", "left_semi"),
-    )
+
+    def of_accounts(changed: DataFrame) -> DataFrame:
+        accounts = shop.accounts.transform(narrowing_to(changed.select("customer_id")))
+        return changed.join(accounts, "customer_id", "left_semi")
+
+    statistics = session_statistics(shop.stream("web_sessions", pace.files_per_batch), spec)
+    table = FeatureStore(spark, output_dir).table(SESSION_TABLE)
+    return start_upserts(statistics, table, pace, of_accounts)
 
 
 def start_customer_scores(
@@ -41,7 +43,8 @@ def start_customer_scores(
     purchase = FeatureStore(spark, output_dir).table(PURCHASE_TABLE)
 
     def rescore(changed: DataFrame) -> DataFrame:
-        customers = combine_features(purchase.read(), changed)
+        touched = purchase.read().transform(narrowing_to(changed.select("customer_id")))
+        customers = combine_features(touched, changed)
         return model.score_table(customers, "session_count").drop("missing_features")
 
     sessions = ShopTables(spark, data_dir).stream("web_sessions", pace.files_per_batch)
@@ -65,10 +68,9 @@ def start_order_features(
         if features.has_batch(number):
             return
         totals.add(receipt_totals(lines, spec), number)
-        buyers = totals.read_batch(number).select("customer_id").distinct()
-        touched = shop.accounts.join(buyers, "customer_id", "left_semi")
-        receipts = merge_receipt_totals(of_known_customers(totals.read(), touched))
-        features.add(order_statistics(receipts, spec), number)
+        touched = narrowing_to(totals.read_batch(number).select("customer_id").distinct())
+        changed = order_statistics(merge_receipt_totals(touched(totals.read())), spec)
+        features.add(changed.join(touched(shop.accounts), "customer_id", "left_semi"), number)
         totals.compact(merge_receipt_totals)
 
     lines = shop.stream("receipt_lines", pace.files_per_batch).drop("product_id", "signal_date")

@@ -1,20 +1,32 @@
 """Memory of earlier micro-batches for streams that may drop nothing, however late it comes.
 
 Without a watermark, Spark's own joins and deduplication would hold every row ever seen in the
-state store. Here those rows lie in Parquet, and a batch reads only the days that it can match.
+state store. Here those rows lie in Parquet with their `day`, a day number, and a batch reads only
+the days and shuffles only the keys that it can match.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.sources.stored import StoredTable
 
 
-def earlier_rows(history: StoredTable, batch: DataFrame, reach_days: int = 0) -> DataFrame:
-    """The stored rows whose `day`, a day number, is within `reach_days` of the days of `batch`."""
+def remember(history: StoredTable, rows: DataFrame, batch: int) -> None:
+    """Store a batch's rows in day order, so that Parquet's statistics can skip the other days."""
+    history.add(rows.sortWithinPartitions("day"), batch)
+
+
+def recall(
+    history: StoredTable, rows: DataFrame, keys: Sequence[str], reach_days: int = 0
+) -> DataFrame:
+    """The stored rows that share `keys` with one of `rows` and lie within reach of their days."""
     if not history.exists():
-        return batch.limit(0)
-    first, last = batch.select(F.min("day"), F.max("day")).first()
+        return rows.limit(0)
+    first, last = rows.select(F.min("day"), F.max("day")).first()
     if first is None:
-        return batch.limit(0)
-    return history.read().where(F.col("day").between(first - reach_days, last + reach_days))
+        return rows.limit(0)
+    nearby = history.read().where(F.col("day").between(first - reach_days, last + reach_days))
+    return nearby.transform(narrowing_to(rows.select(*keys).distinct()))

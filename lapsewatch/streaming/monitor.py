@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.accounts import labelled_accounts
+from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.operators.skew import lookup_join
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
@@ -33,7 +34,8 @@ def start_model_monitor(
     figures = StoredTable(spark, f"{output_dir}/model_monitor", key=["run_name", "score_date"])
 
     def apply_batch(scores: DataFrame, number: int) -> None:
-        totals = new_totals(figures, daily_run_counts(scores, shop.accounts))
+        accounts = shop.accounts.transform(narrowing_to(scores.select("customer_id").distinct()))
+        totals = new_totals(figures, daily_run_counts(scores, accounts))
         figures.add(totals.withColumn("accuracy", F.try_divide("correct", "evaluated")), number)
 
     scores = shop.stream("past_scores", pace.files_per_batch).drop("probability")

@@ -1,13 +1,16 @@
 """Matching returns to purchases as both arrive, in either order and however far apart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.orders import RECEIPT_KEY
 from lapsewatch.operators.returns import LINE_KEY, with_line_key
 from lapsewatch.operators.skew import hot_keys, salted_join
+from lapsewatch.runtime import concurrently
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.streaming.history import earlier_rows
+from lapsewatch.streaming.history import recall, remember
 from lapsewatch.streaming.runner import Pace, Stream, held, start
 
 RETURN_PERIOD_DAYS = 60
@@ -31,10 +34,9 @@ def start_return_matches(
     def apply_batch(lines: DataFrame, number: int) -> None:
         with held(lines):
             if not matches.has_batch(number):
-                earlier = earlier_rows(history, lines, period_days)
-                of_new_purchases = _pairs(lines, earlier.unionByName(lines), period_days)
-                matches.add(of_new_purchases.union(_pairs(earlier, lines, period_days)), number)
-            history.add(lines, number)
+                earlier = recall(history, lines, RECEIPT_KEY, period_days)
+                matches.add(_new_pairs(lines, earlier, period_days), number)
+            remember(history, lines, number)
 
     shared = (*RECEIPT_KEY, "product_id", "signal_date", "unix_date(to_date(signal_date)) AS day")
     purchases = shop.stream("receipt_lines", pace.files_per_batch).selectExpr(*shared, "price")
@@ -47,20 +49,32 @@ def start_return_matches(
     return start(lines.dropna(subset=[*RECEIPT_KEY, "signal_date"]), matches, apply_batch, pace)
 
 
-def _pairs(left: DataFrame, right: DataFrame, period_days: int) -> DataFrame:
-    """The purchases among the lines `left`, matched with the returns among the lines `right`."""
-    bought = with_line_key(left.where("return_id IS NULL")).selectExpr(
-        *LINE_KEY, "product_id", "signal_date AS bought_at", "price"
-    )
-    sent_back = with_line_key(right.where("return_id IS NOT NULL")).selectExpr(
-        *LINE_KEY, "return_id", "signal_date AS returned_at", "returned_qty"
+def _new_pairs(arrived: DataFrame, earlier: DataFrame, period_days: int) -> DataFrame:
+    """The matches among all these lines of which at least one side has just arrived."""
+    known = arrived.unionByName(earlier)
+    hot_bought, hot_sent_back = concurrently(
+        arrived.sparkSession,
+        [partial(hot_keys, side(known), LINE_KEY) for side in (_purchases, _returns)],
     )
-    hot = {"hot_left": hot_keys(bought, LINE_KEY), "hot_right": hot_keys(sent_back, LINE_KEY)}
+    join = partial(salted_join, keys=LINE_KEY, hot_left=hot_bought, hot_right=hot_sent_back)
     return (
-        salted_join(bought, sent_back, LINE_KEY, **hot)
+        join(_purchases(arrived), _returns(known))
+        .unionByName(join(_purchases(earlier), _returns(arrived)))
         .where(f"returned_at BETWEEN bought_at AND bought_at + INTERVAL {period_days:d} DAYS")
         .select(
             *(*RECEIPT_KEY, "product_id", "return_id"),
             *("bought_at", "returned_at", "price", "returned_qty"),
         )
     )
+
+
+def _purchases(lines: DataFrame) -> DataFrame:
+    return with_line_key(lines.where("return_id IS NULL")).selectExpr(
+        *LINE_KEY, "product_id", "signal_date AS bought_at", "price"
+    )
+
+
+def _returns(lines: DataFrame) -> DataFrame:
+    return with_line_key(lines.where("return_id IS NOT NULL")).selectExpr(
+        *LINE_KEY, "return_id", "signal_date AS returned_at", "returned_qty"
+    )

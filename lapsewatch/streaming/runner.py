@@ -30,11 +30,11 @@ class Pace:
     Attributes:
         interval: look for new files this often, such as "10 minutes", until stopped. Without it
             the stream works off the files that are there and ends.
-        files_per_batch: the most files in one micro-batch; by default all that are waiting.
+        files_per_batch: the most files in one micro-batch, so that a backlog is taken in steps.
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 @dataclass(frozen=True)

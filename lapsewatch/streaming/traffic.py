@@ -7,8 +7,8 @@ from lapsewatch.functions.digests import row_digest
 from lapsewatch.operators.traffic import SPELL_GAP_DAYS, activity_periods
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.streaming.history import earlier_rows
-from lapsewatch.streaming.runner import Pace, Stream, new_totals, start, start_upserts
+from lapsewatch.streaming.history import recall, remember
+from lapsewatch.streaming.runner import Pace, Stream, held, new_totals, start, start_upserts
 
 
 def start_daily_activity(
@@ -23,8 +23,9 @@ def start_daily_activity(
 
     def apply_batch(visits: DataFrame, number: int) -> None:
         if not seen.has_batch(number):
-            known = earlier_rows(seen, visits).select("digest")
-            seen.add(visits.distinct().join(known, "digest", "left_anti"), number)
+            with held(visits.distinct()) as arrived:
+                repeats = recall(seen, arrived, ["digest"]).select("digest")
+                remember(seen, arrived.join(repeats, "digest", "left_anti"), number)
         increments = (
             seen.read_batch(number)
             .groupBy(F.expr("date_from_unix_date(day) AS activity_date"), "site")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewatch import schemas
+from lapsewatch.operators.narrowing import BROADCAST_KEYS_SETTING
 from lapsewatch.operators.skew import HOT_ROWS_SETTING
 from lapsewatch.queries.catalog import QUERIES
 from lapsewatch.sources.filesystem import FileSystem
@@ -24,6 +25,7 @@ from lapsewatch.sources.filesystem import FileSystem
 # What a large cluster would do: no broadcasts, many partitions, and hot keys treated as hot.
 AS_ON_A_CLUSTER = {
     HOT_ROWS_SETTING: 25,
+    BROADCAST_KEYS_SETTING: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -11,6 +11,7 @@ from lapsewatch.plans.features import build_feature_tables
 from lapsewatch.plans.ingest import LoadedDelivery, quarantine_table
 from lapsewatch.queries import ingestion_sql, streams_sql
 from lapsewatch.queries.defaults import SPEC
+from lapsewatch.sources import stored
 from lapsewatch.streaming.delivery import start_delivery
 from lapsewatch.streaming.features import (
     start_customer_scores,
@@ -78,6 +79,24 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, tmp_path, stop_at, st
     assert_same_rows(result, duckdb_result(getattr(streams_sql, statement), data_dir))
 
 
+@pytest.mark.parametrize(
+    ("start", "statement"),
+    [
+        (sessions_job, "STREAM_SESSION_FEATURES"),
+        (orders_job, "STREAM_ORDER_FEATURES"),
+        (start_return_matches, "STREAM_RETURN_MATCHES"),
+        (start_daily_activity, "STREAM_DAILY_ACTIVITY"),
+        (start_model_monitor, "STREAM_MODEL_MONITOR"),
+    ],
+)
+def test_small_batches_and_compaction_change_nothing(
+    spark, awkward_dir, output_dir, monkeypatch, start, statement
+):
+    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 1)
+    result = start(spark, awkward_dir, output_dir, pace=ONE_FILE_AT_A_TIME).finish()
+    assert_same_rows(result, duckdb_result(getattr(streams_sql, statement), awkward_dir))
+
+
 def test_a_stopped_delivery_fills_tables_quarantine_and_ledger_once(spark, tmp_path, output_dir):
     ledger, data_dir = run_interrupted(spark, tmp_path, start_delivery, "loaded/return_lines")
     loaded = LoadedDelivery(spark, output_dir)
