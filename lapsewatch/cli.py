@@ -29,6 +29,7 @@ from lapsewatch.streaming.runner import Pace
 STREAMS = {
     "delivery": delivery.start_delivery,
     "session-features": features.start_session_features,
+    "purchase-features": features.start_purchase_features,
     "order-features": features.start_order_features,
     "customer-scores": features.start_customer_scores,
     "return-matches": returns.start_return_matches,

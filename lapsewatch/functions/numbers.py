@@ -11,7 +11,8 @@ def or_zero(value: Column | str) -> Column:
 
 def ratio_or_zero(numerator: Column | str, divisor: Column | str) -> Column:
     """The quotient, or 0 where the divisor is 0 or either side is null."""
-    return or_zero(F.try_divide(numerator, divisor))
+    # Adding 0 turns -0.0 into 0.0, which would otherwise count as a category of its own.
+    return or_zero(F.try_add(F.try_divide(numerator, divisor), F.lit(0)))
 
 
 def money_total(amount: Column | str) -> Column:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.functions.labels import DEFAULT_SEED
 from lapsewatch.operators.examples import (
@@ -52,6 +53,12 @@ class Dataset:
         """The held-out examples, which are never balanced."""
         return self.examples.where("subset = 'test'").drop("subset")
 
+    def with_features(self, features: Sequence[str]) -> "Dataset":
+        """The same customers and split with only some of the features."""
+        slots = ", ".join(f"features[{self.features.index(name)}]" for name in features)
+        examples = self.examples.withColumn("features", F.expr(f"array({slots})"))
+        return Dataset(examples, features, self.seed)
+
     def class_counts(self) -> DataFrame:
         return class_counts(self.examples, self._kept_by_balancing)
 

@@ -85,7 +85,9 @@ def _scaled_points(examples: DataFrame, features: Sequence[str]) -> DataFrame:
             *(f"signum({value}) * log1p(abs({value})) AS {name}" for name, value in values.items()),
         )
     )
-    moments = logged.selectExpr(*(f"array(avg({c}), stddev_samp({c}))" for c in COORDINATES))
+    moments = logged.selectExpr(
+        *(f"array(avg({c}), if(min({c}) < max({c}), stddev_samp({c}), 0))" for c in COORDINATES)
+    )
     return logged.selectExpr(
         "customer_id",
         "label",

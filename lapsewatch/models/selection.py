@@ -1,7 +1,7 @@
 """Choosing between models. The candidates are fitted side by side from one set of examples."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
 from statistics import fmean
@@ -41,6 +41,21 @@ def compare_models(dataset: Dataset, kinds: Sequence[str] = MODEL_KINDS) -> Data
     return with_metrics(small_table(spark, concurrently(spark, trials), schema))
 
 
+def compare_feature_sets(
+    dataset: Dataset, feature_sets: Mapping[str, Sequence[str]], kind: str = "logistic"
+) -> DataFrame:
+    """The held-out ranking quality of a model on each named subset of the dataset's features."""
+
+    def trial(name: str, features: Sequence[str]) -> DataFrame:
+        narrowed = dataset.with_features(features)
+        scored = fit_dataset(kind, narrowed).score(narrowed.test())
+        return scored.withColumns({"feature_set": F.lit(name), "features": F.lit(len(features))})
+
+    trials = [partial(trial, name, features) for name, features in feature_sets.items()]
+    scored = concurrently(dataset.examples.sparkSession, trials)
+    return ranking_quality(reduce(DataFrame.unionByName, scored), ["feature_set", "features"])
+
+
 def search_penalty(
     dataset: Dataset, penalties: Sequence[float] = PENALTIES, folds: int = 3
 ) -> DataFrame:

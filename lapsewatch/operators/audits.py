@@ -140,7 +140,7 @@ def counter_drift(
         )
         .dropna(subset=["month_start", "baseline"])
         .selectExpr(
-            *("month_start", "counter_name", "sessions"),
+            "month_start", "counter_name", "sessions",
             "baseline.sessions AS baseline_sessions",
             """aggregate(zip_with(shares, baseline.shares, (m, b) -> (m - b) * ln(m / b)),
                          0D, (total, term) -> total + term) AS psi""",

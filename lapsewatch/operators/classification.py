@@ -89,7 +89,7 @@ def segment_metrics(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         "tp + fp + fn + tn AS n",
         "tp + fn AS leavers",
         "tp + fp AS flagged",
-        *("accuracy", "precision_1", "recall_1"),
+        "accuracy", "precision_1", "recall_1",
         f"sum(tp + tn) {whole_run} / sum(tp + fp + fn + tn) {whole_run} AS run_accuracy",
     )
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.labels import leaver_label
-from lapsewatch.operators.examples import count_missing, feature_array
+from lapsewatch.operators.examples import count_missing, feature_array, pack_features
+from lapsewatch.operators.ranking import ranking_quality
 from lapsewatch.runtime import materialize, small_table
 
 TREE_BINS = 32
@@ -93,6 +94,35 @@ def feature_quantiles(
     )
 
 
+def feature_separation(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How well each feature alone tells the labels apart, whatever its scale and outliers.
+
+    `roc_auc` is the chance that a row with label 1 has the higher value, and `ks` the largest gap
+    between the two distributions. A `ks` near 1 suggests that the feature leaks the label.
+    """
+    values = examples.selectExpr("label", "posexplode(features) AS (slot, value)")
+    return ranking_quality(values, ["slot"], score="value").select(
+        "slot", name_of_slot(features), "positives", "negatives", "roc_auc", "ks"
+    )
+
+
+def feature_drift(earlier: DataFrame, later: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far each feature has moved between the complete rows of two feature tables.
+
+    `chance_higher` is the chance that a later value exceeds an earlier one, 0.5 without a shift,
+    and `ks` the largest gap between the two distributions.
+    """
+    both = earlier.withColumn("label", F.lit(0)).unionByName(later.withColumn("label", F.lit(1)))
+    return feature_separation(pack_features(both, features), features).selectExpr(
+        "slot",
+        "feature",
+        "negatives AS earlier_customers",
+        "positives AS later_customers",
+        "roc_auc AS chance_higher",
+        "ks",
+    )
+
+
 def feature_correlations(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's correlation for each two of the features and the label; null for a constant."""
     names = [*features, "label"]

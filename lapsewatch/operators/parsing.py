@@ -57,9 +57,9 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         )
         .selectExpr(
             *feed.schema.names,
-            *("line_id", "folder", "file_name"),
+            "line_id", "folder", "file_name",
             "if(reason IS NULL, NULL, line_text) AS line_text",
-            *("reason", "bad_field"),
+            "reason", "bad_field",
             "if(reason IS NULL, 'accepted', 'rejected') AS outcome",
             "arrival",
         )

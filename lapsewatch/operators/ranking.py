@@ -22,15 +22,16 @@ def labelled_probabilities(scores: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup_join(usable, labelled_accounts(accounts), ["customer_id"])
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranking_quality(scored: DataFrame, by: Sequence[str], score: str = "probability") -> DataFrame:
     """Area under the ROC curve, average precision and the Kolmogorov-Smirnov distance.
 
-    Ties count half in the area. All three are null where a class is missing.
+    Only the order of `score` matters, and ties count half in the area. All three are null where a
+    class is missing.
     """
-    levels = scored.groupBy(*by, "probability").agg(
+    levels = scored.groupBy(*by, score).agg(
         F.expr("count_if(label = 1) AS leavers"), F.expr("count_if(label = 0) AS stayers")
     )
-    curve = running_totals(levels, by, [F.desc("probability")], sums=["leavers", "stayers"])
+    curve = running_totals(levels, by, [F.desc(score)], sums=["leavers", "stayers"])
     measures = {
         "roc_auc": "sum(stayers * (tp - leavers / 2)) / sum(leavers) / sum(stayers)",
         "average_precision": "sum(leavers * (tp / (tp + fp))) / sum(leavers)",

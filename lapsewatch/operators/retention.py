@@ -43,9 +43,9 @@ def shortlist(
         .join(accounts, "customer_id")
         .withColumn("spend_at_risk", F.expr("probability * spend"))
         .select(
-            *("customer_id", "shipping_country"),
+            "customer_id", "shipping_country",
             F.row_number().over(by_risk).alias("list_rank"),
-            *("probability", "spend", "spend_at_risk"),
+            "probability", "spend", "spend_at_risk",
         )
         .where(F.col("list_rank") <= per_country)
     )
@@ -73,9 +73,9 @@ def churn_by_segment(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
             money_total(F.expr("if(label = 1, amount, NULL)")).alias("leaver_spend"),
         )
         .selectExpr(
-            *("rolled_up", *SEGMENT_DIMENSIONS, "customers", "leavers"),
+            "rolled_up", *SEGMENT_DIMENSIONS, "customers", "leavers",
             "leavers / customers AS churn_rate",
-            *("spend", "leaver_spend"),
+            "spend", "leaver_spend",
         )
     )
 
@@ -98,7 +98,7 @@ def cohort_retention(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
         "cohort_month",
         "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
         " AS months_since",
-        *("cohort_size", "buyers"),
+        "cohort_size", "buyers",
         "buyers / cohort_size AS retention",
         "spend",
     )

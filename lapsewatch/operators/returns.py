@@ -112,9 +112,9 @@ def match_returns(accounts: DataFrame, receipts: DataFrame, returns: DataFrame)
         known, sent_back, LINE_KEY, "left", hot_left=hot_bought, hot_right=hot_sent_back
     )
     return pairs.selectExpr(
-        *("customer_id", "receipt_id", "product_id", "item_qty", "price", "bought_at"),
+        "customer_id", "receipt_id", "product_id", "item_qty", "price", "bought_at",
         "is_matched IS NOT NULL AS is_matched",
-        *("return_id", "returned_qty", "returned_at"),
+        "return_id", "returned_qty", "returned_at",
     )
 
 
@@ -138,7 +138,7 @@ def unmatched_returns(accounts: DataFrame, receipts: DataFrame, returns: DataFra
         .transform(flag, "owns_receipt", purchases, RECEIPT_KEY)
         .transform(flag, "has_receipt", purchases, ("receipt_id",))
         .selectExpr(
-            *("customer_id", "receipt_id", "product_id", "return_id", "signal_date"),
+            "customer_id", "receipt_id", "product_id", "return_id", "signal_date",
             """CASE WHEN has_account IS NULL THEN 'unknown_customer'
                     WHEN has_receipt IS NULL THEN 'unknown_receipt'
                     WHEN owns_receipt IS NULL THEN 'other_buyer'
@@ -179,9 +179,9 @@ def product_return_rates(receipts: DataFrame, returns: DataFrame) -> DataFrame:
         .join(top_reasons, "product_id", "left")
         .fillna(0, subset=["lines_returned", "returned_value"])
         .selectExpr(
-            *("product_id", "lines_sold", "lines_returned"),
+            "product_id", "lines_sold", "lines_returned",
             "lines_returned / lines_sold AS return_rate",
-            *("returned_value", "top_reason"),
+            "returned_value", "top_reason",
         )
     )
 

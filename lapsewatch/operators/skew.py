@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.runtime import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.lapsewatch.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 50_000
 
 # A key beyond the hottest thousand holds under a thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 1_000

@@ -44,7 +44,7 @@ def browsing_funnel(accounts: DataFrame, sessions: DataFrame) -> DataFrame:
         .groupBy("month_start", "site", "label")
         .agg(F.expr("count(*) AS customers"), *(F.expr(f"sum({c}) AS {c}") for c in counts))
         .selectExpr(
-            *("month_start", "site", "label", "sessions", "customers", *_FUNNEL_STAGES),
+            "month_start", "site", "label", "sessions", "customers", *_FUNNEL_STAGES,
             "purchased / sessions AS conversion",
         )
     )

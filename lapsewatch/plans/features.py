@@ -5,17 +5,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.operators.accounts import require_unique_ids
 from lapsewatch.operators.feature_table import combine_features, purchase_features
 from lapsewatch.operators.history import SNAPSHOT_SCHEMA, feature_snapshots
+from lapsewatch.operators.running import running_totals
 from lapsewatch.operators.sessions import session_features
 from lapsewatch.plans.ingest import load_delivery
 from lapsewatch.runtime import concurrently
 from lapsewatch.sources.delivery import CUSTOMER_FEED, PURCHASE_FEEDS, SESSION_FEED
 from lapsewatch.sources.stored import PartitionedTable, StoredTable, VersionedFolder
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.sources.text import write_text
+from lapsewatch.sources.text import place_in_export, read_text, write_text
 from lapsewatch.spec import FeatureSpec
 
 PURCHASE_TABLE = "purchase_features"
@@ -42,6 +44,18 @@ class FeatureStore:
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.output_dir}/{name}_text")
 
+    def read_export(self, name: str) -> DataFrame:
+        """A table's text export, read back by the table's schema."""
+        schema = self.table(name).read().schema
+        return read_text(self.spark, self.export(name).latest_folder(), schema)
+
+    def read_numbered_export(self, name: str) -> DataFrame:
+        """`read_export` plus `export_position`: the row's place in the text, from 1."""
+        rows = self.read_export(name)
+        helpers = {"export": F.lit(0), "place": place_in_export(), "lines": F.lit(1)}
+        numbered = running_totals(rows.withColumns(helpers), ["export"], ["place"], sums=["lines"])
+        return numbered.selectExpr(*rows.columns, "lines_before + 1 AS export_position")
+
     def combined(self) -> DataFrame:
         """Both stored tables side by side: all features of every account with a session."""
         return combine_features(self.table(PURCHASE_TABLE).read(), self.table(SESSION_TABLE).read())

@@ -8,7 +8,7 @@ from lapsewatch.operators.feature_table import purchase_features
 from lapsewatch.operators.sessions import session_statistics
 from lapsewatch.plans.examples import publish_indexed_examples
 from lapsewatch.queries.defaults import SPEC
-from lapsewatch.queries.features import customer_feature_table
+from lapsewatch.queries.features import customer_feature_table, point_in_time_features
 from lapsewatch.runtime import fresh_folder
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -75,6 +75,18 @@ def feature_correlations(spark: SparkSession, data_dir: str, spec: FeatureSpec =
     return feature_stats.feature_correlations(rows, spec.features)
 
 
+def feature_separation(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
+    """How well each feature alone tells leavers from stayers, to spot useless or leaking ones."""
+    return feature_stats.feature_separation(training_examples(spark, data_dir, spec), spec.features)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
+    """How far each feature has moved in the last quarter, which tells when to train again."""
+    earlier = point_in_time_features(spark, data_dir, spec)
+    later = point_in_time_features(spark, data_dir, spec, cutoff=spec.as_of)
+    return feature_stats.feature_drift(earlier, later, spec.features)
+
+
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC
 ) -> DataFrame:

@@ -99,3 +99,41 @@ SELECT a.slot AS slot_a, b.slot AS slot_b,
 FROM cells a JOIN cells b ON a.customer_id = b.customer_id AND a.slot < b.slot
 GROUP BY a.slot, b.slot
 """
+
+
+def _separation(examples: str) -> str:
+    return f"""
+SELECT slot, {_NAMES}[slot + 1] AS feature, p AS positives, n AS negatives,
+       if(p * n > 0, (rank_sum - p * (p + 1) / 2) / (p * n), NULL) AS roc_auc,
+       if(p * n > 0, widest, NULL) AS ks
+FROM (
+    SELECT slot, sum(label)::BIGINT AS p, sum(1 - label)::BIGINT AS n,
+           sum(label * mid_rank) AS rank_sum, max(abs(gap)) AS widest
+    FROM (
+        SELECT slot, label, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+               sum(label) OVER rising / sum(label) OVER whole
+                   - sum(1 - label) OVER rising / sum(1 - label) OVER whole AS gap
+        FROM (SELECT label, (generate_subscripts(features, 1) - 1)::INT AS slot,
+                     unnest(features) AS x FROM ({examples}))
+        WINDOW whole AS (PARTITION BY slot), rising AS (PARTITION BY slot ORDER BY x)
+    )
+    GROUP BY slot
+)
+"""
+
+
+FEATURE_SEPARATION = _separation(TRAINING_EXAMPLES)
+
+_BOTH_QUARTERS = " UNION ALL ".join(
+    f"""
+SELECT {label} AS label, {_FEATURE_LIST} AS features FROM ({features_sql.features_before(cutoff)})
+WHERE COLUMNS(* EXCLUDE (churn_label)) IS NOT NULL
+"""
+    for label, cutoff in enumerate(("2016-10-01", "2017-01-01"))
+)
+
+FEATURE_DRIFT = f"""
+SELECT slot, feature, negatives AS earlier_customers, positives AS later_customers,
+       roc_auc AS chance_higher, ks
+FROM ({_separation(_BOTH_QUARTERS)})
+"""

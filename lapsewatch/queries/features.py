@@ -18,7 +18,6 @@ from lapsewatch.plans.features import (
 from lapsewatch.queries.defaults import SPEC
 from lapsewatch.runtime import fresh_folder
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.sources.text import read_text
 from lapsewatch.spec import FeatureSpec
 
 
@@ -96,8 +95,7 @@ def exported_session_features(
     """Publish the browsing features and return what a reader of the text export gets."""
     output_dir = fresh_folder(spark, "features")
     store = build_feature_tables(spark, data_dir, output_dir, spec, [SESSION_TABLE])
-    schema = store.table(SESSION_TABLE).read().schema
-    return read_text(spark, store.export(SESSION_TABLE).latest_folder(), schema)
+    return store.read_export(SESSION_TABLE)
 
 
 def stored_feature_tables(

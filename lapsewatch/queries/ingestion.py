@@ -20,7 +20,6 @@ from lapsewatch.sources.delivery import (
     Feed,
     read_feed,
 )
-from lapsewatch.sources.text import read_text_with_positions
 from lapsewatch.spec import FeatureSpec
 
 
@@ -104,8 +103,7 @@ def purchase_features_from_files(
     store = build_feature_tables(
         spark, data_dir, output_dir, spec, [PURCHASE_TABLE], from_files=True
     )
-    schema = store.table(PURCHASE_TABLE).read().schema
-    return read_text_with_positions(spark, store.export(PURCHASE_TABLE).latest_folder(), schema)
+    return store.read_numbered_export(PURCHASE_TABLE)
 
 
 def session_features_from_files(

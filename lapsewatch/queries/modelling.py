@@ -1,5 +1,6 @@
 """Training, comparing, explaining and applying the churn models."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from lapsewatch.models import inspection, segments, selection
 from lapsewatch.models.classifiers import fit_dataset
 from lapsewatch.models.dataset import Dataset
 from lapsewatch.operators.classification import classification_metrics
+from lapsewatch.operators.examples import labelled_examples
 from lapsewatch.plans import experiments, scoring
 from lapsewatch.plans.examples import publish_segments
 from lapsewatch.plans.experiments import Training
 from lapsewatch.plans.features import build_feature_tables
 from lapsewatch.queries.defaults import SPEC
 from lapsewatch.queries.examples import training_examples
+from lapsewatch.queries.features import customer_feature_table, return_features
 from lapsewatch.runtime import concurrently, fresh_folder
 from lapsewatch.spec import FeatureSpec
 
@@ -69,6 +72,30 @@ def model_comparison(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPE
     return selection.compare_models(_dataset(spark, data_dir, spec))
 
 
+def feature_set_comparison(
+    spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC, kind: str = "logistic"
+) -> DataFrame:
+    """What each family of features adds to a model, and whether the corrected returns do better."""
+    established, corrected = (replace(spec, corrected=form) for form in (False, True))
+    families = {
+        "profile": established.profile_features,
+        "orders": established.order_features,
+        "returns": established.return_features,
+        "sessions": established.session_features,
+    }
+    feature_sets = {"all": established.features, "corrected_returns": corrected.features}
+    for family, members in families.items():
+        feature_sets[f"without_{family}"] = [f for f in established.features if f not in members]
+
+    extra = [name for name in corrected.features if name not in established.features]
+    table = customer_feature_table(spark, data_dir, established).join(
+        return_features(spark, data_dir, spec).select("customer_id", *extra), "customer_id"
+    )
+    features = [*established.features, *extra]
+    dataset = Dataset.split(labelled_examples(table, features), features)
+    return selection.compare_feature_sets(dataset, feature_sets, kind)
+
+
 def logistic_penalty_search(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC
 ) -> DataFrame:

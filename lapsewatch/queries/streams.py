@@ -12,6 +12,7 @@ from lapsewatch.streaming.delivery import start_delivery
 from lapsewatch.streaming.features import (
     start_customer_scores,
     start_order_features,
+    start_purchase_features,
     start_session_features,
 )
 from lapsewatch.streaming.monitor import start_model_monitor
@@ -38,6 +39,14 @@ def stream_order_features(
     return start_order_features(spark, data_dir, fresh_folder(spark, "stream"), spec).finish()
 
 
+def stream_purchase_features(
+    spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC
+) -> DataFrame:
+    """Each account's purchase features, kept current from the streams of receipts and returns."""
+    stream = start_purchase_features(spark, data_dir, fresh_folder(spark, "stream"), spec)
+    return stream.finish().drop("last_batch")
+
+
 def stream_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns matched to their purchases within 60 days, as both arrive."""
     return start_return_matches(spark, data_dir, fresh_folder(spark, "stream")).finish()

@@ -6,6 +6,8 @@ STREAM_EXPORT_FILES = ingestion_sql.DELIVERY_LEDGER
 
 STREAM_SESSION_FEATURES = features_sql.SESSION_FEATURES
 
+STREAM_PURCHASE_FEATURES = features_sql.PURCHASE_FEATURE_TABLE
+
 STREAM_ORDER_FEATURES = f"""
 SELECT * FROM ({features_sql.ORDER_FEATURES}) SEMI JOIN receipt_lines USING (customer_id)
 """

@@ -66,8 +66,9 @@ FEEDS = (*PURCHASE_FEEDS, SESSION_FEED)
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The lines of the files that `feed` takes. Other files are never opened."""
-    if _is_archived(spark, data_dir):
-        lines = ShopTables(spark, data_dir).read(ARCHIVE)
+    tables = ShopTables(spark, data_dir)
+    if tables.has(ARCHIVE):
+        lines = tables.read(ARCHIVE)
     else:
         lines = _locate(spark.read.text(f"{data_dir}/{feed.folder}", **_TEXT_OPTIONS), data_dir)
     return identify_lines(lines.where(feed.reads_file()))
@@ -75,8 +76,11 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def stream_delivery(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     """The lines of all four folders as they land. Pass each batch through `identify_lines`."""
-    if _is_archived(spark, data_dir):
-        return ShopTables(spark, data_dir).stream(ARCHIVE, files_per_batch)
+    tables = ShopTables(spark, data_dir)
+    if tables.has(ARCHIVE):
+        return tables.stream(ARCHIVE, files_per_batch)
+    if not FileSystem(spark, data_dir).exists(data_dir):
+        raise FileNotFoundError(f"{data_dir} does not exist")
     folders = ",".join(feed.folder for feed in FEEDS)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _locate(reader.text(f"{data_dir}/{{{folders}}}", **_TEXT_OPTIONS), data_dir)
@@ -93,10 +97,6 @@ def identify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_archived(spark: SparkSession, data_dir: str) -> bool:
-    return FileSystem(spark, data_dir).exists(ShopTables(spark, data_dir).path(ARCHIVE))
-
-
 def _locate(text: DataFrame, data_dir: str) -> DataFrame:
     """Label the rows of a text scan with their folder and file, relative to `data_dir`."""
     depth = FileSystem(text.sparkSession, data_dir).depth(data_dir)

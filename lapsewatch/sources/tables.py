@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import schemas
+from lapsewatch.sources.filesystem import FileSystem
 
 
 @dataclass(frozen=True)
@@ -17,11 +18,16 @@ class ShopTables:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return FileSystem(self.spark, self.data_dir).exists(self.path(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
+        if not self.has(table):
+            raise FileNotFoundError(f"{self.path(table)} does not exist")
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         # A stream takes a folder or a pattern; as a pattern, the path may also name a single file.
         pattern = self.path(f"{{{table}}}")

@@ -1,10 +1,9 @@
 """Tab-separated exports with a header, for consumers outside Spark. Null is the empty field."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewatch.operators.running import running_totals
 from lapsewatch.runtime import shuffle_partitions
 
 _FORMAT = {"sep": "\t", "header": True}
@@ -28,14 +27,8 @@ def read_text(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
     return spark.read.csv(folder, schema, mode="FAILFAST", **_FORMAT)
 
 
-def read_text_with_positions(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """`read_text` plus `export_position`: the row's place, from 1, with files in name order."""
-    rows = read_text(spark, folder, schema).selectExpr(
-        "*",
-        "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
-        " AS place",
-        "0 AS export",
-        "1L AS lines",
+def place_in_export() -> Column:
+    """A value that sorts the rows of `read_text` as they stand in the files, by file name."""
+    return F.struct(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    numbered = running_totals(rows, ["export"], ["place"], sums=["lines"])
-    return numbered.select(*schema.names, (F.col("lines_before") + 1).alias("export_position"))

@@ -57,8 +57,8 @@ class FeatureSpec:
     @property
     def order_features(self) -> list[str]:
         return [
-            *("sum_orders", "min_order", "mean_order", "max_order", "count_orders"),
-            *("sum_item_qty", "min_item_qty", "mean_item_qty", "max_item_qty"),
+            "sum_orders", "min_order", "mean_order", "max_order", "count_orders",
+            "sum_item_qty", "min_item_qty", "mean_item_qty", "max_item_qty",
             *(f"{column}_{code}" for column, code in self.line_codes),
         ]
 

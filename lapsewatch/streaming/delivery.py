@@ -57,7 +57,7 @@ def _ledger_entries(lines: DataFrame, rejected: DataFrame, feeds: Sequence[Feed]
         )
         .withColumn("is_read", reduce(or_, (feed.reads_file() for feed in feeds)))
         .selectExpr(
-            *(*file, "is_read", "total_lines"),
+            *file, "is_read", "total_lines",
             "if(is_read, total_lines - rejected_lines, 0) AS accepted_lines",
             "rejected_lines",
         )

@@ -10,11 +10,12 @@ from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.operators.orders import merge_receipt_totals, order_statistics, receipt_totals
 from lapsewatch.operators.sessions import session_statistics
 from lapsewatch.plans.features import PURCHASE_TABLE, SESSION_TABLE, FeatureStore
+from lapsewatch.plans.refresh import PurchaseRefresh
 from lapsewatch.plans.scoring import load_model
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
-from lapsewatch.streaming.runner import Pace, Stream, start, start_upserts
+from lapsewatch.streaming.runner import Pace, Stream, held, start, start_upserts
 
 
 def start_session_features(
@@ -52,6 +53,28 @@ def start_customer_scores(
     return start_upserts(session_statistics(sessions, spec), scores, pace, rescore)
 
 
+def start_purchase_features(
+    spark: SparkSession, data_dir: str, output_dir: str, spec: FeatureSpec, pace: Pace = Pace()
+) -> Stream:
+    """Maintain the purchase features that training loads, by a refresh per micro-batch."""
+    shop = ShopTables(spark, data_dir)
+    refresh = PurchaseRefresh(spark, output_dir, spec)
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with held(batch) as lines:
+            bought, returned = lines.where("NOT is_return"), lines.where("is_return")
+            refresh.apply(number, shop.accounts, bought, returned)
+
+    receipts = shop.stream("receipt_lines", pace.files_per_batch)
+    returns = shop.stream("return_lines", pace.files_per_batch)
+    lines = (
+        receipts.selectExpr("*", "false AS is_return")
+        .unionByName(returns.selectExpr("*", "true AS is_return"), allowMissingColumns=True)
+        .drop("signal_date", "return_action", "return_reason")
+    )
+    return start(lines, refresh.features, apply_batch, pace)
+
+
 def start_order_features(
     spark: SparkSession, data_dir: str, output_dir: str, spec: FeatureSpec, pace: Pace = Pace()
 ) -> Stream:

@@ -31,8 +31,8 @@ def start_return_matches(
     matches = StoredTable(spark, f"{output_dir}/return_matches")
     history = StoredTable(spark, f"{output_dir}/state/return_matches/lines")
 
-    def apply_batch(lines: DataFrame, number: int) -> None:
-        with held(lines):
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with held(batch) as lines:
             if not matches.has_batch(number):
                 earlier = recall(history, lines, RECEIPT_KEY, period_days)
                 matches.add(_new_pairs(lines, earlier, period_days), number)
@@ -62,8 +62,8 @@ def _new_pairs(arrived: DataFrame, earlier: DataFrame, period_days: int) -> Data
         .unionByName(join(_purchases(earlier), _returns(arrived)))
         .where(f"returned_at BETWEEN bought_at AND bought_at + INTERVAL {period_days:d} DAYS")
         .select(
-            *(*RECEIPT_KEY, "product_id", "return_id"),
-            *("bought_at", "returned_at", "price", "returned_qty"),
+            *RECEIPT_KEY, "product_id", "return_id",
+            "bought_at", "returned_at", "price", "returned_qty",
         )
     )
 

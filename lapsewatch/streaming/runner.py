@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.sources.stored import StoredTable
 
+_MIN_PARTITION_ROWS = 10_000
+
 # State that grows with the customers belongs on disk, not on the executors' heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -85,10 +87,10 @@ def start_upserts(
 ) -> Stream:
     """Upsert the changed groups of a streaming aggregate, passed through `finish_rows`."""
 
-    def upsert(changed: DataFrame, number: int) -> None:
+    def upsert(batch: DataFrame, number: int) -> None:
         # Spark saves the aggregate's state only if the batch is read to its end, which a replayed
         # batch or a join with an empty table would not do.
-        with held(changed):
+        with held(batch) as changed:
             table.add(finish_rows(changed), number)
 
     return start(aggregate, table, upsert, pace)
@@ -111,10 +113,12 @@ def new_totals(table: StoredTable, increments: DataFrame) -> DataFrame:
 
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once and keep it for the block, in which it may be read many times."""
+    """Compute a micro-batch once and keep it for the block, in which it may be read many times.
+
+    A small batch is yielded in few partitions, so that it is not stored as many tiny files.
+    """
     try:
-        batch.persist().count()
-        yield batch
+        yield batch.coalesce(batch.persist().count() // _MIN_PARTITION_ROWS + 1)
     finally:
         batch.unpersist()
 

@@ -38,15 +38,15 @@ _PROBABILITIES = [None, float("nan"), -0.1, 1.1, 0.0, 1.0, 0.07, 0.1, 0.29, 0.3,
 
 # Deliberately corrupted fields, and valid ones at the edge of what a column can hold.
 _ODD_FIELDS = [
-    *("", r"\N", r"\n", "NULL", " 7", "7 ", "+7", "-", "-0", "007", "7.", ".5", "7.5", "7.505"),
-    *("1e3", "٣", "2147483648", "9223372036854775808", "-9223372036854775808", "7 "),
-    *("10000000000000000", "2016-02-30", "2016-02-29", "2016-2-3", "0000-01-01", "2016-03-13T"),
-    *("2016-10-16T00:30:00", "2016-01-01 24:00:00", "2016-01-01 23:59:60", "2016-01-01 10:00"),
-    *("2016-01-01 10:00:00.5", "2016-01-01 10:00:00.1234567", "2016-01-01 10:00:00Z"),
+    "", r"\N", r"\n", "NULL", " 7", "7 ", "+7", "-", "-0", "007", "7.", ".5", "7.5", "7.505",
+    "1e3", "٣", "2147483648", "9223372036854775808", "-9223372036854775808", "7 ",
+    "10000000000000000", "2016-02-30", "2016-02-29", "2016-2-3", "0000-01-01", "2016-03-13T",
+    "2016-10-16T00:30:00", "2016-01-01 24:00:00", "2016-01-01 23:59:60", "2016-01-01 10:00",
+    "2016-01-01 10:00:00.5", "2016-01-01 10:00:00.1234567", "2016-01-01 10:00:00Z",
 ]
 _FILE_NAMES = [
-    *("000000_0", "000000_0", "000001_0", "000000_0_copy_1", "0 a+b%20", "0sub/000000_0"),
-    *("manual_0.tsv", "_tmp.000000_0", ".000000_0.swap"),
+    "000000_0", "000000_0", "000001_0", "000000_0_copy_1", "0 a+b%20", "0sub/000000_0",
+    "manual_0.tsv", "_tmp.000000_0", ".000000_0.swap",
 ]
 
 

@@ -224,6 +224,31 @@ def test_metrics_and_preview_describe_the_held_out_customers(spark, data_dir, he
     np.testing.assert_allclose(xy(preview)[0], xy(held_out.head(5))[0])
 
 
+def test_each_feature_set_is_judged_like_its_exact_model(spark, data_dir, train, held_out):
+    table = modelling.feature_set_comparison(spark, data_dir).toPandas().set_index("feature_set")
+    returns = per_customer(duckdb_result(features_sql.RETURN_FEATURES, data_dir))
+    corrected = returns.filter(like="corrected_").dropna()
+
+    def widened(examples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        complete = examples.join(corrected, how="inner")
+        x, y = xy(complete)
+        return np.column_stack([x, complete[corrected.columns]]), y
+
+    (x, y), (unseen_x, unseen_y) = widened(train), widened(held_out)
+    slots = {
+        "all": np.r_[0:69],
+        "corrected_returns": np.r_[0:28, 30, 32:72],
+        "without_profile": np.r_[10:69],
+        "without_orders": np.r_[0:10, 27:69],
+        "without_returns": np.r_[0:27, 32:69],
+        "without_sessions": np.r_[0:32],
+    }
+    assert table.features.to_dict() == {name: len(used) for name, used in slots.items()}
+    for name, used in slots.items():
+        exact = ExactLogistic(x[:, used], y).probability(unseen_x[:, used])
+        assert table.roc_auc[name] == pytest.approx(roc_auc(unseen_y, exact), abs=0.001)
+
+
 def test_penalty_search_matches_exact_cross_validation(spark, data_dir, train):
     digests = (hashlib.md5(f"split:42:{customer}".encode()).hexdigest() for customer in train.index)
     folds = np.array([int(digest[:8], 16) % 3 for digest in digests])

@@ -16,6 +16,7 @@ from lapsewatch.streaming.delivery import start_delivery
 from lapsewatch.streaming.features import (
     start_customer_scores,
     start_order_features,
+    start_purchase_features,
     start_session_features,
 )
 from lapsewatch.streaming.monitor import start_model_monitor
@@ -97,6 +98,13 @@ def test_small_batches_and_compaction_change_nothing(
     assert_same_rows(result, duckdb_result(getattr(streams_sql, statement), awkward_dir))
 
 
+def test_stopped_purchase_features_end_as_the_batch_table(spark, tmp_path):
+    start = partial(start_purchase_features, spec=SPEC)
+    result, data_dir = run_interrupted(spark, tmp_path, start, "purchase_features")
+    expected = duckdb_result(streams_sql.STREAM_PURCHASE_FEATURES, data_dir)
+    assert_same_rows(result.drop("last_batch"), expected)
+
+
 def test_a_stopped_delivery_fills_tables_quarantine_and_ledger_once(spark, tmp_path, output_dir):
     ledger, data_dir = run_interrupted(spark, tmp_path, start_delivery, "loaded/return_lines")
     loaded = LoadedDelivery(spark, output_dir)
@@ -152,6 +160,12 @@ def test_streamed_scores_end_as_the_batch_scores(spark, awkward_dir, output_dir)
     assert_same_rows(start().finish().drop("session_count"), batch.drop("missing_features"))
 
 
+@pytest.mark.parametrize("start", [start_daily_activity, start_delivery])
+def test_a_missing_input_is_an_error_and_not_an_idle_stream(spark, tmp_path, output_dir, start):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        start(spark, str(tmp_path / "mistyped"), output_dir)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     land(tmp_path, "customer_accounts", [{"customer_id": 1}, {"customer_id": 2}])
     land(tmp_path, "web_sessions", [{"customer_id": 1}, {"customer_id": 2}])
