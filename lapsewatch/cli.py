@@ -167,7 +167,7 @@ def _parser() -> ArgumentParser:
     build = command("features", _features, data, raw, spec, mode)
     build.add_argument("--tables", nargs="+", choices=FEATURE_TABLES, default=FEATURE_TABLES)
     refresh = command("refresh", _refresh, data, spec)
-    refresh.add_argument("--batch", type=int, required=True, help="rising number, from 0")
+    refresh.add_argument("--batch", type=int, required=True, help="its number: 0, 1, 2 and so on")
     snapshots = command("snapshots", _snapshots, data)
     snapshots.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DATE")
     experiment = command("experiment", _experiment, data, raw, spec, training)

@@ -78,6 +78,7 @@ def build_feature_tables(
         data_dir: holds the typed input tables or, with `from_files`, a raw delivery.
         spec: the as-of date and the other feature settings.
         tables: which of the two tables to build. Only their inputs are read.
+        export_text: whether to start a text export. One that exists is always kept in step.
         mode: what to do where a table and its export exist: "overwrite" both, raise an "error",
             or "ignore" that table, which lets a stopped run carry on with what it had finished.
 
@@ -103,7 +104,7 @@ def build_feature_tables(
 
     def publish(name: str) -> None:
         with store.table(name).replacing(compute[name]()) as (stored, _):
-            if export_text:
+            if export_text or store.export(name).exists():
                 with store.export(name).new_version() as folder:
                     write_text(stored, folder, sort_by="customer_id")
 

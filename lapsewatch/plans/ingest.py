@@ -1,6 +1,7 @@
 """Loading a raw delivery into typed tables, and merging its accounts into the stored ones."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,22 @@ from lapsewatch.operators.parsing import (
 from lapsewatch.runtime import concurrently
 from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed, read_feed
 from lapsewatch.sources.stored import StoredTable
-from lapsewatch.sources.tables import ShopTables
+from lapsewatch.sources.tables import Shop, ShopTables
 
 
-class LoadedDelivery(ShopTables):
-    """The typed tables that a load left in `data_dir`.
+@dataclass(frozen=True)
+class LoadedDelivery(Shop):
+    """The typed tables that a load left in an output folder.
 
     Each is split into the folders `outcome=accepted` and `outcome=rejected`, so that one pass
     over the raw text both stores the good rows and sets the bad lines aside.
     """
 
+    spark: SparkSession
+    output_dir: str
+
     def stored(self, feed: Feed) -> StoredTable:
-        path = f"{self.data_dir}/loaded/{feed.table}"
+        path = f"{self.output_dir}/loaded/{feed.table}"
         return StoredTable(self.spark, path, partition_by="outcome", schema=parsed_schema(feed))
 
     def read(self, table: str) -> DataFrame:

@@ -36,25 +36,29 @@ class PurchaseRefresh:
         self.spark = spark
         self.spec = spec
         self.features = FeatureStore(spark, output_dir).table(PURCHASE_TABLE)
-        self._totals, self._bought, self._returned = (
-            StoredTable(spark, f"{output_dir}/state/{PURCHASE_TABLE}/{name}")
-            for name in ("receipt_totals", "bought_products", "returned_products")
-        )
+        self._totals = self.features.state("receipt_totals")
+        self._bought = self.features.state("bought_products")
+        self._returned = self.features.state("returned_products")
 
     def apply(
         self, batch: int, accounts: DataFrame, receipts: DataFrame, returns: DataFrame
     ) -> None:
-        """Merge in one batch of lines. The first writes all accounts, later ones those touched.
+        """Merge in one batch of lines. Batches are numbered from 0, without gaps.
+
+        Batch 0 writes all accounts. A later one rewrites only the customers that have lines in it,
+        so the others keep their stored label, age and tenure.
 
         Every table records the batches it holds and the features are written last, so a batch
         that is applied again, after a stop or by mistake, only does what is still missing.
         """
-        if self.features.has_batch(batch):
+        due = self.features.last_batch() + 1
+        if batch < due:
             return
+        if batch > due:
+            raise ValueError(f"batch {due} must be applied before batch {batch}")
         self._summarise(batch, receipts, returns)
         totals, bought, returned = self._totals.read(), self._bought.read(), self._returned.read()
-        is_first = self.features.last_batch() < 0
-        if not is_first:
+        if batch > 0:
             touched = narrowing_to(self._customers_in(batch))
             accounts, totals, bought, returned = map(touched, (accounts, totals, bought, returned))
         rows = assemble_purchase_features(
@@ -63,7 +67,7 @@ class PurchaseRefresh:
             return_statistics(bought, returned, self.spec),
             self.spec,
         )
-        store = self.features.replace if is_first else self.features.add
+        store = self.features.add if batch > 0 else self.features.replace
         store(rows.withColumn("last_batch", F.lit(batch)), batch)
         self.features.compact()
         self._totals.compact(merge_receipt_totals)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.models.dataset import Dataset
 from lapsewatch.operators import examples, feature_stats
 from lapsewatch.operators.feature_table import purchase_features
 from lapsewatch.operators.sessions import session_statistics
 from lapsewatch.plans.examples import publish_indexed_examples
 from lapsewatch.queries.defaults import SPEC
 from lapsewatch.queries.features import customer_feature_table, point_in_time_features
-from lapsewatch.runtime import fresh_folder
+from lapsewatch.runtime import fresh_folder, materialize
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
 
@@ -29,22 +28,25 @@ def training_examples(
 
 def train_test_split(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     """Each example's subset: 70% train and 30% test, repeatably and regardless of class."""
-    return examples.with_subset(_labels(spark, data_dir, spec))
+    return examples.with_subset(training_examples(spark, data_dir, spec)).drop("features")
 
 
 def balance_classes(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     """The training set with its stayers thinned to about the number of its leavers."""
-    return Dataset.split(_labels(spark, data_dir, spec), features=()).train(balance=True)
+    train = train_test_split(spark, data_dir, spec).where("subset = 'train'").drop("subset")
+    return examples.balance_classes(materialize(train))
 
 
 def class_counts(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     """Leavers and stayers in the full, training, balanced and test sets."""
-    return Dataset.split(_labels(spark, data_dir, spec), features=()).class_counts()
+    split = materialize(train_test_split(spark, data_dir, spec))
+    train_counts = examples.label_counts(split.where("subset = 'train'"))
+    return examples.class_counts(split, examples.kept_by_balancing(train_counts))
 
 
 def index_labels(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     """The labels numbered by falling frequency."""
-    return examples.index_labels(_labels(spark, data_dir, spec))
+    return examples.index_labels(training_examples(spark, data_dir, spec))
 
 
 def index_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
@@ -92,7 +94,3 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """The 31 estimated cut points that divide each feature into 32 equal bins."""
     return feature_stats.feature_quantiles(training_examples(spark, data_dir, spec), spec.features)
-
-
-def _labels(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
-    return training_examples(spark, data_dir, spec).drop("features")

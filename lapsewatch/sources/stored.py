@@ -118,6 +118,10 @@ class StoredTable(VersionedFolder):
         self.partition_by = partition_by
         self._schema = schema
 
+    def state(self, name: str) -> "StoredTable":
+        """A working table of the job that maintains this one, kept inside this table's folder."""
+        return StoredTable(self.spark, f"{self.path}/_state/{name}")
+
     def last_batch(self) -> int:
         """The number of the newest applied batch, or -1. Batches are applied in rising order."""
         return next((v.batch for v in self._finished() if v.batch is not None), -1)

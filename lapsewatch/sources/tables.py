@@ -1,5 +1,6 @@
-"""The typed input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The typed input tables."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,33 @@ from lapsewatch import schemas
 from lapsewatch.sources.filesystem import FileSystem
 
 
+class Shop(ABC):
+    """The four tables that features are built from, each read only when asked for."""
+
+    @abstractmethod
+    def read(self, table: str) -> DataFrame:
+        """One of `schemas.TABLES`, by name."""
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self.read("customer_accounts")
+
+    @property
+    def receipts(self) -> DataFrame:
+        return self.read("receipt_lines")
+
+    @property
+    def returns(self) -> DataFrame:
+        return self.read("return_lines")
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self.read("web_sessions")
+
+
 @dataclass(frozen=True)
-class ShopTables:
-    """Reads the tables of one data folder by their declared schemas, each only when asked for."""
+class ShopTables(Shop):
+    """A data folder with one Parquet file or folder per table, read by the declared schemas."""
 
     spark: SparkSession
     data_dir: str
@@ -33,22 +58,6 @@ class ShopTables:
         pattern = self.path(f"{{{table}}}")
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    @property
-    def accounts(self) -> DataFrame:
-        return self.read("customer_accounts")
-
-    @property
-    def receipts(self) -> DataFrame:
-        return self.read("receipt_lines")
-
-    @property
-    def returns(self) -> DataFrame:
-        return self.read("return_lines")
-
-    @property
-    def sessions(self) -> DataFrame:
-        return self.read("web_sessions")
-
     @property
     def scores(self) -> DataFrame:
         return self.read("past_scores")

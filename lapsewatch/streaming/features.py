@@ -85,7 +85,7 @@ def start_order_features(
     """
     shop = ShopTables(spark, data_dir)
     features = StoredTable(spark, f"{output_dir}/order_features", key=["customer_id"])
-    totals = StoredTable(spark, f"{output_dir}/state/order_features/receipt_totals")
+    totals = features.state("receipt_totals")
 
     def apply_batch(lines: DataFrame, number: int) -> None:
         if features.has_batch(number):

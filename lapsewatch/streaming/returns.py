@@ -29,7 +29,7 @@ def start_return_matches(
     """
     shop = ShopTables(spark, data_dir)
     matches = StoredTable(spark, f"{output_dir}/return_matches")
-    history = StoredTable(spark, f"{output_dir}/state/return_matches/lines")
+    history = matches.state("lines")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with held(batch) as lines:

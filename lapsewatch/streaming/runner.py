@@ -62,6 +62,9 @@ def start(
 
     Progress is saved inside the table's folder, so the two cannot get out of step.
     """
+    progress = f"{table.path}/_progress"
+    if table.has_batch(0) and not table.files.exists(progress):
+        raise FileExistsError(f"{table.path} holds batches that this stream did not write")
 
     def apply_and_compact(batch: DataFrame, number: int) -> None:
         apply_batch(batch, number)
@@ -72,7 +75,7 @@ def start(
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(apply_and_compact)
-        .option("checkpointLocation", f"{table.path}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
     )
     with _defaults(rows.sparkSession, _STATE_DEFAULTS):

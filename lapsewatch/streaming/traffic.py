@@ -19,7 +19,7 @@ def start_daily_activity(
     Sessions have no id, so each is remembered by the SHA-256 digest of all its columns.
     """
     daily = StoredTable(spark, f"{output_dir}/daily_activity", key=["activity_date", "site"])
-    seen = StoredTable(spark, f"{output_dir}/state/daily_activity/seen_sessions")
+    seen = daily.state("seen_sessions")
 
     def apply_batch(visits: DataFrame, number: int) -> None:
         if not seen.has_batch(number):

@@ -219,6 +219,8 @@ def test_refresh_rewrites_only_touched_customers_and_only_once(spark, output_dir
     apply(0, RECEIPTS[1:], RETURNS[:1])
     apply(1, RECEIPTS[:1], [])
     apply(1, RECEIPTS[:1], [])
+    with pytest.raises(ValueError, match="batch 2 must be applied before batch 3"):
+        apply(3, RECEIPTS, [])
     stored = FeatureStore(spark, output_dir).table(PURCHASE_TABLE)
     values = by_customer(stored.read(), "min_order", "receipts_with_returns", "last_batch")
     assert (len(values), values[1], values[2]) == (5, (30, 1, 1), (15.5, 0, 0))

@@ -1,30 +1,46 @@
 """Every query whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsewatch.queries.catalog import QUERIES
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, duckdb_result, settings, statement_of
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, duckdb_result, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
 # A group of features is only a choice of columns from a table that is checked itself.
 WHOLE_TABLES = [name for name in STATED if not QUERIES[name].__module__.endswith("feature_groups")]
 
-
-def check(spark, name, folder):
-    assert_same_rows(QUERIES[name](spark, folder), duckdb_result(statement_of(name), folder))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_shop(spark, data_dir, name):
-    check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", WHOLE_TABLES)
-def test_on_odd_rows_and_hot_keys(spark, awkward_dir, name):
-    with settings(spark, AS_ON_A_CLUSTER):
-        check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", WHOLE_TABLES)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+CASES = [
+    *(("sample", name) for name in STATED),
+    *(("odd_rows_and_hot_keys", name) for name in WHOLE_TABLES),
+    *(("empty", name) for name in WHOLE_TABLES),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir):
+    """The selected cases, started side by side because one alone leaves most cores idle."""
+    cluster_like = spark.newSession()
+    for setting, value in AS_ON_A_CLUSTER.items():
+        cluster_like.conf.set(setting, str(value))
+    shops = {
+        "sample": (spark, data_dir),
+        "odd_rows_and_hot_keys": (cluster_like, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(shop: str, name: str) -> None:
+        session, folder = shops[shop]
+        assert_same_rows(QUERIES[name](session, folder), duckdb_result(statement_of(name), folder))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [(test.callspec.params["shop"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_query_matches_its_sql(comparisons, shop, name):
+    comparisons[shop, name].result()

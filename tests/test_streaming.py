@@ -67,11 +67,11 @@ def run_interrupted(spark, tmp_path, start, stop_at: str):
     [
         ("session_features", sessions_job, "STREAM_SESSION_FEATURES"),
         ("order_features", orders_job, "STREAM_ORDER_FEATURES"),
-        ("state/order_features/receipt_totals", orders_job, "STREAM_ORDER_FEATURES"),
+        ("order_features/_state/receipt_totals", orders_job, "STREAM_ORDER_FEATURES"),
         ("return_matches", start_return_matches, "STREAM_RETURN_MATCHES"),
-        ("state/return_matches/lines", start_return_matches, "STREAM_RETURN_MATCHES"),
+        ("return_matches/_state/lines", start_return_matches, "STREAM_RETURN_MATCHES"),
         ("daily_activity", start_daily_activity, "STREAM_DAILY_ACTIVITY"),
-        ("state/daily_activity/seen_sessions", start_daily_activity, "STREAM_DAILY_ACTIVITY"),
+        ("daily_activity/_state/seen_sessions", start_daily_activity, "STREAM_DAILY_ACTIVITY"),
         ("model_monitor", start_model_monitor, "STREAM_MODEL_MONITOR"),
     ],
 )
@@ -166,6 +166,14 @@ def test_a_missing_input_is_an_error_and_not_an_idle_stream(spark, tmp_path, out
         start(spark, str(tmp_path / "mistyped"), output_dir)
 
 
+def test_a_stream_refuses_a_table_that_another_job_has_added_batches_to(
+    spark, awkward_dir, output_dir
+):
+    stored.StoredTable(spark, f"{output_dir}/model_monitor").add(spark.range(1), 0)
+    with pytest.raises(FileExistsError, match="did not write"):
+        start_model_monitor(spark, awkward_dir, output_dir)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     land(tmp_path, "customer_accounts", [{"customer_id": 1}, {"customer_id": 2}])
     land(tmp_path, "web_sessions", [{"customer_id": 1}, {"customer_id": 2}])
