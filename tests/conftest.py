@@ -12,10 +12,6 @@ from tests.support import write_shop
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Hundreds of tiny jobs end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on the zone shows.
