@@ -48,10 +48,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load raw files into typed tables and quarantine the bad lines."""
-    given = {"file_pattern": options.file_pattern, "null_token": options.null_token}
-    changes = {name: value for name, value in given.items() if value is not None}
+    given = vars(options)
+    adjustable = ("file_pattern", "null_token", "max_rejected_share")
+    changes = {name: given[name] for name in adjustable if given[name] is not None}
     feeds = [replace(feed, **changes) for feed in FEEDS if feed.folder in options.folders]
-    ingest.quarantine_delivery(spark, options.data_dir, options.output_dir, feeds, options.mode)
+    quarantine = ingest.quarantine_delivery(
+        spark, options.data_dir, options.output_dir, feeds, options.mode
+    )
+    quarantine.read().groupBy("folder", "reason").count().orderBy("folder", "reason").show()
 
 
 def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
@@ -163,6 +167,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--folders", nargs="+", choices=folders, default=folders)
     load.add_argument("--file-pattern", help="glob for the names of the files to read")
     load.add_argument("--null-token", help="text that stands for null")
+    load.add_argument("--max-rejected-share", type=float, help="fail above this share, 0 to 1")
     command("merge-accounts", _merge_accounts, data)
     build = command("features", _features, data, raw, spec, mode)
     build.add_argument("--tables", nargs="+", choices=FEATURE_TABLES, default=FEATURE_TABLES)

@@ -1,6 +1,7 @@
 """Jobs that store something derived from the labelled examples."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -30,5 +31,5 @@ def publish_segments(examples: DataFrame, features: Sequence[str], output_dir: s
     spark = examples.sparkSession
     table = StoredTable(spark, f"{output_dir}/segments")
     with table.replacing(segments.segment_customers(examples, features)) as (stored, folder):
-        write_report(spark, folder, {"segments": segments.segment_profiles(stored)})
+        write_report(spark, folder, {"segments": partial(segments.segment_profiles, stored)})
     return table

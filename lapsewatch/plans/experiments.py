@@ -83,19 +83,20 @@ def run_experiment(
     )
     dataset = training.dataset(store, spec)
     model = fit_dataset(training.kind, dataset, training.balance)
-    if training.kind == "logistic":
-        description = inspection.coefficients(model, dataset.train(training.balance))
-    else:
-        description = inspection.tree_size(spark, model)
+
+    def describe_model() -> DataFrame:
+        if training.kind == "logistic":
+            return inspection.coefficients(model, dataset.train(training.balance))
+        return inspection.tree_size(spark, model)
 
     output = StoredTable(spark, f"{output_dir}/experiments/{training.run_name}")
     with output.replacing(model.score(dataset.test()).select(*SCORE_COLUMNS)) as (scores, folder):
         sections = {
-            "class_counts": dataset.class_counts(),
-            "model": description,
-            "preview": preview(model, dataset.test()),
-            "confusion_matrix": confusion_matrix(scores),
-            "metrics": classification_metrics(scores),
+            "class_counts": dataset.class_counts,
+            "model": describe_model,
+            "preview": partial(preview, model, dataset.test()),
+            "confusion_matrix": partial(confusion_matrix, scores),
+            "metrics": partial(classification_metrics, scores),
         }
         report = write_report(spark, folder, sections)
     return Experiment(model, scores, report)
@@ -107,7 +108,7 @@ def publish_tree_rules(dataset: Dataset, output_dir: str) -> StoredTable:
     model = fit_dataset("tree", dataset)
     rules = StoredTable(spark, f"{output_dir}/tree_rules")
     with rules.replacing(inspection.tree_nodes(spark, model)) as (_, folder):
-        write_report(spark, folder, {"model": inspection.tree_size(spark, model)})
+        write_report(spark, folder, {"model": partial(inspection.tree_size, spark, model)})
     return rules
 
 

@@ -1,5 +1,6 @@
 """Loading a raw delivery into typed tables, and merging its accounts into the stored ones."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -55,14 +56,25 @@ def load_delivery(
     loaded = LoadedDelivery(spark, output_dir)
 
     def load(feed: Feed) -> None:
-        parsed = parse_lines(read_feed(spark, data_dir, feed), feed)
-        loaded.stored(feed).replace(drop_superseded(parsed, feed).drop("arrival"))
+        parsed = drop_superseded(parse_lines(read_feed(spark, data_dir, feed), feed), feed)
+        with loaded.stored(feed).replacing(parsed.drop("arrival")) as (stored, folder):
+            if feed.max_rejected_share < 1:
+                _require_few_rejects(stored, feed, folder)
 
     due = [feed for feed in feeds if loaded.stored(feed).should_write(mode)]
     concurrently(spark, [partial(load, feed) for feed in due])
     return loaded
 
 
+def _require_few_rejects(parsed: DataFrame, feed: Feed, folder: str) -> None:
+    counts = Counter(dict(parsed.groupBy("outcome").count().collect()))
+    if counts["rejected"] > feed.max_rejected_share * counts.total():
+        raise ValueError(
+            f"{counts['rejected']} of {counts.total()} lines of {feed.folder!r} were rejected;"
+            f" they are in {folder}"
+        )
+
+
 def quarantine_delivery(
     spark: SparkSession,
     data_dir: str,

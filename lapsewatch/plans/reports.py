@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,15 @@ REPORT_FILE = "_report.json"
 logger = logging.getLogger(__name__)
 
 
-def write_report(spark: SparkSession, folder: str, sections: Mapping[str, DataFrame]) -> Report:
-    """Store, log and return a report. Every section must have a small, fixed number of rows."""
-    collected = concurrently(spark, [section.collect for section in sections.values()])
-    report = {title: [row.asDict() for row in rows] for title, rows in zip(sections, collected)}
+def write_report(
+    spark: SparkSession, folder: str, sections: Mapping[str, Callable[[], DataFrame]]
+) -> Report:
+    """Compute the sections side by side, then store, log and return them.
+
+    Every section must have a small, fixed number of rows.
+    """
+    collected = concurrently(spark, [partial(_rows, section) for section in sections.values()])
+    report = dict(zip(sections, collected))
     FileSystem(spark, folder).create(f"{folder}/{REPORT_FILE}", json.dumps(report, indent=1))
     logger.info("Report in %s\n%s", folder, format_report(report))
     return report
@@ -33,3 +39,7 @@ def format_report(report: Report) -> str:
         lines.append(title)
         lines += ["".join(f"  {name}={value}" for name, value in row.items()) for row in rows]
     return "\n".join(lines)
+
+
+def _rows(section: Callable[[], DataFrame]) -> list[dict]:
+    return [row.asDict() for row in section().collect()]

@@ -37,6 +37,7 @@ class Feed:
         file_pattern: glob that a file's name must match.
         null_token: text that stands for null, besides the empty field.
         key: column that must be filled; of lines that share its value, the last delivered counts.
+        max_rejected_share: a load that rejects more of the lines fails and publishes nothing.
     """
 
     folder: str
@@ -44,6 +45,7 @@ class Feed:
     file_pattern: str = "0*"
     null_token: str = r"\N"
     key: str | None = None
+    max_rejected_share: float = 1.0
 
     @property
     def schema(self) -> StructType:

@@ -9,6 +9,7 @@ Nothing is overwritten or deleted, so readers always see finished data, even dur
 One job writes to an output at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ MAX_LIVE_VERSIONS = 24
 _MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"version=(\d{8})-(full|part)(?:-batch(\d+))?")
 
+logger = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     number: int
@@ -53,6 +56,7 @@ class VersionedFolder:
             return True
         if mode == "error":
             raise FileExistsError(f"{self.path} already holds an output")
+        logger.info("Keeping the finished %s", self.path)
         return False
 
     @contextmanager
@@ -64,6 +68,7 @@ class VersionedFolder:
             folder += f"-batch{batch}"
         yield folder
         self.files.create(f"{folder}/{_MARKER}")
+        logger.info("Stored %s", folder)
 
     def live_folders(self) -> list[str]:
         """The newest full version and the finished parts after it, oldest first."""

@@ -5,13 +5,13 @@ and one guest account holds a third of all activity.
 """
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from lapsewatch import schemas
 
 GUEST = 4_000_000_001
-CUSTOMERS = [GUEST, -7, 0, *range(5_000_000_000, 5_000_000_060)]
 CLOSED_ACCOUNTS = [901, 902]
 
 _TICK = timedelta(microseconds=1)
@@ -50,8 +50,9 @@ _FILE_NAMES = [
 ]
 
 
-def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+def awkward_tables(seed: int = 1, scale: int = 1) -> dict[str, list[dict]]:
+    """The rows of all six input tables, for about 60 customers times `scale`."""
+    customers = [GUEST, -7, 0, *range(5_000_000_000, 5_000_000_000 + 60 * scale)]
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -59,7 +60,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return None if chance.random() < 0.05 else pick(_BOUNDARIES) + pick(_OFFSETS)
 
     def customer() -> int | None:
-        return GUEST if chance.random() < 1 / 3 else pick([*CUSTOMERS[:-4], *CLOSED_ACCOUNTS, None])
+        return GUEST if chance.random() < 1 / 3 else pick([*customers[:-4], *CLOSED_ACCOUNTS, None])
 
     def with_repeats(rows: list[dict]) -> list[dict]:
         rows = rows + chance.choices(rows, k=len(rows) // 10) + [rows[0]] * 40
@@ -114,25 +115,23 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def score() -> dict:
         return {
-            "customer_id": pick([GUEST, pick(CUSTOMERS), pick(CUSTOMERS + CLOSED_ACCOUNTS)]),
+            "customer_id": pick([GUEST, pick(customers), pick(customers + CLOSED_ACCOUNTS)]),
             "run_name": pick(["boosted_plain", "Boosted_plain", "", "～", "\U0001f61e"]),
             "scored_at": moment(),
             "prediction": pick([0, 0, 0, 1, 1, 2, None]),
             "probability": pick([*_PROBABILITIES, chance.random()]),
         }
 
-    accounts = [account(customer_id) for customer_id in CUSTOMERS]
-    receipts = with_repeats([receipt_line() for _ in range(700)])
-    returns = with_repeats([return_line(pick(receipts)) for _ in range(250)])
-    sessions = with_repeats([session() for _ in range(700)])
+    accounts = [account(customer_id) for customer_id in customers]
+    receipts = with_repeats([receipt_line() for _ in range(700 * scale)])
+    returns = with_repeats([return_line(pick(receipts)) for _ in range(250 * scale)])
+    sessions = with_repeats([session() for _ in range(700 * scale)])
     sessions += [sessions[0] | {"start_time": datetime(2016, 5, 5) + n * _TICK} for n in range(3)]
     stayer = next(row["customer_id"] for row in accounts if row["churn_label"] == 1)
     one_class_run = {"customer_id": stayer, "run_name": "solo", "prediction": 0, "probability": 0.2}
+    resent = [*customers[: 50 * scale], *CLOSED_ACCOUNTS, None]
     delivered = {
-        "customer": [
-            *(account(pick([*CUSTOMERS[:50], *CLOSED_ACCOUNTS, None])) for _ in range(250)),
-            *accounts[40:55],
-        ],
+        "customer": [*(account(pick(resent)) for _ in range(250 * scale)), *accounts[40:55]],
         "receipts": receipts,
         "returns": returns,
         "websessions": sessions,
@@ -142,11 +141,23 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "receipt_lines": receipts,
         "return_lines": returns,
         "web_sessions": sessions,
-        "past_scores": [*with_repeats([score() for _ in range(600)]), one_class_run],
+        "past_scores": [*with_repeats([score() for _ in range(600 * scale)]), one_class_run],
         "export_lines": _export_lines(delivered, chance),
     }
 
 
+def learnable_tables() -> dict[str, list[dict]]:
+    """A larger awkward shop in which most customers leave, and mainly those who seldom visit."""
+    tables = awkward_tables(scale=40)
+    chance = random.Random(0)
+    visits = Counter(session["customer_id"] for session in tables["web_sessions"])
+    for account in tables["customer_accounts"]:
+        if account["churn_label"] in (1, 2):
+            risk = 0.95 if visits[account["customer_id"]] < 11 else 0.15
+            account["churn_label"] = 2 if chance.random() < risk else 1
+    return tables
+
+
 def _export_lines(delivered: dict[str, list[dict]], chance: random.Random) -> list[dict]:
     tables = (schemas.ACCOUNTS, schemas.RECEIPTS, schemas.RETURNS, schemas.SESSIONS)
     lines = []

@@ -116,6 +116,16 @@ def test_file_pattern_and_null_token_are_parameters(spark, tmp_path, output_dir)
     }
 
 
+def test_a_load_with_too_many_rejects_leaves_the_previous_table(spark, tmp_path, output_dir):
+    feed = replace(RECEIPT_FEED, max_rejected_share=0.5)
+    raw_dir = files(tmp_path, "receipts", {"000000_0": ["1|||||||", "broken"]})
+    loaded = load_delivery(spark, raw_dir, output_dir, [feed])
+    files(tmp_path, "receipts", {"000001_0": ["2|||||||", "broken", "broken"]})
+    with pytest.raises(ValueError, match="3 of 5 lines"):
+        load_delivery(spark, raw_dir, output_dir, [feed])
+    assert [row.customer_id for row in loaded.receipts.collect()] == [1]
+
+
 def test_stray_files_are_never_opened(spark, tmp_path):
     raw_dir = files(tmp_path, "receipts", {"000000_0": ["1|||||||"], "corrupt.gz": ["not gzip"]})
     assert read_feed(spark, raw_dir, RECEIPT_FEED).count() == 1

@@ -1,4 +1,4 @@
-"""The model queries on the sample shop, against exact models fitted to DuckDB's examples."""
+"""The model queries, against exact models fitted to DuckDB's examples."""
 
 import hashlib
 
@@ -9,6 +9,7 @@ import pytest
 from lapsewatch.models.segments import COORDINATES
 from lapsewatch.queries import examples_sql, features_sql, ingestion_sql, modelling, streams
 from lapsewatch.queries.defaults import SPEC
+from tests.awkward_shop import learnable_tables
 from tests.exact_models import (
     ExactLogistic,
     best_kmeans_cost,
@@ -18,7 +19,7 @@ from tests.exact_models import (
     sigmoid,
     squared_distances,
 )
-from tests.support import duckdb_result
+from tests.support import duckdb_result, write_shop
 
 EXAMPLES = f"""
 SELECT *, customer_id IN (SELECT customer_id FROM ({examples_sql.BALANCE_CLASSES})) AS is_balanced
@@ -36,9 +37,16 @@ def xy(examples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(examples.features), examples.label.to_numpy()
 
 
+@pytest.fixture(scope="module", params=["sample", "odd_rows_and_mostly_leavers"])
+def shop_dir(request, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    return write_shop(tmp_path_factory.mktemp("learnable"), files=3, **learnable_tables())
+
+
 @pytest.fixture(scope="module")
-def examples(data_dir):
-    return per_customer(duckdb_result(EXAMPLES, data_dir))
+def examples(shop_dir):
+    return per_customer(duckdb_result(EXAMPLES, shop_dir))
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +70,8 @@ def exact_logistic(train):
 
 
 @pytest.fixture(scope="module")
-def boosted_scores(spark, data_dir, held_out):
-    return checked_scores(modelling.boosted_trees_experiment(spark, data_dir), held_out)
+def boosted_scores(spark, shop_dir, held_out):
+    return checked_scores(modelling.boosted_trees_experiment(spark, shop_dir), held_out)
 
 
 def checked_scores(table, expected: pd.DataFrame) -> pd.DataFrame:
@@ -78,8 +86,8 @@ def assert_near(actual, exact: np.ndarray) -> None:
     assert np.abs(actual.probability.to_numpy() - exact).mean() < 0.001
 
 
-def test_the_tree_is_nearly_as_accurate_as_the_exact_one(spark, data_dir, held_out, exact_tree):
-    scores = checked_scores(modelling.decision_tree_experiment(spark, data_dir), held_out)
+def test_the_tree_is_nearly_as_accurate_as_the_exact_one(spark, shop_dir, held_out, exact_tree):
+    scores = checked_scores(modelling.decision_tree_experiment(spark, shop_dir), held_out)
     x, y = xy(held_out)
     assert scores.probability.nunique() <= 32
     assert (scores.prediction == y).mean() >= ((exact_tree(x) > 0.5) == y).mean() - 0.05
@@ -90,33 +98,33 @@ def test_boosted_trees_rank_at_least_as_well_as_one_tree(boosted_scores, held_ou
     assert roc_auc(y, boosted_scores.probability.to_numpy()) >= roc_auc(y, exact_tree(x)) - 0.03
 
 
-def test_logistic_regression_reaches_the_minimiser(spark, data_dir, held_out, exact_logistic):
-    scores = checked_scores(modelling.logistic_experiment(spark, data_dir), held_out)
+def test_logistic_regression_reaches_the_minimiser(spark, shop_dir, held_out, exact_logistic):
+    scores = checked_scores(modelling.logistic_experiment(spark, shop_dir), held_out)
     assert_near(scores, exact_logistic.probability(xy(held_out)[0]))
 
 
-def test_experiment_from_files_trains_on_the_balanced_delivery(spark, data_dir):
-    delivered = per_customer(duckdb_result(ingestion_sql.over_delivery(EXAMPLES), data_dir))
+def test_experiment_from_files_trains_on_the_balanced_delivery(spark, shop_dir):
+    delivered = per_customer(duckdb_result(ingestion_sql.over_delivery(EXAMPLES), shop_dir))
     unseen = delivered[delivered.subset == "test"]
-    scores = checked_scores(modelling.experiment_from_files(spark, data_dir), unseen)
+    scores = checked_scores(modelling.experiment_from_files(spark, shop_dir), unseen)
     exact = ExactLogistic(*xy(delivered[delivered.is_balanced]))
     assert_near(scores, exact.probability(xy(unseen)[0]))
 
 
-def test_batch_and_stream_score_every_customer_alike(spark, data_dir, examples):
-    customers = duckdb_result(features_sql.CUSTOMER_FEATURE_TABLE, data_dir)
+def test_batch_and_stream_score_every_customer_alike(spark, shop_dir, examples):
+    customers = duckdb_result(features_sql.CUSTOMER_FEATURE_TABLE, shop_dir)
     table = per_customer(customers)[SPEC.features]
-    batch = per_customer(modelling.score_all_customers(spark, data_dir))
+    batch = per_customer(modelling.score_all_customers(spark, shop_dir))
     assert batch.missing_features.to_dict() == table.isna().sum(axis=1).to_dict()
     exact = ExactLogistic(*xy(examples[examples.is_balanced]))
     assert_near(batch, exact.probability(table.fillna(0).to_numpy()))
 
-    streamed = per_customer(streams.stream_customer_scores(spark, data_dir))
+    streamed = per_customer(streams.stream_customer_scores(spark, shop_dir))
     assert streamed.session_count.to_dict() == table.session_count.to_dict()
     np.testing.assert_allclose(streamed.probability, batch.probability, atol=1e-9)
 
 
-def test_backtest_learns_from_one_cutoff_and_scores_the_next(spark, data_dir):
+def test_backtest_learns_from_one_cutoff_and_scores_the_next(spark, shop_dir):
     def examples_at(cutoff: str) -> pd.DataFrame:
         statement = f"""
             SELECT customer_id, [{", ".join(SPEC.features)}] AS features,
@@ -125,15 +133,15 @@ def test_backtest_learns_from_one_cutoff_and_scores_the_next(spark, data_dir):
                                 AND signal_date < DATE '{cutoff}' + 90))::INT AS label
             FROM ({features_sql.features_before(cutoff)}) f
             WHERE COLUMNS(* EXCLUDE (churn_label)) IS NOT NULL"""
-        return per_customer(duckdb_result(statement, data_dir))
+        return per_customer(duckdb_result(statement, shop_dir))
 
     earlier, later = examples_at("2016-07-01"), examples_at("2016-10-01")
-    scores = checked_scores(modelling.out_of_time_backtest(spark, data_dir), later)
+    scores = checked_scores(modelling.out_of_time_backtest(spark, shop_dir), later)
     assert_near(scores, ExactLogistic(*xy(earlier)).probability(xy(later)[0]))
 
 
-def test_coefficients_minimise_the_objective(spark, data_dir, train, exact_logistic):
-    table = modelling.logistic_coefficients(spark, data_dir).toPandas().sort_values("slot")
+def test_coefficients_minimise_the_objective(spark, shop_dir, train, exact_logistic):
+    table = modelling.logistic_coefficients(spark, shop_dir).toPandas().sort_values("slot")
     intercept, slots = table.iloc[0], table.iloc[1:]
     x, y = xy(train)
     assert table.term.tolist() == ["intercept", *SPEC.features]
@@ -144,8 +152,8 @@ def test_coefficients_minimise_the_objective(spark, data_dir, train, exact_logis
     assert reached == pytest.approx(lowest, rel=1e-4)
 
 
-def test_risk_reasons_are_the_highest_contributions(spark, data_dir, held_out, exact_logistic):
-    reasons = per_customer(modelling.customer_risk_reasons(spark, data_dir).orderBy("reason_rank"))
+def test_risk_reasons_are_the_highest_contributions(spark, shop_dir, held_out, exact_logistic):
+    reasons = per_customer(modelling.customer_risk_reasons(spark, shop_dir).orderBy("reason_rank"))
     x, _ = xy(held_out)
     z_scores = (x - exact_logistic.means) / np.maximum(exact_logistic.deviations, 1e-300)
     exact = z_scores * exact_logistic.standardized
@@ -159,8 +167,8 @@ def test_risk_reasons_are_the_highest_contributions(spark, data_dir, held_out, e
     np.testing.assert_allclose(contributions, -np.sort(-exact)[:, :3], rtol=0.02, atol=0.001)
 
 
-def test_tree_rules_route_the_training_rows_as_they_say(spark, data_dir, train, exact_tree):
-    nodes = {row.node_id: row for row in modelling.decision_tree_nodes(spark, data_dir).collect()}
+def test_tree_rules_route_the_training_rows_as_they_say(spark, shop_dir, train, exact_tree):
+    nodes = {row.node_id: row for row in modelling.decision_tree_nodes(spark, shop_dir).collect()}
     x, y = xy(train)
     reaching, correct = {1: np.ones(len(y), dtype=bool)}, 0
 
@@ -180,9 +188,9 @@ def test_tree_rules_route_the_training_rows_as_they_say(spark, data_dir, train,
     assert correct / len(y) >= ((exact_tree(x) > 0.5) == y).mean() - 0.03
 
 
-def test_boosting_curve_ends_at_the_models_own_loss_and_size(spark, data_dir, boosted_scores):
-    curve = modelling.boosting_round_curve(spark, data_dir).toPandas()
-    sizes = modelling.tree_model_summary(spark, data_dir).toPandas().set_index("model")
+def test_boosting_curve_ends_at_the_models_own_loss_and_size(spark, shop_dir, boosted_scores):
+    curve = modelling.boosting_round_curve(spark, shop_dir).toPandas()
+    sizes = modelling.tree_model_summary(spark, shop_dir).toPandas().set_index("model")
     final_loss = log_loss(boosted_scores.label, boosted_scores.probability)
     assert curve.boosting_round.tolist() == list(range(1, 11))
     assert curve.train_loss.is_monotonic_decreasing
@@ -193,8 +201,8 @@ def test_boosting_curve_ends_at_the_models_own_loss_and_size(spark, data_dir, bo
     assert sizes.nodes["boosted"] == curve.total_nodes.iloc[-1]
 
 
-def test_importances_are_shares_in_falling_order(spark, data_dir, train):
-    table = modelling.boosted_feature_importance(spark, data_dir).toPandas()
+def test_importances_are_shares_in_falling_order(spark, shop_dir, train):
+    table = modelling.boosted_feature_importance(spark, shop_dir).toPandas()
     constant = np.flatnonzero(np.ptp(xy(train)[0], axis=0) == 0)
     assert table.sort_values("slot").feature.tolist() == SPEC.features
     assert table.sort_values("importance_rank").importance.is_monotonic_decreasing
@@ -202,8 +210,8 @@ def test_importances_are_shares_in_falling_order(spark, data_dir, train):
     assert not table[table.slot.isin(constant)].importance.any()
 
 
-def test_comparison_judges_six_models_on_one_test_set(spark, data_dir, examples, train, held_out):
-    table = modelling.model_comparison(spark, data_dir).collect()
+def test_comparison_judges_six_models_on_one_test_set(spark, shop_dir, examples, train, held_out):
+    table = modelling.model_comparison(spark, shop_dir).collect()
     x, y = xy(held_out)
     assert len({(row.model, row.balanced) for row in table}) == len(table) == 6
     for row in table:
@@ -216,17 +224,17 @@ def test_comparison_judges_six_models_on_one_test_set(spark, data_dir, examples,
         assert row.accuracy == (row.tp + row.tn) / len(y) >= exact_accuracy - 0.05
 
 
-def test_metrics_and_preview_describe_the_held_out_customers(spark, data_dir, held_out):
-    metrics = modelling.experiment_metrics(spark, data_dir).first()
+def test_metrics_and_preview_describe_the_held_out_customers(spark, shop_dir, held_out):
+    metrics = modelling.experiment_metrics(spark, shop_dir).first()
     assert metrics.n == len(held_out)
     assert (metrics.recall_0 + metrics.recall_1) / 2 > 0.6
-    preview = per_customer(modelling.preview_predictions(spark, data_dir))
+    preview = per_customer(modelling.preview_predictions(spark, shop_dir))
     np.testing.assert_allclose(xy(preview)[0], xy(held_out.head(5))[0])
 
 
-def test_each_feature_set_is_judged_like_its_exact_model(spark, data_dir, train, held_out):
-    table = modelling.feature_set_comparison(spark, data_dir).toPandas().set_index("feature_set")
-    returns = per_customer(duckdb_result(features_sql.RETURN_FEATURES, data_dir))
+def test_each_feature_set_is_judged_like_its_exact_model(spark, shop_dir, train, held_out):
+    table = modelling.feature_set_comparison(spark, shop_dir).toPandas().set_index("feature_set")
+    returns = per_customer(duckdb_result(features_sql.RETURN_FEATURES, shop_dir))
     corrected = returns.filter(like="corrected_").dropna()
 
     def widened(examples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -249,10 +257,10 @@ def test_each_feature_set_is_judged_like_its_exact_model(spark, data_dir, train,
         assert table.roc_auc[name] == pytest.approx(roc_auc(unseen_y, exact), abs=0.001)
 
 
-def test_penalty_search_matches_exact_cross_validation(spark, data_dir, train):
+def test_penalty_search_matches_exact_cross_validation(spark, shop_dir, train):
     digests = (hashlib.md5(f"split:42:{customer}".encode()).hexdigest() for customer in train.index)
     folds = np.array([int(digest[:8], 16) % 3 for digest in digests])
-    table = modelling.logistic_penalty_search(spark, data_dir).toPandas()
+    table = modelling.logistic_penalty_search(spark, shop_dir).toPandas()
     x, y = xy(train)
     assert len(table) == 9
     for row in table.itertuples():
@@ -264,8 +272,8 @@ def test_penalty_search_matches_exact_cross_validation(spark, data_dir, train):
     assert (table.is_best == (table.mean_auc == table.mean_auc.max())).all()
 
 
-def test_segments_are_a_good_kmeans_grouping(spark, data_dir, examples):
-    table = per_customer(modelling.customer_segments(spark, data_dir))
+def test_segments_are_a_good_kmeans_grouping(spark, shop_dir, examples):
+    table = per_customer(modelling.customer_segments(spark, shop_dir))
     raw = xy(examples)[0][:, [SPEC.features.index(name) for name in COORDINATES]]
     logged = np.sign(raw) * np.log1p(np.abs(raw))
     points = (logged - logged.mean(axis=0)) / logged.std(axis=0, ddof=1)
@@ -278,8 +286,8 @@ def test_segments_are_a_good_kmeans_grouping(spark, data_dir, examples):
     assert (table.distance**2).sum() <= 1.05 * best_kmeans_cost(points, 8)
 
 
-def test_segment_profiles_add_up_to_the_examples(spark, data_dir, examples):
-    profiles = modelling.segment_profiles(spark, data_dir).toPandas()
+def test_segment_profiles_add_up_to_the_examples(spark, shop_dir, examples):
+    profiles = modelling.segment_profiles(spark, shop_dir).toPandas()
     assert sorted(profiles.segment) == list(range(8))
     assert profiles.customers.sum() == len(examples)
     assert profiles.customers @ profiles.leaver_share == pytest.approx(examples.label.sum())
