@@ -2,12 +2,12 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.dates import month_starts
 from lapsewatch.functions.labels import DEFAULT_SEED
@@ -19,7 +19,7 @@ from lapsewatch.plans.features import FEATURE_TABLES, backfill_snapshots, build_
 from lapsewatch.plans.refresh import PurchaseRefresh
 from lapsewatch.queries.catalog import QUERIES
 from lapsewatch.runtime import build_session
-from lapsewatch.sources.delivery import FEEDS
+from lapsewatch.sources.delivery import FEEDS, Feed
 from lapsewatch.sources.stored import WRITE_MODES, StoredTable
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -46,16 +46,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.run(build_session(), options)
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Store the bad lines of raw files in the quarantine, without loading anything."""
+    feeds = _feeds(options)
+    quarantine = ingest.quarantine_delivery(spark, options.data_dir, options.output_dir, feeds)
+    _show_reasons(quarantine.read())
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load raw files into typed tables and quarantine the bad lines."""
-    given = vars(options)
-    adjustable = ("file_pattern", "null_token", "max_rejected_share")
-    changes = {name: given[name] for name in adjustable if given[name] is not None}
-    feeds = [replace(feed, **changes) for feed in FEEDS if feed.folder in options.folders]
-    quarantine = ingest.quarantine_delivery(
-        spark, options.data_dir, options.output_dir, feeds, options.mode
-    )
-    quarantine.read().groupBy("folder", "reason").count().orderBy("folder", "reason").show()
+    """Load raw files into typed tables, setting the bad lines aside."""
+    feeds = _feeds(options)
+    loaded = ingest.load_delivery(spark, options.data_dir, options.output_dir, feeds, options.mode)
+    _show_reasons(loaded.rejected(feeds))
 
 
 def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
@@ -129,6 +131,17 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     result.read().show()
 
 
+def _show_reasons(rejected: DataFrame) -> None:
+    rejected.groupBy("folder", "reason").count().orderBy("folder", "reason").show()
+
+
+def _feeds(options: Namespace) -> list[Feed]:
+    given = vars(options)
+    adjustable = ("file_pattern", "null_token", "max_rejected_share")
+    changes = {name: given[name] for name in adjustable if given.get(name) is not None}
+    return [replace(feed, **changes) for feed in FEEDS if feed.folder in options.folders]
+
+
 def _spec(options: Namespace) -> FeatureSpec:
     return FeatureSpec(as_of=options.as_of, corrected=options.corrected)
 
@@ -142,8 +155,12 @@ def _training(options: Namespace) -> Training:
 
 
 def _parser() -> ArgumentParser:
-    data, raw, spec, mode, training = (ArgumentParser(add_help=False) for _ in range(5))
+    folders = [feed.folder for feed in FEEDS]
+    data, files, raw, spec, mode, training = (ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data-dir", required=True, help="folder of input tables or raw files")
+    files.add_argument("--folders", nargs="+", choices=folders, default=folders)
+    files.add_argument("--file-pattern", help="glob for the names of the files to read")
+    files.add_argument("--null-token", help="text that stands for null")
     raw.add_argument("--from-files", action="store_true", help="start from the raw files")
     spec.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
     spec.add_argument("--corrected", action="store_true", help="use the corrected return features")
@@ -162,11 +179,8 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    folders = [feed.folder for feed in FEEDS]
-    load = command("load", _load, data, mode)
-    load.add_argument("--folders", nargs="+", choices=folders, default=folders)
-    load.add_argument("--file-pattern", help="glob for the names of the files to read")
-    load.add_argument("--null-token", help="text that stands for null")
+    command("check", _check, data, files)
+    load = command("load", _load, data, files, mode)
     load.add_argument("--max-rejected-share", type=float, help="fail above this share, 0 to 1")
     command("merge-accounts", _merge_accounts, data)
     build = command("features", _features, data, raw, spec, mode)
@@ -180,9 +194,16 @@ def _parser() -> ArgumentParser:
     command("train", _train, spec, training)
     command("score", _score)
     stream = command("stream", _stream, data, spec)
-    stream.add_argument("name", choices=STREAMS)
+    _add_menu(stream, STREAMS)
     stream.add_argument("--interval", help='such as "10 minutes"; without it, catch up and end')
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-    query = command("query", _query, data, spec)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    _add_menu(command("query", _query, data, spec), QUERIES)
     return parser
+
+
+def _add_menu(parser: ArgumentParser, menu: Mapping[str, Callable]) -> None:
+    """Take one of the menu's names, and list each with its purpose in the help."""
+    parser.add_argument("name", choices=menu, metavar="name", help="one of those listed below")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in menu.items()}
+    parser.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    parser.formatter_class = RawDescriptionHelpFormatter

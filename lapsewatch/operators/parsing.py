@@ -80,18 +80,19 @@ def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.where("outcome = 'accepted'").select("line_id", *feed.schema.names)
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The refused lines as they were delivered, with file name and reason."""
+    return parsed.where("outcome = 'rejected'").select(*REJECTED_COLUMNS)
+
+
 def read_accepted(lines: DataFrame, feed: Feed) -> DataFrame:
     """`accepted_rows` straight from raw lines, for reading a delivery without loading it."""
-    row = ", ".join(["line_id", *feed.schema.names])
-    # A filter would be pushed below the parsing and repeat it for every field; a generator is not.
-    return parse_lines(lines, feed).selectExpr(
-        f"inline(if(reason IS NULL, array(struct({row})), NULL))"
-    )
+    return _with_outcome(parse_lines(lines, feed), "accepted", ["line_id", *feed.schema.names])
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The refused lines as they were delivered, with file name and reason."""
-    return parsed.where("outcome = 'rejected'").select(*REJECTED_COLUMNS)
+def read_rejected(lines: DataFrame, feed: Feed) -> DataFrame:
+    """`rejected_lines` straight from raw lines, for checking a delivery without loading it."""
+    return _with_outcome(parse_lines(lines, feed), "rejected", REJECTED_COLUMNS)
 
 
 def infer_column_types(feeds: Sequence[tuple[Feed, DataFrame]]) -> DataFrame:
@@ -142,6 +143,12 @@ def read_by_inferred_types(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _with_outcome(parsed: DataFrame, outcome: str, columns: Sequence[str]) -> DataFrame:
+    # A filter would be pushed below the parsing and repeat it for every field; a generator is not.
+    row = f"struct({', '.join(columns)})"
+    return parsed.selectExpr(f"inline(if(outcome = '{outcome}', array({row}), NULL))")
+
+
 def _split(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.withColumns(
         {"_fields": F.split("line_text", "\t"), "_null_token": F.lit(feed.null_token)}

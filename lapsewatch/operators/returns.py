@@ -1,7 +1,7 @@
 """Return features, and the matching of returned lines to the purchases they came from.
 
 Three features exist in two forms. The established form is what existing models were trained on;
-the corrected form is what the names suggest, and the better choice for a new model:
+the corrected form is what the names suggest, and does not depend on how returns are numbered:
 
     feature                established                    corrected
     sum_returns            sum of the return ids          number of return lines with an id

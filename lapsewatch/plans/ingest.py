@@ -13,6 +13,7 @@ from lapsewatch.operators.parsing import (
     drop_superseded,
     parse_lines,
     parsed_schema,
+    read_rejected,
     rejected_lines,
 )
 from lapsewatch.runtime import concurrently
@@ -76,16 +77,12 @@ def _require_few_rejects(parsed: DataFrame, feed: Feed, folder: str) -> None:
 
 
 def quarantine_delivery(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str,
-    feeds: Sequence[Feed] = FEEDS,
-    mode: str = "overwrite",
+    spark: SparkSession, data_dir: str, output_dir: str, feeds: Sequence[Feed] = FEEDS
 ) -> StoredTable:
-    """Load a delivery and gather the rejected lines of all its folders in one table."""
+    """Store the lines that a load would reject in one table, without loading the others."""
+    rejected = (read_rejected(read_feed(spark, data_dir, feed), feed) for feed in feeds)
     quarantine = quarantine_table(spark, output_dir)
-    if quarantine.should_write(mode):
-        quarantine.replace(load_delivery(spark, data_dir, output_dir, feeds, mode).rejected(feeds))
+    quarantine.replace(reduce(DataFrame.unionByName, rejected))
     return quarantine
 
 

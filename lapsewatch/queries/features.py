@@ -12,6 +12,7 @@ from lapsewatch.plans import refresh
 from lapsewatch.plans.features import (
     PURCHASE_TABLE,
     SESSION_TABLE,
+    FeatureStore,
     backfill_snapshots,
     build_feature_tables,
 )
@@ -53,8 +54,14 @@ def session_features(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPE
 def customer_feature_table(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC
 ) -> DataFrame:
-    """The churn label and all 69 features of each account with a session."""
-    shop = ShopTables(spark, data_dir)
+    """The churn label and all 69 features of each account with a session.
+
+    `data_dir` may also be an output folder with both stored feature tables and no input tables.
+    Then this query, and each that builds on it, reads those and never touches the activity.
+    """
+    shop, store = ShopTables(spark, data_dir), FeatureStore(spark, data_dir)
+    if not shop.has("customer_accounts") and store.table(PURCHASE_TABLE).exists():
+        return store.combined().select("customer_id", "churn_label", *spec.features)
     return feature_table.customer_features(
         shop.accounts, shop.receipts, shop.returns, shop.sessions, spec
     )

@@ -1,4 +1,4 @@
-"""Slow, exact versions of the models in NumPy, to judge the distributed ones against."""
+"""Slow, exact versions of the models in NumPy, to compare the distributed ones with."""
 
 from collections.abc import Callable
 

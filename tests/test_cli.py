@@ -22,7 +22,7 @@ def stored(spark, output_dir):
     return lambda name: StoredTable(spark, f"{output_dir}/{name}").read()
 
 
-def test_from_features_to_scores(run, stored, caplog):
+def test_from_features_to_scores(run, stored, output_dir, caplog):
     run("features --as-of 2017-01-01 --corrected")
     run("experiment --corrected --model tree --balance")
     run("train --corrected --missing zero")
@@ -31,11 +31,24 @@ def test_from_features_to_scores(run, stored, caplog):
     assert 0 < stored("experiments/tree_balanced").count() < stored("scores").count()
     assert stored("scores").count() == stored("session_features").count()
 
+    folders = ["--data-dir", output_dir, "--output-dir", output_dir]
+    main(["query", "train_test_split", "--corrected", *folders])
+    held_out = stored("queries/train_test_split").where("subset = 'test'")
+    assert held_out.count() == stored("experiments/tree_balanced").count()
+
+
+@pytest.mark.parametrize(("command", "name"), [("query", "lift_deciles"), ("stream", "delivery")])
+def test_the_help_lists_every_choice_with_its_purpose(capsys, command, name):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert f"\n{name}\n    " in capsys.readouterr().out
+
 
 @pytest.mark.parametrize(
     ("line", "output"),
     [
-        ("load --folders receipts websessions --file-pattern 000000*", "quarantine"),
+        ("check --folders receipts websessions --file-pattern 000000*", "quarantine"),
+        ("load --folders receipts --max-rejected-share 0.2", "loaded/receipt_lines"),
         ("merge-accounts", "customer_accounts"),
         ("refresh --batch 0", "purchase_features"),
         ("snapshots --dates 2016-06-01", "feature_snapshots"),
