@@ -100,7 +100,7 @@ def _experiment(spark: SparkSession, options: Namespace) -> None:
         _spec(options),
         _training(options),
         from_files=options.from_files,
-        mode="overwrite" if options.rebuild_features else "ignore",
+        mode=options.mode,
     )
 
 
@@ -190,7 +190,7 @@ def _parser() -> ArgumentParser:
     snapshots = command("snapshots", _snapshots, data)
     snapshots.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DATE")
     experiment = command("experiment", _experiment, data, raw, spec, training)
-    experiment.add_argument("--rebuild-features", action="store_true")
+    experiment.add_argument("--mode", choices=WRITE_MODES, default="resume", help="of the features")
     command("train", _train, spec, training)
     command("score", _score)
     stream = command("stream", _stream, data, spec)

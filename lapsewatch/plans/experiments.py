@@ -70,13 +70,13 @@ def run_experiment(
     training: Training = Training(),
     *,
     from_files: bool = False,
-    mode: str = "ignore",
+    mode: str = "resume",
 ) -> Experiment:
     """The whole chain from a data folder, through both stored feature tables, to a report.
 
-    `mode` is the write mode of the feature tables. By default, finished ones in `output_dir` are
-    used as they are, so experiments share them and a stopped run resumes. Pass "overwrite" after
-    the inputs or `spec` have changed.
+    `mode` is the write mode of the feature tables. By default, those in `output_dir` that were
+    finished from the same inputs and `spec` are reused, so experiments share them and a stopped
+    run resumes. Pass "ignore" to train from tables that streams or refreshes maintain.
     """
     store = build_feature_tables(
         spark, data_dir, output_dir, spec, from_files=from_files, export_text=False, mode=mode

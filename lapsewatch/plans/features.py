@@ -14,7 +14,7 @@ from lapsewatch.operators.running import running_totals
 from lapsewatch.operators.sessions import session_features
 from lapsewatch.plans.ingest import load_delivery
 from lapsewatch.runtime import concurrently
-from lapsewatch.sources.delivery import CUSTOMER_FEED, PURCHASE_FEEDS, SESSION_FEED
+from lapsewatch.sources.delivery import CUSTOMER_FEED, PURCHASE_FEEDS, SESSION_FEED, describe_feed
 from lapsewatch.sources.stored import PartitionedTable, StoredTable, VersionedFolder
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.sources.text import place_in_export, read_text, write_text
@@ -80,18 +80,20 @@ def build_feature_tables(
         tables: which of the two tables to build. Only their inputs are read.
         export_text: whether to start a text export. One that exists is always kept in step.
         mode: what to do where a table and its export exist: "overwrite" both, raise an "error",
-            or "ignore" that table, which lets a stopped run carry on with what it had finished.
+            "ignore" that table, or "resume", which keeps it only if it was built with this `spec`
+            from inputs of the same place and size.
 
     Raises:
         ValueError: if an account id is null or repeated. Nothing is published then.
     """
     store = FeatureStore(spark, output_dir)
-    due = [name for name in tables if store.table(name).should_write(mode)]
+    origins = {name: _origin(spark, data_dir, spec, name, from_files) for name in tables}
+    due = [name for name in tables if store.table(name).should_write(mode, origins[name])]
     if not due:
         return store
     if from_files:
         feeds = list(dict.fromkeys(feed for name in due for feed in _FEEDS_OF[name]))
-        load_mode = "ignore" if mode == "ignore" else "overwrite"
+        load_mode = "overwrite" if mode == "overwrite" else "resume"
         shop = load_delivery(spark, data_dir, output_dir, feeds, load_mode)
     else:
         shop = ShopTables(spark, data_dir)
@@ -103,7 +105,7 @@ def build_feature_tables(
     }
 
     def publish(name: str) -> None:
-        with store.table(name).replacing(compute[name]()) as (stored, _):
+        with store.table(name).replacing(compute[name](), origins[name]) as (stored, _):
             if export_text or store.export(name).exists():
                 with store.export(name).new_version() as folder:
                     write_text(stored, folder, sort_by="customer_id")
@@ -112,6 +114,17 @@ def build_feature_tables(
     return store
 
 
+def _origin(
+    spark: SparkSession, data_dir: str, spec: FeatureSpec, table: str, from_files: bool
+) -> str:
+    shop = ShopTables(spark, data_dir)
+    inputs = [
+        describe_feed(spark, data_dir, feed) if from_files else shop.describe(feed.table)
+        for feed in _FEEDS_OF[table]
+    ]
+    return "\n".join([repr(spec), *inputs])
+
+
 def backfill_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str, dates: Sequence[date]
 ) -> PartitionedTable:

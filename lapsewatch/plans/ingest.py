@@ -17,7 +17,7 @@ from lapsewatch.operators.parsing import (
     rejected_lines,
 )
 from lapsewatch.runtime import concurrently
-from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed, read_feed
+from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed, describe_feed, read_feed
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import Shop, ShopTables
 
@@ -55,14 +55,16 @@ def load_delivery(
 ) -> LoadedDelivery:
     """Load the folders of `feeds`; each feed carries its schema, file pattern and null token."""
     loaded = LoadedDelivery(spark, output_dir)
+    origins = {feed: describe_feed(spark, data_dir, feed) for feed in feeds}
 
     def load(feed: Feed) -> None:
-        parsed = drop_superseded(parse_lines(read_feed(spark, data_dir, feed), feed), feed)
-        with loaded.stored(feed).replacing(parsed.drop("arrival")) as (stored, folder):
+        parsed = parse_lines(read_feed(spark, data_dir, feed), feed)
+        rows = drop_superseded(parsed, feed).drop("arrival")
+        with loaded.stored(feed).replacing(rows, origins[feed]) as (stored, folder):
             if feed.max_rejected_share < 1:
                 _require_few_rejects(stored, feed, folder)
 
-    due = [feed for feed in feeds if loaded.stored(feed).should_write(mode)]
+    due = [feed for feed in feeds if loaded.stored(feed).should_write(mode, origins[feed])]
     concurrently(spark, [partial(load, feed) for feed in due])
     return loaded
 

@@ -22,9 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Plans over 69 columns generate many classes, and some methods too long for the JIT compiler.
+    # One feature plan alone generates dozens of classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

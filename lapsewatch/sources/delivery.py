@@ -76,6 +76,13 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return identify_lines(lines.where(feed.reads_file()))
 
 
+def describe_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """Where a feed's lines lie, how much is there, and how they are read."""
+    tables = ShopTables(spark, data_dir)
+    path = tables.path(ARCHIVE) if tables.has(ARCHIVE) else f"{data_dir}/{feed.folder}"
+    return f"{FileSystem(spark, data_dir).describe(path)} as {feed}"
+
+
 def stream_delivery(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     """The lines of all four folders as they land. Pass each batch through `identify_lines`."""
     tables = ShopTables(spark, data_dir)

@@ -24,6 +24,12 @@ class FileSystem:
         """How many folder levels `path` lies below the root of its file system."""
         return self._hadoop.makeQualified(self._path(path)).depth()
 
+    def describe(self, path: str) -> str:
+        """The full name, file count and size of a file or folder, to notice when it has changed."""
+        content = self._hadoop.getContentSummary(self._path(path))
+        name = self._hadoop.makeQualified(self._path(path)).toString()
+        return f"{name} ({content.getFileCount()} files, {content.getLength()} bytes)"
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
@@ -34,3 +40,11 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def read(self, path: str) -> str:
+        """The text of a small file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

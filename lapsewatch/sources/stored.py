@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.sources.filesystem import FileSystem
 
-WRITE_MODES = ("overwrite", "error", "ignore")
+WRITE_MODES = ("overwrite", "error", "ignore", "resume")
 MAX_LIVE_VERSIONS = 24
 
 _MARKER = "_FINISHED"
@@ -48,26 +48,37 @@ class VersionedFolder:
     def exists(self) -> bool:
         return any(self._finished())
 
-    def should_write(self, mode: str) -> bool:
-        """Apply a write mode: an existing output is replaced, is an error, or is left as it is."""
+    def should_write(self, mode: str, origin: str) -> bool:
+        """Apply a write mode to an output that would be made from `origin`.
+
+        An existing output is replaced under "overwrite", is an "error", or is kept under "ignore".
+        Under "resume" it is kept only if it was made from the same origin.
+        """
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
         if mode == "overwrite" or not self.exists():
             return True
         if mode == "error":
             raise FileExistsError(f"{self.path} already holds an output")
+        if mode == "resume" and self.files.read(f"{self.latest_folder()}/{_MARKER}") != origin:
+            return True
         logger.info("Keeping the finished %s", self.path)
         return False
 
     @contextmanager
-    def new_version(self, full: bool = True, batch: int | None = None) -> Iterator[str]:
-        """Yield an unused folder, and mark it finished if the block completes."""
+    def new_version(
+        self, full: bool = True, batch: int | None = None, origin: str = ""
+    ) -> Iterator[str]:
+        """Yield an unused folder, and mark it finished if the block completes.
+
+        The marker records `origin`, a description of the inputs and settings behind the version.
+        """
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = f"{self.path}/version={number:08d}-{'full' if full else 'part'}"
         if batch is not None:
             folder += f"-batch{batch}"
         yield folder
-        self.files.create(f"{folder}/{_MARKER}")
+        self.files.create(f"{folder}/{_MARKER}", origin)
         logger.info("Stored %s", folder)
 
     def live_folders(self) -> list[str]:
@@ -139,11 +150,12 @@ class StoredTable(VersionedFolder):
             self._write(rows, folder)
 
     @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-        """Like `replace`, but in effect only if the block, given the stored rows and their folder,
-        completes. Exports and reports made in the block are thus never missing from a version.
+    def replacing(self, rows: DataFrame, origin: str = "") -> Iterator[tuple[DataFrame, str]]:
+        """Write `rows`, yield them as stored and their folder, then publish them.
+
+        The block can check them or add an export or a report; if it fails, nothing is published.
         """
-        with self.new_version() as folder:
+        with self.new_version(origin=origin) as folder:
             self._write(rows, folder)
             yield self._scan([folder]).drop("version"), folder
 

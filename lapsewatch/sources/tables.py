@@ -46,6 +46,9 @@ class ShopTables(Shop):
     def has(self, table: str) -> bool:
         return FileSystem(self.spark, self.data_dir).exists(self.path(table))
 
+    def describe(self, table: str) -> str:
+        return FileSystem(self.spark, self.data_dir).describe(self.path(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
 

@@ -10,6 +10,7 @@ import pytest
 from lapsewatch.operators.examples import labelled_examples
 from lapsewatch.operators.orders import order_features
 from lapsewatch.plans.features import (
+    FEATURE_TABLES,
     PURCHASE_TABLE,
     SESSION_TABLE,
     FeatureStore,
@@ -28,6 +29,7 @@ from tests.support import (
     by_customer,
     duckdb_result,
     frame,
+    land,
     settings,
     stopping_before_finish,
     write_shop,
@@ -180,6 +182,20 @@ def test_one_write_mode_governs_table_and_export(spark, shop_dir, output_dir):
     assert build(2018, "overwrite") == (38, 38)
 
 
+def test_resuming_rebuilds_only_what_has_new_inputs_or_settings(spark, tmp_path, output_dir):
+    folder = write_shop(tmp_path / "shop", customer_accounts=ACCOUNTS, web_sessions=SESSIONS)
+
+    def versions_after(spec: FeatureSpec) -> list[int]:
+        store = build_feature_tables(spark, folder, output_dir, spec, mode="resume")
+        return [len(store.table(name).superseded_folders()) + 1 for name in FEATURE_TABLES]
+
+    assert versions_after(SPEC) == [1, 1]
+    assert versions_after(SPEC) == [1, 1]
+    land(folder, "web_sessions", SESSIONS)
+    assert versions_after(SPEC) == [1, 2]
+    assert versions_after(replace(SPEC, as_of=date(2018, 1, 1))) == [2, 3]
+
+
 @pytest.mark.parametrize("bad_id", [None, 1])
 def test_a_null_or_repeated_account_id_publishes_nothing(spark, tmp_path, output_dir, bad_id):
     folder = write_shop(tmp_path / "shop", customer_accounts=[*ACCOUNTS, {"customer_id": bad_id}])
