@@ -19,7 +19,7 @@ from lapsewatch.plans.features import FEATURE_TABLES, backfill_snapshots, build_
 from lapsewatch.plans.refresh import PurchaseRefresh
 from lapsewatch.queries.catalog import QUERIES
 from lapsewatch.runtime import build_session
-from lapsewatch.sources.delivery import FEEDS, Feed
+from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed
 from lapsewatch.sources.stored import WRITE_MODES, StoredTable
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -50,19 +50,21 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     """Store the bad lines of raw files in the quarantine, without loading anything."""
     feeds = _feeds(options)
     quarantine = ingest.quarantine_delivery(spark, options.data_dir, options.output_dir, feeds)
-    _show_reasons(quarantine.read())
+    _show_line_counts(quarantine.read())
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load raw files into typed tables, setting the bad lines aside."""
     feeds = _feeds(options)
     loaded = ingest.load_delivery(spark, options.data_dir, options.output_dir, feeds, options.mode)
-    _show_reasons(loaded.rejected(feeds))
+    for feed in feeds:
+        _show_line_counts(loaded.stored(feed).read())
 
 
 def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
     """Merge delivered customer files into the stored accounts."""
-    ingest.upsert_accounts(spark, options.data_dir, options.output_dir)
+    (feed,) = _feeds(options, [CUSTOMER_FEED])
+    ingest.upsert_accounts(spark, options.data_dir, options.output_dir, feed)
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
@@ -74,6 +76,7 @@ def _features(spark: SparkSession, options: Namespace) -> None:
         _spec(options),
         options.tables,
         from_files=options.from_files,
+        feeds=_feeds(options),
         mode=options.mode,
     )
 
@@ -100,6 +103,7 @@ def _experiment(spark: SparkSession, options: Namespace) -> None:
         _spec(options),
         _training(options),
         from_files=options.from_files,
+        feeds=_feeds(options),
         mode=options.mode,
     )
 
@@ -131,15 +135,17 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     result.read().show()
 
 
-def _show_reasons(rejected: DataFrame) -> None:
-    rejected.groupBy("folder", "reason").count().orderBy("folder", "reason").show()
+def _show_line_counts(lines: DataFrame) -> None:
+    verdicts = lines.selectExpr("folder", "coalesce(reason, 'accepted') AS verdict")
+    verdicts.groupBy("folder", "verdict").count().orderBy("folder", "verdict").show()
 
 
-def _feeds(options: Namespace) -> list[Feed]:
-    given = vars(options)
+def _feeds(options: Namespace, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
+    given = {name: value for name, value in vars(options).items() if value is not None}
     adjustable = ("file_pattern", "null_token", "max_rejected_share")
-    changes = {name: given[name] for name in adjustable if given.get(name) is not None}
-    return [replace(feed, **changes) for feed in FEEDS if feed.folder in options.folders]
+    changes = {name: given[name] for name in adjustable if name in given}
+    chosen = given.get("folders", [feed.folder for feed in feeds])
+    return [replace(feed, **changes) for feed in feeds if feed.folder in chosen]
 
 
 def _spec(options: Namespace) -> FeatureSpec:
@@ -155,10 +161,11 @@ def _training(options: Namespace) -> Training:
 
 
 def _parser() -> ArgumentParser:
-    folders = [feed.folder for feed in FEEDS]
-    data, files, raw, spec, mode, training = (ArgumentParser(add_help=False) for _ in range(6))
+    data, folders, files, raw, spec, mode, training = (
+        ArgumentParser(add_help=False) for _ in range(7)
+    )
     data.add_argument("--data-dir", required=True, help="folder of input tables or raw files")
-    files.add_argument("--folders", nargs="+", choices=folders, default=folders)
+    folders.add_argument("--folders", nargs="+", choices=[feed.folder for feed in FEEDS])
     files.add_argument("--file-pattern", help="glob for the names of the files to read")
     files.add_argument("--null-token", help="text that stands for null")
     raw.add_argument("--from-files", action="store_true", help="start from the raw files")
@@ -179,17 +186,17 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    command("check", _check, data, files)
-    load = command("load", _load, data, files, mode)
+    command("check", _check, data, folders, files)
+    load = command("load", _load, data, folders, files, mode)
     load.add_argument("--max-rejected-share", type=float, help="fail above this share, 0 to 1")
-    command("merge-accounts", _merge_accounts, data)
-    build = command("features", _features, data, raw, spec, mode)
+    command("merge-accounts", _merge_accounts, data, files)
+    build = command("features", _features, data, raw, files, spec, mode)
     build.add_argument("--tables", nargs="+", choices=FEATURE_TABLES, default=FEATURE_TABLES)
     refresh = command("refresh", _refresh, data, spec)
     refresh.add_argument("--batch", type=int, required=True, help="its number: 0, 1, 2 and so on")
     snapshots = command("snapshots", _snapshots, data)
     snapshots.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DATE")
-    experiment = command("experiment", _experiment, data, raw, spec, training)
+    experiment = command("experiment", _experiment, data, raw, files, spec, training)
     experiment.add_argument("--mode", choices=WRITE_MODES, default="resume", help="of the features")
     command("train", _train, spec, training)
     command("score", _score)

@@ -1,5 +1,6 @@
 """Experiments: train a model, score customers it has not seen, and report how it did."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
@@ -17,6 +18,7 @@ from lapsewatch.operators.history import label_by_silence
 from lapsewatch.plans.features import FeatureStore, build_feature_tables
 from lapsewatch.plans.reports import Report, write_report
 from lapsewatch.runtime import concurrently, materialize
+from lapsewatch.sources.delivery import FEEDS, Feed
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -70,6 +72,7 @@ def run_experiment(
     training: Training = Training(),
     *,
     from_files: bool = False,
+    feeds: Sequence[Feed] = FEEDS,
     mode: str = "resume",
 ) -> Experiment:
     """The whole chain from a data folder, through both stored feature tables, to a report.
@@ -79,7 +82,14 @@ def run_experiment(
     run resumes. Pass "ignore" to train from tables that streams or refreshes maintain.
     """
     store = build_feature_tables(
-        spark, data_dir, output_dir, spec, from_files=from_files, export_text=False, mode=mode
+        spark,
+        data_dir,
+        output_dir,
+        spec,
+        from_files=from_files,
+        feeds=feeds,
+        export_text=False,
+        mode=mode,
     )
     dataset = training.dataset(store, spec)
     model = fit_dataset(training.kind, dataset, training.balance)

@@ -14,7 +14,7 @@ from lapsewatch.operators.running import running_totals
 from lapsewatch.operators.sessions import session_features
 from lapsewatch.plans.ingest import load_delivery
 from lapsewatch.runtime import concurrently
-from lapsewatch.sources.delivery import CUSTOMER_FEED, PURCHASE_FEEDS, SESSION_FEED, describe_feed
+from lapsewatch.sources.delivery import FEEDS, Feed, describe_feed
 from lapsewatch.sources.stored import PartitionedTable, StoredTable, VersionedFolder
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.sources.text import place_in_export, read_text, write_text
@@ -24,7 +24,10 @@ PURCHASE_TABLE = "purchase_features"
 SESSION_TABLE = "session_features"
 FEATURE_TABLES = (PURCHASE_TABLE, SESSION_TABLE)
 
-_FEEDS_OF = {PURCHASE_TABLE: PURCHASE_FEEDS, SESSION_TABLE: (CUSTOMER_FEED, SESSION_FEED)}
+_INPUTS = {
+    PURCHASE_TABLE: ("customer_accounts", "receipt_lines", "return_lines"),
+    SESSION_TABLE: ("customer_accounts", "web_sessions"),
+}
 
 
 class FeatureStore:
@@ -41,6 +44,9 @@ class FeatureStore:
     def table(self, name: str) -> StoredTable:
         return self._tables[name]
 
+    def is_complete(self) -> bool:
+        return all(table.exists() for table in self._tables.values())
+
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.output_dir}/{name}_text")
 
@@ -69,6 +75,7 @@ def build_feature_tables(
     tables: Sequence[str] = FEATURE_TABLES,
     *,
     from_files: bool = False,
+    feeds: Sequence[Feed] = FEEDS,
     export_text: bool = True,
     mode: str = "overwrite",
 ) -> FeatureStore:
@@ -78,6 +85,7 @@ def build_feature_tables(
         data_dir: holds the typed input tables or, with `from_files`, a raw delivery.
         spec: the as-of date and the other feature settings.
         tables: which of the two tables to build. Only their inputs are read.
+        feeds: how to read the folders of a raw delivery.
         export_text: whether to start a text export. One that exists is always kept in step.
         mode: what to do where a table and its export exist: "overwrite" both, raise an "error",
             "ignore" that table, or "resume", which keeps it only if it was built with this `spec`
@@ -86,17 +94,22 @@ def build_feature_tables(
     Raises:
         ValueError: if an account id is null or repeated. Nothing is published then.
     """
-    store = FeatureStore(spark, output_dir)
-    origins = {name: _origin(spark, data_dir, spec, name, from_files) for name in tables}
+    store, shop = FeatureStore(spark, output_dir), ShopTables(spark, data_dir)
+    feed_of = {feed.table: feed for feed in feeds}
+
+    def describe(source: str) -> str:
+        if from_files:
+            return describe_feed(spark, data_dir, feed_of[source])
+        return shop.describe(source)
+
+    origins = {name: "\n".join([repr(spec), *map(describe, _INPUTS[name])]) for name in tables}
     due = [name for name in tables if store.table(name).should_write(mode, origins[name])]
     if not due:
         return store
     if from_files:
-        feeds = list(dict.fromkeys(feed for name in due for feed in _FEEDS_OF[name]))
+        needed = [feed for feed in feeds if any(feed.table in _INPUTS[name] for name in due)]
         load_mode = "overwrite" if mode == "overwrite" else "resume"
-        shop = load_delivery(spark, data_dir, output_dir, feeds, load_mode)
-    else:
-        shop = ShopTables(spark, data_dir)
+        shop = load_delivery(spark, data_dir, output_dir, needed, load_mode)
     require_unique_ids(shop.accounts)
 
     compute = {
@@ -114,17 +127,6 @@ def build_feature_tables(
     return store
 
 
-def _origin(
-    spark: SparkSession, data_dir: str, spec: FeatureSpec, table: str, from_files: bool
-) -> str:
-    shop = ShopTables(spark, data_dir)
-    inputs = [
-        describe_feed(spark, data_dir, feed) if from_files else shop.describe(feed.table)
-        for feed in _FEEDS_OF[table]
-    ]
-    return "\n".join([repr(spec), *inputs])
-
-
 def backfill_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str, dates: Sequence[date]
 ) -> PartitionedTable:

@@ -19,7 +19,7 @@ from lapsewatch.operators.parsing import (
 from lapsewatch.runtime import concurrently
 from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed, describe_feed, read_feed
 from lapsewatch.sources.stored import StoredTable
-from lapsewatch.sources.tables import Shop, ShopTables
+from lapsewatch.sources.tables import LOADED, Shop, ShopTables
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class LoadedDelivery(Shop):
     output_dir: str
 
     def stored(self, feed: Feed) -> StoredTable:
-        path = f"{self.output_dir}/loaded/{feed.table}"
+        path = f"{self.output_dir}/{LOADED}/{feed.table}"
         return StoredTable(self.spark, path, partition_by="outcome", schema=parsed_schema(feed))
 
     def read(self, table: str) -> DataFrame:

@@ -60,7 +60,7 @@ def customer_feature_table(
     Then this query, and each that builds on it, reads those and never touches the activity.
     """
     shop, store = ShopTables(spark, data_dir), FeatureStore(spark, data_dir)
-    if not shop.has("customer_accounts") and store.table(PURCHASE_TABLE).exists():
+    if not shop.has("customer_accounts") and store.is_complete():
         return store.combined().select("customer_id", "churn_label", *spec.features)
     return feature_table.customer_features(
         shop.accounts, shop.receipts, shop.returns, shop.sessions, spec

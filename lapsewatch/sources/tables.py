@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import schemas
 from lapsewatch.sources.filesystem import FileSystem
+from lapsewatch.sources.stored import StoredTable
+
+# The subfolder of an output folder that holds the tables loaded from raw files.
+LOADED = "loaded"
 
 
 class Shop(ABC):
@@ -35,7 +39,10 @@ class Shop(ABC):
 
 @dataclass(frozen=True)
 class ShopTables(Shop):
-    """A data folder with one Parquet file or folder per table, read by the declared schemas."""
+    """A data folder with one Parquet file or folder per table, read by the declared schemas.
+
+    The output folder of a load or of a merge of accounts serves as a data folder too.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -47,10 +54,16 @@ class ShopTables(Shop):
         return FileSystem(self.spark, self.data_dir).exists(self.path(table))
 
     def describe(self, table: str) -> str:
-        return FileSystem(self.spark, self.data_dir).describe(self.path(table))
+        """Where a table lies and how large it is."""
+        stored = self._stored(table)
+        path = stored.latest_folder() if stored else self.path(table)
+        return FileSystem(self.spark, self.data_dir).describe(path)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+        schema = schemas.TABLES[table]
+        if stored := self._stored(table):
+            return stored.read().where("outcome IS DISTINCT FROM 'rejected'").select(schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
@@ -64,3 +77,12 @@ class ShopTables(Shop):
     @property
     def scores(self) -> DataFrame:
         return self.read("past_scores")
+
+    def _stored(self, table: str) -> StoredTable | None:
+        """The merged, or else the loaded, stand-in for a table that has no file of its own."""
+        if self.has(table):
+            return None
+        schema = f"{schemas.TABLES[table].toDDL()}, outcome string"
+        places = (f"{self.data_dir}/{table}", f"{self.data_dir}/{LOADED}/{table}")
+        candidates = (StoredTable(self.spark, place, schema=schema) for place in places)
+        return next(filter(StoredTable.exists, candidates), None)

@@ -5,6 +5,7 @@ import pytest
 from lapsewatch.cli import main
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
+from tests.support import by_customer, write_raw_files
 
 
 @pytest.fixture
@@ -66,3 +67,20 @@ def test_a_query_takes_the_as_of_date(spark, small_data_dir, run, stored):
     accounts = ShopTables(spark, small_data_dir).accounts
     ages = stored("queries/customer_age").join(accounts, "customer_id")
     assert ages.dropna().selectExpr("age + year_of_birth").distinct().collect() == [(2020,)]
+
+
+def test_features_come_from_files_with_other_names_directly_or_after_a_load(spark, tmp_path):
+    lines = {"customer": "7\t2\tF\tGB\t2016-01-01\tNA\t1", "websessions": "7" + "\tNA" * 15}
+    raw_dir = write_raw_files(
+        tmp_path / "raw",
+        ({"folder": name, "file_name": "a.tsv", "line_text": text} for name, text in lines.items()),
+    )
+    direct, staged = str(tmp_path / "direct"), str(tmp_path / "staged")
+    raw = ["--data-dir", raw_dir, "--file-pattern", "*.tsv", "--null-token", "NA"]
+    features = ["features", "--tables", "session_features"]
+    main([*features, "--from-files", *raw, "--output-dir", direct])
+    main(["load", "--folders", *lines, *raw, "--output-dir", staged])
+    main([*features, "--data-dir", staged, "--output-dir", staged])
+    for folder in (direct, staged):
+        table = StoredTable(spark, f"{folder}/session_features").read()
+        assert by_customer(table, "session_count") == {7: 1}

@@ -15,6 +15,7 @@ from lapsewatch.queries import ingestion, ingestion_sql
 from lapsewatch.runtime import small_table
 from lapsewatch.sources.delivery import CUSTOMER_FEED, RECEIPT_FEED, RETURN_FEED, read_feed
 from lapsewatch.sources.stored import StoredTable
+from lapsewatch.sources.tables import ShopTables
 from tests.awkward_shop import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -168,6 +169,15 @@ def test_a_stopped_merge_keeps_the_old_table_and_a_repeat_changes_nothing(
     assert set(by_customer(again, "merge_action").values()) == {"kept", "unchanged"}
 
 
+def test_an_output_folder_serves_its_loaded_and_merged_tables(spark, awkward_dir, output_dir):
+    loaded = load_delivery(spark, awkward_dir, output_dir, [CUSTOMER_FEED, RECEIPT_FEED])
+    shop = ShopTables(spark, output_dir)
+    assert_same_rows(shop.receipts, loaded.receipts.drop("line_id"))
+    assert_same_rows(shop.accounts, loaded.accounts.drop("line_id"))
+    merged = upsert_accounts(spark, awkward_dir, output_dir).read()
+    assert_same_rows(shop.accounts, merged.drop("merge_action"))
+
+
 def test_rows_that_differ_have_different_digests(spark):
     pairs = [(None, ""), ("", None), ("", ""), (None, None), ("a,", "b"), ("a", ",b"), ("0:", None)]
     table = small_table(spark, pairs * 2, "a string, b string")
