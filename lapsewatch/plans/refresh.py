@@ -61,9 +61,10 @@ class PurchaseRefresh:
         if batch > 0:
             touched = narrowing_to(self._customers_in(batch))
             accounts, totals, bought, returned = map(touched, (accounts, totals, bought, returned))
+            totals = merge_receipt_totals(totals)
         rows = assemble_purchase_features(
             accounts,
-            order_statistics(merge_receipt_totals(totals), self.spec),
+            order_statistics(totals, self.spec),
             return_statistics(bought, returned, self.spec),
             self.spec,
         )
@@ -75,7 +76,7 @@ class PurchaseRefresh:
         self._returned.compact()
 
     def _summarise(self, batch: int, receipts: DataFrame, returns: DataFrame) -> None:
-        bought = receipts.select(*RECEIPT_KEY, "product_id").distinct()
+        bought = receipts.select(*RECEIPT_KEY, "product_id")
         returned = returns.select(*RECEIPT_KEY, "product_id", "source_id", "return_id")
         concurrently(
             self.spark,

@@ -91,9 +91,12 @@ def start_order_features(
         if features.has_batch(number):
             return
         totals.add(receipt_totals(lines, spec), number)
-        touched = narrowing_to(totals.read_batch(number).select("customer_id").distinct())
-        changed = order_statistics(merge_receipt_totals(touched(totals.read())), spec)
-        features.add(changed.join(touched(shop.accounts), "customer_id", "left_semi"), number)
+        accounts, receipts = shop.accounts, totals.read()
+        if number > 0:
+            touched = narrowing_to(totals.read_batch(number).select("customer_id").distinct())
+            accounts, receipts = touched(accounts), merge_receipt_totals(touched(receipts))
+        changed = order_statistics(receipts, spec).join(accounts, "customer_id", "left_semi")
+        features.add(changed, number)
         totals.compact(merge_receipt_totals)
 
     lines = shop.stream("receipt_lines", pace.files_per_batch).drop("product_id", "signal_date")
