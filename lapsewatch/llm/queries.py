@@ -1,9 +1,16 @@
 """Each corpus operator applied to a whole table, as a function of (spark, data folder)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import mixing, sharding, token_store
+from lapsewatch.llm import (
+    decontamination,
+    line_blocks,
+    mixing,
+    personal_data,
+    sharding,
+    token_store,
+)
 from lapsewatch.llm.columns import utf8
 from lapsewatch.runtime import fresh_folder
 
@@ -29,6 +36,39 @@ def slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a passage of the benchmark, and of how many items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return line_blocks.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the checked kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data.spans_per_document(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, personal_data.SEED_KINDS),
+        F.sha2(listed(of_kinds(*personal_data.SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count("identifier"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2, 3 in turn, within 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
