@@ -7,11 +7,14 @@ from lapsewatch.llm import (
     decontamination,
     line_blocks,
     mixing,
+    near_duplicates,
     personal_data,
+    repeats,
     sharding,
     token_store,
 )
 from lapsewatch.llm.columns import utf8
+from lapsewatch.llm.minhash import MinHash
 from lapsewatch.runtime import fresh_folder
 
 N_SHARDS = 24
@@ -36,12 +39,29 @@ def slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link is an 80% overlap of four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, MinHash(shingle_words=4))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a passage of the benchmark, and of how many items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes are removed."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return line_blocks.extract_main_text(read_table(spark, data_dir, "pages"))
