@@ -38,9 +38,10 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each run of integers or flags; 0 for an empty run."""
-    return np.diff(offsets_of(values)[offsets])
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's number among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
 def changes(values: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from lapsewatch.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    quality,
     repeats,
     sharding,
     token_store,
@@ -100,3 +101,8 @@ def orc_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "token-store")
     token_store.write_tokens(read_table(spark, data_dir, "documents"), folder)
     return token_store.with_checksums(token_store.read_tokens(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule counts and perplexity, and whether it is kept."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))
