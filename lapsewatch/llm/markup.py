@@ -67,14 +67,15 @@ class _Element(NamedTuple):
     in_link: bool
     in_headline: bool
     layout: int
+    is_container: bool = False
 
 
 def strip_markup(html: str, keep_furniture: bool = False) -> Page:
     """The lines, title and link targets of a page, however broken its markup.
 
     Scripts, styles and controls leave nothing. Nor does furniture, unless it is to be kept: elements
-    that declare themselves menus, adverts and the like. Every other container leaves a blank line
-    where it opens and one where it closes.
+    that declare themselves menus, adverts and the like. Every other container leaves blank lines
+    where it opens and where it closes, unless it merely divides an `article` element.
     """
     reader = _Reader(keep_furniture)
     position = 0
@@ -140,14 +141,15 @@ class _Reader:
             self.page.links.append(_decode(target))
         around = self._open[-1]
         hidden = around.hidden or self._is_left_out(name, attributes)
-        layout = around.layout
         if name in _BLOCKS and not around.hidden:
             self.end_line()
-        if name in _CONTAINERS and not hidden:
-            self.page.lines.append(BLANK)
-            layout = hash((layout, name, _attributes(attributes).get("class")))
+        if name in ("h1", "p") and around.name == "td" and not around.is_container:
+            # A cell with paragraphs in it lays out the page; it is not part of a table of data.
+            self._make_container(len(self.page.lines))
         in_link, in_headline = around.in_link or bool(target), around.in_headline or name == "h1"
-        self._open.append(_Element(name, hidden, in_link, in_headline, layout))
+        self._open.append(_Element(name, hidden, in_link, in_headline, self._open[-1].layout))
+        if name in _CONTAINERS:
+            self._make_container(_attributes(attributes).get("class"))
         self._depths[name] = self._depths.get(name, 0) + 1
         if name not in _BLOCKS and name != "a" and attributes.endswith("/"):
             self.close(name)
@@ -158,13 +160,24 @@ class _Reader:
             element = self._open[-1]
             if element.name in _BLOCKS and not element.hidden:
                 self.end_line()
-                if element.name in _CONTAINERS:
-                    self.page.lines.append(BLANK)
+                if element.is_container:
+                    self._add_gap(element)
             self._open.pop()
             self._depths[element.name] -= 1
             if element.name == name:
                 return
 
+    def _make_container(self, style: object) -> None:
+        element = self._open[-1]
+        if element.hidden or (self._depths.get("article") and element.name != "article"):
+            return
+        layout = hash((element.layout, element.name, style))
+        self._open[-1] = element._replace(layout=layout, is_container=True)
+        self._add_gap(element)
+
+    def _add_gap(self, container: _Element) -> None:
+        self.page.lines += [BLANK, BLANK] if container.name in ("article", "td") else [BLANK]
+
     def _is_left_out(self, name: str, attributes: str) -> bool:
         if self._keep_furniture or name in ("html", "body", "main"):
             return name in _CONTROLS
