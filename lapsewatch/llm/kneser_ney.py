@@ -1,8 +1,11 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), counted by Spark.
 
-Every n-gram of the corpus is kept. The model is a table of shards, each a sorted array of n-gram
-hashes with their statistics beside it. It is never broadcast: a block of documents asks each shard
-once about each of its distinct n-grams, so a very common n-gram costs no more than a rare one.
+Every n-gram of the corpus is counted. One of several words that is counted only once passes all its
+weight to the lower orders; otherwise a scrambled document would vouch for its own word sequences.
+
+The model grows with the corpus. It is a table of shards, each a sorted array of n-gram hashes with
+their statistics beside it, and is never broadcast: a block of documents asks each shard once about
+each of its distinct n-grams, so a very common n-gram costs no more than a rare one.
 
 A block is a row with `block` (a unique number), `ids` (see `pack_ids`) and `lengths`, the words of
 each of its documents. An n-gram is one integer, with its last word in the lowest bits.
@@ -167,8 +170,9 @@ def estimate_discounts(seen_times: list[int]) -> tuple[float, ...]:
 
 def _shards(counts: DataFrame, discounts: list[float], n_shards: int) -> DataFrame:
     place = 3 * (F.col("n") - 1) + F.least("count", F.lit(3)).cast("int") - 1
-    discount = F.get(F.lit(discounts), place)
-    ngrams = counts.select("key", (F.col("count") - discount).alias("own"))
+    is_pruned = (F.col("n") > 1) & (F.col("count") == 1)
+    discount = F.when(is_pruned, 1.0).otherwise(F.get(F.lit(discounts), place))
+    ngrams = counts.where(~is_pruned).select("key", (F.col("count") - discount).alias("own"))
     contexts = counts.groupBy(F.shiftright("key", ID_BITS).alias("key")).agg(
         F.sum("count").cast("double").alias("total"), F.sum(discount).alias("freed")
     )

@@ -31,8 +31,8 @@ WORDS_PER_BLOCK = 1 << 20
 
 # A document weighs this many words more in a block, which bounds the documents in it too.
 _DOCUMENT_WEIGHT = 32
-_DOCUMENT = "key: binary, doc_id: long, lang: string, " + ", ".join(f"{n}: long" for n in RULE_COUNTS)
-_BLOCKS = f"ids binary, documents array<struct<{_DOCUMENT}>>"
+_COUNTS = ", ".join(f"{name}: long" for name in (*RULE_COUNTS, "family"))
+_BLOCKS = f"ids binary, documents array<struct<key: binary, doc_id: long, lang: string, {_COUNTS}>>"
 
 
 @dataclass(frozen=True)
@@ -113,13 +113,17 @@ def _scored(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """`band_lang`, `lowest` and `highest`. Medians come from a histogram with steps of 1%."""
+    """`band_lang`, `lowest` and `highest`. Medians come from a histogram with steps of 1%.
+
+    A family of copies has one vote, so that however large it is, it cannot pull a band to itself.
+    """
 
     def limit(side: int, fitted: Column) -> Column:
         fixed = [F.when(F.col("lang") == name, band[side]) for name, band in rules.bands.items()]
         return F.coalesce(*fixed, fitted)
 
-    histogram = scored.groupBy("lang", F.round(F.log("perplexity"), 2).alias("step")).count()
+    votes = scored.groupBy("lang", "family").agg(F.max("perplexity").alias("perplexity"))
+    histogram = votes.groupBy("lang", F.round(F.log("perplexity"), 2).alias("step")).count()
     median = F.exp(F.percentile("step", 0.5, F.col("count"))).alias("median")
     return histogram.groupBy("lang").agg(median).select(
         F.col("lang").alias("band_lang"),
