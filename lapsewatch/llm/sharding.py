@@ -106,7 +106,9 @@ def _best_move(
             break
         helpful = np.flatnonzero((shard_of == giver) & (slot_bytes > 0) & (slot_bytes < gap))
         if len(helpful):
-            return int(helpful[np.abs(2 * slot_bytes[helpful] - gap).argmin()]), taker
+            surplus = loads[giver] - loads.mean()
+            wanted = min(surplus, gap / 2) if surplus > 0 else gap / 2
+            return int(helpful[np.abs(slot_bytes[helpful] - wanted).argmin()]), taker
     return None
 
 
