@@ -7,8 +7,9 @@ The model grows with the corpus. It is a table of shards, each a sorted array of
 their statistics beside it, and is never broadcast: a block of documents asks each shard once about
 each of its distinct n-grams, so a very common n-gram costs no more than a rare one.
 
-A block is a row with `block` (a unique number), `ids` (see `pack_ids`) and `lengths`, the words of
-each of its documents. An n-gram is one integer, with its last word in the lowest bits.
+A block is a row with `block` (a unique number), `ids` (see `pack_ids`), and the `lengths` in words
+and `weights` of its documents. Weighted counts are rounded up. An n-gram is one integer, with its
+last word in the lowest bits.
 """
 
 import json
@@ -132,13 +133,15 @@ def estimate(blocks: DataFrame, vocabulary: Vocabulary, order: int, folder: str)
     def count(batches: Batches) -> Iterator[dict]:
         for block in _rows(batches):
             ngrams, numbers = factorize(_ngrams(block, order))
-            yield {"key": ngrams, "count": np.bincount(numbers)}
+            weights = np.repeat(block["weights"], np.add(block["lengths"], 1))
+            yield {"key": ngrams, "count": np.bincount(numbers, weights)}
 
     with Scratch(spark, "language-model") as scratch:
-        seen = map_batches(blocks.select("ids", "lengths"), count, "key long, count long")
+        texts = blocks.select("ids", "lengths", "weights")
+        seen = map_batches(texts, count, "key long, count double")
         tables = []
         for n in range(order, 0, -1):
-            summed = seen.groupBy("key").agg(F.sum("count").alias("count"))
+            summed = seen.groupBy("key").agg(F.ceil(F.sum("count")).alias("count"))
             tables.append(scratch.store(summed, "ngrams").withColumn("n", F.lit(n)))
             # Below the highest order, an n-gram counts the distinct words that precede it.
             shorter = F.col("key").bitwiseAND(_mask(n - 1))

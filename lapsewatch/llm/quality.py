@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import Words, lists, unpack
 from lapsewatch.llm.columns import row_key, unused_name, utf8
+from lapsewatch.llm.families import Families, count_families
 from lapsewatch.llm.kneser_ney import LanguageModel, estimate, pack_ids
 from lapsewatch.llm.scratch import Scratch, broadcast_if_small, store
 from lapsewatch.llm.tasks import Batches, map_batches, slices
@@ -31,8 +32,10 @@ WORDS_PER_BLOCK = 1 << 20
 
 # A document weighs this many words more in a block, which bounds the documents in it too.
 _DOCUMENT_WEIGHT = 32
-_COUNTS = ", ".join(f"{name}: long" for name in (*RULE_COUNTS, "family"))
-_BLOCKS = f"ids binary, documents array<struct<key: binary, doc_id: long, lang: string, {_COUNTS}>>"
+_DOCUMENT = ", ".join(
+    ["key: binary, doc_id: long, lang: string, weight: double", *(f"{n}: long" for n in RULE_COUNTS)]
+)
+_BLOCKS = f"ids binary, documents array<struct<{_DOCUMENT}>>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,9 @@ class QualityRules:
 
     A language's band runs from its median perplexity divided by `below` to the median times
     `above`. `bands` can fix the (lowest, highest) perplexity of some languages instead.
+
+    The model knows a word that makes up `min_word_share` of the corpus as itself, and counts copies
+    that make up `min_family_share` of the documents as one.
     """
 
     min_words: int = 50
@@ -50,12 +56,14 @@ class QualityRules:
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     order: int = 3
     min_word_share: float = 1e-4
+    min_family_share: float = 5e-5
 
 
 def train_model(docs: DataFrame, folder: str, rules: QualityRules = QualityRules()) -> LanguageModel:
     """Store a model of all `docs` in the new `folder`, to judge other corpora with."""
-    vocabulary = count_vocabulary(docs, rules.min_word_share)
-    return estimate(_blocks(docs, vocabulary), vocabulary, rules.order, folder)
+    families = count_families(docs, rules.min_family_share)
+    vocabulary = count_vocabulary(docs, families, rules.min_word_share)
+    return estimate(_blocks(docs, families, vocabulary), vocabulary, rules.order, folder)
 
 
 def judge_quality(
@@ -98,9 +106,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
 
 def _scored(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
     spark = docs.sparkSession
-    vocabulary = model.vocabulary if model else count_vocabulary(docs, rules.min_word_share)
+    families = count_families(docs, rules.min_family_share)
+    vocabulary = model.vocabulary if model else count_vocabulary(docs, families, rules.min_word_share)
     with Scratch(spark, "quality") as scratch:
-        blocks = scratch.store(_blocks(docs, vocabulary), "blocks")
+        blocks = scratch.store(_blocks(docs, families, vocabulary), "blocks")
         model = model or estimate(blocks, vocabulary, rules.order, fresh_folder(spark, "model"))
         perplexity = F.exp(-F.col("log_probs") / (F.col("documents.n_words") + 1))
         scored = (
@@ -122,8 +131,8 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
         fixed = [F.when(F.col("lang") == name, band[side]) for name, band in rules.bands.items()]
         return F.coalesce(*fixed, fitted)
 
-    votes = scored.groupBy("lang", "family").agg(F.max("perplexity").alias("perplexity"))
-    histogram = votes.groupBy("lang", F.round(F.log("perplexity"), 2).alias("step")).count()
+    step = F.round(F.log("perplexity"), 2).alias("step")
+    histogram = scored.groupBy("lang", step).agg(F.ceil(F.sum("weight")).alias("count"))
     median = F.exp(F.percentile("step", 0.5, F.col("count"))).alias("median")
     return histogram.groupBy("lang").agg(median).select(
         F.col("lang").alias("band_lang"),
@@ -132,7 +141,7 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _blocks(docs: DataFrame, families: Families, vocabulary: Vocabulary) -> DataFrame:
     """The corpus as blocks of word ids, with the key and rule counts of their `documents`."""
 
     def block_of(documents: list[pa.RecordBatch], ids: list[np.ndarray]) -> dict:
@@ -145,6 +154,7 @@ def _blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             words = Words.split(*unpack(batch["text"]))
             hashes = words.hashes()
             carried = {name: batch[name] for name in ("key", "doc_id", "lang")}
+            carried["weight"] = families.weights(words, hashes)
             documents.append(pa.record_batch(carried | rule_counts(batch["text"], words, hashes)))
             ids.append(vocabulary.ids(words, hashes))
             weight += len(hashes) + _DOCUMENT_WEIGHT * len(batch)
@@ -160,6 +170,9 @@ def _blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.col("lang").cast("string"),
         utf8("text").alias("text"),
     )
-    return map_batches(rows, encode, _BLOCKS).withColumns(
-        {"block": F.monotonically_increasing_id(), "lengths": F.col("documents.n_words")}
+    return map_batches(rows, encode, _BLOCKS).select(
+        "*",
+        F.monotonically_increasing_id().alias("block"),
+        F.col("documents.n_words").alias("lengths"),
+        F.col("documents.weight").alias("weights"),
     )

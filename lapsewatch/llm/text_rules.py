@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from lapsewatch.llm.arrays import GOLDEN, Words, factorize, is_space, mix, owners
+from lapsewatch.llm.arrays import GOLDEN, Words, factorize, is_space, owners
 
 RULE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -11,13 +11,7 @@ PHRASE_WORDS = 3
 
 
 def rule_counts(texts: pa.Array, words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
-    """The `RULE_COUNTS` of a binary column, given its words and their hashes, and its `family`.
-
-    That is the least hash of a text's phrases, which it shares with most of its near copies.
-    """
-    starts, text_of, phrases = _phrases(hashes, words.offsets)
-    families = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(families, text_of, mix(phrases).view(np.int64))
+    """The `RULE_COUNTS` of a binary column, given its words and their hashes."""
     raw = texts.to_pylist()
     text_offsets = np.cumsum([0, *map(len, raw)])
     is_not_char = is_space(words.data) | (words.data & 0xC0 == 0x80)
@@ -27,8 +21,7 @@ def rule_counts(texts: pa.Array, words: Words, hashes: np.ndarray) -> dict[str,
         "word_chars": np.diff(text_offsets - not_chars),
         "n_symbols": np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in raw]),
         "n_dup_lines": np.array([_duplicate_lines(text) for text in raw]),
-        "n_repeat_words": _repeated_words(starts, phrases + text_of.view(np.uint64), words.offsets),
-        "family": families,
+        "n_repeat_words": _repeated_words(hashes, words.offsets),
     }
 
 
@@ -37,7 +30,7 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _phrases(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def phrases_of(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each phrase that lies within one text: its first word, its text and its hash."""
     text_of = owners(offsets)
     last_text = text_of[PHRASE_WORDS - 1 :]
@@ -48,9 +41,10 @@ def _phrases(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, text_of[starts], phrases
 
 
-def _repeated_words(starts: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text, the words within a phrase whose key occurs more than once."""
-    _, numbers = factorize(keys)
+def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the words within a phrase that the text has more than once."""
+    starts, text_of, phrases = phrases_of(hashes, offsets)
+    _, numbers = factorize(phrases + text_of.view(np.uint64))
     repeated = starts[np.bincount(numbers)[numbers] > 1]
     covered = np.zeros(offsets[-1], bool)
     covered[repeated[:, None] + np.arange(PHRASE_WORDS)] = True

@@ -1,7 +1,7 @@
 """The symbols of the language model: frequent words as themselves, all others by their shape.
 
-A model that is trained on the corpus it judges would learn copied documents by heart through their
-rare words. Seen as shapes, rare words still count, but tell nothing about which document this is.
+Rare words say more about a document's topic than about its quality. Seen as shapes they still
+count, and a run of numbers, capitals or symbols shows as what it is.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import Words, factorize, unpack
 from lapsewatch.llm.columns import utf8
+from lapsewatch.llm.families import Families
 from lapsewatch.llm.scratch import Scratch
 from lapsewatch.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 
@@ -60,16 +61,18 @@ class Vocabulary:
         return np.where(ranks < 0, _shapes(words), _FIRST_WORD + ranks).astype(np.uint16)
 
 
-def count_vocabulary(docs: DataFrame, min_share: float) -> Vocabulary:
+def count_vocabulary(docs: DataFrame, families: Families, min_share: float) -> Vocabulary:
     """The words without symbols that make up `min_share` of them; at most 1 / `min_share` do."""
 
     def count(batches: Batches) -> Iterator[dict]:
         for batch in slices(batches, "text", 4 * SLICE_BYTES):
             words = Words.split(*unpack(batch["text"]))
-            distinct, numbers = factorize(words.hashes()[_shapes(words) < _ONLY_SYMBOLS])
-            yield {"word": distinct.view(np.int64), "n": np.bincount(numbers)}
+            hashes, is_plain = words.hashes(), _shapes(words) < _ONLY_SYMBOLS
+            weights = np.repeat(families.weights(words, hashes), np.diff(words.offsets))
+            distinct, numbers = factorize(hashes[is_plain])
+            yield {"word": distinct.view(np.int64), "n": np.bincount(numbers, weights[is_plain])}
 
-    partial = map_batches(docs.select(utf8("text").alias("text")), count, "word long, n long")
+    partial = map_batches(docs.select(utf8("text").alias("text")), count, "word long, n double")
     with Scratch(docs.sparkSession, "vocabulary") as scratch:
         counts = scratch.store(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
         total = counts.agg(F.sum("n")).first()[0] or 0

@@ -99,11 +99,15 @@ def rule_counts(text: str | None) -> tuple:
 class KneserNey:
     """The textbook recursion over dictionaries, with single counts cut off above the unigrams."""
 
-    def __init__(self, texts: Sequence[Sequence[int]], order: int, n_symbols: int) -> None:
+    def __init__(self, texts: Sequence, weights: Sequence[float], order: int, n_symbols: int):
         self.order, self.n_symbols = order, n_symbols
         self.followers: dict[tuple, dict] = defaultdict(dict)
         self.discounts = {}
-        counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
+        counts = Counter()
+        for text, weight in zip(texts, weights):
+            for ngram in self.ngrams(text):
+                counts[ngram] += weight
+        counts = {ngram: math.ceil(count) for ngram, count in counts.items()}
         for n in range(order, 0, -1):
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count

@@ -8,10 +8,11 @@ import pytest
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.arrays import Words, unpack
+from lapsewatch.llm.families import count_families
 from lapsewatch.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, estimate_discounts
 from lapsewatch.llm.quality import QualityRules, drop_low_quality, judge_quality, train_model
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, odd_rows, prose, table_rows
+from tests.llm.support import bag, documents, edited, odd_rows, prose, table_rows
 
 
 def word_ids(model: LanguageModel, texts: list[str]) -> list[list[int]]:
@@ -20,6 +21,12 @@ def word_ids(model: LanguageModel, texts: list[str]) -> list[list[int]]:
     return [ids[start:end] for start, end in pairwise(words.offsets)]
 
 
+def weights_of(spark, texts: list[str]) -> list[float]:
+    words = Words.split(*unpack(pa.array(texts, pa.binary())))
+    families = count_families(documents(spark, enumerate(texts)), min_share=0.001)
+    return families.weights(words, words.hashes()).tolist()
+
+
 def sentences(seed: int) -> list[str]:
     """Words with a grammar: each can be followed by only three of 300."""
     rng, numbers = random.Random(seed), [seed % 300]
@@ -42,7 +49,8 @@ def test_a_stored_model_scores_seen_and_unseen_text_like_the_textbook(spark, out
     model = LanguageModel.load(spark, output_dir)
     assert 10 < len(model.vocabulary.word_hashes) <= 500
 
-    textbook = brute_force.KneserNey(word_ids(model, seen), order, model.vocabulary.n_ids - 1)
+    weights, n_symbols = weights_of(spark, seen), model.vocabulary.n_ids - 1
+    textbook = brute_force.KneserNey(word_ids(model, seen), weights, order, n_symbols)
     found = judge_quality(documents(spark, enumerate(judged)), model=model).orderBy("doc_id")
     expected = [textbook.perplexity(ids) for ids in word_ids(model, judged)]
     assert [row.perplexity for row in found.collect()] == pytest.approx(expected, rel=1e-5)
@@ -81,6 +89,15 @@ def test_each_language_rejects_what_lies_outside_its_own_band(spark):
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in clean)
 
 
+def test_prose_stays_even_if_its_copies_are_most_of_the_corpus(spark):
+    original, other = prose("original", 200), prose("other", 200)
+    texts = [*(edited(original, i, i % 4) for i in range(300)), *[other] * 256]
+    texts += [prose(i, 200) for i in range(200)]
+    weights = weights_of(spark, texts)
+    assert sum(weights[:300]) < 3 and 0.5 <= sum(weights[300:556]) <= 1
+    assert drop_low_quality(documents(spark, enumerate(texts))).count() == len(texts)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
