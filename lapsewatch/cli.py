@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -14,17 +14,26 @@ from lapsewatch.functions.labels import DEFAULT_SEED
 from lapsewatch.models.classifiers import MODEL_KINDS
 from lapsewatch.operators.examples import MISSING_POLICIES
 from lapsewatch.plans import ingest, scoring
+from lapsewatch.plans.deliveries import DeliveredShop
 from lapsewatch.plans.experiments import Training, run_experiment
-from lapsewatch.plans.features import FEATURE_TABLES, backfill_snapshots, build_feature_tables
+from lapsewatch.plans.features import (
+    FEATURE_TABLES,
+    PURCHASE_TABLE,
+    FeatureStore,
+    backfill_snapshots,
+    build_feature_tables,
+    stored_spec,
+)
 from lapsewatch.plans.refresh import PurchaseRefresh
+from lapsewatch.plans.undeclared import load_undeclared
 from lapsewatch.queries.catalog import QUERIES
 from lapsewatch.runtime import build_session
-from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed
+from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, NULL_TOKEN, Feed
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import WRITE_MODES, StoredTable
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
 from lapsewatch.streaming import delivery, features, monitor, returns, traffic
-from lapsewatch.streaming.runner import Pace
 
 STREAMS = {
     "delivery": delivery.start_delivery,
@@ -61,6 +70,12 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         _show_line_counts(loaded.stored(feed).read())
 
 
+def _infer(spark: SparkSession, options: Namespace) -> None:
+    """Load any tab-separated file or folder into a table of inferred types."""
+    how = (options.file_pattern, options.names, options.null_token)
+    load_undeclared(spark, options.path, options.output_dir, *how).show()
+
+
 def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
     """Merge delivered customer files into the stored accounts."""
     (feed,) = _feeds(options, [CUSTOMER_FEED])
@@ -81,10 +96,17 @@ def _features(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the text exports of the stored feature tables, where they are absent or behind."""
+    for name in options.tables:
+        FeatureStore(spark, options.output_dir).update_export(name)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Merge the data folder's receipts and returns into the purchase features, as one batch."""
     shop = ShopTables(spark, options.data_dir)
-    refresh = PurchaseRefresh(spark, options.output_dir, _spec(options))
+    spec = _spec(options, _spec_in(spark, options.output_dir))
+    refresh = PurchaseRefresh(spark, options.output_dir, spec)
     refresh.apply(options.batch, shop.accounts, shop.receipts, shop.returns)
 
 
@@ -118,11 +140,19 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     scoring.score_customers(spark, options.output_dir)
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> None:
+    """Take in a raw delivery, update both feature tables and score with the saved model."""
+    spec = _spec(options, replace(_spec_in(spark, options.output_dir), as_of=date.today()))
+    shop = DeliveredShop(spark, options.data_dir, options.output_dir, spec)
+    shop.apply(options.delivery_dir, _feeds(options), options.name)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     start = STREAMS[options.name]
     pace = Pace(options.interval, options.files_per_batch)
-    settings = _spec_argument(start, options)
+    spec = _spec(options, _spec_in(spark, options.output_dir))
+    settings = _taken_by(start, spec=spec, feeds=_feeds(options))
     stream = start(spark, options.data_dir, options.output_dir, pace=pace, **settings)
     stream.query.awaitTermination()
 
@@ -131,7 +161,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, store its result under its name and show the first rows."""
     query = QUERIES[options.name]
     result = StoredTable(spark, f"{options.output_dir}/queries/{options.name}")
-    result.replace(query(spark, options.data_dir, **_spec_argument(query, options)))
+    spec = _spec(options, _spec_in(spark, options.data_dir))
+    result.replace(query(spark, options.data_dir, **_taken_by(query, spec=spec)))
     result.read().show()
 
 
@@ -144,16 +175,24 @@ def _feeds(options: Namespace, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
     given = {name: value for name, value in vars(options).items() if value is not None}
     adjustable = ("file_pattern", "null_token", "max_rejected_share")
     changes = {name: given[name] for name in adjustable if name in given}
+    changes["date_formats"] = tuple(given.get("date_formats", ()))
     chosen = given.get("folders", [feed.folder for feed in feeds])
     return [replace(feed, **changes) for feed in feeds if feed.folder in chosen]
 
 
-def _spec(options: Namespace) -> FeatureSpec:
-    return FeatureSpec(as_of=options.as_of, corrected=options.corrected)
+def _spec(options: Namespace, otherwise: FeatureSpec | None = None) -> FeatureSpec:
+    given = {name: vars(options)[name] for name in ("as_of", "corrected")}
+    return replace(otherwise or FeatureSpec(), **{k: v for k, v in given.items() if v is not None})
+
+
+def _spec_in(spark: SparkSession, folder: str) -> FeatureSpec:
+    """The settings of the folder's purchase features, for commands that carry on from them."""
+    return stored_spec(FeatureStore(spark, folder).table(PURCHASE_TABLE)) or FeatureSpec()
 
 
-def _spec_argument(function: Callable, options: Namespace) -> dict[str, FeatureSpec]:
-    return {"spec": _spec(options)} if "spec" in inspect.signature(function).parameters else {}
+def _taken_by(function: Callable, **arguments: object) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in arguments.items() if name in parameters}
 
 
 def _training(options: Namespace) -> Training:
@@ -168,9 +207,10 @@ def _parser() -> ArgumentParser:
     folders.add_argument("--folders", nargs="+", choices=[feed.folder for feed in FEEDS])
     files.add_argument("--file-pattern", help="glob for the names of the files to read")
     files.add_argument("--null-token", help="text that stands for null")
+    files.add_argument("--date-formats", nargs="+", metavar="FORMAT", help="such as dd/MM/yyyy")
     raw.add_argument("--from-files", action="store_true", help="start from the raw files")
-    spec.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
-    spec.add_argument("--corrected", action="store_true", help="use the corrected return features")
+    spec.add_argument("--as-of", type=date.fromisoformat, metavar="DATE")
+    spec.add_argument("--corrected", action=BooleanOptionalAction, help="corrected return features")
     mode.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
     training.add_argument("--model", choices=MODEL_KINDS, default="logistic")
     training.add_argument("--balance", action="store_true", help="thin the stayers to 1:1")
@@ -189,9 +229,15 @@ def _parser() -> ArgumentParser:
     command("check", _check, data, folders, files)
     load = command("load", _load, data, folders, files, mode)
     load.add_argument("--max-rejected-share", type=float, help="fail above this share, 0 to 1")
+    infer = command("infer", _infer)
+    infer.add_argument("path", help="a file, or a folder of files")
+    infer.add_argument("--names", nargs="+", default=(), help="column names, which set the width")
+    infer.add_argument("--file-pattern", default="*")
+    infer.add_argument("--null-token", default=NULL_TOKEN)
     command("merge-accounts", _merge_accounts, data, files)
     build = command("features", _features, data, raw, files, spec, mode)
-    build.add_argument("--tables", nargs="+", choices=FEATURE_TABLES, default=FEATURE_TABLES)
+    for own in (build, command("export", _export)):
+        own.add_argument("--tables", nargs="+", choices=FEATURE_TABLES, default=FEATURE_TABLES)
     refresh = command("refresh", _refresh, data, spec)
     refresh.add_argument("--batch", type=int, required=True, help="its number: 0, 1, 2 and so on")
     snapshots = command("snapshots", _snapshots, data)
@@ -200,7 +246,10 @@ def _parser() -> ArgumentParser:
     experiment.add_argument("--mode", choices=WRITE_MODES, default="resume", help="of the features")
     command("train", _train, spec, training)
     command("score", _score)
-    stream = command("stream", _stream, data, spec)
+    deliver = command("deliver", _deliver, data, files, spec)
+    deliver.add_argument("--delivery-dir", required=True, help="folder of the four raw folders")
+    deliver.add_argument("--name", help="identifies the delivery; by default its files do")
+    stream = command("stream", _stream, data, files, spec)
     _add_menu(stream, STREAMS)
     stream.add_argument("--interval", help='such as "10 minutes"; without it, catch up and end')
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)

@@ -4,6 +4,8 @@ Spark's casts forgive padding, plus signs, zone suffixes and partial dates, and
 Each field is therefore matched against its written form first; the cast then checks the range.
 """
 
+import re
+
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 INTEGER = r"-?[0-9]+"
@@ -31,3 +33,16 @@ def parse(text: str, kind: DataType) -> str:
     else:
         raise TypeError(f"raw files have no written form for {kind.simpleString()}")
     return f"CASE WHEN {matches(text, form)} THEN try_cast({text} AS {kind.simpleString()}) END"
+
+
+def with_strict_date(text: str, date_format: str) -> str:
+    """SQL: column `text` with its leading date rewritten as yyyy-MM-dd; null in any other format.
+
+    A format has `yyyy`, `MM` and `dd` once each, in any order, with or without separators.
+    """
+    parts = re.findall("yyyy|MM|dd", date_format)
+    if sorted(parts) != ["MM", "dd", "yyyy"] or re.sub("yyyy|MM|dd|[-/. ]", "", date_format):
+        raise ValueError(f"{date_format!r} must be yyyy, MM and dd, with any of '-/. ' between")
+    form = re.sub("yyyy|MM|dd", lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(date_format))
+    strict = "-".join(f"${parts.index(part) + 1}" for part in ("yyyy", "MM", "dd"))
+    return f"if({text} RLIKE r'^{form}', regexp_replace({text}, r'^{form}', '{strict}'), NULL)"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import midnight
+from lapsewatch.functions.digests import row_digest
 from lapsewatch.operators.skew import hot_keys, salted_join
 from lapsewatch.runtime import concurrently
 from lapsewatch.schemas import SESSION_COUNTERS
@@ -33,16 +34,13 @@ def input_quality(
 def _quality(
     accounts: DataFrame, name: str, table: DataFrame, time: str, amounts: Sequence[str]
 ) -> DataFrame:
-    distinct_rows = (
-        table.groupBy(*table.columns)
-        .agg(F.count("*").alias("copies"))
-        .selectExpr(
-            "customer_id",
-            "copies",
-            f"{time} AS time",
-            f"{' OR '.join(f'{amount} < 0' for amount in amounts)} AS is_negative",
-        )
-    )
+    # The digest stands for the whole row, so that no free text is shuffled.
+    distinct_rows = table.groupBy(
+        row_digest(table.schema).alias("digest"),
+        "customer_id",
+        F.col(time).alias("time"),
+        F.expr(" OR ".join(f"{amount} < 0" for amount in amounts)).alias("is_negative"),
+    ).agg(F.count("*").alias("copies"))
     opened = accounts.selectExpr("customer_id", "date_created", "true AS has_account")
     hot = hot_keys(table, ["customer_id"])
     faults = {

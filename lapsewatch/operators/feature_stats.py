@@ -101,20 +101,20 @@ def feature_separation(examples: DataFrame, features: Sequence[str]) -> DataFram
     between the two distributions. A `ks` near 1 suggests that the feature leaks the label.
     """
     values = examples.selectExpr("label", "posexplode(features) AS (slot, value)")
-    return ranking_quality(values, ["slot"], score="value").select(
+    return ranking_quality(values.dropna(), ["slot"], score="value").select(
         "slot", name_of_slot(features), "positives", "negatives", "roc_auc", "ks"
     )
 
 
 def feature_drift(earlier: DataFrame, later: DataFrame, features: Sequence[str]) -> DataFrame:
-    """How far each feature has moved between the complete rows of two feature tables.
+    """How far each feature has moved between two feature tables, over the customers who have it.
 
     `chance_higher` is the chance that a later value exceeds an earlier one, 0.5 without a shift,
     and `ks` the largest gap between the two distributions.
     """
     both = earlier.withColumn("label", F.lit(0)).unionByName(later.withColumn("label", F.lit(1)))
-    return feature_separation(pack_features(both, features), features).selectExpr(
-        "slot",
+    values = F.array(*(F.col(name).cast("double") for name in features)).alias("features")
+    return feature_separation(both.select("label", values), features).selectExpr(
         "feature",
         "negatives AS earlier_customers",
         "positives AS later_customers",

@@ -1,5 +1,7 @@
 """The wide feature tables: one row per customer, one column per feature."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +73,25 @@ def point_in_time_features(
         sessions.where(F.col("start_time") < cutoff),
         spec,
     )
+
+
+def window_features(
+    accounts: DataFrame,
+    receipts: DataFrame,
+    returns: DataFrame,
+    sessions: DataFrame,
+    spec: FeatureSpec,
+    window_days: int,
+) -> DataFrame:
+    """`point_in_time_features` from the activity of the last `window_days` only.
+
+    Lifetime totals grow with time alone. Those of equally long windows can be compared.
+    """
+    start = midnight(spec.as_of - timedelta(window_days))
+    return point_in_time_features(
+        accounts,
+        receipts.where(F.col("signal_date") >= start),
+        returns.where(F.col("signal_date") >= start),
+        sessions.where(F.col("start_time") >= start),
+        spec,
+    )

@@ -143,28 +143,18 @@ def purchase_gaps(accounts: DataFrame, receipts: DataFrame, as_of: date) -> Data
     A customer is `overdue` when the wait since the last order exceeds their longest gap.
     """
     now = midnight(as_of)
-    lines = receipts.where(F.col("signal_date") < now)
-    orders = running_totals_by_heat(
-        order_times(lines).drop("receipt_id"),
-        ["customer_id"],
-        ["ordered_at"],
-        hot_keys(lines, ["customer_id"]),
-        maxima=["ordered_at"],
-    )
-    # A customer's gaps add up to their time as a buyer, so the number of different gaps is below
-    # the square root of twice that time in clock ticks, however many orders there are. That bounds
-    # the window which finds the exact median.
+    orders, hot = _consecutive_orders(receipts, as_of)
     histogram = (
         orders.where("ordered_at_before IS NOT NULL")
         .groupBy("customer_id", F.expr("ordered_at - ordered_at_before AS gap"))
         .agg(F.count("*").alias("times"), F.max("ordered_at").alias("last_order"))
     )
-    customer = Window.partitionBy("customer_id")
-    ranked = histogram.withColumns(
+    ranked = running_totals_by_heat(histogram, ["customer_id"], ["gap"], hot, sums=["times"])
+    ranked = ranked.withColumns(
         {
             "gap_days": in_days(F.col("gap")),
-            "gaps": F.sum("times").over(customer),
-            "gaps_up_to": F.sum("times").over(customer.orderBy("gap")),
+            "gaps": F.col("times_total"),
+            "gaps_up_to": F.col("times_before") + F.col("times"),
         }
     )
     mean_gap = in_days(F.expr("sum(gap * times)")) / F.sum("times")
@@ -182,6 +172,41 @@ def purchase_gaps(accounts: DataFrame, receipts: DataFrame, as_of: date) -> Data
     return rhythm.join(accounts.select("customer_id"), "customer_id")
 
 
+def repurchase_survival(accounts: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
+    """Per tier, the Kaplan-Meier chance that a buyer has not ordered again after `wait_days`.
+
+    Each order starts a wait. That of a customer's last order is `still_open` at `as_of`: it counts
+    as at risk for as long as it has lasted, but not as a customer who never came back.
+    """
+    orders, _ = _consecutive_orders(receipts, as_of)
+    # A first order ends no wait, so each customer has one row without `wait_days`. It becomes the
+    # open wait. Whole days also bound the rows that any customer brings to the window.
+    waits = orders.groupBy(
+        "customer_id", F.expr("extract(DAY FROM ordered_at - ordered_at_before) AS wait_days")
+    ).agg(F.count("*").alias("waits"), F.max("ordered_at").alias("last_order"))
+    silence = whole_days_until(F.max("last_order").over(Window.partitionBy("customer_id")), as_of)
+    tier = Window.partitionBy("premier")
+    at_risk = F.sum(F.col("reordered") + F.col("still_open")).over(tier.orderBy(F.desc("wait_days")))
+    survival = F.product(1 - F.col("reordered") / F.col("at_risk")).over(tier.orderBy("wait_days"))
+    return (
+        waits.withColumns({"is_open": F.isnull("wait_days"), "wait_days": F.nvl("wait_days", silence)})
+        .join(accounts.select("customer_id", "premier"), "customer_id")
+        .groupBy("premier", "wait_days")
+        .agg(F.expr("sum(if(is_open, 0, waits)) AS reordered"), F.expr("count_if(is_open) AS still_open"))
+        .select("premier", "wait_days", at_risk.alias("at_risk"), "reordered", "still_open")
+        .withColumn("survival", survival)
+    )
+
+
+def _consecutive_orders(receipts: DataFrame, as_of: date) -> tuple[DataFrame, Column | None]:
+    """The orders before `as_of`, each with `ordered_at_before`, and which customers are hot."""
+    lines = receipts.where(F.col("signal_date") < midnight(as_of))
+    hot = hot_keys(lines, ["customer_id"])
+    times = order_times(lines).drop("receipt_id")
+    keys, order = ["customer_id"], ["ordered_at"]
+    return running_totals_by_heat(times, keys, order, hot, maxima=order), hot
+
+
 def label_by_silence(
     examples: DataFrame, receipts: DataFrame, start: date, horizon_days: int
 ) -> DataFrame:

@@ -1,24 +1,63 @@
 """Cutting a large stored table down to the keys that one batch touches."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.skew import lookup_join
+from lapsewatch.runtime import materialize
 
 BROADCAST_KEYS_SETTING = "spark.lapsewatch.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 2_000_000
 
+# A Bloom filter has one 64-bit word for every four keys, within these bounds.
+_FILTER_WORDS = (1 << 10, 1 << 23)
+_BITS_PER_KEY = 4
+_MAX_RANGES = 48
 
-def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def narrowing_to(keys: DataFrame) -> Narrowing:
     """A function that keeps the rows of a table that have one of `keys`, which must be distinct.
 
     The keys are counted first. Few enough are broadcast, so the table is filtered as it is read
-    and never shuffled; adaptive execution would learn their number only after shuffling it. More
-    take a salted shuffle join. Key columns must be of fixed size, such as ids and digests.
+    and never shuffled; adaptive execution would learn their number only after shuffling it. Of
+    more, a Bloom filter is broadcast, and only the rows that pass it take a salted shuffle join.
+    Key columns must be of fixed size, such as ids and digests.
     """
     limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    if keys.count() <= limit:
+    if (count := keys.count()) <= limit:
         return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lambda table: lookup_join(table, keys, keys.columns, "left_semi")
+    sieve = bloom_filter(keys, count)
+    return lambda table: lookup_join(sieve(table), keys, keys.columns, "left_semi")
+
+
+def bloom_filter(keys: DataFrame, count: int) -> Narrowing:
+    """A function that keeps, without a shuffle, the rows with one of `count` keys and few others."""
+    fewest, most = _FILTER_WORDS
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % min(max(count // 4, fewest), most)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return lambda table: table.join(F.broadcast(words), passes, "left_semi")
+
+
+def ranges_around(rows: DataFrame, column: str, reach: int = 0) -> Column:
+    """A predicate that holds within `reach` of every value that an integer column has in `rows`.
+
+    It is a few ranges, by which Parquet skips files and pages. One far-off value adds a range of
+    its own, and not everything in between.
+    """
+    lowest, highest = rows.select(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return F.lit(False)
+    band = F.floor((F.col(column).cast("double") - lowest) * (_MAX_RANGES / (highest - lowest + 1)))
+    spans = rows.dropna(subset=column).groupBy(band).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low - reach, high + reach) for _, low, high in spans))

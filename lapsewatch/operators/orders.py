@@ -31,17 +31,6 @@ def receipt_totals(receipts: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def merge_receipt_totals(partial_totals: DataFrame) -> DataFrame:
-    """Combine `receipt_totals` of several batches into those of all their lines."""
-    return partial_totals.groupBy(*RECEIPT_KEY).agg(
-        *(
-            F.expr(f"CAST(sum({name}) AS {kind}) AS {name}")
-            for name, kind in partial_totals.dtypes
-            if name not in RECEIPT_KEY
-        )
-    )
-
-
 def order_statistics(totals: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The order features of every customer in `totals`, which has one row per receipt.
 
@@ -60,14 +49,14 @@ def order_statistics(totals: DataFrame, spec: FeatureSpec) -> DataFrame:
         f"max(items) {numbered} AS max_item_qty",
         *(f"sum({column}_{code}) AS {column}_{code}" for column, code in spec.line_codes),
     ]
-    # The division can round the mean of equal orders just past them, hence the clamp.
+    statistics = totals.groupBy("customer_id").agg(*map(F.expr, aggregates))
+    return with_mean_order(statistics).select("customer_id", *spec.order_features)
+
+
+def with_mean_order(statistics: DataFrame) -> DataFrame:
+    """Add `mean_order`, clamped because division can take the mean of equal orders past them."""
     mean_order = "greatest(min_order, least(max_order, try_divide(numbered_amount, count_orders)))"
-    return (
-        totals.groupBy("customer_id")
-        .agg(*map(F.expr, aggregates))
-        .withColumn("mean_order", F.expr(mean_order))
-        .select("customer_id", *spec.order_features)
-    )
+    return statistics.withColumn("mean_order", F.expr(mean_order))
 
 
 def order_features(accounts: DataFrame, receipts: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -1,11 +1,10 @@
 """From the lines of a raw delivery to typed rows, with a reason for every line that is refused."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from lapsewatch.functions import fields
 from lapsewatch.sources.delivery import Feed
@@ -16,11 +15,19 @@ _VERDICT_SCHEMA = (
     "line_id bigint, folder string, file_name string, line_text string,"
     " reason string, bad_field int, outcome string"
 )
+_DATE_SCHEMA = "date_format int, is_ambiguous boolean"
 
 
 def parsed_schema(feed: Feed) -> StructType:
     """The stored columns of `parse_lines`."""
-    return StructType([*feed.schema, *StructType.fromDDL(_VERDICT_SCHEMA)])
+    added = f"{_DATE_SCHEMA}, {_VERDICT_SCHEMA}" if feed.date_formats else _VERDICT_SCHEMA
+    return StructType([*feed.schema, *StructType.fromDDL(added)])
+
+
+def time_column(feed: Feed) -> str:
+    """The name of the feed's one timestamp."""
+    (name,) = (column.name for column in feed.schema if column.dataType == TimestampNTZType())
+    return name
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -28,6 +35,9 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     A rejected line keeps its `line_text` and gets the first `reason` that applies: 'field_count',
     'bad_value' (with the position, from 1, in `bad_field`) or 'missing_id'.
+
+    A feed with `date_formats` also gets the number, from 0, of the `date_format` that was used,
+    and `is_ambiguous`: whether a later format would have given another real date.
     """
     width = len(feed.schema)
     texts = [f"_text_{position}" for position in range(width)]
@@ -37,17 +47,20 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         if column.dataType != StringType()
     )
     lacks_key = f"{feed.key} IS NULL" if feed.key else "false"
+    split = _split(lines, feed).selectExpr(
+        "*",
+        f"size(_fields) = {width} AS _complete",
+        *(f"{_or_null(f'get(_fields, {i})')} AS {text}" for i, text in enumerate(texts)),
+    )
+    values = {c.name: fields.parse(text, c.dataType) for text, c in zip(texts, feed.schema)}
+    about_dates = []
+    if feed.date_formats:
+        time_text = texts[feed.schema.names.index(time_column(feed))]
+        split = _read_dates(split, f"if(_complete, {time_text}, NULL)", feed.date_formats)
+        values[time_column(feed)] = "_time"
+        about_dates = ["date_format", "is_ambiguous"]
     return (
-        _split(lines, feed)
-        .selectExpr(
-            "*",
-            f"size(_fields) = {width} AS _complete",
-            *(f"{_or_null(f'get(_fields, {i})')} AS {text}" for i, text in enumerate(texts)),
-        )
-        .selectExpr(
-            "*",
-            *(f"{fields.parse(t, c.dataType)} AS {c.name}" for t, c in zip(texts, feed.schema)),
-        )
+        split.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
         .selectExpr("*", f"CASE WHEN NOT _complete THEN NULL {unreadable} END AS bad_field")
         .selectExpr(
             "*",
@@ -57,11 +70,11 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         )
         .selectExpr(
             *feed.schema.names,
+            *about_dates,
             "line_id", "folder", "file_name",
             "if(reason IS NULL, NULL, line_text) AS line_text",
             "reason", "bad_field",
             "if(reason IS NULL, 'accepted', 'rejected') AS outcome",
-            "arrival",
         )
     )
 
@@ -71,7 +84,7 @@ def drop_superseded(parsed: DataFrame, feed: Feed) -> DataFrame:
     if feed.key is None:
         return parsed
     identity = F.expr(f"if(reason IS NULL, {feed.key}, line_id)")
-    last = F.max_by(F.struct(*parsed.columns), "arrival")
+    last = F.max_by(F.struct(*parsed.columns), "line_id")
     return parsed.groupBy("outcome", identity).agg(last.alias("line")).select("line.*")
 
 
@@ -95,51 +108,15 @@ def read_rejected(lines: DataFrame, feed: Feed) -> DataFrame:
     return _with_outcome(parse_lines(lines, feed), "rejected", REJECTED_COLUMNS)
 
 
-def infer_column_types(feeds: Sequence[tuple[Feed, DataFrame]]) -> DataFrame:
-    """Name each field of the given (feed, lines) by position and infer its type from all values.
-
-    Every value counts once, under the narrowest kind that fits. Lines with another number of
-    fields than the feed has columns are ignored.
-    """
-    kinds = ("null", "integer", "number", "timestamp", "text")
-    values = reduce(DataFrame.unionByName, (_field_values(lines, feed) for feed, lines in feeds))
-    kind = F.expr(
-        f"""CASE WHEN value IS NULL THEN 'null'
-                 WHEN {fields.parse("value", LongType())} IS NOT NULL THEN 'integer'
-                 WHEN {fields.matches("value", fields.NUMBER)} THEN 'number'
-                 WHEN {fields.parse("value", TimestampNTZType())} IS NOT NULL THEN 'timestamp'
-                 ELSE 'text' END AS kind"""
-    )
-    field = ("folder", "field_position", "column_name")
-    return (
-        values.groupBy(*field, kind)
-        .count()
-        .groupBy(*field)
-        .agg(*(F.expr(f"sum(if(kind = '{k}', count, 0)) AS {k}_fields") for k in kinds))
-        .selectExpr(
-            "*",
-            """CASE WHEN text_fields > 0 THEN 'string'
-                    WHEN timestamp_fields > 0
-                        THEN if(integer_fields + number_fields = 0, 'timestamp', 'string')
-                    WHEN number_fields > 0 THEN 'double'
-                    WHEN integer_fields > 0 THEN 'bigint'
-                    ELSE 'string' END AS inferred_type""",
-        )
-    )
-
-
-def read_by_inferred_types(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's lines with named columns of inferred types, for a first look at a new delivery.
-
-    No value is refused: a column with a single unreadable value stays text.
-    """
-    inferred = infer_column_types([(feed, lines)]).select("column_name", "inferred_type")
-    types = {name: kind.replace("timestamp", "timestamp_ntz") for name, kind in inferred.collect()}
-    return _complete_lines(lines, feed).selectExpr(
-        *(
-            f"CAST({_or_null(f'_fields[{i}]')} AS {types.get(name, 'string')}) AS {name}"
-            for i, name in enumerate(feed.schema.names)
-        )
+def _read_dates(rows: DataFrame, text: str, date_formats: Sequence[str]) -> DataFrame:
+    """Add `_time`, read from `text` in the first format that fits, and the `_DATE_SCHEMA`."""
+    rewritten = ", ".join(fields.with_strict_date(text, name) for name in date_formats)
+    readings = f"transform(array({rewritten}), form -> {fields.parse('form', TimestampNTZType())})"
+    return rows.selectExpr("*", f"{readings} AS _readings").selectExpr(
+        "*",
+        "get(array_compact(_readings), 0) AS _time",
+        "array_min(transform(_readings, (time, i) -> if(time IS NULL, NULL, i))) AS date_format",
+        "array_min(_readings) != array_max(_readings) AS is_ambiguous",
     )
 
 
@@ -157,21 +134,3 @@ def _split(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def _or_null(field: str) -> str:
     return f"if({field} IN ('', _null_token), NULL, {field})"
-
-
-def _complete_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    return _split(lines, feed).where(f"size(_fields) = {len(feed.schema)}")
-
-
-def _field_values(lines: DataFrame, feed: Feed) -> DataFrame:
-    names = ", ".join(f"'{name}'" for name in feed.schema.names)
-    return (
-        _complete_lines(lines, feed)
-        .selectExpr("folder", "_null_token", "posexplode(_fields) AS (position, text)")
-        .selectExpr(
-            "folder",
-            "position + 1 AS field_position",
-            f"array({names})[position] AS column_name",
-            f"{_or_null('text')} AS value",
-        )
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import money_total, or_zero, ratio_or_zero
 from lapsewatch.operators.accounts import of_known_customers
+from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.operators.orders import RECEIPT_KEY
 from lapsewatch.operators.skew import hot_keys, salted_join
 from lapsewatch.runtime import concurrently, materialize
@@ -36,19 +37,33 @@ def with_line_key(lines: DataFrame) -> DataFrame:
 
 
 def return_statistics(receipts: DataFrame, returns: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Counts and sums of the return lines of every customer who has any."""
-    return (
-        returns.select("customer_id", "source_id", "return_id")
-        .unionByName(returned_receipts(receipts, returns), allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            *(F.expr(f"count_if(source_id = {c}) AS source_id_{c}") for c in spec.return_sources),
-            # A shared account's ids add up to more than 64 bits.
-            F.expr("CAST(sum(CAST(return_id AS DECIMAL(28, 0))) AS DOUBLE) AS sum_returns"),
-            F.expr("count(return_id) AS corrected_sum_returns"),
-            F.expr("count(receipt_id) AS receipts_with_returns"),
-        )
-    )
+    """`return_counts` with `receipts_with_returns`."""
+    return return_counts(returns, spec, returned_receipts(receipts, returns))
+
+
+def return_counts(
+    returns: DataFrame, spec: FeatureSpec, receipts_returned: DataFrame | None = None
+) -> DataFrame:
+    """Counts and exact sums of the return lines, and of any `receipts_returned`, per customer."""
+    rows = returns.select("customer_id", "source_id", "return_id")
+    aggregates = [
+        *(f"count_if(source_id = {code}) AS source_id_{code}" for code in spec.return_sources),
+        # A shared account's ids add up to more than 64 bits.
+        "sum(CAST(return_id AS DECIMAL(28, 0))) AS sum_returns",
+        "count(return_id) AS corrected_sum_returns",
+    ]
+    if receipts_returned is not None:
+        rows = rows.unionByName(receipts_returned, allowMissingColumns=True)
+        aggregates.append("count(receipt_id) AS receipts_with_returns")
+    return rows.groupBy("customer_id").agg(*map(F.expr, aggregates))
+
+
+def matchable_lines(receipts: DataFrame, returns: DataFrame) -> DataFrame:
+    """The keys of the purchased and the returned lines that can match, with `is_return`."""
+    keys = (*RECEIPT_KEY, "product_id")
+    bought = receipts.selectExpr(*keys, "false AS is_return")
+    sent_back = returns.where("return_id IS NOT NULL").selectExpr(*keys, "true AS is_return")
+    return bought.union(sent_back).where("customer_id IS NOT NULL AND receipt_id IS NOT NULL")
 
 
 def returned_receipts(receipts: DataFrame, returns: DataFrame) -> DataFrame:
@@ -57,13 +72,9 @@ def returned_receipts(receipts: DataFrame, returns: DataFrame) -> DataFrame:
     Grouping both kinds of line together finds them without a join: nothing is sorted, and copies
     of a line collapse before the shuffle.
     """
-    keys = (*RECEIPT_KEY, "product_id")
-    bought = receipts.selectExpr(*keys, "false AS is_return")
-    sent_back = returns.where("return_id IS NOT NULL").selectExpr(*keys, "true AS is_return")
     return (
-        bought.union(sent_back)
-        .where("customer_id IS NOT NULL AND receipt_id IS NOT NULL")
-        .groupBy(*keys)
+        matchable_lines(receipts, returns)
+        .groupBy(*RECEIPT_KEY, "product_id")
         .agg(F.expr("min(is_return) != max(is_return) AS has_both"))
         .where("has_both")
         .select(*RECEIPT_KEY)
@@ -71,22 +82,23 @@ def returned_receipts(receipts: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def with_return_counts(customers: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the columns of `return_counts`, which are 0 for a customer without returns."""
+    counted = [name for name in counts.columns if name != "customer_id"]
+    counts = counts.withColumn("sum_returns", F.col("sum_returns").cast("double"))
+    joined = customers.join(counts, "customer_id", "left")
+    return joined.withColumns({name: or_zero(name) for name in counted})
+
+
 def with_return_features(buyers: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add both forms of the return features to a table that has the order features."""
-    counted = [name for name in statistics.columns if name != "customer_id"]
-    return (
-        buyers.join(statistics, "customer_id", "left")
-        .withColumns({name: or_zero(name) for name in counted})
-        .withColumns(
-            {
-                "ratio_items_returns": ratio_or_zero("sum_item_qty", "sum_returns"),
-                "ratio_orders_returns": _per_returned_receipt("sum_orders"),
-                "corrected_ratio_items_returns": ratio_or_zero(
-                    "sum_item_qty", "corrected_sum_returns"
-                ),
-                "corrected_ratio_orders_returns": _per_returned_receipt("count_orders"),
-            }
-        )
+    return with_return_counts(buyers, statistics).withColumns(
+        {
+            "ratio_items_returns": ratio_or_zero("sum_item_qty", "sum_returns"),
+            "ratio_orders_returns": _per_returned_receipt("sum_orders"),
+            "corrected_ratio_items_returns": ratio_or_zero("sum_item_qty", "corrected_sum_returns"),
+            "corrected_ratio_orders_returns": _per_returned_receipt("count_orders"),
+        }
     )
 
 
@@ -130,13 +142,18 @@ def unmatched_returns(accounts: DataFrame, receipts: DataFrame, returns: DataFra
     key_sets = [("customer_id",), LINE_KEY, RECEIPT_KEY, ("receipt_id",)]
     searches = [partial(hot_keys, lines, keys) for keys in key_sets]
     hot = dict(zip(key_sets, concurrently(returns.sparkSession, searches)))
-    return (
-        lines.transform(flag, "has_account", accounts, ("customer_id",))
+    leftover = materialize(
+        lines.select(*LINE_KEY, "product_id", "return_id", "signal_date")
+        .transform(flag, "has_account", accounts, ("customer_id",))
         .transform(flag, "was_bought", purchases, LINE_KEY)
-        # Most returns match, so only the rest is shuffled for the finer diagnosis.
         .where("has_account IS NULL OR was_bought IS NULL")
-        .transform(flag, "owns_receipt", purchases, RECEIPT_KEY)
-        .transform(flag, "has_receipt", purchases, ("receipt_id",))
+    )
+    # Most returns match, so the finer diagnosis needs only the few receipts that the rest name.
+    named = narrowing_to(leftover.select("receipt_id").distinct())
+    owners = materialize(named(purchases.select(*RECEIPT_KEY)).distinct())
+    return (
+        leftover.transform(flag, "owns_receipt", owners, RECEIPT_KEY)
+        .transform(flag, "has_receipt", owners, ("receipt_id",))
         .selectExpr(
             "customer_id", "receipt_id", "product_id", "return_id", "signal_date",
             """CASE WHEN has_account IS NULL THEN 'unknown_customer'

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from lapsewatch.sources.delivery import FEEDS, Feed, describe_feed
 from lapsewatch.sources.stored import PartitionedTable, StoredTable, VersionedFolder
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.sources.text import place_in_export, read_text, write_text
-from lapsewatch.spec import FeatureSpec
+from lapsewatch.spec import PURCHASE_SETTINGS, SESSION_SETTINGS, FeatureSpec
 
 PURCHASE_TABLE = "purchase_features"
 SESSION_TABLE = "session_features"
@@ -50,6 +50,22 @@ class FeatureStore:
     def export(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.output_dir}/{name}_text")
 
+    def publish(self, name: str, rows: DataFrame, origin: str, start_export: bool = False) -> None:
+        """Replace a table, and then bring its export up to date."""
+        self.table(name).replace(rows, origin=origin)
+        self.update_export(name, start_export)
+
+    def update_export(self, name: str, start: bool = True) -> None:
+        """Write a table's text export if it is behind the table or, with `start`, if it is absent.
+
+        An export records which version of the table it shows.
+        """
+        table, export = self.table(name), self.export(name)
+        version = table.latest_folder().rpartition("/")[2]
+        if export.latest_origin() != version if export.exists() else start:
+            with export.new_version(origin=version) as folder:
+                write_text(table.read(), folder, sort_by="customer_id")
+
     def read_export(self, name: str) -> DataFrame:
         """A table's text export, read back by the table's schema."""
         schema = self.table(name).read().schema
@@ -62,11 +78,38 @@ class FeatureStore:
         numbered = running_totals(rows.withColumns(helpers), ["export"], ["place"], sums=["lines"])
         return numbered.selectExpr(*rows.columns, "lines_before + 1 AS export_position")
 
-    def combined(self) -> DataFrame:
-        """Both stored tables side by side: all features of every account with a session."""
+    def combined(self, spec: FeatureSpec | None = None) -> DataFrame:
+        """Both stored tables side by side: all features of every account with a session.
+
+        Raises ValueError if a `spec` is given and the tables were built with another.
+        """
+        if spec:
+            require_spec(self.table(PURCHASE_TABLE), spec, PURCHASE_SETTINGS)
+            require_spec(self.table(SESSION_TABLE), spec, SESSION_SETTINGS)
         return combine_features(self.table(PURCHASE_TABLE).read(), self.table(SESSION_TABLE).read())
 
 
+def stored_spec(table: StoredTable) -> FeatureSpec | None:
+    """The settings that a table was last written with, if it exists and has recorded them."""
+    first_line = table.latest_origin().partition("\n")[0] if table.exists() else ""
+    return FeatureSpec.from_json(first_line) if first_line.startswith("{") else None
+
+
+def require_spec(table: StoredTable, spec: FeatureSpec, settings: Sequence[str]) -> None:
+    """Raise ValueError if the table was written with other values of these `settings`."""
+    stored = stored_spec(table) or spec
+    for name in settings:
+        if (value := getattr(stored, name)) != getattr(spec, name):
+            raise ValueError(f"{table.path} was built with {name}={value}, not {getattr(spec, name)}")
+
+
+def continued(table: StoredTable, spec: FeatureSpec, settings: Sequence[str]) -> StoredTable:
+    """The table, ready to take more rows made with `spec`. Other `settings` would mix its rows."""
+    require_spec(table, spec, settings)
+    table.origin = spec.to_json()
+    return table
+
+
 def build_feature_tables(
     spark: SparkSession,
     data_dir: str,
@@ -86,10 +129,11 @@ def build_feature_tables(
         spec: the as-of date and the other feature settings.
         tables: which of the two tables to build. Only their inputs are read.
         feeds: how to read the folders of a raw delivery.
-        export_text: whether to start a text export. One that exists is always kept in step.
+        export_text: whether to start a text export, also of a table that is kept. One that exists
+            is always brought up to date.
         mode: what to do where a table and its export exist: "overwrite" both, raise an "error",
             "ignore" that table, or "resume", which keeps it only if it was built with this `spec`
-            from inputs of the same place and size.
+            from the same, untouched files.
 
     Raises:
         ValueError: if an account id is null or repeated. Nothing is published then.
@@ -97,13 +141,16 @@ def build_feature_tables(
     store, shop = FeatureStore(spark, output_dir), ShopTables(spark, data_dir)
     feed_of = {feed.table: feed for feed in feeds}
 
+    @cache
     def describe(source: str) -> str:
         if from_files:
             return describe_feed(spark, data_dir, feed_of[source])
         return shop.describe(source)
 
-    origins = {name: "\n".join([repr(spec), *map(describe, _INPUTS[name])]) for name in tables}
+    origins = {name: "\n".join([spec.to_json(), *map(describe, _INPUTS[name])]) for name in tables}
     due = [name for name in tables if store.table(name).should_write(mode, origins[name])]
+    for kept in set(tables).difference(due):
+        store.update_export(kept, export_text)
     if not due:
         return store
     if from_files:
@@ -118,10 +165,7 @@ def build_feature_tables(
     }
 
     def publish(name: str) -> None:
-        with store.table(name).replacing(compute[name](), origins[name]) as (stored, _):
-            if export_text or store.export(name).exists():
-                with store.export(name).new_version() as folder:
-                    write_text(stored, folder, sort_by="customer_id")
+        store.publish(name, compute[name](), origins[name], export_text)
 
     concurrently(spark, [partial(publish, name) for name in due])
     return store

@@ -7,6 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch import schemas
 from lapsewatch.operators.accounts import merge_accounts
 from lapsewatch.operators.parsing import (
     accepted_rows,
@@ -15,8 +16,9 @@ from lapsewatch.operators.parsing import (
     parsed_schema,
     read_rejected,
     rejected_lines,
+    time_column,
 )
-from lapsewatch.runtime import concurrently
+from lapsewatch.runtime import concurrently, small_table
 from lapsewatch.sources.delivery import CUSTOMER_FEED, FEEDS, Feed, describe_feed, read_feed
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import LOADED, Shop, ShopTables
@@ -45,6 +47,27 @@ class LoadedDelivery(Shop):
         parts = (rejected_lines(self.stored(feed).read()) for feed in feeds)
         return reduce(DataFrame.unionByName, parts)
 
+    def date_readings(self, feeds: Sequence[Feed]) -> DataFrame:
+        """How the date of each line was read, for feeds that were loaded with `date_formats`."""
+        parts = (
+            self.stored(feed).read().selectExpr(
+                "line_id", "folder", "date_format",
+                f"{time_column(feed)} AS parsed_time",
+                "is_ambiguous", "reason",
+            )
+            for feed in feeds
+        )
+        return reduce(DataFrame.unionByName, parts)
+
+    def append(self, lines: DataFrame, feed: Feed, batch: int, latest_only: bool = False) -> DataFrame:
+        """Store the feed's share of a batch of lines, once, and return it as parsed.
+
+        With `latest_only`, a line that a later one of the batch supersedes is left out.
+        """
+        table, parsed = self.stored(feed), parse_lines(lines.where(feed.reads_file()), feed)
+        table.add(drop_superseded(parsed, feed) if latest_only else parsed, batch)
+        return table.read_batch(batch)
+
 
 def load_delivery(
     spark: SparkSession,
@@ -59,7 +82,7 @@ def load_delivery(
 
     def load(feed: Feed) -> None:
         parsed = parse_lines(read_feed(spark, data_dir, feed), feed)
-        rows = drop_superseded(parsed, feed).drop("arrival")
+        rows = drop_superseded(parsed, feed)
         with loaded.stored(feed).replacing(rows, origins[feed]) as (stored, folder):
             if feed.max_rejected_share < 1:
                 _require_few_rejects(stored, feed, folder)
@@ -69,6 +92,14 @@ def load_delivery(
     return loaded
 
 
+def load_lines(lines: DataFrame, output_dir: str, feeds: Sequence[Feed] = FEEDS) -> LoadedDelivery:
+    """Add archived lines to the typed tables as one more batch, superseded accounts included."""
+    loaded = LoadedDelivery(lines.sparkSession, output_dir)
+    batch = min(loaded.stored(feed).last_batch() for feed in feeds) + 1
+    concurrently(loaded.spark, [partial(loaded.append, lines, feed, batch) for feed in feeds])
+    return loaded
+
+
 def _require_few_rejects(parsed: DataFrame, feed: Feed, folder: str) -> None:
     counts = Counter(dict(parsed.groupBy("outcome").count().collect()))
     if counts["rejected"] > feed.max_rejected_share * counts.total():
@@ -97,12 +128,15 @@ def upsert_accounts(
 ) -> StoredTable:
     """Merge the delivered customer files into the stored accounts.
 
-    The first merge starts from the data folder's `customer_accounts`. The merged table is a new
-    version, so a stopped merge leaves the previous one in place and can be run again.
+    The first merge starts from the data folder's accounts, or else from those that were loaded into
+    the output folder, or else from none. The merged table is a new version, so a stopped merge
+    leaves the previous one in place and can be run again.
     """
     accounts = StoredTable(spark, f"{output_dir}/customer_accounts")
     if not accounts.exists():
-        accounts.replace(ShopTables(spark, data_dir).accounts)
+        shops = (ShopTables(spark, folder) for folder in (data_dir, output_dir))
+        found = (shop.accounts for shop in shops if shop.serves(feed.table))
+        accounts.replace(next(found, small_table(spark, [], schemas.ACCOUNTS.toDDL())))
     delivered = load_delivery(spark, data_dir, output_dir, [feed]).accounts
     accounts.replace(merge_accounts(accounts.read(), delivered))
     return accounts

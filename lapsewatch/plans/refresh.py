@@ -1,12 +1,13 @@
 """Keeping the purchase features current from batches of receipt and return lines.
 
 Features cannot be updated from features alone: a late line changes its receipt's total, and with
-it a minimum, and a return may come before its purchase. So each batch leaves a narrow summary in
-the output folder, and the customers it touches are recomputed from their summaries.
+it a minimum, and a return may come before its purchase. So each batch goes into the stored tallies,
+and the rows of the customers it touches are read off them.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,30 +16,34 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import midnight
 from lapsewatch.operators.feature_table import assemble_purchase_features
 from lapsewatch.operators.narrowing import narrowing_to
-from lapsewatch.operators.orders import (
-    RECEIPT_KEY,
-    merge_receipt_totals,
-    order_statistics,
-    receipt_totals,
-)
-from lapsewatch.operators.returns import return_statistics
-from lapsewatch.plans.features import PURCHASE_TABLE, FeatureStore
+from lapsewatch.plans.features import PURCHASE_TABLE, FeatureStore, continued
+from lapsewatch.plans.tallies import OrderTally, ReturnTally
 from lapsewatch.runtime import concurrently
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.spec import FeatureSpec
+from lapsewatch.spec import PURCHASE_SETTINGS, FeatureSpec
 
 
 class PurchaseRefresh:
-    """The stored purchase features and the summaries behind them."""
+    """The stored purchase features and the tallies behind them.
+
+    Raises:
+        FileExistsError: if the table was built whole, so that there are no tallies behind it.
+        ValueError: if earlier batches were applied with another `spec`.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, spec: FeatureSpec) -> None:
         self.spark = spark
         self.spec = spec
-        self.features = FeatureStore(spark, output_dir).table(PURCHASE_TABLE)
-        self._totals = self.features.state("receipt_totals")
-        self._bought = self.features.state("bought_products")
-        self._returned = self.features.state("returned_products")
+        self._store = FeatureStore(spark, output_dir)
+        table = self._store.table(PURCHASE_TABLE)
+        if table.was_built_whole():
+            raise FileExistsError(
+                f"{table.path} was built whole and cannot take batches;"
+                " apply all earlier lines as batch 0 in another output folder"
+            )
+        self.features = continued(table, spec, PURCHASE_SETTINGS)
+        self._orders, self._returns = OrderTally(table, spec), ReturnTally(table, spec)
 
     def apply(
         self, batch: int, accounts: DataFrame, receipts: DataFrame, returns: DataFrame
@@ -46,50 +51,34 @@ class PurchaseRefresh:
         """Merge in one batch of lines. Batches are numbered from 0, without gaps.
 
         Batch 0 writes all accounts. A later one rewrites only the customers that have lines in it,
-        so the others keep their stored label, age and tenure.
+        so the others keep their stored label. A text export, if there is one, follows the table.
 
         Every table records the batches it holds and the features are written last, so a batch
         that is applied again, after a stop or by mistake, only does what is still missing.
         """
         due = self.features.last_batch() + 1
-        if batch < due:
-            return
         if batch > due:
             raise ValueError(f"batch {due} must be applied before batch {batch}")
-        self._summarise(batch, receipts, returns)
-        totals, bought, returned = self._totals.read(), self._bought.read(), self._returned.read()
+        if batch == due:
+            steps = [
+                partial(self._orders.apply, batch, receipts),
+                partial(self._returns.apply, batch, receipts, returns),
+            ]
+            concurrently(self.spark, steps)
+            self._publish(batch, accounts)
+        self._store.update_export(PURCHASE_TABLE, start=False)
+
+    def _publish(self, batch: int, accounts: DataFrame) -> None:
+        touched = None
         if batch > 0:
-            touched = narrowing_to(self._customers_in(batch))
-            accounts, totals, bought, returned = map(touched, (accounts, totals, bought, returned))
-            totals = merge_receipt_totals(totals)
-        rows = assemble_purchase_features(
-            accounts,
-            order_statistics(totals, self.spec),
-            return_statistics(bought, returned, self.spec),
-            self.spec,
-        )
+            customers = self._orders.customers_in(batch).union(self._returns.customers_in(batch))
+            touched = narrowing_to(customers.distinct())
+            accounts = touched(accounts)
+        orders, returns = self._orders.statistics(touched), self._returns.statistics(touched)
+        rows = assemble_purchase_features(accounts, orders, returns, self.spec)
         store = self.features.add if batch > 0 else self.features.replace
         store(rows.withColumn("last_batch", F.lit(batch)), batch)
         self.features.compact()
-        self._totals.compact(merge_receipt_totals)
-        self._bought.compact(DataFrame.distinct)
-        self._returned.compact()
-
-    def _summarise(self, batch: int, receipts: DataFrame, returns: DataFrame) -> None:
-        bought = receipts.select(*RECEIPT_KEY, "product_id")
-        returned = returns.select(*RECEIPT_KEY, "product_id", "source_id", "return_id")
-        concurrently(
-            self.spark,
-            [
-                lambda: self._totals.add(receipt_totals(receipts, self.spec), batch),
-                lambda: self._bought.add(bought, batch),
-                lambda: self._returned.add(returned, batch),
-            ],
-        )
-
-    def _customers_in(self, batch: int) -> DataFrame:
-        buyers = self._totals.read_batch(batch).select("customer_id")
-        return buyers.union(self._returned.read_batch(batch).select("customer_id")).distinct()
 
 
 def refresh_purchase_features(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.models.calibration import recalibrate
 from lapsewatch.operators import classification, ranking
 from lapsewatch.operators.accounts import SEGMENT_DIMENSIONS
 from lapsewatch.sources.tables import ShopTables
@@ -79,6 +80,12 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.calibration(_probabilities(spark, data_dir), _PER_RUN)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's scores, corrected to the leaving rates that such scores turned out to have."""
+    shop = ShopTables(spark, data_dir)
+    return recalibrate(shop.scores, shop.accounts)
+
+
 def _predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     shop = ShopTables(spark, data_dir)
     return classification.labelled_predictions(shop.scores, shop.accounts, *columns)

@@ -1,13 +1,16 @@
 """The training examples: how they are formed, split and balanced, and what they look like."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators import examples, feature_stats
-from lapsewatch.operators.feature_table import purchase_features
+from lapsewatch.operators.feature_table import purchase_features, window_features
 from lapsewatch.operators.sessions import session_statistics
 from lapsewatch.plans.examples import publish_indexed_examples
 from lapsewatch.queries.defaults import SPEC
-from lapsewatch.queries.features import customer_feature_table, point_in_time_features
+from lapsewatch.queries.features import customer_feature_table
 from lapsewatch.runtime import fresh_folder, materialize
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -82,11 +85,19 @@ def feature_separation(spark: SparkSession, data_dir: str, spec: FeatureSpec = S
     return feature_stats.feature_separation(training_examples(spark, data_dir, spec), spec.features)
 
 
-def feature_drift(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
-    """How far each feature has moved in the last quarter, which tells when to train again."""
-    earlier = point_in_time_features(spark, data_dir, spec)
-    later = point_in_time_features(spark, data_dir, spec, cutoff=spec.as_of)
-    return feature_stats.feature_drift(earlier, later, spec.features)
+def feature_drift(
+    spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC, window_days: int = 91
+) -> DataFrame:
+    """How far each feature moved between the last two 13-week windows: when to train again.
+
+    Age and tenure are left out, since they move with the calendar whatever customers do.
+    """
+    shop = ShopTables(spark, data_dir)
+    tables = (shop.accounts, shop.receipts, shop.returns, shop.sessions)
+    then = replace(spec, as_of=spec.as_of - timedelta(window_days))
+    earlier, later = (window_features(*tables, end, window_days) for end in (then, spec))
+    names = [name for name in spec.features if name not in ("age", "tenure_days")]
+    return feature_stats.feature_drift(earlier, later, names)
 
 
 def approx_feature_quantiles(

@@ -115,6 +115,7 @@ FROM (
                    - sum(1 - label) OVER rising / sum(1 - label) OVER whole AS gap
         FROM (SELECT label, (generate_subscripts(features, 1) - 1)::INT AS slot,
                      unnest(features) AS x FROM ({examples}))
+        WHERE x IS NOT NULL
         WINDOW whole AS (PARTITION BY slot), rising AS (PARTITION BY slot ORDER BY x)
     )
     GROUP BY slot
@@ -124,16 +125,14 @@ FROM (
 
 FEATURE_SEPARATION = _separation(TRAINING_EXAMPLES)
 
-_BOTH_QUARTERS = " UNION ALL ".join(
-    f"""
-SELECT {label} AS label, {_FEATURE_LIST} AS features FROM ({features_sql.features_before(cutoff)})
-WHERE COLUMNS(* EXCLUDE (churn_label)) IS NOT NULL
-"""
-    for label, cutoff in enumerate(("2016-10-01", "2017-01-01"))
+_BOTH_WINDOWS = " UNION ALL ".join(
+    f"SELECT {label} AS label, {_FEATURE_LIST} AS features"
+    f" FROM ({features_sql.features_before(cutoff, start)})"
+    for label, start, cutoff in [(0, "2016-07-03", "2016-10-02"), (1, "2016-10-02", "2017-01-01")]
 )
 
 FEATURE_DRIFT = f"""
-SELECT slot, feature, negatives AS earlier_customers, positives AS later_customers,
+SELECT feature, negatives AS earlier_customers, positives AS later_customers,
        roc_auc AS chance_higher, ks
-FROM ({_separation(_BOTH_QUARTERS)})
+FROM ({_separation(_BOTH_WINDOWS)}) WHERE feature NOT IN ('age', 'tenure_days')
 """

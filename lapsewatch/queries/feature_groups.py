@@ -5,7 +5,7 @@ Spark prunes what a group does not use, so `total_spend` never reads a quantity
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators import accounts
+from lapsewatch.operators import accounts, returns
 from lapsewatch.queries.defaults import SPEC
 from lapsewatch.queries.features import (
     order_features,
@@ -84,12 +84,12 @@ def source_counts(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC)
 
 def return_source_count(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     """Each account's return lines per return source."""
-    return _group(return_features(spark, data_dir, spec), "source_id_.*")
+    return _group(_return_counts(spark, data_dir, spec), "source_id_.*")
 
 
 def return_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's returns, as the sum of their ids and as their number."""
-    return _group(return_features(spark, data_dir), ".*sum_returns")
+    return _group(_return_counts(spark, data_dir, SPEC), ".*sum_returns")
 
 
 def receipts_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +128,11 @@ def session_nonzero_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return _group(session_features(spark, data_dir), "p_not0_.*")
 
 
+def _return_counts(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
+    shop = ShopTables(spark, data_dir)
+    counts = returns.return_counts(shop.returns, spec)
+    return returns.with_return_counts(shop.accounts.select("customer_id"), counts)
+
+
 def _group(table: DataFrame, names: str) -> DataFrame:
     return table.select("customer_id", table.colRegex(f"`{names}`"))

@@ -57,11 +57,12 @@ def customer_feature_table(
     """The churn label and all 69 features of each account with a session.
 
     `data_dir` may also be an output folder with both stored feature tables and no input tables.
-    Then this query, and each that builds on it, reads those and never touches the activity.
+    Then this query, and each that builds on it, reads those and never touches the activity. They
+    must have been built with the same `spec`.
     """
     shop, store = ShopTables(spark, data_dir), FeatureStore(spark, data_dir)
     if not shop.has("customer_accounts") and store.is_complete():
-        return store.combined().select("customer_id", "churn_label", *spec.features)
+        return store.combined(spec).select("customer_id", "churn_label", *spec.features)
     return feature_table.customer_features(
         shop.accounts, shop.receipts, shop.returns, shop.sessions, spec
     )

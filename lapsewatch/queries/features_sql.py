@@ -111,13 +111,17 @@ EXPORTED_SESSION_FEATURES = SESSION_FEATURES
 STORED_FEATURE_TABLES = CUSTOMER_FEATURE_TABLE
 
 
-def features_before(cutoff: str) -> str:
-    """`CUSTOMER_FEATURE_TABLE` over the accounts and activity dated before `cutoff`."""
+def features_before(cutoff: str, start: str = "-infinity") -> str:
+    """`CUSTOMER_FEATURE_TABLE` as of `cutoff`, over the activity from `start` on."""
+
+    def within(time: str) -> str:
+        return f"{time} >= '{start}' AND {time} < '{cutoff}'"
+
     return f"""
 WITH old_accounts AS (SELECT * FROM customer_accounts WHERE date_created < '{cutoff}'),
-     old_receipts AS (SELECT * FROM receipt_lines WHERE signal_date < '{cutoff}'),
-     old_returns AS (SELECT * FROM return_lines WHERE signal_date < '{cutoff}'),
-     old_sessions AS (SELECT * FROM web_sessions WHERE start_time < '{cutoff}')
+     old_receipts AS (SELECT * FROM receipt_lines WHERE {within("signal_date")}),
+     old_returns AS (SELECT * FROM return_lines WHERE {within("signal_date")}),
+     old_sessions AS (SELECT * FROM web_sessions WHERE {within("start_time")})
 SELECT * FROM (
     WITH customer_accounts AS (FROM old_accounts), receipt_lines AS (FROM old_receipts),
          return_lines AS (FROM old_returns), web_sessions AS (FROM old_sessions)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import schemas
-from lapsewatch.operators import parsing
+from lapsewatch.operators import inference, parsing
 from lapsewatch.plans.features import PURCHASE_TABLE, SESSION_TABLE, build_feature_tables
 from lapsewatch.plans.ingest import load_delivery, quarantine_delivery, upsert_accounts
+from lapsewatch.plans.undeclared import load_undeclared_lines
 from lapsewatch.queries.defaults import SPEC
 from lapsewatch.runtime import fresh_folder
 from lapsewatch.sources.delivery import (
@@ -18,6 +19,7 @@ from lapsewatch.sources.delivery import (
     RETURN_FEED,
     SESSION_FEED,
     Feed,
+    read_all_lines,
     read_feed,
 )
 from lapsewatch.spec import FeatureSpec
@@ -44,8 +46,9 @@ def scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_receipts_by_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipt files with columns named by position and typed by their content."""
-    return parsing.read_by_inferred_types(read_feed(spark, data_dir, RECEIPT_FEED), RECEIPT_FEED)
+    """Every line of the receipt files, with columns named by position and typed by content."""
+    lines = read_feed(spark, data_dir, RECEIPT_FEED)
+    return inference.read_by_inferred_types(lines, schemas.RECEIPTS.names)
 
 
 def delivered_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,8 @@ def delivered_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, the kinds of value and the inferred type of each field of the order-side files."""
-    return parsing.infer_column_types([(f, read_feed(spark, data_dir, f)) for f in PURCHASE_FEEDS])
+    feeds = [(feed, read_feed(spark, data_dir, feed)) for feed in PURCHASE_FEEDS]
+    return inference.infer_column_types(feeds)
 
 
 def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +89,11 @@ def ingest_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, SESSION_FEED)
 
 
+def load_undeclared_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each raw folder as a table of inferred width and types; show how its files compare."""
+    return load_undeclared_lines(read_all_lines(spark, data_dir), fresh_folder(spark, "delivery"))
+
+
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the four loaders refuse, with the reason, for the sender to repair."""
     return quarantine_delivery(spark, data_dir, fresh_folder(spark, "delivery")).read()

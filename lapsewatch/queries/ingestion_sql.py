@@ -96,19 +96,28 @@ _COLUMN_NAMES = ", ".join(
     f"('{folder}', {_FOLDERS[folder].names})" for folder in ("customer", "receipts", "returns")
 )
 
-INFER_EXPORT_SCHEMA = rf"""
+_KIND = rf"""
+CASE WHEN cell IS NULL THEN NULL
+     WHEN {_value("cell", "bigint")} IS NOT NULL THEN 'integer'
+     WHEN regexp_full_match(cell, '-?\d+(\.\d+)?') THEN 'number'
+     WHEN {_value("cell", "timestamp")} IS NOT NULL THEN 'timestamp'
+     ELSE 'text' END
+"""
+
+_TYPE_OF_KINDS = """
+CASE WHEN bool_and(kind = 'integer') THEN 'bigint'
+     WHEN bool_and(kind IN ('integer', 'number')) THEN 'double'
+     WHEN bool_and(kind = 'timestamp') THEN 'timestamp' ELSE 'string' END
+"""
+
+INFER_EXPORT_SCHEMA = f"""
 WITH cells AS (
     SELECT folder, generate_subscripts(fields, 1)::INT AS field_position,
            unnest(column_names) AS column_name, unnest(fields) AS cell
     FROM ({_SPLIT_LINES}) JOIN (VALUES {_COLUMN_NAMES}) t(folder, column_names) USING (folder)
     WHERE is_read AND len(fields) = len(column_names)
 ), kinds AS (
-    SELECT *, CASE WHEN cell IS NULL THEN NULL
-                   WHEN {_value("cell", "bigint")} IS NOT NULL THEN 'integer'
-                   WHEN regexp_full_match(cell, '-?\d+(\.\d+)?') THEN 'number'
-                   WHEN {_value("cell", "timestamp")} IS NOT NULL THEN 'timestamp'
-                   ELSE 'text' END AS kind
-    FROM cells
+    SELECT *, {_KIND} AS kind FROM cells
 )
 SELECT folder, field_position, column_name,
        count(*) FILTER (kind IS NULL) AS null_fields,
@@ -116,12 +125,37 @@ SELECT folder, field_position, column_name,
        count(*) FILTER (kind = 'number') AS number_fields,
        count(*) FILTER (kind = 'timestamp') AS timestamp_fields,
        count(*) FILTER (kind = 'text') AS text_fields,
-       CASE WHEN bool_and(kind = 'integer') THEN 'bigint'
-            WHEN bool_and(kind IN ('integer', 'number')) THEN 'double'
-            WHEN bool_and(kind = 'timestamp') THEN 'timestamp' ELSE 'string' END AS inferred_type
+       {_TYPE_OF_KINDS} AS inferred_type
 FROM kinds GROUP BY ALL
 """
 
+LOAD_UNDECLARED_FILES = f"""
+WITH widths AS (
+    SELECT folder, len(fields) AS width FROM ({_SPLIT_LINES}) GROUP BY folder, width
+    QUALIFY row_number() OVER (PARTITION BY folder ORDER BY count(*) DESC, width DESC) = 1
+), kinds AS (
+    SELECT *, {_KIND} AS kind
+    FROM (
+        SELECT *, if(len(fields) = width, fields[field_position], NULL) AS cell
+        FROM (SELECT *, unnest(range(1, width + 1))::INT AS field_position
+              FROM ({_SPLIT_LINES}) JOIN widths USING (folder))
+    )
+), types AS (
+    SELECT folder, field_position, {_TYPE_OF_KINDS} AS table_type FROM kinds GROUP BY ALL
+), typed AS (
+    SELECT *, if(table_type IN ('bigint', 'double'), cell, NULL)::DOUBLE AS as_number,
+           if(table_type = 'timestamp', cell, NULL)::TIMESTAMP AS as_time
+    FROM kinds JOIN types USING (folder, field_position)
+)
+SELECT folder, file_name, field_position, count(*) AS total_lines,
+       count(*) FILTER (len(fields) <> width) AS misfit_lines,
+       count(*) FILTER (len(fields) = width AND cell IS NULL) AS null_fields,
+       {_TYPE_OF_KINDS} AS file_type, table_type,
+       min(as_number) AS min_number, max(as_number) AS max_number,
+       min(as_time) AS min_time, max(as_time) AS max_time
+FROM typed GROUP BY ALL
+"""
+
 _SAME_ACCOUNT = " AND ".join(f"d.{c} IS NOT DISTINCT FROM a.{c}" for c in schemas.ACCOUNTS.names)
 
 UPSERT_CUSTOMER_ACCOUNTS = f"""

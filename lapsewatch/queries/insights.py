@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import audits, retention, returns, traffic
+from lapsewatch.operators import audits, history, retention, returns, traffic
 from lapsewatch.queries.defaults import SPEC, reporting_year
 from lapsewatch.sources.tables import ShopTables
 from lapsewatch.spec import FeatureSpec
@@ -30,6 +30,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(shop.accounts, shop.receipts)
 
 
+def repurchase_survival(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
+    """Per tier, the chance of no new order after any number of days: when silence means leaving."""
+    shop = ShopTables(spark, data_dir)
+    return history.repurchase_survival(shop.accounts, shop.receipts, spec.as_of)
+
+
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product comes back, and the commonest reason given."""
     shop = ShopTables(spark, data_dir)

@@ -147,3 +147,30 @@ SELECT m.period AS month_start, counter_name, m.sessions, b.sessions AS baseline
 FROM shares m JOIN shares b USING (counter_name, bucket)
 WHERE year(m.period) = 2016 AND year(b.period) = 2015 GROUP BY ALL
 """
+
+REPURCHASE_SURVIVAL = """
+WITH timed_orders AS (
+    SELECT customer_id, premier, epoch_us(min(signal_date)) AS moment
+    FROM receipt_lines JOIN customer_accounts USING (customer_id)
+    WHERE receipt_id IS NOT NULL AND signal_date < '2017-01-01'
+    GROUP BY customer_id, premier, receipt_id
+), waits AS (
+    SELECT *, lead(moment) OVER (PARTITION BY customer_id ORDER BY moment) AS ended
+    FROM timed_orders
+), steps AS (
+    SELECT premier,
+           ((coalesce(ended, epoch_us(TIMESTAMP '2017-01-01')) - moment) // 86400000000)::INT
+               AS wait_days,
+           count(ended) AS reordered, count(*) - count(ended) AS still_open
+    FROM waits GROUP BY ALL
+), risks AS (
+    SELECT premier, wait_days,
+           sum(reordered + still_open) OVER (PARTITION BY premier ORDER BY wait_days DESC)::BIGINT
+               AS at_risk,
+           reordered, still_open
+    FROM steps
+)
+SELECT *, product(1 - reordered / at_risk) OVER (PARTITION BY premier ORDER BY wait_days)
+           AS survival
+FROM risks
+"""

@@ -13,6 +13,7 @@ from lapsewatch.models.dataset import Dataset
 from lapsewatch.operators.classification import classification_metrics
 from lapsewatch.operators.examples import labelled_examples
 from lapsewatch.plans import experiments, scoring
+from lapsewatch.plans.deliveries import DeliveredShop
 from lapsewatch.plans.examples import publish_segments
 from lapsewatch.plans.experiments import Training
 from lapsewatch.plans.features import build_feature_tables
@@ -117,6 +118,18 @@ def score_all_customers(spark: SparkSession, data_dir: str, spec: FeatureSpec =
     return scoring.score_customers(spark, output_dir).read()
 
 
+def score_new_delivery(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
+    """Save a model of the typed tables, take in the raw delivery, and score everyone again."""
+    output_dir = fresh_folder(spark, "scoring")
+    shop = DeliveredShop(spark, data_dir, output_dir, spec)
+    features = shop.start()
+    scoring.train_model(spark, output_dir, spec)
+    return shop.apply(data_dir).read().join(features.combined(), "customer_id").select(
+        "customer_id", "sum_orders", "count_orders", "receipts_with_returns", "session_count",
+        "missing_features", "previous_probability", "probability",
+    )
+
+
 def logistic_coefficients(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC
 ) -> DataFrame:

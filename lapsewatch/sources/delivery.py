@@ -3,25 +3,31 @@
 A data folder holds a delivery either as the files themselves or archived line by line in the
 table `export_lines`. Both are read into the same columns:
 
-    line_id     identifies the line within its folder
+    line_id     identifies the line, and rises within a folder in order of delivery
     folder      which feed it belongs to
     file_name   the file's path within that folder
     line_text   the line without its line end
-    arrival     sorts the lines in order of delivery; plain files arrive in name order
+
+Plain files count as delivered in name order, and the last ten digits of a line's id are its number
+in its file, from 1.
 """
 
 import fnmatch
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch import schemas
+from lapsewatch.runtime import broadcast_if_small, materialize
 from lapsewatch.sources.filesystem import FileSystem
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.tables import ShopTables
 
 ARCHIVE = "export_lines"
+NULL_TOKEN = r"\N"
+IDS_PER_FILE = 10**10
 
 # Only a line feed ends a line, so a stray carriage return inside free text stays where it is.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -38,14 +44,17 @@ class Feed:
         null_token: text that stands for null, besides the empty field.
         key: column that must be filled; of lines that share its value, the last delivered counts.
         max_rejected_share: a load that rejects more of the lines fails and publishes nothing.
+        date_formats: the ways in which dates may be written, such as "dd/MM/yyyy". The first that
+            gives a real date counts. Without any, only "yyyy-MM-dd" is read.
     """
 
     folder: str
     table: str
     file_pattern: str = "0*"
-    null_token: str = r"\N"
+    null_token: str = NULL_TOKEN
     key: str | None = None
     max_rejected_share: float = 1.0
+    date_formats: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -72,48 +81,82 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     if tables.has(ARCHIVE):
         lines = tables.read(ARCHIVE)
     else:
-        lines = _locate(spark.read.text(f"{data_dir}/{feed.folder}", **_TEXT_OPTIONS), data_dir)
+        text = spark.read.text(f"{data_dir}/{feed.folder}", **_TEXT_OPTIONS)
+        lines = _locate(text, FileSystem(spark, data_dir).depth(data_dir))
     return identify_lines(lines.where(feed.reads_file()))
 
 
+def read_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all folders of a delivery, whether or not a feed knows them."""
+    tables = ShopTables(spark, data_dir)
+    if tables.has(ARCHIVE):
+        return tables.read(ARCHIVE)
+    text = spark.read.text(data_dir, **_TEXT_OPTIONS)
+    return identify_lines(_locate(text, FileSystem(spark, data_dir).depth(data_dir)))
+
+
+def read_files(spark: SparkSession, path: str, file_pattern: str = "*") -> DataFrame:
+    """The lines of any file, or of the visible files below any folder whose names match."""
+    text = spark.read.text(path, pathGlobFilter=file_pattern, **_TEXT_OPTIONS)
+    lines = _locate(text, FileSystem(spark, path).depth(path) - 1)
+    return identify_lines(lines.withColumn("file_name", F.expr("nvl(nullif(file_name, ''), folder)")))
+
+
 def describe_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    """Where a feed's lines lie, how much is there, and how they are read."""
+    """Where a feed's lines lie, what state their files are in, and how they are read."""
     tables = ShopTables(spark, data_dir)
     path = tables.path(ARCHIVE) if tables.has(ARCHIVE) else f"{data_dir}/{feed.folder}"
     return f"{FileSystem(spark, data_dir).describe(path)} as {feed}"
 
 
-def stream_delivery(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+def stream_delivery(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The lines of all four folders as they land. Pass each batch through `identify_lines`."""
     tables = ShopTables(spark, data_dir)
     if tables.has(ARCHIVE):
-        return tables.stream(ARCHIVE, files_per_batch)
-    if not FileSystem(spark, data_dir).exists(data_dir):
+        return tables.stream(ARCHIVE, pace)
+    files = FileSystem(spark, data_dir)
+    if not files.exists(data_dir):
         raise FileNotFoundError(f"{data_dir} does not exist")
     folders = ",".join(feed.folder for feed in FEEDS)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _locate(reader.text(f"{data_dir}/{{{folders}}}", **_TEXT_OPTIONS), data_dir)
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    return _locate(reader.text(f"{data_dir}/{{{folders}}}", **_TEXT_OPTIONS), files.depth(data_dir))
+
 
+def identify_lines(lines: DataFrame, files_before: int = 0) -> DataFrame:
+    """Add `line_id` to lines of plain files, which come after `files_before` earlier ones.
 
-def identify_lines(lines: DataFrame) -> DataFrame:
-    """Add `arrival`, and `line_id` to lines of plain files, without a shuffle or a second scan."""
+    A first scan counts the lines of each split, so the text is neither shuffled nor numbered by one
+    task per file. The ids do not depend on the size of the splits.
+    """
     if "line_id" in lines.columns:
-        return lines.withColumn("arrival", F.col("line_id"))
-    return (
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .withColumn("arrival", F.struct("file_name", "block_start", "line_id"))
-        .drop("block_start")
+        return lines
+    file, split = ["folder", "file_name"], ["folder", "file_name", "block_start"]
+    counted = lines.withColumn("place", F.monotonically_increasing_id())
+    # Feeds are read one by one, so the last digit of a file's number tells them apart.
+    feed_digit = F.array_position(F.lit([feed.folder for feed in FEEDS]), F.col("folder"))
+    file_number = 10 * (files_before + F.dense_rank().over(Window.orderBy(*file))) + feed_digit
+    last_line = F.sum("lines").over(Window.partitionBy(*file).orderBy("block_start"))
+    shifts = (
+        counted.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (file_number * IDS_PER_FILE + last_line - F.col("last_place")).alias("shift"))
     )
+    return counted.join(broadcast_if_small(materialize(shifts)), split, "left").selectExpr(
+        "place + shift AS line_id", *file, "line_text"
+    )
+
+
+def _locate(text: DataFrame, depth: int) -> DataFrame:
+    """Label the rows of a text scan with their folder, which lies below `depth` others, and file."""
+    url_form = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)/?(.*)"
 
+    def part(number: int) -> str:
+        encoded = f"regexp_extract(_metadata.file_path, '{url_form}', {number})"
+        return f"url_decode(replace({encoded}, '+', '%2B'))"
 
-def _locate(text: DataFrame, data_dir: str) -> DataFrame:
-    """Label the rows of a text scan with their folder and file, relative to `data_dir`."""
-    depth = FileSystem(text.sparkSession, data_dir).depth(data_dir)
-    url_form = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)/(.*)"
     return text.selectExpr(
-        f"regexp_extract(_metadata.file_path, '{url_form}', 1) AS folder",
-        f"url_decode(replace(regexp_extract(_metadata.file_path, '{url_form}', 2), '+', '%2B'))"
-        " AS file_name",
+        f"{part(1)} AS folder",
+        f"{part(2)} AS file_name",
         "_metadata.file_block_start AS block_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )

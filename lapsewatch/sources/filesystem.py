@@ -1,12 +1,14 @@
 """The handful of file operations that the jobs need, on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class FileSystem:
     """Hadoop's view of the file system that holds `location`. It offers no way to delete."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,11 +26,23 @@ class FileSystem:
         """How many folder levels `path` lies below the root of its file system."""
         return self._hadoop.makeQualified(self._path(path)).depth()
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def describe(self, path: str) -> str:
-        """The full name, file count and size of a file or folder, to notice when it has changed."""
-        content = self._hadoop.getContentSummary(self._path(path))
-        name = self._hadoop.makeQualified(self._path(path)).toString()
-        return f"{name} ({content.getFileCount()} files, {content.getLength()} bytes)"
+        """A text that changes with the name, length or modification time of any file at `path`."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        state = f"{status.getLen()} bytes, modified at {status.getModificationTime()}"
+        if status.isDirectory():
+            # Spark lists a large folder in parallel, and opens no file for these columns.
+            files = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+            digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+            state = "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
+        return f"{status.getPath().toString()} ({state})"
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))

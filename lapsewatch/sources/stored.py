@@ -4,6 +4,7 @@ Every write goes to a new numbered subfolder and counts only once its marker fil
 
     purchase_features/version=00000001-full/          the whole table
     purchase_features/version=00000002-part-batch7/   the rows added or changed by batch 7
+    purchase_features/version=00000009-part-batch13-since2/   parts 2 to 8, merged into one
 
 Nothing is overwritten or deleted, so readers always see finished data, even during a write.
 One job writes to an output at a time.
@@ -25,25 +26,32 @@ WRITE_MODES = ("overwrite", "error", "ignore", "resume")
 MAX_LIVE_VERSIONS = 24
 
 _MARKER = "_FINISHED"
-_VERSION_NAME = re.compile(r"version=(\d{8})-(full|part)(?:-batch(\d+))?")
+_VERSION_NAME = re.compile(r"version=(\d{8})-(full|part)(?:-batch(\d+))?(?:-since(\d+))?")
 
 logger = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
+    """A numbered folder. It stands for all versions from `since` on; a full one has 0 there."""
+
     number: int
-    is_full: bool
+    since: int
     batch: int | None
     path: str
 
 
 class VersionedFolder:
-    """An output of any format, such as a text export or a model."""
+    """An output of any format, such as a text export or a model.
+
+    Each version records its origin: a description of the inputs and settings behind it. The
+    attribute `origin` is the one for versions that are given no other.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self.files = FileSystem(spark, path)
+        self.origin = ""
 
     def exists(self) -> bool:
         return any(self._finished())
@@ -60,56 +68,69 @@ class VersionedFolder:
             return True
         if mode == "error":
             raise FileExistsError(f"{self.path} already holds an output")
-        if mode == "resume" and self.files.read(f"{self.latest_folder()}/{_MARKER}") != origin:
+        if mode == "resume" and self.latest_origin() != origin:
             return True
         logger.info("Keeping the finished %s", self.path)
         return False
 
     @contextmanager
     def new_version(
-        self, full: bool = True, batch: int | None = None, origin: str = ""
+        self, full: bool = True, batch: int | None = None, origin: str = "", since: int = 0
     ) -> Iterator[str]:
-        """Yield an unused folder, and mark it finished if the block completes.
-
-        The marker records `origin`, a description of the inputs and settings behind the version.
-        """
+        """Yield an unused folder, and mark it finished if the block completes."""
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = f"{self.path}/version={number:08d}-{'full' if full else 'part'}"
         if batch is not None:
             folder += f"-batch{batch}"
+        if since:
+            folder += f"-since{since}"
         yield folder
-        self.files.create(f"{folder}/{_MARKER}", origin)
+        self.files.create(f"{folder}/{_MARKER}", origin or self.origin)
         logger.info("Stored %s", folder)
 
     def live_folders(self) -> list[str]:
-        """The newest full version and the finished parts after it, oldest first."""
-        folders = []
-        for version in self._finished():
-            folders.append(version.path)
-            if version.is_full:
-                break
-        if not folders:
-            raise FileNotFoundError(f"{self.path} holds no finished output")
-        return folders[::-1]
+        """The finished versions that no later one stands for, oldest first."""
+        return [version.path for version in self._live()]
 
     def latest_folder(self) -> str:
         return self.live_folders()[-1]
 
+    def latest_origin(self) -> str:
+        return self.files.read(f"{self.latest_folder()}/{_MARKER}")
+
+    def origins(self) -> list[str]:
+        """The origins of all finished versions, oldest first."""
+        return [self.files.read(f"{version.path}/{_MARKER}") for version in self._finished()][::-1]
+
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned versions, which a retention job may remove."""
         live = self.live_folders()
         return sorted({v.path for v in self._versions() if v.path < live[-1]}.difference(live))
 
     def _versions(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, self.files.names(self.path)))
-        return [
-            Version(int(m[1]), m[2] == "full", int(m[3]) if m[3] else None, f"{self.path}/{m[0]}")
-            for m in names
-        ]
+        def parse(name: re.Match) -> Version:
+            number, extent, batch, since = name.groups()
+            first = 0 if extent == "full" else int(since or number)
+            return Version(int(number), first, batch and int(batch), f"{self.path}/{name[0]}")
+
+        names = map(_VERSION_NAME.fullmatch, self.files.names(self.path))
+        return [parse(name) for name in names if name]
+
+    def _is_finished(self, version: Version) -> bool:
+        return self.files.exists(f"{version.path}/{_MARKER}")
 
     def _finished(self) -> Iterator[Version]:
         """Finished versions, newest first. Markers are checked only as far as the caller reads."""
-        return (v for v in reversed(self._versions()) if self.files.exists(f"{v.path}/{_MARKER}"))
+        return filter(self._is_finished, reversed(self._versions()))
+
+    def _live(self) -> list[Version]:
+        live: list[Version] = []
+        for version in reversed(self._versions()):
+            if (not live or version.number < live[-1].since) and self._is_finished(version):
+                live.append(version)
+        if not live:
+            raise FileNotFoundError(f"{self.path} holds no finished output")
+        return live[::-1]
 
 
 class StoredTable(VersionedFolder):
@@ -134,9 +155,9 @@ class StoredTable(VersionedFolder):
         self.partition_by = partition_by
         self._schema = schema
 
-    def state(self, name: str) -> "StoredTable":
+    def state(self, name: str, key: Sequence[str] = ()) -> "StoredTable":
         """A working table of the job that maintains this one, kept inside this table's folder."""
-        return StoredTable(self.spark, f"{self.path}/_state/{name}")
+        return StoredTable(self.spark, f"{self.path}/_state/{name}", key)
 
     def last_batch(self) -> int:
         """The number of the newest applied batch, or -1. Batches are applied in rising order."""
@@ -145,8 +166,12 @@ class StoredTable(VersionedFolder):
     def has_batch(self, batch: int) -> bool:
         return batch <= self.last_batch()
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        with self.new_version(full=True, batch=batch) as folder:
+    def was_built_whole(self) -> bool:
+        """Whether the newest version comes from a job that knows nothing of batches."""
+        return next((version.batch is None for version in self._finished()), False)
+
+    def replace(self, rows: DataFrame, batch: int | None = None, origin: str = "") -> None:
+        with self.new_version(full=True, batch=batch, origin=origin) as folder:
             self._write(rows, folder)
 
     @contextmanager
@@ -165,26 +190,48 @@ class StoredTable(VersionedFolder):
             with self.new_version(full=False, batch=batch) as folder:
                 self._write(rows, folder)
 
-    def read(self) -> DataFrame:
-        base, *later = self.live_folders()
-        if not (self.key and later):
-            return self._scan([base, *later]).drop("version")
-        stored, changes = self._scan([base]).drop("version"), self._scan(later)
-        newest = changes.groupBy(*self.key).agg(
-            F.max_by(F.struct(*stored.columns), "version").alias("row")
-        )
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. `narrow` picks some keys' rows before the versions are merged."""
+        folders = self.live_folders()
+        if narrow or not self.key or len(folders) == 1:
+            return self._merged(folders, narrow)
+        stored, changes = self._merged(folders[:1]), self._scan(folders[1:])
         same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-        return stored.join(changes, same_key, "left_anti").unionByName(newest.select("row.*"))
+        return stored.join(changes, same_key, "left_anti").unionByName(self._merged(folders[1:]))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that `add` stored for one batch."""
-        version = next(v for v in self._finished() if v.batch == batch and not v.is_full)
-        return self._scan([version.path]).drop("version")
+        added = (v for v in self._finished() if v.batch == batch and v.since == v.number)
+        return self._merged([next(added).path])
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once many parts have piled up, store the newest as one, passed through `arrange`.
+
+        An older version joins them only if it is at most twice their size, so a row is rewritten a
+        logarithmic number of times, and a large first load stays where it is.
+        """
+        live = self._live()
+        if len(live) <= MAX_LIVE_VERSIONS:
+            return
+        sizes = [self.files.size(version.path) for version in live]
+        first = len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = arrange(self._merged([version.path for version in live[first:]]))
+        since = live[first].since if first else 0
+        with self.new_version(not first, self.last_batch(), since=since) as folder:
+            self._write(rows, folder)
 
-    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once many parts have piled up, store `fold` of the table as one version."""
-        if len(self.live_folders()) > MAX_LIVE_VERSIONS:
-            self.replace(fold(self.read()), self.last_batch())
+    def _merged(
+        self, folders: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        rows = self._scan(folders)
+        columns = rows.drop("version").columns
+        rows = narrow(rows) if narrow else rows
+        if not self.key or len(folders) == 1:
+            return rows.drop("version")
+        newest = F.max_by(F.struct(*columns), "version").alias("row")
+        return rows.groupBy(*self.key).agg(newest).select("row.*")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self.partition_by)

@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.sources.filesystem import FileSystem
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
 
 # The subfolder of an output folder that holds the tables loaded from raw files.
@@ -41,6 +43,7 @@ class Shop(ABC):
 class ShopTables(Shop):
     """A data folder with one Parquet file or folder per table, read by the declared schemas.
 
+    A table's folder may be split into `column=value` folders, by declared columns or by others.
     The output folder of a load or of a merge of accounts serves as a data folder too.
     """
 
@@ -53,36 +56,69 @@ class ShopTables(Shop):
     def has(self, table: str) -> bool:
         return FileSystem(self.spark, self.data_dir).exists(self.path(table))
 
+    def serves(self, table: str) -> bool:
+        """Whether the table can be read, from a file of its own or from a job's output."""
+        return self.has(table) or self._stored(table) is not None
+
     def describe(self, table: str) -> str:
-        """Where a table lies and how large it is."""
+        """Where a table lies and what state its files are in."""
         stored = self._stored(table)
         path = stored.latest_folder() if stored else self.path(table)
         return FileSystem(self.spark, self.data_dir).describe(path)
 
     def read(self, table: str) -> DataFrame:
         schema = schemas.TABLES[table]
-        if stored := self._stored(table):
-            return stored.read().where("outcome IS DISTINCT FROM 'rejected'").select(schema.names)
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        stored = self._stored(table)
+        if not stored:
+            return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
+        rows = stored.read().where("outcome IS DISTINCT FROM 'rejected'")
+        if schema == schemas.ACCOUNTS and not stored.was_built_whole():
+            # A stream of deliveries logs an account each time it comes; the last one counts.
+            last = F.max_by(F.struct(*schema.names), F.struct("line_id")).alias("account")
+            return rows.groupBy("customer_id").agg(last).select("account.*")
+        return rows.select(schema.names)
+
+    def stream(self, table: str, pace: Pace) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.path(table)} does not exist")
-        reader = self.spark.readStream.schema(schemas.TABLES[table])
-        # A stream takes a folder or a pattern; as a pattern, the path may also name a single file.
-        pattern = self.path(f"{{{table}}}")
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        schema, path = schemas.TABLES[table], self.path(table)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+        if stored := self._stored(table):
+            rows = reader.parquet(_accepted_so_far(stored, pace), recursiveFileLookup=True)
+        elif not self.has(table):
+            raise FileNotFoundError(f"{path} does not exist")
+        elif self._partition_columns(path) & set(schema.names):
+            rows = reader.option("basePath", path).parquet(path)
+        else:
+            # A stream takes a folder or a pattern; as a pattern, a path may name a single file.
+            rows = reader.parquet(self.path(f"{{{table}}}"), recursiveFileLookup=True)
+        return rows.select(schema.names)
 
     @property
     def scores(self) -> DataFrame:
         return self.read("past_scores")
 
+    def _partition_columns(self, folder: str) -> set[str]:
+        files = FileSystem(self.spark, folder)
+        for name in files.names(folder):
+            if "=" in name and files.is_folder(f"{folder}/{name}"):
+                return {name.partition("=")[0], *self._partition_columns(f"{folder}/{name}")}
+        return set()
+
     def _stored(self, table: str) -> StoredTable | None:
         """The merged, or else the loaded, stand-in for a table that has no file of its own."""
         if self.has(table):
             return None
-        schema = f"{schemas.TABLES[table].toDDL()}, outcome string"
+        schema = f"{schemas.TABLES[table].toDDL()}, line_id bigint, outcome string"
         places = (f"{self.data_dir}/{table}", f"{self.data_dir}/{LOADED}/{table}")
         candidates = (StoredTable(self.spark, place, schema=schema) for place in places)
         return next(filter(StoredTable.exists, candidates), None)
+
+
+def _accepted_so_far(loaded: StoredTable, pace: Pace) -> str:
+    """A pattern for the accepted rows in the finished versions of a loaded table."""
+    if pace.interval:
+        raise ValueError("a stream cannot watch a loaded table; run it again after each load")
+    if loaded.was_built_whole() and len(loaded.origins()) > 1:
+        raise ValueError(f"{loaded.path} was loaded anew, so a stream would count its rows twice")
+    versions = ",".join(folder.rpartition("/")[2] for folder in loaded.live_folders())
+    return f"{loaded.path}/{{{versions}}}/outcome=accepted"

@@ -1,6 +1,7 @@
 """The settings that define the feature set, and the column order that follows from them."""
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from lapsewatch.schemas import SESSION_COUNTERS
@@ -12,6 +13,12 @@ GENDER_FLAGS = {"male": "M", "female": "F"}
 
 COUNTER_STATISTICS = ("min", "mean", "max", "p_not0")
 
+# The attributes of a `FeatureSpec` on which each kind of stored table depends.
+ORDER_SETTINGS = ("divisions", "payment_sources")
+SESSION_SETTINGS = ("counters",)
+ACTIVITY_SETTINGS = (*ORDER_SETTINGS, "return_sources", *SESSION_SETTINGS)
+PURCHASE_SETTINGS = (*ORDER_SETTINGS, "return_sources", "as_of", "tiers", "corrected")
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -42,6 +49,14 @@ class FeatureSpec:
         if unusable:
             raise ValueError(f"these settings give repeated or invalid feature names: {unusable}")
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureSpec":
+        saved = {k: tuple(v) if isinstance(v, list) else v for k, v in json.loads(text).items()}
+        return cls(**saved | {"as_of": date.fromisoformat(saved["as_of"])})
+
     @property
     def line_codes(self) -> list[tuple[str, int]]:
         """The (column, code) pairs that are counted over receipt lines."""

@@ -7,12 +7,13 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.parsing import parse_lines, rejected_lines
+from lapsewatch.operators.parsing import rejected_lines
 from lapsewatch.plans.ingest import LoadedDelivery, quarantine_table
 from lapsewatch.runtime import concurrently
 from lapsewatch.sources.delivery import FEEDS, Feed, identify_lines, stream_delivery
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
-from lapsewatch.streaming.runner import Pace, Stream, held, new_totals, start
+from lapsewatch.streaming.runner import Stream, held, new_totals, start
 
 
 def start_delivery(
@@ -24,25 +25,23 @@ def start_delivery(
 ) -> Stream:
     """Append arriving lines to the typed tables or the quarantine, and maintain the ledger.
 
-    The tables are logs: an account that is delivered twice appears twice.
+    The tables are logs: an account that is delivered twice appears twice. A job that takes the
+    output folder as its data folder gets the last one.
     """
     loaded = LoadedDelivery(spark, output_dir)
     quarantine = quarantine_table(spark, output_dir)
     ledger = StoredTable(spark, f"{output_dir}/ledger", key=["folder", "file_name", "is_read"])
 
-    def load(lines: DataFrame, number: int, feed: Feed) -> DataFrame:
-        table = loaded.stored(feed)
-        table.add(parse_lines(lines.where(feed.reads_file()), feed).drop("arrival"), number)
-        return rejected_lines(table.read_batch(number))
-
     def apply_batch(arrived: DataFrame, number: int) -> None:
-        with held(identify_lines(arrived)) as lines:
-            rejected = concurrently(spark, [partial(load, lines, number, feed) for feed in feeds])
+        files_before = ledger.read().count() if ledger.exists() else 0
+        with held(identify_lines(arrived, files_before)) as lines:
+            loads = [partial(loaded.append, lines, feed, number) for feed in feeds]
+            rejected = map(rejected_lines, concurrently(spark, loads))
             quarantine.add(reduce(DataFrame.unionByName, rejected), number)
             entries = _ledger_entries(lines, quarantine.read_batch(number), feeds)
             ledger.add(new_totals(ledger, entries), number)
 
-    return start(stream_delivery(spark, data_dir, pace.files_per_batch), ledger, apply_batch, pace)
+    return start(stream_delivery(spark, data_dir, pace), ledger, apply_batch, pace)
 
 
 def _ledger_entries(lines: DataFrame, rejected: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

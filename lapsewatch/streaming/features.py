@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.feature_table import combine_features
 from lapsewatch.operators.narrowing import narrowing_to
-from lapsewatch.operators.orders import merge_receipt_totals, order_statistics, receipt_totals
 from lapsewatch.operators.sessions import session_statistics
-from lapsewatch.plans.features import PURCHASE_TABLE, SESSION_TABLE, FeatureStore
+from lapsewatch.plans.features import PURCHASE_TABLE, SESSION_TABLE, FeatureStore, continued
 from lapsewatch.plans.refresh import PurchaseRefresh
 from lapsewatch.plans.scoring import load_model
+from lapsewatch.plans.tallies import OrderTally
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.spec import FeatureSpec
-from lapsewatch.streaming.runner import Pace, Stream, held, start, start_upserts
+from lapsewatch.spec import ORDER_SETTINGS, SESSION_SETTINGS, FeatureSpec
+from lapsewatch.streaming.runner import Stream, held, start, start_upserts
 
 
 def start_session_features(
@@ -28,8 +29,8 @@ def start_session_features(
         accounts = shop.accounts.transform(narrowing_to(changed.select("customer_id")))
         return changed.join(accounts, "customer_id", "left_semi")
 
-    statistics = session_statistics(shop.stream("web_sessions", pace.files_per_batch), spec)
-    table = FeatureStore(spark, output_dir).table(SESSION_TABLE)
+    statistics = session_statistics(shop.stream("web_sessions", pace), spec)
+    table = continued(FeatureStore(spark, output_dir).table(SESSION_TABLE), spec, SESSION_SETTINGS)
     return start_upserts(statistics, table, pace, of_accounts)
 
 
@@ -48,7 +49,7 @@ def start_customer_scores(
         customers = combine_features(touched, changed)
         return model.score_table(customers, "session_count").drop("missing_features")
 
-    sessions = ShopTables(spark, data_dir).stream("web_sessions", pace.files_per_batch)
+    sessions = ShopTables(spark, data_dir).stream("web_sessions", pace)
     scores = StoredTable(spark, f"{output_dir}/live_scores", key=["customer_id"])
     return start_upserts(session_statistics(sessions, spec), scores, pace, rescore)
 
@@ -65,8 +66,8 @@ def start_purchase_features(
             bought, returned = lines.where("NOT is_return"), lines.where("is_return")
             refresh.apply(number, shop.accounts, bought, returned)
 
-    receipts = shop.stream("receipt_lines", pace.files_per_batch)
-    returns = shop.stream("return_lines", pace.files_per_batch)
+    receipts = shop.stream("receipt_lines", pace)
+    returns = shop.stream("return_lines", pace)
     lines = (
         receipts.selectExpr("*", "false AS is_return")
         .unionByName(returns.selectExpr("*", "true AS is_return"), allowMissingColumns=True)
@@ -81,23 +82,19 @@ def start_order_features(
     """Maintain the order features while the lines of a receipt arrive at different times.
 
     A late line changes its receipt's total, which a streaming minimum could not take back. So each
-    batch stores partial totals per receipt, and its customers are recomputed from all of theirs.
+    batch goes into a stored tally, which knows the earlier totals of the receipts it touches.
     """
     shop = ShopTables(spark, data_dir)
     features = StoredTable(spark, f"{output_dir}/order_features", key=["customer_id"])
-    totals = features.state("receipt_totals")
+    features = continued(features, spec, ORDER_SETTINGS)
+    tally = OrderTally(features, spec)
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        if features.has_batch(number):
-            return
-        totals.add(receipt_totals(lines, spec), number)
-        accounts, receipts = shop.accounts, totals.read()
-        if number > 0:
-            touched = narrowing_to(totals.read_batch(number).select("customer_id").distinct())
-            accounts, receipts = touched(accounts), merge_receipt_totals(touched(receipts))
-        changed = order_statistics(receipts, spec).join(accounts, "customer_id", "left_semi")
-        features.add(changed, number)
-        totals.compact(merge_receipt_totals)
-
-    lines = shop.stream("receipt_lines", pace.files_per_batch).drop("product_id", "signal_date")
+        if not features.has_batch(number):
+            tally.apply(number, lines)
+            touched = narrowing_to(tally.customers_in(number))
+            changed = tally.statistics(touched)
+            features.add(changed.join(touched(shop.accounts), "customer_id", "left_semi"), number)
+
+    lines = shop.stream("receipt_lines", pace).drop("product_id", "signal_date")
     return start(lines, features, apply_batch, pace)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.accounts import labelled_accounts
 from lapsewatch.operators.narrowing import narrowing_to
 from lapsewatch.operators.skew import lookup_join
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.streaming.runner import Pace, Stream, new_totals, start
+from lapsewatch.streaming.runner import Stream, new_totals, start
 
 
 def daily_run_counts(scores: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -38,5 +39,5 @@ def start_model_monitor(
         totals = new_totals(figures, daily_run_counts(scores, accounts))
         figures.add(totals.withColumn("accuracy", F.try_divide("correct", "evaluated")), number)
 
-    scores = shop.stream("past_scores", pace.files_per_batch).drop("probability")
+    scores = shop.stream("past_scores", pace).drop("probability")
     return start(scores, figures, apply_batch, pace)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.operators.orders import RECEIPT_KEY
 from lapsewatch.operators.returns import LINE_KEY, with_line_key
 from lapsewatch.operators.skew import hot_keys, salted_join
+from lapsewatch.plans.history import History
 from lapsewatch.runtime import concurrently
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.streaming.history import recall, remember
-from lapsewatch.streaming.runner import Pace, Stream, held, start
+from lapsewatch.streaming.runner import Stream, held, start
 
 RETURN_PERIOD_DAYS = 60
 
@@ -29,19 +30,19 @@ def start_return_matches(
     """
     shop = ShopTables(spark, data_dir)
     matches = StoredTable(spark, f"{output_dir}/return_matches")
-    history = matches.state("lines")
+    history = History(matches.state("lines"), "day")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with held(batch) as lines:
             if not matches.has_batch(number):
-                earlier = recall(history, lines, RECEIPT_KEY, period_days)
+                earlier = history.recall(lines, RECEIPT_KEY, period_days)
                 matches.add(_new_pairs(lines, earlier, period_days), number)
-            remember(history, lines, number)
+            history.remember(lines, number)
 
     shared = (*RECEIPT_KEY, "product_id", "signal_date", "unix_date(to_date(signal_date)) AS day")
-    purchases = shop.stream("receipt_lines", pace.files_per_batch).selectExpr(*shared, "price")
+    purchases = shop.stream("receipt_lines", pace).selectExpr(*shared, "price")
     returns = (
-        shop.stream("return_lines", pace.files_per_batch)
+        shop.stream("return_lines", pace)
         .where("return_id IS NOT NULL")
         .selectExpr(*shared, "return_id", "item_qty AS returned_qty")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
 
 _MIN_PARTITION_ROWS = 10_000
@@ -25,20 +26,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
-
-    Attributes:
-        interval: look for new files this often, such as "10 minutes", until stopped. Without it
-            the stream works off the files that are there and ends.
-        files_per_batch: the most files in one micro-batch, so that a backlog is taken in steps.
-    """
-
-    interval: str | None = None
-    files_per_batch: int = 10_000
-
-
 @dataclass(frozen=True)
 class Stream:
     """A started query and the table that it maintains, which can be read at any time."""
@@ -63,8 +50,8 @@ def start(
     Progress is saved inside the table's folder, so the two cannot get out of step.
     """
     progress = f"{table.path}/_progress"
-    if table.has_batch(0) and not table.files.exists(progress):
-        raise FileExistsError(f"{table.path} holds batches that this stream did not write")
+    if table.was_built_whole() or (table.exists() and not table.files.exists(progress)):
+        raise FileExistsError(f"{table.path} holds rows that this stream did not write")
 
     def apply_and_compact(batch: DataFrame, number: int) -> None:
         apply_batch(batch, number)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.digests import row_digest
 from lapsewatch.operators.traffic import SPELL_GAP_DAYS, activity_periods
+from lapsewatch.plans.history import History
+from lapsewatch.sources.pace import Pace
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from lapsewatch.streaming.history import recall, remember
-from lapsewatch.streaming.runner import Pace, Stream, held, new_totals, start, start_upserts
+from lapsewatch.streaming.runner import Stream, held, new_totals, start, start_upserts
 
 
 def start_daily_activity(
@@ -19,15 +20,15 @@ def start_daily_activity(
     Sessions have no id, so each is remembered by the SHA-256 digest of all its columns.
     """
     daily = StoredTable(spark, f"{output_dir}/daily_activity", key=["activity_date", "site"])
-    seen = daily.state("seen_sessions")
+    seen = History(daily.state("seen_sessions"), "day")
 
     def apply_batch(visits: DataFrame, number: int) -> None:
-        if not seen.has_batch(number):
+        if not seen.table.has_batch(number):
             with held(visits.distinct()) as arrived:
-                repeats = recall(seen, arrived, ["digest"]).select("digest")
-                remember(seen, arrived.join(repeats, "digest", "left_anti"), number)
+                repeats = seen.recall(arrived, ["digest"]).select("digest")
+                seen.remember(arrived.join(repeats, "digest", "left_anti"), number)
         increments = (
-            seen.read_batch(number)
+            seen.table.read_batch(number)
             .groupBy(F.expr("date_from_unix_date(day) AS activity_date"), "site")
             .agg(
                 F.expr("count(*) AS sessions"),
@@ -38,7 +39,7 @@ def start_daily_activity(
         )
         daily.add(new_totals(daily, increments), number)
 
-    sessions = ShopTables(spark, data_dir).stream("web_sessions", pace.files_per_batch)
+    sessions = ShopTables(spark, data_dir).stream("web_sessions", pace)
     visits = sessions.where("start_time IS NOT NULL").select(
         row_digest(sessions.schema).alias("digest"),
         F.expr("unix_date(to_date(start_time)) AS day"),
@@ -61,6 +62,6 @@ def start_activity_periods(
     A late session can join two spells, but it only ever widens one period, so nothing that was
     stored has to be taken back. State is one row per customer and active period.
     """
-    sessions = ShopTables(spark, data_dir).stream("web_sessions", pace.files_per_batch)
+    sessions = ShopTables(spark, data_dir).stream("web_sessions", pace)
     periods = StoredTable(spark, f"{output_dir}/activity_periods", key=["customer_id", "period"])
     return start_upserts(activity_periods(sessions, gap_days), periods, pace)

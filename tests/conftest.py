@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from lapsewatch.queries.catalog import QUERIES
 from lapsewatch.runtime import build_session
 from tests.awkward_shop import awkward_tables
 from tests.support import write_shop
@@ -24,12 +25,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +46,21 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def worked(spark, tmp_path_factory):
+    """Run a query on a shop of the given rows. Returns the named columns, sorted with nulls last."""
+
+    def run(query: str, columns: str, **tables: list[dict]) -> list[tuple]:
+        result = QUERIES[query](spark, write_shop(tmp_path_factory.mktemp("shop"), **tables))
+        found = map(tuple, result.select(*columns.split()).collect())
+        return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+    return run
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

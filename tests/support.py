@@ -35,6 +35,11 @@ class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
+def rows(names: str, *values: tuple) -> list[dict]:
+    """Rows of an input table from tuples of the named columns."""
+    return [dict(zip(names.split(), row)) for row in values]
+
+
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of an input table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.TABLES[table]))
@@ -135,6 +140,16 @@ def write_raw_files(data_dir: Path, lines: Iterable[dict]) -> str:
     return str(data_dir)
 
 
+def raw_delivery(data_dir: Path, file_name: str = "000000_0", **folders: list[str]) -> str:
+    """One file in each given folder, from lines in which `|` stands for the tab."""
+    lines = (
+        {"folder": folder, "file_name": file_name, "line_text": text.replace("|", "\t")}
+        for folder, texts in folders.items()
+        for text in texts
+    )
+    return write_raw_files(data_dir, lines)
+
+
 def _plain(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
 
@@ -148,5 +163,5 @@ def _close(a: object, b: object) -> bool:
     if isinstance(a, tuple | list) and isinstance(b, tuple | list):
         return len(a) == len(b) and all(map(_close, a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-13)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-13) or (math.isnan(a) and math.isnan(b))
     return a == b

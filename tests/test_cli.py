@@ -1,11 +1,14 @@
 """The commands, run as a user would chain them."""
 
+from decimal import Decimal
+
 import pytest
 
 from lapsewatch.cli import main
+from lapsewatch.plans.features import PURCHASE_TABLE, FeatureStore
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
-from tests.support import by_customer, write_raw_files
+from tests.support import by_customer, raw_delivery, rows, write_raw_files, write_shop
 
 
 @pytest.fixture
@@ -84,3 +87,52 @@ def test_features_come_from_files_with_other_names_directly_or_after_a_load(spar
     for folder in (direct, staged):
         table = StoredTable(spark, f"{folder}/session_features").read()
         assert by_customer(table, "session_count") == {7: 1}
+
+
+@pytest.fixture
+def with_spend(spark, tmp_path_factory, output_dir):
+    """Run a command on a shop of two accounts, in which some have spent the given amounts."""
+
+    def command(line: str, spend: dict[int, int]) -> FeatureStore:
+        accounts = rows("customer_id year_of_birth", (1, 1980), (2, 1980))
+        lines = rows("customer_id price", *((who, Decimal(n)) for who, n in spend.items()))
+        folder = tmp_path_factory.mktemp("shop")
+        write_shop(folder, customer_accounts=accounts, receipt_lines=lines)
+        main([*line.split(), "--data-dir", str(folder), "--output-dir", output_dir])
+        return FeatureStore(spark, output_dir)
+
+    return command
+
+
+def test_a_batch_never_replaces_a_table_that_was_built_whole(with_spend):
+    store = with_spend("features", {1: 100, 2: 50})
+    for line in ("refresh --batch 0", "refresh --batch 1", "stream session-features"):
+        with pytest.raises(FileExistsError):
+            with_spend(line, {1: 5})
+    assert by_customer(store.table(PURCHASE_TABLE).read(), "sum_orders") == {1: 100, 2: 50}
+
+
+def test_later_batches_keep_the_settings_of_the_first_and_the_export(with_spend, output_dir):
+    with_spend("refresh --batch 0 --as-of 2017-01-01 --corrected", {1: 100, 2: 50})
+    main(["export", "--tables", PURCHASE_TABLE, "--output-dir", output_dir])
+    for other in ("--as-of 2018-01-01", "--no-corrected"):
+        with pytest.raises(ValueError, match="was built with"):
+            with_spend(f"refresh --batch 1 {other}", {1: 5})
+    exported = with_spend("refresh --batch 1", {1: 5}).read_export(PURCHASE_TABLE)
+    values = by_customer(exported, "sum_orders", "age", "corrected_sum_returns")
+    assert values == {1: (105, 37, 0), 2: (50, 37, 0)}
+
+
+def test_raw_files_are_loaded_merged_and_turned_into_features(spark, tmp_path, stored, output_dir):
+    first = raw_delivery(
+        tmp_path / "first", customer=["7|1|||||", "8|1|||||"], receipts=["7|||||||20"], returns=[""]
+    )
+    second = raw_delivery(tmp_path / "second", customer=["7|2|||||", "9|1|||||"])
+    main(["load", "--folders", "customer", "receipts", "returns", "--data-dir", first, "--output-dir", output_dir])
+    main(["merge-accounts", "--data-dir", second, "--output-dir", output_dir])
+    main(["features", "--tables", PURCHASE_TABLE, "--data-dir", output_dir, "--output-dir", output_dir])
+    values = by_customer(stored(PURCHASE_TABLE), "churn_label", "sum_orders")
+    assert values == {7: (2, 20), 8: (1, None), 9: (1, None)}
+
+    main(["infer", f"{second}/customer", "--output-dir", output_dir])
+    assert stored("undeclared/table-customer").count() == 2

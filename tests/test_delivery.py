@@ -9,11 +9,19 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, TimestampNTZTy
 
 from lapsewatch.functions import fields
 from lapsewatch.functions.digests import row_digest
-from lapsewatch.operators.parsing import read_by_inferred_types
-from lapsewatch.plans.ingest import load_delivery, upsert_accounts
+from lapsewatch.operators.inference import read_by_inferred_types
+from lapsewatch.plans.ingest import load_delivery, quarantine_delivery, upsert_accounts
+from lapsewatch.plans.undeclared import load_undeclared, undeclared_table
 from lapsewatch.queries import ingestion, ingestion_sql
 from lapsewatch.runtime import small_table
-from lapsewatch.sources.delivery import CUSTOMER_FEED, RECEIPT_FEED, RETURN_FEED, read_feed
+from lapsewatch.sources.delivery import (
+    CUSTOMER_FEED,
+    FEEDS,
+    IDS_PER_FILE,
+    RECEIPT_FEED,
+    RETURN_FEED,
+    read_feed,
+)
 from lapsewatch.sources.stored import StoredTable
 from lapsewatch.sources.tables import ShopTables
 from tests.awkward_shop import awkward_tables
@@ -21,6 +29,7 @@ from tests.support import (
     assert_same_rows,
     by_customer,
     duckdb_result,
+    raw_delivery,
     settings,
     stopping_before_finish,
     write_raw_files,
@@ -135,22 +144,73 @@ def test_stray_files_are_never_opened(spark, tmp_path):
 def test_inferred_types_follow_the_widest_value(spark, tmp_path):
     lines = ["1|11|4|x|1|2016-01-01||5", "2|12|4.5|1|1|2016-01-02T10:00:00|\\N|0.25", "3|cut short"]
     raw_dir = files(tmp_path, "receipts", {"000000_0": lines})
-    table = read_by_inferred_types(read_feed(spark, raw_dir, RECEIPT_FEED), RECEIPT_FEED)
-    assert " ".join(kind for _, kind in table.dtypes) == (
+    table = read_by_inferred_types(read_feed(spark, raw_dir, RECEIPT_FEED), list("abcdefgh"))
+    assert " ".join(kind for _, kind in table.dtypes[:8]) == (
         "bigint bigint double string bigint timestamp_ntz string double"
     )
-    assert sorted(table.collect()) == [
-        (1, 11, 4.0, "x", 1, datetime(2016, 1, 1), None, 5.0),
-        (2, 12, 4.5, "1", 1, datetime(2016, 1, 2, 10), None, 0.25),
+    assert sorted(table.drop("line_id", "file_name").collect()) == [
+        (1, 11, 4.0, "x", 1, datetime(2016, 1, 1), None, 5.0, False, None),
+        (2, 12, 4.5, "1", 1, datetime(2016, 1, 2, 10), None, 0.25, False, None),
+        (3, *[None] * 7, True, "3\tcut short"),
     ]
 
 
-def test_reading_by_inferred_types_refuses_no_value(spark, awkward_dir):
+def test_reading_by_inferred_types_loses_no_line_and_refuses_no_value(spark, awkward_dir):
     counts = duckdb_result(ingestion_sql.INFER_EXPORT_SCHEMA, awkward_dir).to_pandas()
     counts = counts[counts.folder == "receipts"].set_index("column_name")
     filled = counts.filter(like="_fields").drop(columns="null_fields").sum(axis=1)
     table = ingestion.scan_receipts_by_inferred_types(spark, awkward_dir).toPandas()
-    assert table.count().to_dict() == filled.to_dict()
+    assert table[~table.is_misfit][filled.index].count().to_dict() == filled.to_dict()
+    assert table.is_misfit.any() and len(table) == read_feed(spark, awkward_dir, RECEIPT_FEED).count()
+
+
+def test_any_folder_or_file_loads_with_reconciled_types(spark, tmp_path, output_dir):
+    content = {"a.tsv": ["1|2016-01-01", "2|", "stray"], "old/b.tsv": ["2.5|x"], "c.bak": ["no"] * 9}
+    folder = files(tmp_path, "50% off", content) + "/50% off"
+    report = load_undeclared(spark, folder, output_dir, "*.tsv")
+    assert sorted(row[1:10] for row in report.collect()) == [
+        ("a.tsv", 1, 3, 1, 0, "bigint", "double", 1, 2),
+        ("a.tsv", 2, 3, 1, 1, "timestamp", "string", None, None),
+        ("old/b.tsv", 1, 1, 0, 0, "double", "double", 2.5, 2.5),
+        ("old/b.tsv", 2, 1, 0, 0, "string", "string", None, None),
+    ]
+    stored = undeclared_table(spark, output_dir, "50% off").read().orderBy("line_id")
+    assert stored.select("field_1", "line_text").collect() == [
+        (1, None), (2, None), (None, "stray"), (2.5, None)
+    ]
+
+    load_undeclared(spark, f"{folder}/a.tsv", output_dir, names=["only word"])
+    stored = undeclared_table(spark, output_dir, "a.tsv").read()
+    assert dict(stored.select("only word", "is_misfit").collect()) == {"1": True, "2": True, "stray": False}
+
+
+def test_dates_take_the_first_listed_format_in_which_they_are_real(spark, tmp_path, output_dir):
+    times = ["03/04/2016 10:00:00", "13/04/2016", "04/04/2016", "20160229", "2016-01-01", "31/02/2016", ""]
+    raw_dir = raw_delivery(tmp_path / "raw", receipts=[f"1|||||{time}||" for time in times])
+    feed = replace(RECEIPT_FEED, date_formats=("MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMdd"))
+    readings = load_delivery(spark, raw_dir, output_dir, [feed]).date_readings([feed])
+    assert [row[2:] for row in sorted(readings.collect())] == [
+        (0, datetime(2016, 3, 4, 10), True, None),
+        (1, datetime(2016, 4, 13), False, None),
+        (0, datetime(2016, 4, 4), False, None),
+        (2, datetime(2016, 2, 29), False, None),
+        *[(None, None, None, "bad_value")] * 2,
+        (None, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="yyyy, MM and dd"):
+        fields.with_strict_date("text", "yy-MM-dd")
+
+
+@pytest.mark.parametrize("split_bytes", [300, 10**8])
+def test_line_ids_are_unique_and_end_in_the_line_number(spark, tmp_path, output_dir, split_bytes):
+    lines = {feed.folder: [f"line {number}" for number in range(1, 101)] for feed in FEEDS}
+    for name in ("000000_0", "000001_0"):
+        raw_dir = raw_delivery(tmp_path / "raw", name, **lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rejected = quarantine_delivery(spark, raw_dir, output_dir).read().collect()
+    assert len({row.line_id for row in rejected}) == 800
+    assert all(row.line_text == f"line {row.line_id % IDS_PER_FILE}" for row in rejected)
+    assert {row.line_id // IDS_PER_FILE for row in rejected} == {11, 12, 13, 14, 21, 22, 23, 24}
 
 
 def test_a_stopped_merge_keeps_the_old_table_and_a_repeat_changes_nothing(

@@ -30,16 +30,13 @@ from tests.support import (
     duckdb_result,
     frame,
     land,
+    raw_delivery,
+    rows,
     settings,
     stopping_before_finish,
     write_shop,
 )
 
-
-def rows(names: str, *values: tuple) -> list[dict]:
-    return [dict(zip(names.split(), row)) for row in values]
-
-
 ACCOUNTS = rows(
     "customer_id churn_label gender date_created year_of_birth premier",
     (1, 1, "M", datetime(2016, 1, 1), 1980, 1),
@@ -196,6 +193,39 @@ def test_resuming_rebuilds_only_what_has_new_inputs_or_settings(spark, tmp_path,
     assert versions_after(replace(SPEC, as_of=date(2018, 1, 1))) == [2, 3]
 
 
+def test_resuming_notices_a_correction_of_equal_size(spark, tmp_path, output_dir):
+    def resumed() -> dict:
+        options = {"from_files": True, "export_text": False, "mode": "resume"}
+        store = build_feature_tables(spark, raw_dir, output_dir, SPEC, [PURCHASE_TABLE], **options)
+        return by_customer(store.table(PURCHASE_TABLE).read(), "churn_label")
+
+    raw_dir = raw_delivery(tmp_path / "raw", customer=["7|1|||||"], receipts=[""], returns=[""])
+    assert resumed() == {7: 1}
+    Path(raw_dir, "customer/000000_0").write_text("7\t2\t\t\t\t\t\n")
+    assert resumed() == {7: 2}
+
+
+def test_an_absent_or_outdated_export_is_written_for_a_kept_table(spark, shop_dir, output_dir):
+    def build(year: int, **options) -> FeatureStore:
+        spec = FeatureSpec(as_of=date(year, 1, 1))
+        return build_feature_tables(spark, shop_dir, output_dir, spec, [PURCHASE_TABLE], **options)
+
+    assert not build(2017, export_text=False).export(PURCHASE_TABLE).exists()
+    assert by_customer(build(2017, mode="resume").read_export(PURCHASE_TABLE), "age")[1] == 37
+    with stopping_before_finish("purchase_features_text"):
+        build(2018)
+    store = build(2018, mode="resume")
+    assert by_customer(store.read_export(PURCHASE_TABLE), "age")[1] == 38
+    assert len(store.table(PURCHASE_TABLE).origins()) == 2
+
+
+def test_stored_features_are_not_served_for_another_date(spark, shop_dir, output_dir):
+    build_feature_tables(spark, shop_dir, output_dir, SPEC, export_text=False)
+    assert by_customer(features.customer_feature_table(spark, output_dir), "age")[1] == 37
+    with pytest.raises(ValueError, match="as_of=2017-01-01"):
+        features.customer_feature_table(spark, output_dir, FeatureSpec(as_of=date(2020, 1, 1)))
+
+
 @pytest.mark.parametrize("bad_id", [None, 1])
 def test_a_null_or_repeated_account_id_publishes_nothing(spark, tmp_path, output_dir, bad_id):
     folder = write_shop(tmp_path / "shop", customer_accounts=[*ACCOUNTS, {"customer_id": bad_id}])

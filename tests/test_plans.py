@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from lapsewatch.operators import returns
+from lapsewatch.operators.narrowing import bloom_filter, ranges_around
 from lapsewatch.queries import activity, evaluation, examples, feature_groups, features, insights
+from lapsewatch.runtime import materialize, small_table
 from tests.support import AS_ON_A_CLUSTER, settings
 
 
@@ -64,3 +67,35 @@ def test_the_shortlist_filters_in_the_scan_and_limits_before_the_shuffle(plan_of
     plan = plan_of(insights.retention_shortlist)
     assert "EqualTo(run_name,boosted_plain)" in plan
     assert "row_number(), 100, Partial" in plan
+
+
+@pytest.mark.parametrize("query", [feature_groups.return_source_count, feature_groups.return_total])
+def test_counting_returns_reads_no_receipts(plan_of, query):
+    plan = plan_of(query)
+    assert nodes(plan, "Scan parquet") == 2 and "receipt_id" not in plan
+
+
+def test_the_quality_report_shuffles_no_free_text(plan_of):
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of(insights.input_quality_report), re.M)
+    assert shuffled and not re.search("user_agent|return_reason", " ".join(shuffled))
+
+
+def test_unmatched_returns_scan_the_receipts_twice(plan_of, monkeypatch):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(returns, "materialize", explained)
+    assert len(re.findall("Location: .*receipt_lines", plan_of(activity.unmatched_returns))) == 2
+
+
+def test_a_bloom_filter_lets_little_more_than_the_touched_keys_reach_a_shuffle(spark):
+    keys = spark.range(0, 1_000_000, 50)
+    passed = bloom_filter(keys, 20_000)(spark.range(1_000_000).selectExpr("int(id) AS id"))
+    assert passed.where("id % 50 = 0").count() == 20_000 and passed.count() < 30_000
+
+
+def test_one_late_row_adds_a_range_and_not_all_days_since(spark):
+    days = small_table(spark, [(3,), (700,), (702,), (None,)], "id long")
+    read = spark.range(1000).where(ranges_around(days, "id", reach=1))
+    assert [row.id for row in read.collect()] == [2, 3, 4, *range(699, 704)]

@@ -63,6 +63,23 @@ def test_compaction_keeps_rows_and_applied_batches(spark, output_dir, pairs, mon
     assert content(table) == {"same": 2, "own0": 0, "own1": 1, "own2": 2}
 
 
+def test_compaction_leaves_a_large_first_load_where_it_is(spark, output_dir, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 3)
+    table = StoredTable(spark, output_dir, key=["name"])
+    expected = {str(number): number for number in range(50_000)}
+    table.add(pairs(expected), 0)
+    first_load = table.latest_folder()
+    for batch in range(1, 8):
+        changes = {"0": batch, f"own{batch}": batch}
+        expected |= changes
+        table.add(pairs(changes), batch)
+        table.compact()
+        assert table.live_folders()[0] == first_load and len(table.live_folders()) <= 3
+        assert dict(table.read_batch(batch).collect()) == changes
+    assert content(table) == expected
+    assert table.read(lambda rows: rows.where("name = '0'")).collect() == [("0", 7)]
+
+
 def session(master: str, checkpoint_dir: str | None) -> Mock:
     spark = Mock()
     spark.conf.get.return_value = checkpoint_dir

@@ -12,6 +12,8 @@ from lapsewatch.plans.ingest import LoadedDelivery, quarantine_table
 from lapsewatch.queries import ingestion_sql, streams_sql
 from lapsewatch.queries.defaults import SPEC
 from lapsewatch.sources import stored
+from lapsewatch.sources.pace import Pace
+from lapsewatch.sources.tables import ShopTables
 from lapsewatch.streaming.delivery import start_delivery
 from lapsewatch.streaming.features import (
     start_customer_scores,
@@ -21,14 +23,15 @@ from lapsewatch.streaming.features import (
 )
 from lapsewatch.streaming.monitor import start_model_monitor
 from lapsewatch.streaming.returns import start_return_matches
-from lapsewatch.streaming.runner import Pace
 from lapsewatch.streaming.traffic import start_activity_periods, start_daily_activity
 from tests.awkward_shop import awkward_tables
 from tests.support import (
     AS_ON_A_CLUSTER,
     assert_same_rows,
+    by_customer,
     duckdb_result,
     land,
+    raw_delivery,
     settings,
     stopping_before_finish,
     write_raw_files,
@@ -67,7 +70,8 @@ def run_interrupted(spark, tmp_path, start, stop_at: str):
     [
         ("session_features", sessions_job, "STREAM_SESSION_FEATURES"),
         ("order_features", orders_job, "STREAM_ORDER_FEATURES"),
-        ("order_features/_state/receipt_totals", orders_job, "STREAM_ORDER_FEATURES"),
+        ("order_features/_state/order_history", orders_job, "STREAM_ORDER_FEATURES"),
+        ("order_features/_state/order_tally", orders_job, "STREAM_ORDER_FEATURES"),
         ("return_matches", start_return_matches, "STREAM_RETURN_MATCHES"),
         ("return_matches/_state/lines", start_return_matches, "STREAM_RETURN_MATCHES"),
         ("daily_activity", start_daily_activity, "STREAM_DAILY_ACTIVITY"),
@@ -130,6 +134,20 @@ def test_plain_files_are_loaded_as_they_land(spark, awkward_dir, tmp_path, outpu
     assert_same_rows(ledger, duckdb_result(visible, awkward_dir))
 
 
+def test_streamed_files_feed_the_next_stream_with_one_row_per_account(spark, tmp_path, output_dir):
+    def spend_after(file_name: str, label: int, price: int) -> dict:
+        lines = {"customer": [f"7|{label}|||||"], "receipts": [f"7||||||1|{price}", "broken"]}
+        start_delivery(spark, raw_delivery(tmp_path / "raw", file_name, **lines), output_dir).finish()
+        return by_customer(orders_job(spark, output_dir, output_dir).finish(), "sum_orders")
+
+    assert spend_after("000005_0", 1, 20) == {7: 20}
+    assert spend_after("000001_0", 2, 5) == {7: 25}
+    assert [row[:2] for row in ShopTables(spark, output_dir).accounts.collect()] == [(7, 2)]
+    assert len({row.line_id for row in LoadedDelivery(spark, output_dir).receipts.collect()}) == 2
+    with pytest.raises(ValueError, match="cannot watch"):
+        orders_job(spark, output_dir, output_dir, pace=Pace(interval="1 minute"))
+
+
 def test_spells_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     periods, data_dir = run_interrupted(spark, tmp_path, start_activity_periods, "activity_periods")
     expected = duckdb_result(streams_sql.STREAM_ACTIVITY_SPELLS, data_dir)
