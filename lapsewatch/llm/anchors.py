@@ -44,7 +44,8 @@ class Segmenter:
         texts, firsts, lasts = texts[inside], cuts[:-1][inside], cuts[1:][inside] - 1
 
         # All windows of a segment contain its middle, so two equal ones would show it twice.
-        raw, width, bounds = data.tobytes(), self._window, list(zip(firsts.tolist(), lasts.tolist()))
+        raw, width = data.tobytes(), self._window
+        bounds = list(zip(firsts.tolist(), lasts.tolist()))
         digests = [xxh3_64_intdigest(raw[a : b + width]) for a, b in bounds]
         periodic = [raw.find(raw[b : a + width], b + 1, b + width) >= 0 for a, b in bounds]
         return {

@@ -13,9 +13,9 @@ class Bootstrap:
     """Scores the graph of patterns and values, one side from the other, for several iterations.
 
     A seed has confidence 1. A pattern's confidence is the mean over its distinct values, as if it
-    had one more value that is not trusted. A pattern with `min_confidence` and `min_support` trusted
-    values passes its confidence on to all its values. That is always less than it received, so
-    trust fades along a chain of patterns and does not drift far from the seeds.
+    had one more value that is not trusted. A pattern with `min_confidence` and `min_support`
+    trusted values passes its confidence on to all its values. That is always less than it received,
+    so trust fades along a chain of patterns and does not drift far from the seeds.
     """
 
     iterations: int = 3

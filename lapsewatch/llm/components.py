@@ -35,7 +35,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         joined = edges.distinct().join(parents, "high")
         joined = joined.join(parents.toDF("low", "low_parent"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
-        ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.nvl("low_parent", "low")
+        near_end = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
+        ends = near_end, F.nvl("low_parent", "low")
         moved = joined.select(
             F.greatest(*ends).alias("high"),
             F.least(*ends).alias("low"),

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.columns import row_key, unused_name, utf8
 from lapsewatch.llm.qgrams import PassageIndex
-from lapsewatch.llm.scratch import broadcast_if_small, store
+from lapsewatch.llm.scratch import store
 from lapsewatch.llm.tasks import Batches, map_batches, slices
+from lapsewatch.runtime import broadcast_if_small
 
 _MATCHES = "key binary, doc_id long, item_id long, passage_chars long, edits long"
 
@@ -52,7 +53,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     return reduce(DataFrame.unionByName, (_search_block(texts, items, search) for items in blocks))
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Per document: `contaminated`, the `n_items` it leaks, and the closest one with its edits."""
     per_item = find_passages(docs, benchmark, search).groupBy("key", "item_id")
     leaks = (
@@ -74,7 +77,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows of `docs` in which no passage of the benchmark occurs."""
     leaked = unused_name(docs, "leaked")
     keys = find_passages(docs, benchmark, search).select(F.col("key").alias(leaked)).distinct()

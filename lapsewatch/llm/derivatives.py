@@ -3,7 +3,8 @@
 Each response gives a `metadata` record, whose JSON block keeps the response's WARC fields, HTTP
 headers and digests beside the page's title and links. A response with a textual body also gives a
 `conversion` record, with all its visible text. Both name the response in WARC-Refers-To and
-each other in WARC-Concurrent-To. Their ids follow from the response, so a rerun gives the same ones.
+each other in WARC-Concurrent-To. Their ids follow from the response, so a rerun gives the same
+ones.
 
 Records of other types give nothing. A null or empty block converts to empty text, a missing URI is
 left out, and a response without an id is referred to by one made from its content. A body that

@@ -20,7 +20,6 @@ from itertools import pairwise
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -75,7 +75,7 @@ class LineBlocks:
 
 
 def _text_length(line: Line) -> int:
-    """A line that is nearly all links is navigation and counts as blank, unless it is the headline."""
+    """A line of nearly nothing but links is navigation and counts as blank, unless a headline."""
     if line.is_headline:
         return len(line.text)
     return line.length if 4 * line.length > len(line.text) else 0

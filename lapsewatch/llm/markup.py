@@ -24,7 +24,8 @@ _FURNITURE_LABELS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
     " comments complementary consent contentinfo cookie cookies copyright dialog disqus footer"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " replies share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 # Words that turn such a label into a remark about the page, as in "has-sidebar".
 _REMARKS = frozenset("category has no tag with without".split())
@@ -73,9 +74,9 @@ class _Element(NamedTuple):
 def strip_markup(html: str, keep_furniture: bool = False) -> Page:
     """The lines, title and link targets of a page, however broken its markup.
 
-    Scripts, styles and controls leave nothing. Nor does furniture, unless it is to be kept: elements
-    that declare themselves menus, adverts and the like. Every other container leaves blank lines
-    where it opens and where it closes, unless it merely divides an `article` element.
+    Scripts, styles and controls leave nothing. Nor does furniture, unless it is to be kept:
+    elements that declare themselves menus, adverts and the like. Every other container leaves blank
+    lines where it opens and where it closes, unless it merely divides an `article` element.
     """
     reader = _Reader(keep_furniture)
     position = 0

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.columns import WORD_PATTERN
-from lapsewatch.llm.scratch import Scratch, broadcast_if_small, store
+from lapsewatch.llm.scratch import Scratch, store
+from lapsewatch.runtime import broadcast_if_small
 
 DRAW_BITS = 60
 BUCKET_BITS = 10

@@ -81,14 +81,14 @@ def find_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         mentions = scratch.store(_mentions(docs), "mentions")
         links = mentions.select(F.explode("patterns").alias("pattern"), "value")
-        trusted = bootstrap.trusted_values(links, mentions.where("is_seed").select("value"), scratch)
         seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
+        trusted = bootstrap.trusted_values(links, seeds, scratch)
         spans = seeds.unionByName(mentions.where(~F.col("is_seed")).join(trusted, "value"))
         return store(spans.select("key", "kind", "start", "end", "value", "confidence"), "spans")
 
 
 def spans_per_document(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """`doc_id` and `spans`, an array of (kind, start, end) in the order of `KINDS`, then of start."""
+    """`doc_id` and `spans`, an array of (kind, start, end) in the order of `KINDS`, then start."""
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind")).alias("order")
     gathered = F.sort_array(F.collect_list(F.struct(order, "kind", "start", "end")))
     spans = find_spans(docs, bootstrap).groupBy("key").agg(gathered.alias("spans"))
@@ -114,7 +114,8 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
     def up_to_marker(span: Column) -> Column:
         gap = F.substring("text", span["covered"] + 1, span["start"] - span["covered"])
-        return F.when(span["start"] >= span["covered"], F.printf(F.lit("%s<%s>"), gap, span["kind"]))
+        marked = F.printf(F.lit("%s<%s>"), gap, span["kind"])
+        return F.when(span["start"] >= span["covered"], marked)
 
     rest = F.substr(F.col("text"), F.array_max(F.col(name)["end"]) + 1)
     redacted = F.concat(F.array_join(F.transform(name, up_to_marker), ""), rest)

@@ -1,9 +1,10 @@
 """Approximate search for many passages at once: a q-gram filter, then banded alignment.
 
-If a passage of m characters occurs with at most k edits, at least m + 1 - q * (k + 1) of its q-grams
-survive, and they lie on at most k + 1 adjacent diagonals (text position minus passage position).
-Shared q-grams are therefore counted in bands of 2 * (k + 1) diagonals that overlap by half. Only a
-band that reaches the bound is aligned, and no occurrence within the edit budget is lost.
+If a passage of m characters occurs with at most k edits, at least m + 1 - q * (k + 1) of its
+q-grams survive, and they lie on at most k + 1 adjacent diagonals (text position minus passage
+position). Shared q-grams are therefore counted in bands of 2 * (k + 1) diagonals that overlap by
+half. Only a band that reaches the bound is aligned, and no occurrence within the edit budget is
+lost.
 """
 
 import sys
@@ -63,8 +64,8 @@ class PassageIndex:
 
     An item is cut into equal passages of at least `passage_chars` characters, and more passages
     straddle the cuts; a shorter item is one passage. If a whole item occurs within the error rate,
-    one of its passages does. A passage's budget is its share of errors, lowered where it is so short
-    that no q-gram would be sure to survive. Items shorter than q have no passage.
+    one of its passages does. A passage's budget is its share of errors, lowered where it is so
+    short that no q-gram would be sure to survive. Items shorter than q have no passage.
     """
 
     def __init__(self, items: Sequence[bytes], q: int, error_rate: float, passage_chars: int):
@@ -101,8 +102,8 @@ class PassageIndex:
         chars, offsets = normalise(texts)
         found = [np.empty((3, 0), np.int64)]
         for passages, diagonals, positions in self._promising_bands(chars):
-            bands = np.stack([np.searchsorted(offsets, positions, "right") - 1, passages, diagonals])
-            bands = np.unique(bands, axis=1)
+            rows = np.searchsorted(offsets, positions, "right") - 1
+            bands = np.unique(np.stack([rows, passages, diagonals]), axis=1)
             for first in range(0, bands.shape[1], _BANDS_PER_STEP):
                 text, passage, diagonal = bands[:, first : first + _BANDS_PER_STEP]
                 edits = self._align(chars, offsets[text], offsets[text + 1], passage, diagonal)

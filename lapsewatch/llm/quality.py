@@ -5,9 +5,9 @@ perplexity that is usual for their language, and scrambled text rises above it.
 band around its own median, since a model finds some languages easier than others.
 
 A null or empty text has no words and fails the rules. Texts of any length are scored whole. A null
-language has a band like any other, and a perplexity on the edge of its band is inside. Each repeated
-row is counted and judged, whatever its id. An empty table gives no rows. Other columns are ignored,
-or kept by `drop_low_quality`.
+language has a band like any other, and a perplexity on the edge of its band is inside. Each
+repeated row is counted and judged, whatever its id. An empty table gives no rows. Other columns are
+ignored, or kept by `drop_low_quality`.
 """
 
 from collections.abc import Iterator, Mapping
@@ -22,19 +22,18 @@ from lapsewatch.llm.arrays import Words, lists, unpack
 from lapsewatch.llm.columns import row_key, unused_name, utf8
 from lapsewatch.llm.families import Families, count_families
 from lapsewatch.llm.kneser_ney import LanguageModel, estimate, pack_ids
-from lapsewatch.llm.scratch import Scratch, broadcast_if_small, store
+from lapsewatch.llm.scratch import Scratch, store
 from lapsewatch.llm.tasks import Batches, map_batches, slices
 from lapsewatch.llm.text_rules import RULE_COUNTS, rule_counts
 from lapsewatch.llm.vocabulary import Vocabulary, count_vocabulary
-from lapsewatch.runtime import fresh_folder
+from lapsewatch.runtime import broadcast_if_small, fresh_folder
 
 WORDS_PER_BLOCK = 1 << 20
 
 # A document weighs this many words more in a block, which bounds the documents in it too.
 _DOCUMENT_WEIGHT = 32
-_DOCUMENT = ", ".join(
-    ["key: binary, doc_id: long, lang: string, weight: double", *(f"{n}: long" for n in RULE_COUNTS)]
-)
+_COUNTS = ", ".join(f"{name}: long" for name in RULE_COUNTS)
+_DOCUMENT = f"key: binary, doc_id: long, lang: string, weight: double, {_COUNTS}"
 _BLOCKS = f"ids binary, documents array<struct<{_DOCUMENT}>>"
 
 
@@ -59,7 +58,9 @@ class QualityRules:
     min_family_share: float = 5e-5
 
 
-def train_model(docs: DataFrame, folder: str, rules: QualityRules = QualityRules()) -> LanguageModel:
+def train_model(
+    docs: DataFrame, folder: str, rules: QualityRules = QualityRules()
+) -> LanguageModel:
     """Store a model of all `docs` in the new `folder`, to judge other corpora with."""
     families = count_families(docs, rules.min_family_share)
     vocabulary = count_vocabulary(docs, families, rules.min_word_share)
@@ -107,7 +108,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
 def _scored(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
     spark = docs.sparkSession
     families = count_families(docs, rules.min_family_share)
-    vocabulary = model.vocabulary if model else count_vocabulary(docs, families, rules.min_word_share)
+    if model:
+        vocabulary = model.vocabulary
+    else:
+        vocabulary = count_vocabulary(docs, families, rules.min_word_share)
     with Scratch(spark, "quality") as scratch:
         blocks = scratch.store(_blocks(docs, families, vocabulary), "blocks")
         model = model or estimate(blocks, vocabulary, rules.order, fresh_folder(spark, "model"))

@@ -143,7 +143,8 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame, window: int) -> DataFram
         .distinct()
         .join(per_piece, ["key", "offset"])
         .select("key", "offset", "data", F.inline("wanted"))
-        .select("anchor", "is_hot", "copies", "key", F.col("start").alias("offset"), data.alias("data"))
+        .withColumns({"data": data, "offset": F.col("start")})
+        .select("anchor", "is_hot", "copies", "key", "offset", "data")
     )
 
 

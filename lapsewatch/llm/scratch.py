@@ -5,12 +5,9 @@ from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch.runtime import fresh_folder
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 _WRITE_SETTINGS = {
     # Once a table is written, nothing reads the shuffle files behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -66,8 +63,3 @@ class Scratch:
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         return write_table(rows, f"{self._folder}/{next(self._numbers):03d}-{name}")
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Broadcast a stored table of narrow rows if its count allows; otherwise it is shuffled."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

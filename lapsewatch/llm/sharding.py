@@ -181,7 +181,8 @@ def _overfilling_texts(weighed: DataFrame, n_shards: int) -> list[int]:
     """Texts whose copies outweigh an even shard. There are fewer than `n_shards` of them."""
     total = weighed.agg(F.sum("size")).first()[0] or 0
     by_text = weighed.groupBy("text_hash").agg(F.sum("size").alias("size"))
-    return sorted(row.text_hash for row in by_text.where(F.col("size") > total // n_shards).collect())
+    overfilling = by_text.where(F.col("size") > total // n_shards)
+    return sorted(row.text_hash for row in overfilling.collect())
 
 
 def _cell_totals(weighed: DataFrame, slot_map: SlotMap) -> np.ndarray:

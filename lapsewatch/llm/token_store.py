@@ -23,8 +23,8 @@ from pyspark.sql.types import LongType
 from lapsewatch.llm.arrays import lists
 from lapsewatch.llm.columns import utf8
 from lapsewatch.llm.encoding import encoder_for
-from lapsewatch.llm.scratch import broadcast_if_small
 from lapsewatch.llm.tasks import Batches, map_batches, slices
+from lapsewatch.runtime import broadcast_if_small
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -63,6 +63,7 @@ def write_tokens(
             }
             written += len(ids)
 
+    # The first bytes of the text let the rows of a very common id, such as null, span partitions.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
         .repartitionByRange("doc_id", F.substring("text", 1, 64))

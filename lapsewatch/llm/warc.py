@@ -135,9 +135,8 @@ def write_warc(
     """
     block = F.coalesce("block", F.lit(b""))
     given = F.filter("fields", lambda pair: F.lower(pair["name"]) != "content-length")
-    lines = F.transform(
-        given, lambda pair: F.translate(F.concat(pair["name"], F.lit(": "), pair["value"]), "\r\n", "  ")
-    )
+    lines = F.transform(given, lambda pair: F.concat(pair["name"], F.lit(": "), pair["value"]))
+    lines = F.transform(lines, lambda line: F.translate(line, "\r\n", "  "))
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length, F.lit("\r\n"))
     # The text writer passes the bytes of a string on unchecked, so binary blocks stay as they are.

@@ -63,7 +63,8 @@ def checked_spans(text: str | None) -> list[tuple]:
 
     def is_card(value: str) -> bool:
         weighted = (d * (1 + place % 2) for place, d in enumerate(reversed(digits(value))))
-        return 13 <= len(digits(value)) <= 19 and sum(sum(divmod(w, 10)) for w in weighted) % 10 == 0
+        total = sum(sum(divmod(digit, 10)) for digit in weighted)
+        return 13 <= len(digits(value)) <= 19 and total % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -85,7 +86,8 @@ def rule_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     phrases = list(zip(found, found[1:], found[2:]))
     seen = Counter(phrases)
-    repeated = len({i + k for i, phrase in enumerate(phrases) if seen[phrase] > 1 for k in range(3)})
+    starts = [start for start, phrase in enumerate(phrases) if seen[phrase] > 1]
+    repeated = len({start + step for start in starts for step in range(3)})
     return (
         len(found),
         sum(map(len, found)),

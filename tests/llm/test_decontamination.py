@@ -39,10 +39,12 @@ def test_the_filter_loses_no_occurrence_and_the_alignment_is_exact(seed, monkeyp
         return "".join(rng.choices("abc", k=rng.randint(least, most)))
 
     items = [noise(70, 8) for _ in range(6)]
-    texts = [noise(9) + misspelt(rng.choice(items), rng, rng.randint(0, 7)) + noise(9) for _ in range(14)]
+    quotes = [misspelt(rng.choice(items), rng, rng.randint(0, 7)) for _ in range(14)]
+    texts = [noise(9) + quote + noise(9) for quote in quotes]
     texts += ["", items[0][:6], items[0][6:]]
     index = PassageIndex([item.encode() for item in items], q=4, error_rate=0.15, passage_chars=24)
-    passages = ["".join(map(chr, index.chars[s : s + n])) for s, n in zip(index.starts, index.lengths)]
+    indexed = "".join(map(chr, index.chars))
+    passages = [indexed[start : start + n] for start, n in zip(index.starts, index.lengths)]
     expected = [
         (row, number, edits)
         for row, text in enumerate(texts)

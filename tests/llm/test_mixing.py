@@ -24,7 +24,8 @@ def assert_near_targets(decisions, rows, weights, budget=1.0) -> None:
     targets = source_targets(sizes, weights, budget, 3)
     assert bag((r.doc_id, r.size) for r in decisions) == bag((r[0], len(words(r[1]))) for r in rows)
     for source, own in by_first([(row.source, row) for row in decisions]).items():
-        assert (own[0].source_size, own[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert own[0].source_size == sizes[source]
+        assert own[0].target == pytest.approx(targets[source])
         assert abs(sum(r.taken for r in own) - targets[source]) <= max(r.size for r in own) / 2 + 1
         copies = {row.copies for row in own}
         assert max(copies) <= min(3, min(copies) + 1)
@@ -64,7 +65,8 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
 def test_a_source_without_weight_gives_nothing(spark):
     docs = documents(spark, [(1, "a b", "en", "kept"), (2, "c d", "en", "unlisted")])
     weights = small_table(spark, [("kept", 1.0), ("absent", 5.0)], "source string, weight double")
-    assert dict(plan_mix(docs, weights).decisions().select("doc_id", "copies").collect()) == {1: 2, 2: 0}
+    copies = plan_mix(docs, weights).decisions().select("doc_id", "copies")
+    assert dict(copies.collect()) == {1: 2, 2: 0}
 
 
 def test_an_empty_table_gives_no_rows(spark):

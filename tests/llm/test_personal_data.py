@@ -73,7 +73,7 @@ def test_the_query_counts_and_digests_the_checked_spans(spark, data_dir):
     def expected(doc_id: int, text: str) -> tuple:
         spans = checked_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        counts = map([kind for kind, _, _ in spans].count, ("email", "ip", "card", "phone"))
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
     found = queries.personal_data_spans(spark, data_dir).collect()

@@ -69,7 +69,8 @@ def test_rule_counts_of_odd_rows_and_at_the_limits(spark):
         (7, "r p q r"),
     ]
     found = judge_quality(documents(spark, rows)).collect()
-    assert bag(row[:7] for row in found) == bag((r[0], *brute_force.rule_counts(r[1])) for r in rows)
+    expected = [(row[0], *brute_force.rule_counts(row[1])) for row in rows]
+    assert bag(row[:7] for row in found) == bag(expected)
     assert all(row.kept is False for row in found if row.base_failed)
     assert all(row.kept for row in found if row.doc_id in (904, 905))
 
@@ -107,5 +108,6 @@ def test_the_query_agrees_with_labels_that_it_never_saw(spark, data_dir):
     for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text"):
         assert verdicts[doc_id][1:7] == brute_force.rule_counts(text)
     labels = table_rows(data_dir, "labels", "quality", "doc_id")
-    kept = brute_force.by_first([(q, verdicts[i].kept) for q, i in labels if not verdicts[i].base_failed])
+    judged = [(quality, verdicts[i].kept) for quality, i in labels if not verdicts[i].base_failed]
+    kept = brute_force.by_first(judged)
     assert all(kept[1]) and sum(kept[0]) < 0.2 * len(kept[0])

@@ -81,7 +81,8 @@ def test_splitting_hot_anchors_down_to_single_windows_changes_nothing(spark):
     rows = [(i, f"{prose(i, 12)} {passage} {prose(-i, 12)}") for i in range(60)]
     rows += [(100 + i, edited(original, i, 3)) for i in range(40)]
     rows += [(200 + i, "ab" * (20 + i)) for i in range(20)]
-    assert removed(spark, rows, min_bytes=60, max_anchor_bytes=300) == bag(without_repeats(rows, 60))
+    found = removed(spark, rows, min_bytes=60, max_anchor_bytes=300)
+    assert found == bag(without_repeats(rows, 60))
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -22,10 +22,3 @@ def test_a_failed_job_removes_its_own_tables_and_no_others(spark):
     assert not folder.parent.exists()
     assert result.count() == 3
     assert before.items() <= spark.conf.getAll.items()
-
-
-def test_only_a_small_table_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 3)
-    small, large = spark.range(3), spark.range(4)
-    assert scratch.broadcast_if_small(small) is not small
-    assert scratch.broadcast_if_small(large) is large

@@ -100,7 +100,8 @@ def test_damage_is_reported_and_reading_goes_on():
         "bytes outside a record", None, "no valid Content-Length", None, "block cut short"
     ]
     members = gzip.compress(whole) * 2 + gzip.compress(whole)[:-30]
-    assert [record.problem for record in parse_records(members)] == [None, None, "damaged gzip data"]
+    problems = [record.problem for record in parse_records(members)]
+    assert problems == [None, None, "damaged gzip data"]
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
