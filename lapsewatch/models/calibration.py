@@ -15,7 +15,7 @@ _SCORE = ("run_name", "customer_id", "probability")
 
 
 def recalibrate(scores: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each distinct valid score with its `calibrated_probability`, and whether it was `used_in_fit`.
+    """Each distinct valid score, with `used_in_fit` and its `calibrated_probability`.
 
     A model that was trained on balanced classes overstates the chance of leaving. For each run, an
     isotonic regression over its labelled customers of the training subset finds the rising curve
@@ -23,8 +23,8 @@ def recalibrate(scores: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     valid = scores.where("probability BETWEEN 0 AND 1")
     counted = valid.groupBy(*_SCORE).agg(F.count("*").alias("copies"))
-    hot = hot_keys(valid, ["customer_id"])
-    labelled = salted_join(counted, labelled_accounts(accounts), ["customer_id"], "left", hot_left=hot)
+    labels, hot = labelled_accounts(accounts), hot_keys(valid, ["customer_id"])
+    labelled = salted_join(counted, labels, ["customer_id"], "left", hot_left=hot)
     used = "label IS NOT NULL AND subset = 'train' AS used_in_fit"
     rows = materialize(with_subset(labelled).selectExpr(*_SCORE, used, "label", "copies"))
     runs = [run for (run,) in rows.where("used_in_fit").select("run_name").distinct().collect()]

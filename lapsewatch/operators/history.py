@@ -186,13 +186,18 @@ def repurchase_survival(accounts: DataFrame, receipts: DataFrame, as_of: date) -
     ).agg(F.count("*").alias("waits"), F.max("ordered_at").alias("last_order"))
     silence = whole_days_until(F.max("last_order").over(Window.partitionBy("customer_id")), as_of)
     tier = Window.partitionBy("premier")
-    at_risk = F.sum(F.col("reordered") + F.col("still_open")).over(tier.orderBy(F.desc("wait_days")))
+    longest_first = tier.orderBy(F.desc("wait_days"))
+    at_risk = F.sum(F.col("reordered") + F.col("still_open")).over(longest_first)
     survival = F.product(1 - F.col("reordered") / F.col("at_risk")).over(tier.orderBy("wait_days"))
     return (
-        waits.withColumns({"is_open": F.isnull("wait_days"), "wait_days": F.nvl("wait_days", silence)})
+        waits.withColumn("is_open", F.isnull("wait_days"))
+        .withColumn("wait_days", F.nvl("wait_days", silence))
         .join(accounts.select("customer_id", "premier"), "customer_id")
         .groupBy("premier", "wait_days")
-        .agg(F.expr("sum(if(is_open, 0, waits)) AS reordered"), F.expr("count_if(is_open) AS still_open"))
+        .agg(
+            F.expr("sum(if(is_open, 0, waits)) AS reordered"),
+            F.expr("count_if(is_open) AS still_open"),
+        )
         .select("premier", "wait_days", at_risk.alias("at_risk"), "reordered", "still_open")
         .withColumn("survival", survival)
     )

@@ -37,13 +37,13 @@ def narrowing_to(keys: DataFrame) -> Narrowing:
 
 
 def bloom_filter(keys: DataFrame, count: int) -> Narrowing:
-    """A function that keeps, without a shuffle, the rows with one of `count` keys and few others."""
+    """A function that keeps the rows with one of `count` keys, and few others, in the scan."""
     fewest, most = _FILTER_WORDS
     hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % min(max(count // 4, fewest), most)
     places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    one = F.lit(1).cast("long")
-    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
     words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
     return lambda table: table.join(F.broadcast(words), passes, "left_semi")

@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-    key_text = F.struct(*keys).cast("string")
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hottest = (
         rows.select(*keys)
         .sample(sampled_rows / hot_rows, seed=0)
@@ -37,10 +37,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .where(f"count >= {sampled_rows}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(key_text)
+        .select(key_hash)
         .collect()
     )
-    return key_text.isin([row[0] for row in hottest]) if hottest else None
+    return key_hash.isin([row[0] for row in hottest]) if hottest else None
 
 
 def salted_join(

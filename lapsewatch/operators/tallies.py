@@ -88,7 +88,7 @@ def order_statistics_of(tally: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def newly_returned_receipts(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The receipts whose first match a batch completes. Both tables are `returns.matchable_lines`."""
+    """The receipts whose first match a batch completes, from `returns.matchable_lines`."""
     return (
         _with_age(arrived, earlier)
         .groupBy(*RECEIPT_KEY, "product_id")

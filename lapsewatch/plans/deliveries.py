@@ -76,16 +76,19 @@ class DeliveredShop(Shop):
         previous = self.scores.state("previous")
         if not previous.has_batch(batch):
             before = model.score_table(self.features.combined())
-            previous.replace(before.selectExpr("customer_id", "probability AS previous_probability"), batch)
+            before = before.selectExpr("customer_id", "probability AS previous_probability")
+            previous.replace(before, batch)
 
         def load(feed: Feed) -> tuple[str, DataFrame]:
             lines = read_feed(self.spark, delivery_dir, feed)
-            return feed.table, accepted_rows(self.delivered.append(lines, feed, batch, latest_only=True), feed)
+            parsed = self.delivered.append(lines, feed, batch, latest_only=True)
+            return feed.table, accepted_rows(parsed, feed)
 
         new = dict(concurrently(self.spark, [partial(load, feed) for feed in feeds]))
         self._tally(batch, new["receipt_lines"], new["return_lines"], new["web_sessions"])
         if not self._accounts.has_batch(batch):
-            self._accounts.replace(merge_accounts(self._accounts.read(), new["customer_accounts"]), batch)
+            merged = merge_accounts(self._accounts.read(), new["customer_accounts"])
+            self._accounts.replace(merged, batch)
         self._publish_features(self._accounts.read())
         scored = model.score_table(self.features.combined())
         self.scores.replace(scored.join(previous.read(), "customer_id", "left"), batch)
@@ -101,7 +104,9 @@ class DeliveredShop(Shop):
         with register.new_version(origin=name):
             return len(names) + 1
 
-    def _tally(self, batch: int, receipts: DataFrame, returns: DataFrame, sessions: DataFrame) -> None:
+    def _tally(
+        self, batch: int, receipts: DataFrame, returns: DataFrame, sessions: DataFrame
+    ) -> None:
         steps = [
             partial(self._orders.apply, batch, receipts),
             partial(self._returns.apply, batch, receipts, returns),

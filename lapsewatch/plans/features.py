@@ -99,8 +99,8 @@ def require_spec(table: StoredTable, spec: FeatureSpec, settings: Sequence[str])
     """Raise ValueError if the table was written with other values of these `settings`."""
     stored = stored_spec(table) or spec
     for name in settings:
-        if (value := getattr(stored, name)) != getattr(spec, name):
-            raise ValueError(f"{table.path} was built with {name}={value}, not {getattr(spec, name)}")
+        if (value := getattr(stored, name)) != (asked := getattr(spec, name)):
+            raise ValueError(f"{table.path} was built with {name}={value}, not {asked}")
 
 
 def continued(table: StoredTable, spec: FeatureSpec, settings: Sequence[str]) -> StoredTable:

@@ -59,7 +59,9 @@ class LoadedDelivery(Shop):
         )
         return reduce(DataFrame.unionByName, parts)
 
-    def append(self, lines: DataFrame, feed: Feed, batch: int, latest_only: bool = False) -> DataFrame:
+    def append(
+        self, lines: DataFrame, feed: Feed, batch: int, latest_only: bool = False
+    ) -> DataFrame:
         """Store the feed's share of a batch of lines, once, and return it as parsed.
 
         With `latest_only`, a line that a later one of the batch supersedes is left out.

@@ -32,7 +32,7 @@ class _Tally:
         return self.table.read_batch(batch).select("customer_id")
 
     def _record(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Remember a batch's rows. Return them as stored, and the earlier rows of their receipts."""
+        """Remember a batch's rows. Return them as stored, and earlier rows of their receipts."""
         self._receipts.remember(rows.withColumn("batch", F.lit(batch)), batch)
         arrived = self._receipts.table.read_batch(batch)
         if not self.table.exists():
@@ -72,7 +72,8 @@ class OrderTally(_Tally):
         if outdated.isEmpty():
             return rows
         receipts = self._receipts.table.read(narrowing_to(outdated.select("customer_id")))
-        mended = outdated.drop(*tallies.EXTREMES).join(tallies.order_extremes(receipts), "customer_id")
+        extremes = tallies.order_extremes(receipts)
+        mended = outdated.drop(*tallies.EXTREMES).join(extremes, "customer_id")
         return rows.where(f"NOT {tallies.IS_OUTDATED}").unionByName(mended)
 
 

@@ -1,5 +1,6 @@
 """Loading tab-separated files whose layout nobody has declared, without losing a line."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
@@ -13,6 +14,7 @@ from lapsewatch.sources.delivery import NULL_TOKEN, read_files
 from lapsewatch.sources.stored import StoredTable
 
 _FILE = ["folder", "file_name"]
+_FIELD = [*_FILE, "field_position"]
 _COLUMN = ["folder", "field_position"]
 
 
@@ -31,7 +33,8 @@ def load_undeclared(
     null_token: str = NULL_TOKEN,
 ) -> DataFrame:
     """`load_undeclared_lines` of one file, or of the matching files anywhere below one folder."""
-    return load_undeclared_lines(read_files(spark, path, file_pattern), output_dir, names, null_token)
+    lines = read_files(spark, path, file_pattern)
+    return load_undeclared_lines(lines, output_dir, names, null_token)
 
 
 def load_undeclared_lines(
@@ -42,45 +45,51 @@ def load_undeclared_lines(
     A table is as wide as `names`, or else as most of its lines, and its columns are then called
     `field_1` and so on. Lines of another width are stored too; see `inference.typed_lines`.
     """
-    spark = lines.sparkSession
-    shapes = materialize(lines.groupBy(*_FILE, inference.field_count().alias("fields")).count())
-    commonest = F.max_by("fields", F.struct("count", "fields"))
-    per_width = shapes.groupBy("folder", "fields").agg(F.sum("count").alias("count"))
-    widths = per_width.groupBy("folder").agg((F.lit(len(names)) if names else commonest).alias("width"))
-    widths = broadcast_if_small(materialize(widths))
-
-    fitting = lines.join(widths, "folder").where(inference.field_count() == F.col("width"))
-    values = inference.field_values(fitting, null_token)
-    profile = materialize(
-        shapes.join(widths, "folder")
-        .groupBy(*_FILE, "width")
-        .agg(
-            F.expr("sum(count) AS total_lines"),
-            F.expr("sum(if(fields = width, 0, count)) AS misfit_lines"),
-        )
-        .withColumn("field_position", F.expr("explode(sequence(1, width))"))
-        .join(inference.profile_values(values, *_FILE, "field_position"), [*_FILE, "field_position"], "left")
-    )
+    profile = materialize(_profile_files(lines, len(names), null_token))
     types = materialize(
         profile.groupBy(*_COLUMN)
         .agg(*(F.sum(name).alias(name) for name in inference.KIND_COUNTS))
         .selectExpr(*_COLUMN, f"{inference.INFERRED_TYPE} AS table_type")
     )
-
-    tables: dict[str, list[tuple[str, str]]] = {}
+    columns_of = defaultdict(list)
     for folder, place, kind in sorted(types.collect()):
-        tables.setdefault(folder, []).append((names[place - 1] if names else f"field_{place}", kind))
+        columns_of[folder].append((names[place - 1] if names else f"field_{place}", kind))
 
     def store(folder: str) -> None:
-        rows = inference.typed_lines(lines.where(F.col("folder") == folder), tables[folder], null_token)
-        undeclared_table(spark, output_dir, folder).replace(rows)
+        own = lines.where(F.col("folder") == folder)
+        table = undeclared_table(lines.sparkSession, output_dir, folder)
+        table.replace(inference.typed_lines(own, columns_of[folder], null_token))
 
-    concurrently(spark, [partial(store, folder) for folder in tables])
+    concurrently(lines.sparkSession, [partial(store, folder) for folder in columns_of])
+    ranges = {"number": "'bigint', 'double'", "time": "'timestamp'"}
     return profile.join(types, _COLUMN).selectExpr(
-        *_FILE, "field_position", "total_lines", "misfit_lines",
+        *_FIELD, "total_lines", "misfit_lines",
         "coalesce(null_fields, 0) AS null_fields",
         f"{inference.INFERRED_TYPE} AS file_type",
         "table_type",
-        *(f"if(table_type IN ('bigint', 'double'), {n}, NULL) AS {n}" for n in ("min_number", "max_number")),
-        *(f"if(table_type = 'timestamp', {n}, NULL) AS {n}" for n in ("min_time", "max_time")),
+        *(
+            f"if(table_type IN ({kinds}), {side}_{name}, NULL) AS {side}_{name}"
+            for name, kinds in ranges.items()
+            for side in ("min", "max")
+        ),
+    )
+
+
+def _profile_files(lines: DataFrame, given_width: int, null_token: str) -> DataFrame:
+    """Per file and field position: its lines, its misfits, and the profile of the other values."""
+    shapes = materialize(lines.groupBy(*_FILE, inference.field_count().alias("fields")).count())
+    width = F.lit(given_width) if given_width else F.max_by("fields", F.struct("count", "fields"))
+    per_width = shapes.groupBy("folder", "fields").agg(F.sum("count").alias("count"))
+    widths = broadcast_if_small(materialize(per_width.groupBy("folder").agg(width.alias("width"))))
+    fitting = lines.join(widths, "folder").where(inference.field_count() == F.col("width"))
+    values = inference.profile_values(inference.field_values(fitting, null_token), *_FIELD)
+    return (
+        shapes.join(widths, "folder")
+        .groupBy(*_FILE, "width")
+        .agg(
+            F.expr("sum(count) AS total_lines"),
+            F.expr("sum(if(fields = width, 0, count)) AS misfit_lines"),
+        )
+        .withColumn("field_position", F.expr("explode(sequence(1, width))"))
+        .join(values, _FIELD, "left")
     )

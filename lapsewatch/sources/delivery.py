@@ -99,7 +99,8 @@ def read_files(spark: SparkSession, path: str, file_pattern: str = "*") -> DataF
     """The lines of any file, or of the visible files below any folder whose names match."""
     text = spark.read.text(path, pathGlobFilter=file_pattern, **_TEXT_OPTIONS)
     lines = _locate(text, FileSystem(spark, path).depth(path) - 1)
-    return identify_lines(lines.withColumn("file_name", F.expr("nvl(nullif(file_name, ''), folder)")))
+    own_name = F.expr("if(file_name = '', folder, file_name)")
+    return identify_lines(lines.withColumn("file_name", own_name))
 
 
 def describe_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
@@ -139,7 +140,8 @@ def identify_lines(lines: DataFrame, files_before: int = 0) -> DataFrame:
     shifts = (
         counted.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(*split, (file_number * IDS_PER_FILE + last_line - F.col("last_place")).alias("shift"))
+        .withColumn("shift", file_number * IDS_PER_FILE + last_line - F.col("last_place"))
+        .select(*split, "shift")
     )
     return counted.join(broadcast_if_small(materialize(shifts)), split, "left").selectExpr(
         "place + shift AS line_id", *file, "line_text"
@@ -147,7 +149,7 @@ def identify_lines(lines: DataFrame, files_before: int = 0) -> DataFrame:
 
 
 def _locate(text: DataFrame, depth: int) -> DataFrame:
-    """Label the rows of a text scan with their folder, which lies below `depth` others, and file."""
+    """Label the rows of a text scan with their file and their folder, `depth` levels down."""
     url_form = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)/?(.*)"
 
     def part(number: int) -> str:

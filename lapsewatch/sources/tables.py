@@ -81,7 +81,8 @@ class ShopTables(Shop):
     def stream(self, table: str, pace: Pace) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
         schema, path = schemas.TABLES[table], self.path(table)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+        reader = self.spark.readStream.schema(schema)
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
         if stored := self._stored(table):
             rows = reader.parquet(_accepted_so_far(stored, pace), recursiveFileLookup=True)
         elif not self.has(table):

@@ -50,7 +50,7 @@ def output_dir(tmp_path) -> str:
 
 @pytest.fixture
 def worked(spark, tmp_path_factory):
-    """Run a query on a shop of the given rows. Returns the named columns, sorted with nulls last."""
+    """Run a query on a shop of the given rows; get the named columns, sorted with nulls last."""
 
     def run(query: str, columns: str, **tables: list[dict]) -> list[tuple]:
         result = QUERIES[query](spark, write_shop(tmp_path_factory.mktemp("shop"), **tables))

@@ -128,9 +128,12 @@ def test_raw_files_are_loaded_merged_and_turned_into_features(spark, tmp_path, s
         tmp_path / "first", customer=["7|1|||||", "8|1|||||"], receipts=["7|||||||20"], returns=[""]
     )
     second = raw_delivery(tmp_path / "second", customer=["7|2|||||", "9|1|||||"])
-    main(["load", "--folders", "customer", "receipts", "returns", "--data-dir", first, "--output-dir", output_dir])
-    main(["merge-accounts", "--data-dir", second, "--output-dir", output_dir])
-    main(["features", "--tables", PURCHASE_TABLE, "--data-dir", output_dir, "--output-dir", output_dir])
+    for line, folder in [
+        ("load --folders customer receipts returns", first),
+        ("merge-accounts", second),
+        (f"features --tables {PURCHASE_TABLE}", output_dir),
+    ]:
+        main([*line.split(), "--data-dir", folder, "--output-dir", output_dir])
     values = by_customer(stored(PURCHASE_TABLE), "churn_label", "sum_orders")
     assert values == {7: (2, 20), 8: (1, None), 9: (1, None)}
 

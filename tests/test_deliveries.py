@@ -53,10 +53,12 @@ def test_deliveries_count_once_however_often_they_are_stopped_or_repeated(
 
     features = duckdb_result(after_delivery(features_sql.CUSTOMER_FEATURE_TABLE), awkward_dir)
     assert_same_rows(shop().features.combined(), features)
-    assert_same_rows(shop().returns, duckdb_result(after_delivery("FROM return_lines"), awkward_dir))
+    returns = duckdb_result(after_delivery("FROM return_lines"), awkward_dir)
+    assert_same_rows(shop().returns, returns)
     rejected = duckdb_result(ingestion_sql.QUARANTINE_EXPORT_LINES, awkward_dir)
     assert_same_rows(shop().delivered.rejected(), rejected)
-    assert_same_rows(scores.drop("previous_probability"), scoring.score_customers(spark, output_dir).read())
+    rescored = scoring.score_customers(spark, output_dir).read()
+    assert_same_rows(scores.drop("previous_probability"), rescored)
     assert by_customer(scores.dropna(), "previous_probability") == before
 
     after = by_customer(scores, "probability")
@@ -69,5 +71,5 @@ def test_deliveries_count_once_however_often_they_are_stopped_or_repeated(
 def test_the_query_scores_every_merged_account_with_a_session(spark, small_data_dir):
     names = "customer_id, sum_orders, count_orders, receipts_with_returns, session_count"
     statement = after_delivery(f"SELECT {names} FROM ({features_sql.CUSTOMER_FEATURE_TABLE})")
-    scored = modelling.score_new_delivery(spark, small_data_dir).where("probability BETWEEN 0 AND 1")
+    scored = modelling.score_new_delivery(spark, small_data_dir).dropna(subset="probability")
     assert_same_rows(scored.select(*names.split(", ")), duckdb_result(statement, small_data_dir))

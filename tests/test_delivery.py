@@ -161,11 +161,12 @@ def test_reading_by_inferred_types_loses_no_line_and_refuses_no_value(spark, awk
     filled = counts.filter(like="_fields").drop(columns="null_fields").sum(axis=1)
     table = ingestion.scan_receipts_by_inferred_types(spark, awkward_dir).toPandas()
     assert table[~table.is_misfit][filled.index].count().to_dict() == filled.to_dict()
-    assert table.is_misfit.any() and len(table) == read_feed(spark, awkward_dir, RECEIPT_FEED).count()
+    assert table.is_misfit.any()
+    assert len(table) == read_feed(spark, awkward_dir, RECEIPT_FEED).count()
 
 
 def test_any_folder_or_file_loads_with_reconciled_types(spark, tmp_path, output_dir):
-    content = {"a.tsv": ["1|2016-01-01", "2|", "stray"], "old/b.tsv": ["2.5|x"], "c.bak": ["no"] * 9}
+    content = {"a.tsv": ["1|2016-01-01", "2|", "stray"], "old/b.tsv": ["2.5|x"], "c.bak": ["x"] * 9}
     folder = files(tmp_path, "50% off", content) + "/50% off"
     report = load_undeclared(spark, folder, output_dir, "*.tsv")
     assert sorted(row[1:10] for row in report.collect()) == [
@@ -181,11 +182,13 @@ def test_any_folder_or_file_loads_with_reconciled_types(spark, tmp_path, output_
 
     load_undeclared(spark, f"{folder}/a.tsv", output_dir, names=["only word"])
     stored = undeclared_table(spark, output_dir, "a.tsv").read()
-    assert dict(stored.select("only word", "is_misfit").collect()) == {"1": True, "2": True, "stray": False}
+    misfits = dict(stored.select("only word", "is_misfit").collect())
+    assert misfits == {"1": True, "2": True, "stray": False}
 
 
 def test_dates_take_the_first_listed_format_in_which_they_are_real(spark, tmp_path, output_dir):
-    times = ["03/04/2016 10:00:00", "13/04/2016", "04/04/2016", "20160229", "2016-01-01", "31/02/2016", ""]
+    times = ["03/04/2016 10:00:00", "13/04/2016", "04/04/2016", "20160229"]
+    times += ["2016-01-01", "31/02/2016", ""]
     raw_dir = raw_delivery(tmp_path / "raw", receipts=[f"1|||||{time}||" for time in times])
     feed = replace(RECEIPT_FEED, date_formats=("MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMdd"))
     readings = load_delivery(spark, raw_dir, output_dir, [feed]).date_readings([feed])

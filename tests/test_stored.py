@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from lapsewatch import runtime
 from lapsewatch.runtime import shared_folder, small_table
 from lapsewatch.sources import stored
 from lapsewatch.sources.stored import StoredTable
@@ -98,3 +99,10 @@ def test_a_single_machine_gets_a_temporary_folder():
     spark = session("local[2]", None)
     shared_folder(spark)
     assert Path(spark.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+
+
+def test_only_a_small_table_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 3)
+    small, large = spark.range(3), spark.range(4)
+    assert runtime.broadcast_if_small(small) is not small
+    assert runtime.broadcast_if_small(large) is large

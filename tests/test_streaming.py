@@ -137,7 +137,8 @@ def test_plain_files_are_loaded_as_they_land(spark, awkward_dir, tmp_path, outpu
 def test_streamed_files_feed_the_next_stream_with_one_row_per_account(spark, tmp_path, output_dir):
     def spend_after(file_name: str, label: int, price: int) -> dict:
         lines = {"customer": [f"7|{label}|||||"], "receipts": [f"7||||||1|{price}", "broken"]}
-        start_delivery(spark, raw_delivery(tmp_path / "raw", file_name, **lines), output_dir).finish()
+        raw_dir = raw_delivery(tmp_path / "raw", file_name, **lines)
+        start_delivery(spark, raw_dir, output_dir).finish()
         return by_customer(orders_job(spark, output_dir, output_dir).finish(), "sum_orders")
 
     assert spend_after("000005_0", 1, 20) == {7: 20}

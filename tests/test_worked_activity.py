@@ -58,7 +58,8 @@ def test_browsing_counts_from_exactly_seven_days_before_an_order(worked):
 def test_a_recent_window_includes_its_start_but_not_now(worked):
     assert worked(
         "recent_activity_features",
-        "customer_id days_since_order orders_30d spend_30d orders_90d days_since_session sessions_30d",
+        "customer_id days_since_order orders_30d spend_30d orders_90d"
+        " days_since_session sessions_30d",
         customer_accounts=ACCOUNTS,
         receipt_lines=rows(
             "customer_id receipt_id signal_date price",
@@ -76,7 +77,8 @@ def test_gaps_with_an_even_median_and_the_survival_of_waits(worked):
     shop = {
         "customer_accounts": ACCOUNTS,
         "receipt_lines": rows(
-            "customer_id receipt_id signal_date", *((c, n, ago(d)) for n, (c, d) in enumerate(times))
+            "customer_id receipt_id signal_date",
+            *((customer, number, ago(days)) for number, (customer, days) in enumerate(times)),
         ),
     }
     assert worked("purchase_gap_features", "*", **shop) == [
@@ -128,14 +130,17 @@ def test_cohorts_and_snapshots_go_by_calendar_months(worked):
         "customer_accounts": rows("customer_id date_created", (1, december - TICK), (2, november)),
         "receipt_lines": rows(
             "customer_id receipt_id signal_date price",
-            (1, 10, november - TICK, Decimal(1)), (1, 11, november, None), (1, 12, december, Decimal(4)),
+            (1, 10, november - TICK, Decimal(1)),
+            (1, 11, november, None),
+            (1, 12, december, Decimal(4)),
         ),
     }
     assert worked("cohort_retention", "*", **shop) == [
         (november.date(), 0, 2, 1, 0.5, 0),
         (november.date(), 1, 2, 1, 0.5, 4),
     ]
-    assert worked("monthly_feature_snapshots", "customer_id snapshot_date sum_orders count_orders", **shop) == [
+    columns = "customer_id snapshot_date sum_orders count_orders"
+    assert worked("monthly_feature_snapshots", columns, **shop) == [
         (1, december.date(), 1, 1), (1, NOW.date(), 5, 2),
         (2, december.date(), None, 0), (2, NOW.date(), None, 0),
     ]
@@ -145,7 +150,9 @@ def test_a_stored_null_is_a_segment_and_not_a_subtotal(worked):
     found = worked(
         "churn_rate_by_segment",
         "rolled_up gender customers leavers spend leaver_spend",
-        customer_accounts=rows("customer_id churn_label gender", (1, 2, None), (2, 0, "F"), (3, None, "F")),
+        customer_accounts=rows(
+            "customer_id churn_label gender", (1, 2, None), (2, 0, "F"), (3, None, "F")
+        ),
         receipt_lines=rows("customer_id price", (1, Decimal(3)), (1, Decimal(3)), (2, Decimal(1))),
     )
     assert len(found) == 12
@@ -159,14 +166,16 @@ def test_audits_count_every_copy_of_a_faulty_row(worked):
         "customer_accounts": rows("customer_id date_created", (1, ago(5))),
         "receipt_lines": rows(
             "customer_id signal_date item_qty division_id",
-            *[(1, ago(6), -1, 4)] * 2, (1, ago(5), 0, 9), (None, None, 1, 4), (9, ago(1), None, None),
+            *[(1, ago(6), -1, 4)] * 2,
+            (1, ago(5), 0, 9), (None, None, 1, 4), (9, ago(1), None, None),
         ),
     }
     assert worked("input_quality_report", "*", **shop)[:2] == [
         ("receipt_lines", 5, 1, 1, 1, 1, 2, 2, ago(6), ago(1)),
         ("return_lines", 0, 0, 0, 0, 0, 0, 0, None, None),
     ]
-    codes = worked("code_domain_audit", "column_name code is_listed row_count customers share", **shop)
+    columns = "column_name code is_listed row_count customers share"
+    codes = worked("code_domain_audit", columns, **shop)
     assert [row[1:] for row in codes if row[0] == "division_id"] == [
         ("4", True, 3, 1, 0.6), ("9", False, 1, 1, 0.2), (None, False, 1, 1, 0.2)
     ]
@@ -196,7 +205,7 @@ def test_a_steady_shop_has_no_drift_and_a_planted_change_stands_out(worked):
             *((customer, time, customer + 10 * (week < 13)) for customer, week, time in weeks),
         ),
     )
-    assert {("sum_orders", 0.5, 0), ("count_orders", 0.5, 0), ("session_count", 0.5, 0)} < set(drift)
+    assert {(name, 0.5, 0) for name in ("sum_orders", "count_orders", "session_count")} < set(drift)
     assert [row for row in drift if row[2]] == [
         (f"{statistic}_page_view_count", 1, 1) for statistic in ("max", "mean", "min")
     ]

@@ -12,7 +12,8 @@ from tests.support import rows
 # Customers 1 and 3 left, 2 and 4 stayed, and the outcome of 5 is unknown.
 SHOP = {
     "customer_accounts": rows(
-        "customer_id churn_label gender", (1, 2, "F"), (2, 1, "F"), (3, 2, None), (4, 1, None), (5, None, "M")
+        "customer_id churn_label gender",
+        (1, 2, "F"), (2, 1, "F"), (3, 2, None), (4, 1, None), (5, None, "M"),
     ),
     "past_scores": rows(
         "run_name customer_id prediction probability",
@@ -29,7 +30,10 @@ def test_ties_count_half_in_the_ranking(worked):
 def test_a_probability_on_a_threshold_is_not_flagged(worked):
     sweep = worked("threshold_sweep", "threshold_pct tp fp f1 is_best", **SHOP)
     assert [sweep[n] for n in (9, 10, 29, 30)] == [
-        (9, 2, 2, 2 / 3, False), (10, 2, 1, 0.8, True), (29, 2, 1, 0.8, False), (30, 1, 0, 2 / 3, False)
+        (9, 2, 2, 2 / 3, False),
+        (10, 2, 1, 0.8, True),
+        (29, 2, 1, 0.8, False),
+        (30, 1, 0, 2 / 3, False),
     ]
 
 
@@ -40,8 +44,11 @@ def test_tied_scores_enter_the_deciles_by_customer(worked):
 
 
 def test_a_probability_on_an_edge_is_in_the_upper_bin(worked):
-    assert worked("score_calibration", "bin n observed_rate brier run_calibration_error", **SHOP) == [
-        approx((1, 1, 0, 0.01, 0.125)), approx((3, 2, 0.5, 0.29, 0.125)), approx((9, 1, 1, 0, 0.125))
+    columns = "bin n observed_rate brier run_calibration_error"
+    assert worked("score_calibration", columns, **SHOP) == [
+        approx((1, 1, 0, 0.01, 0.125)),
+        approx((3, 2, 0.5, 0.29, 0.125)),
+        approx((9, 1, 1, 0, 0.125)),
     ]
 
 
@@ -63,9 +70,12 @@ def test_the_shortlist_weighs_last_years_spend_and_breaks_ties_by_customer(worke
         "retention_shortlist",
         "list_rank customer_id spend_at_risk",
         customer_accounts=SHOP["customer_accounts"],
-        past_scores=rows("run_name customer_id probability", *(("boosted_plain", *s) for s in scores)),
+        past_scores=rows(
+            "run_name customer_id probability", *(("boosted_plain", *score) for score in scores)
+        ),
         receipt_lines=rows(
-            "customer_id signal_date price", *((c, datetime(y, 1, 1), Decimal(n)) for c, y, n in spend)
+            "customer_id signal_date price",
+            *((customer, datetime(year, 1, 1), Decimal(price)) for customer, year, price in spend),
         ),
     ) == [(1, 5, 12), (2, 1, 10), (3, 2, 10)]
 
@@ -94,7 +104,9 @@ def test_recalibration_pools_falling_rates_and_interpolates_between_the_others(w
 
 
 def test_coverage_summary_and_separation_of_the_features(worked):
-    people = [(1, 2, 1997), (2, 2, 1977), (3, 1, 1987), (4, 1, None), (5, 2, 1987), (6, None, 1), (7, 1, 1)]
+    people = [(1, 2, 1997), (2, 2, 1977), (3, 1, 1987), (4, 1, None)]
+    people += [(5, 2, 1987), (6, None, 1987), (7, 1, 1987)]
+    counters = dict.fromkeys(SESSION_COUNTERS, 0)
     shop = {
         "customer_accounts": rows(
             "date_created customer_id churn_label year_of_birth",
@@ -103,7 +115,7 @@ def test_coverage_summary_and_separation_of_the_features(worked):
         "receipt_lines": rows(
             "customer_id receipt_id item_qty price", *((c, c, 1, Decimal(c)) for c in (1, 2, 3, 4))
         ),
-        "web_sessions": [{"customer_id": c, **dict.fromkeys(SESSION_COUNTERS, 0)} for c in range(1, 7)],
+        "web_sessions": [{"customer_id": customer, **counters} for customer in range(1, 7)],
     }
     assert worked("feature_coverage", "*", **shop) == [
         ("complete", 3, 3, 2, 2 / 3),
