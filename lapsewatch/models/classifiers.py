@@ -4,6 +4,7 @@ They train on `label` itself rather than on a frequency index of it, so 1 means
 prediction, probability and coefficient, whichever class is the commoner.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,16 +82,18 @@ def fit_model(
     train: DataFrame,
     features: Sequence[str],
     population: DataFrame | None = None,
+    counts: Counter | None = None,
     **settings: object,
 ) -> ChurnModel:
     """Fit a "tree", "boosted" or "logistic" model; `settings` override its Spark parameters.
 
     The boosted trees treat features with at most two values in `population`, by default the
-    training examples, as categories. Labels of the population are never looked at.
+    training examples, as categories. Labels of the population are never looked at. Known `counts`
+    of the training labels save the pass that makes sure of both classes.
     """
     if kind not in _CLASSIFIERS:
         raise ValueError(f"kind must be one of {MODEL_KINDS}, not {kind!r}")
-    counts = label_counts(train)
+    counts = counts or label_counts(train)
     if not (counts[0] and counts[1]):
         raise ValueError(
             f"training needs both classes, but has {counts[1]} leavers and {counts[0]} stayers"
@@ -108,4 +111,5 @@ def fit_model(
 
 def fit_dataset(kind: str, dataset: Dataset, balance: bool = False) -> ChurnModel:
     """`fit_model` on a dataset's training examples."""
-    return fit_model(kind, dataset.train(balance), dataset.features, dataset.examples)
+    train = dataset.train(balance)
+    return fit_model(kind, train, dataset.features, dataset.examples, dataset.train_counts)

@@ -1,5 +1,6 @@
 """The split examples that models are fitted to and judged on."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -63,5 +64,10 @@ class Dataset:
         return class_counts(self.examples, self._kept_by_balancing)
 
     @cached_property
+    def train_counts(self) -> Counter:
+        """The training examples of each label, before any balancing."""
+        return label_counts(self.train())
+
+    @property
     def _kept_by_balancing(self) -> Column:
-        return kept_by_balancing(label_counts(self.train()), self.seed)
+        return kept_by_balancing(self.train_counts, self.seed)
