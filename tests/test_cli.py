@@ -26,7 +26,7 @@ def stored(spark, output_dir):
     return lambda name: StoredTable(spark, f"{output_dir}/{name}").read()
 
 
-def test_from_features_to_scores(run, stored, output_dir, caplog):
+def test_from_features_to_scores(run, stored, small_data_dir, output_dir, caplog):
     run("features --as-of 2017-01-01 --corrected")
     run("experiment --corrected --model tree --balance")
     run("train --corrected --missing zero")
@@ -40,6 +40,9 @@ def test_from_features_to_scores(run, stored, output_dir, caplog):
     held_out = stored("queries/train_test_split").where("subset = 'test'")
     assert held_out.count() == stored("experiments/tree_balanced").count()
 
+    run(f"deliver --delivery-dir {small_data_dir} --name first")
+    assert stored("delivery_scores").dropna().count() == stored("scores").count()
+
 
 @pytest.mark.parametrize(("command", "name"), [("query", "lift_deciles"), ("stream", "delivery")])
 def test_the_help_lists_every_choice_with_its_purpose(capsys, command, name):
