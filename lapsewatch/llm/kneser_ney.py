@@ -35,6 +35,10 @@ ID_BITS = 15
 MAX_ORDER = 4
 NGRAMS_PER_SHARD = 1 << 20
 
+# A small model has at most this many shards, so that a block's questions to each stay worth a row.
+# To keep more tasks busy, the shards are copied.
+_SHARDS_OF_SMALL_MODEL = 256
+
 # For counts of 1, 2 and more, where the counts of counts are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -69,9 +73,12 @@ class LanguageModel:
         """Per block, `log_probs`: for each document, that of all its words and of its end."""
         asked = map_batches(blocks.select("block", "ids", "lengths"), self._ask, _QUESTIONS)
         shards = blocks.sparkSession.read.parquet(f"{self.folder}/shards")
+        copies = ceil(shuffle_partitions(blocks.sparkSession) / self.n_shards)
+        asked = asked.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
         at_shards = (
-            shards.unionByName(asked, allowMissingColumns=True)
-            .repartitionById(self.n_shards, "shard")
+            shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .unionByName(asked, allowMissingColumns=True)
+            .repartitionById(self.n_shards * copies, F.col("shard") * copies + F.col("copy"))
             .sortWithinPartitions("shard", F.isnotnull("block"))
         )
         at_blocks = (
@@ -154,7 +161,8 @@ def estimate(blocks: DataFrame, vocabulary: Vocabulary, order: int, folder: str)
             for n in range(1, order + 1)
             for discount in estimate_discounts([tally.get((n, k), 0) for k in (1, 2, 3, 4)])
         ]
-        n_shards = max(shuffle_partitions(spark), ceil(sum(tally.values()) / NGRAMS_PER_SHARD))
+        fewest = min(shuffle_partitions(spark), _SHARDS_OF_SMALL_MODEL)
+        n_shards = max(fewest, ceil(sum(tally.values()) / NGRAMS_PER_SHARD))
         write_table(_shards(counts, discounts, n_shards), f"{folder}/shards")
     settings = {"order": order, "n_shards": n_shards, "word_hashes": vocabulary.word_hashes}
     FileSystem(spark, folder).create(f"{folder}/model.json", json.dumps(settings))

@@ -6,8 +6,8 @@ band around its own median, since a model finds some languages easier than other
 
 A null or empty text has no words and fails the rules. Texts of any length are scored whole. A null
 language has a band like any other, and a perplexity on the edge of its band is inside. Each
-repeated row is counted and judged, whatever its id. An empty table gives no rows. Other columns are
-ignored, or kept by `drop_low_quality`.
+repeated row is judged, whatever its id, and shares its weight in the model with its copies. An
+empty table gives no rows. Other columns are ignored, or kept by `drop_low_quality`.
 """
 
 from collections.abc import Iterator, Mapping

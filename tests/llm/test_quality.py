@@ -13,6 +13,7 @@ from lapsewatch.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, estimat
 from lapsewatch.llm.quality import QualityRules, drop_low_quality, judge_quality, train_model
 from tests.llm import brute_force
 from tests.llm.support import bag, documents, edited, odd_rows, prose, table_rows
+from tests.support import settings
 
 
 def word_ids(model: LanguageModel, texts: list[str]) -> list[list[int]]:
@@ -51,7 +52,8 @@ def test_a_stored_model_scores_seen_and_unseen_text_like_the_textbook(spark, out
 
     weights, n_symbols = weights_of(spark, seen), model.vocabulary.n_ids - 1
     textbook = brute_force.KneserNey(word_ids(model, seen), weights, order, n_symbols)
-    found = judge_quality(documents(spark, enumerate(judged)), model=model).orderBy("doc_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": order * model.n_shards}):
+        found = judge_quality(documents(spark, enumerate(judged)), model=model).orderBy("doc_id")
     expected = [textbook.perplexity(ids) for ids in word_ids(model, judged)]
     assert [row.perplexity for row in found.collect()] == pytest.approx(expected, rel=1e-5)
 
