@@ -64,7 +64,8 @@ class LineBlocks:
         alike = [region for region in regions if layout(region) == main_layout]
         first, end = alike[0].start, alike[-1].stop
         if has_headline(main):
-            first = main.start
+            headline = next(lines[i] for i in main if lines[i].is_headline)
+            first = next(i for i in main if lines[i].layout in (headline.layout, main_layout))
         elif (place := stretches.index(alike[0])) and has_headline(stretches[place - 1]):
             first = stretches[place - 1].start
         return " ".join(

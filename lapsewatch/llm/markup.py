@@ -37,7 +37,8 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _UNPARSED}
-_LABEL_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A word may end in one digit, as in "sidebar2". Letters amid digits are part of a generated name.
+_LABEL_WORD = re.compile(r"([A-Z]{2,}|[A-Z][a-z]+|(?<![A-Za-z0-9])[a-z]+)[0-9]?(?![a-z0-9])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -141,7 +142,8 @@ class _Reader:
         if target:
             self.page.links.append(_decode(target))
         around = self._open[-1]
-        hidden = around.hidden or self._is_left_out(name, attributes)
+        # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
+        hidden = name != "main" and (around.hidden or self._is_left_out(name, attributes))
         if name in _BLOCKS and not around.hidden:
             self.end_line()
         if name in ("h1", "p") and around.name == "td" and not around.is_container:
@@ -162,7 +164,7 @@ class _Reader:
             if element.name in _BLOCKS and not element.hidden:
                 self.end_line()
                 if element.is_container:
-                    self._add_gap(element)
+                    self._add_gap()
             self._open.pop()
             self._depths[element.name] -= 1
             if element.name == name:
@@ -174,10 +176,13 @@ class _Reader:
             return
         layout = hash((element.layout, element.name, style))
         self._open[-1] = element._replace(layout=layout, is_container=True)
-        self._add_gap(element)
+        self._add_gap()
 
-    def _add_gap(self, container: _Element) -> None:
-        self.page.lines += [BLANK, BLANK] if container.name in ("article", "td") else [BLANK]
+    def _add_gap(self) -> None:
+        """The innermost open element begins or ends. A main part of the page stands further off."""
+        parent, container = self._open[-2:]
+        is_main_part = container.name in ("article", "td") or parent.name in ("", "body")
+        self.page.lines += [BLANK, BLANK] if is_main_part else [BLANK]
 
     def _is_left_out(self, name: str, attributes: str) -> bool:
         if self._keep_furniture or name in ("html", "body", "main"):

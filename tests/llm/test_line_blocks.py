@@ -35,6 +35,9 @@ def main_text(html: str) -> str:
         f"<div>We use cookies.</div><div>{STORY}</div><div>All rights reserved.</div>",
         f"{MENU}{STORY}{MENU}<p>All rights reserved.",
         f"<table><tr><td>{MENU}<td>{STORY}<td>{OTHER}<tr><td>All rights reserved.</table>",
+        f"<body><div>We use cookies.</div>{STORY}<div>All rights reserved.</div>",
+        f'<div class="c3ad9f"><div>We use cookies.</div>{STORY}<p class="AD2">{OTHER}</div>',
+        f"<form><div>{OTHER}</div><main>{STORY}</main><div>{OTHER}</div></form>",
         f'<body class="sidebar"><div class="has-sidebar">{STORY}<p hidden>{OTHER}</div>',
     ],
 )
