@@ -12,7 +12,8 @@ one row; an empty table gives none. Only the columns asked for are carried over.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,16 @@ from lapsewatch.llm.markup import Line, strip_markup
 from lapsewatch.llm.tasks import map_texts
 
 
+class _Stretch(NamedTuple):
+    """The lines between one dive and the next. Its `layout` is that of its longest line."""
+
+    lines: range
+    peak: int
+    chars: int
+    headline_chars: int
+    layout: int
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """The settings of the method.
@@ -38,41 +49,27 @@ class LineBlocks:
 
     def main_text(self, lines: Sequence[Line]) -> str:
         lengths = [_text_length(line) for line in lines]
-        before = [0, *accumulate(lengths)]
-        sums = [before[min(i + self.window, len(lines))] - before[i] for i in range(len(lines))]
-        stretches = list(_stretches(sums, lengths))
+        sums = [sum(lengths[first : first + self.window]) for first in range(len(lines))]
+        stretches = list(_stretches(lines, lengths, sums))
         if not stretches:
             return ""
+        surge = min(self.surge, max(sums))
+        regions = [part for part in stretches if part.peak >= surge or part.headline_chars]
+        main = max(regions, key=self._weight)
+        alike = [region for region in regions if region.layout == main.layout]
 
-        def has_headline(stretch: range) -> bool:
-            return any(lines[i].is_headline for i in stretch)
-
-        def weight(stretch: range) -> int:
-            factor = self.headline_weight if has_headline(stretch) else 1
-            return factor * (before[stretch.stop] - before[stretch.start])
-
-        def layout(stretch: range) -> int:
-            return lines[max(stretch, key=lengths.__getitem__)].layout
+        def belongs(number: int) -> bool:
+            """A line of links belongs only where it continues the article's own text."""
+            line = lines[number]
+            return bool(lengths[number] or (line.layout == main.layout and sums[number - 1]))
 
-        def is_only_headline(stretch: range) -> bool:
-            return all(lines[i].is_headline or not lengths[i] for i in stretch)
+        article = range(_beginning(lines, stretches, alike, main), alike[-1].lines.stop)
+        return " ".join(filter(None, (lines[number].text for number in filter(belongs, article))))
 
-        surge = min(self.surge, max(sums))
-        regions = [s for s in stretches if max(sums[s.start : s.stop]) >= surge or has_headline(s)]
-        main = max(regions, key=lambda region: (not is_only_headline(region), weight(region)))
-        main_layout = layout(main)
-        alike = [region for region in regions if layout(region) == main_layout]
-        first, end = alike[0].start, alike[-1].stop
-        if has_headline(main):
-            headline = next(lines[i] for i in main if lines[i].is_headline)
-            first = next(i for i in main if lines[i].layout in (headline.layout, main_layout))
-        elif (place := stretches.index(alike[0])) and has_headline(stretches[place - 1]):
-            first = stretches[place - 1].start
-        return " ".join(
-            lines[i].text
-            for i in range(first, end)
-            if lengths[i] or (lines[i].text and lines[i].layout == main_layout and sums[i - 1])
-        )
+    def _weight(self, region: _Stretch) -> tuple[bool, int]:
+        """A headline on its own is the article only if there is nothing else."""
+        factor = self.headline_weight if region.headline_chars else 1
+        return region.chars > region.headline_chars, factor * region.chars
 
 
 def _text_length(line: Line) -> int:
@@ -82,12 +79,29 @@ def _text_length(line: Line) -> int:
     return line.length if 4 * line.length > len(line.text) else 0
 
 
-def _stretches(sums: Sequence[int], lengths: Sequence[int]) -> Iterator[range]:
-    """The lines between one dive and the next, from the first that has text."""
-    for has_text, run in groupby(range(len(sums)), key=lambda i: sums[i] > 0):
+def _stretches(lines: Sequence[Line], lengths: list[int], sums: list[int]) -> Iterator[_Stretch]:
+    for has_text, run in groupby(range(len(sums)), key=lambda number: sums[number] > 0):
         if has_text:
-            filled = [i for i in run if lengths[i]]
-            yield range(filled[0], filled[-1] + 1)
+            filled = [number for number in run if lengths[number]]
+            yield _Stretch(
+                lines=range(filled[0], filled[-1] + 1),
+                peak=max(sums[number] for number in filled),
+                chars=sum(lengths[number] for number in filled),
+                headline_chars=sum(lengths[n] for n in filled if lines[n].is_headline),
+                layout=lines[max(filled, key=lengths.__getitem__)].layout,
+            )
+
+
+def _beginning(
+    lines: Sequence[Line], stretches: list[_Stretch], alike: list[_Stretch], main: _Stretch
+) -> int:
+    """The article's first line: where its headline's part begins, or else its first region."""
+    just_before = stretches[: stretches.index(alike[0])][-1:]
+    for stretch in [*alike[: alike.index(main) + 1], *just_before]:
+        if layouts := {lines[n].layout for n in stretch.lines if lines[n].is_headline}:
+            layouts.add(main.layout)
+            return next(n for n in stretch.lines if lines[n].text and lines[n].layout in layouts)
+    return alike[0].lines.start
 
 
 def extract_main_text(
