@@ -11,7 +11,7 @@ from lapsewatch.streaming.runner import start
 from tests.support import assert_same_rows, duckdb_result, statement_of
 
 # Besides by a column that no schema declares, these tables are split by one of their own.
-OWN_PARTITIONS = {"receipt_lines": ["division_id"], "past_scores": ["run_name"]}
+OWN_PARTITIONS = {"receipt_lines": ["division_id"], "past_scores": ["prediction"]}
 
 
 @pytest.fixture(scope="module")
