@@ -1,7 +1,9 @@
 """Token ids of many texts at once, asking the tokenizer about each distinct word only once."""
 
-from functools import lru_cache
-from itertools import pairwise
+import re
+from collections.abc import Iterable
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from lapsewatch.llm.arrays import is_space, offsets_of, pack, unpack
 
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_PIECE_BYTES = 32
 _PIECES_PER_CALL = 256
 
@@ -31,15 +33,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _splits_after_words(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a binary column of texts, end to end, and the offsets between the texts."""
+        """The ids of a binary column of valid UTF-8, end to end, and the offsets between texts."""
         if not self._by_pieces:
-            whole = [text.decode(errors="replace") for text in texts.to_pylist()]
-            encoded = self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)
-            ids = [np.array(encoding.ids, np.int32) for encoding in encoded]
-            return np.concatenate(ids), offsets_of([len(part) for part in ids])
+            return self._ask(texts.to_pylist())
 
         data, text_offsets = unpack(texts)
         spaces = np.flatnonzero(is_space(data))
@@ -52,27 +54,33 @@ class Encoder:
         ids, piece_offsets = unpack(ids_of_piece.take(pieces.indices), np.int32)
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        unknown = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            indexes = unknown[first : first + _PIECES_PER_CALL]
-            asked = [pieces[index] for index in indexes]
-            has_room = len(self._known) < REMEMBERED_PIECES
-            for index, piece, ids in zip(indexes, asked, self._encode_pieces(asked)):
-                found[index] = ids
-                if has_room and len(piece) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[piece] = ids
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The ids of each piece, as bytes."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, pieces), object, len(pieces))
+        is_new = np.equal(found, None)
+        data, offsets = unpack(distinct)
+        lengths = np.diff(offsets)
+        joins = is_space(data[offsets[:-1]]) & ~_MAY_END_SPACE[data[offsets[1:] - 1]]
+
+        # Pieces from the inside of a text can be cut apart again, and are much faster to encode
+        # when joined. Each token stands for a known number of bytes, which shows where they end.
+        inner, outer = np.flatnonzero(is_new & joins), np.flatnonzero(is_new & ~joins)
+        ids, _ = self._ask(map(b"".join, batched(pieces[inner], _PIECES_PER_CALL)))
+        ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(lengths[inner]))
+        found[inner] = pack(ids, ends).to_numpy(zero_copy_only=False)
+        found[outer] = pack(*self._ask(pieces[outer])).to_numpy(zero_copy_only=False)
+
+        if len(self._known) < REMEMBERED_PIECES:
+            short = is_new & (lengths <= _REMEMBERED_PIECE_BYTES)
+            self._known.update(zip(pieces[short], found[short]))
         return found
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        words = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
-        raw = ids.tobytes()
-        return [raw[start:end] for start, end in pairwise(bounds.tolist())]
+    def _ask(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.decode()])[0].ids, np.int32) for text in texts]
+        lengths = np.fromiter(map(len, ids), np.int64)
+        return np.concatenate([np.empty(0, np.int32), *ids]), offsets_of(lengths)
 
 
 def _splits_after_words(tokenizer: Tokenizer) -> bool:
@@ -84,7 +92,9 @@ def _splits_after_words(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and not getattr(tokenizer.model, "dropout", None)
-        and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(re.fullmatch("[!-~]+", token.content) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
 
 

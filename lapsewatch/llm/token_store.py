@@ -4,9 +4,9 @@ ORC stores the ids with integer run-length encoding, in stripes that tasks read
 indexes and Bloom filters on `doc_id` let a lookup skip files, stripes and row groups. Each file
 counts tokens from its own beginning; a manifest, written last, says where in the corpus it starts.
 
-A null or empty text is stored as the end id alone, and no text is truncated. Null ids come first,
-rows of one id follow each other in the order of their bytes, and repeated rows are each stored. An
-empty table gives an empty store. Columns other than `doc_id` and `text` are ignored.
+A null or empty text is stored as the end id alone, no text is truncated, and invalid UTF-8 is read
+as U+FFFD. Null ids come first, rows of one id follow each other in the order of their bytes, and
+repeated rows are each stored. An empty table gives an empty store. Other columns are ignored.
 """
 
 import os
@@ -65,7 +65,8 @@ def write_tokens(
 
     # The first bytes of the text let the rows of a very common id, such as null, span partitions.
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        .withColumn("text", utf8("text"))
         .repartitionByRange("doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
     )
