@@ -13,6 +13,8 @@ _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join over many tasks even if that costs a later step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks work on small slices anyway, and both the JVM and Python hold on to batch buffers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
