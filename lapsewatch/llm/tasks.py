@@ -1,5 +1,7 @@
 """Running NumPy code on Arrow batches inside Spark tasks."""
 
+import ctypes
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -36,6 +38,13 @@ def _supply_package(context: SparkContext) -> None:
     _supplied.add(context)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would each keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[dict]], schema: str | StructType
 ) -> DataFrame:
@@ -49,6 +58,7 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
