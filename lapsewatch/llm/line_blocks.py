@@ -3,13 +3,14 @@
 Once the markup is stripped, an article is a stretch of long lines close together. Text lengths are
 summed over a sliding window of lines. Where the sum surges, a region of text begins; where it dives
 to nothing, the region ends. The heaviest region is the article, and regions laid out like it carry
-the article on past a picture or an inset.
+the article on past a picture or an inset; `_end` says which of them do.
 
 A null or empty page, or one without text outside its menus, gives the empty string. Pages of any
 length are read whole, and of equally heavy regions the first wins. Each row, repeated or not, gives
 one row; an empty table gives none. Only the columns asked for are carried over.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,18 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.columns import utf8
-from lapsewatch.llm.markup import Line, strip_markup
+from lapsewatch.llm.markup import Box, Line, strip_markup
 from lapsewatch.llm.tasks import map_texts
 
+_COPYRIGHT_NOTICE = re.compile(r"©|(?:copyright|\(c\))\W+\d{4}", re.IGNORECASE)
+
+# The blank lines between two containers that follow each other inside a third.
+_SIBLING_GAP = 2
+
 
 class _Stretch(NamedTuple):
-    """The lines between one dive and the next. Its `layout` is that of its longest line."""
+    """The lines between one dive and the next. Its `box` is that of its longest line."""
 
     lines: range
     peak: int
     chars: int
     headline_chars: int
-    layout: int
+    box: Box
 
 
 @dataclass(frozen=True)
@@ -56,14 +62,15 @@ class LineBlocks:
         surge = min(self.surge, max(sums))
         regions = [part for part in stretches if part.peak >= surge or part.headline_chars]
         main = max(regions, key=self._weight)
-        alike = [region for region in regions if region.layout == main.layout]
+        alike = [region for region in regions if region.box.layout == main.box.layout]
 
         def belongs(number: int) -> bool:
             """A line of links belongs only where it continues the article's own text."""
-            line = lines[number]
-            return bool(lengths[number] or (line.layout == main.layout and sums[number - 1]))
+            is_alike = lines[number].box.layout == main.box.layout
+            return bool(lengths[number] or (is_alike and sums[number - 1]))
 
-        article = range(_beginning(lines, stretches, alike, main), alike[-1].lines.stop)
+        first = _beginning(lines, stretches, alike, main)
+        article = range(first, _end(lines, stretches, main, surge))
         return " ".join(filter(None, (lines[number].text for number in filter(belongs, article))))
 
     def _weight(self, region: _Stretch) -> tuple[bool, int]:
@@ -88,7 +95,7 @@ def _stretches(lines: Sequence[Line], lengths: list[int], sums: list[int]) -> It
                 peak=max(sums[number] for number in filled),
                 chars=sum(lengths[number] for number in filled),
                 headline_chars=sum(lengths[n] for n in filled if lines[n].is_headline),
-                layout=lines[max(filled, key=lengths.__getitem__)].layout,
+                box=lines[max(filled, key=lengths.__getitem__)].box,
             )
 
 
@@ -98,12 +105,40 @@ def _beginning(
     """The article's first line: where its headline's part begins, or else its first region."""
     just_before = stretches[: stretches.index(alike[0])][-1:]
     for stretch in [*alike[: alike.index(main) + 1], *just_before]:
-        if layouts := {lines[n].layout for n in stretch.lines if lines[n].is_headline}:
-            layouts.add(main.layout)
-            return next(n for n in stretch.lines if lines[n].text and lines[n].layout in layouts)
+        if layouts := {lines[n].box.layout for n in stretch.lines if lines[n].is_headline}:
+            layouts.add(main.box.layout)
+            filled = (number for number in stretch.lines if lines[number].text)
+            return next(number for number in filled if lines[number].box.layout in layouts)
     return alike[0].lines.start
 
 
+def _end(lines: Sequence[Line], stretches: list[_Stretch], main: _Stretch, surge: int) -> int:
+    """The last dive of the article, after the stretches that are laid out like it and continue it.
+
+    One that never surges must follow at once. Where a plain container holds the headline and
+    several paragraphs, a lone line in another is taken for a footer.
+    """
+    n_lines = sum(line.box == main.box for line in lines if line.text)
+    is_complete = main.box.is_plain and main.headline_chars and n_lines > 2
+
+    def continues(stretch: _Stretch, gap: range) -> bool:
+        is_apart = stretch.box != main.box
+        if is_apart and _COPYRIGHT_NOTICE.match(lines[gap.stop].text):
+            return False
+        if stretch.peak >= surge:
+            return not (is_apart and is_complete and len(stretch.lines) == 1)
+        if is_apart:
+            return n_lines == 1 and len(gap) <= _SIBLING_GAP
+        return not any(lines[number].text for number in reversed(gap))
+
+    end = main.lines.stop
+    for stretch in stretches[stretches.index(main) + 1 :]:
+        is_alike = stretch.box.layout == main.box.layout
+        if is_alike and continues(stretch, range(end, stretch.lines.start)):
+            end = stretch.lines.stop
+    return end
+
+
 def extract_main_text(
     pages: DataFrame,
     carry: Sequence[str] = ("page_id", "url"),

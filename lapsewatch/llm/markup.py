@@ -1,6 +1,7 @@
 """Stripping a web page down to lines of text, with blank lines where its layout changes."""
 
 import re
+from collections.abc import Set
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -17,18 +18,26 @@ _PARAGRAPHS = frozenset(
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _CONTROLS = frozenset("audio button canvas object select svg template video".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_MAY_WRAP_PAGE = frozenset("article div form section".split())
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | _FURNITURE
 
 # Words in a class, id or role by which sites commonly label what surrounds an article.
 _FURNITURE_LABELS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disqus footer"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " widget".split()
+    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog"
+    " disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup"
+    " promo related replies share sharing sidebar signup social sponsor sponsored subscribe"
+    " toolbar widget".split()
 )
 # Words that turn such a label into a remark about the page, as in "has-sidebar".
 _REMARKS = frozenset("category has no tag with without".split())
+# Headings by which a part without such a label says what it is, as in "12 comments".
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:readers?'? |user )?comments?|replies|leave a (?:comment|reply)|advertisement"
+    r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 _TAG = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
@@ -42,16 +51,24 @@ _LABEL_WORD = re.compile(r"([A-Z]{2,}|[A-Z][a-z]+|(?<![A-Za-z0-9])[a-z]+)[0-9]?(
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
+class Box(NamedTuple):
+    """A container. Those laid out alike share a `layout`, which says little of a plain `div`."""
+
+    number: int = 0
+    layout: int = 0
+    is_plain: bool = False
+
+
 class Line(NamedTuple):
-    """A block of text. `length` leaves out link text; lines laid out alike share a `layout`."""
+    """A block of text in its innermost container. `length` leaves out link text."""
 
     text: str
     length: int
-    layout: int
+    box: Box
     is_headline: bool
 
 
-BLANK = Line("", 0, 0, False)
+BLANK = Line("", 0, Box(), False)
 
 
 @dataclass
@@ -60,15 +77,21 @@ class Page:
     title: str = ""
     links: list[str] = field(default_factory=list)
 
+    @property
+    def body_length(self) -> int:
+        return sum(line.length for line in self.lines if not line.is_headline)
+
 
 class _Element(NamedTuple):
     """An open element, with what it passes on to everything inside it."""
 
     name: str
+    number: int
+    texts_before: int
     hidden: bool
     in_link: bool
     in_headline: bool
-    layout: int
+    box: Box
     is_container: bool = False
 
 
@@ -78,8 +101,19 @@ def strip_markup(html: str, keep_furniture: bool = False) -> Page:
     Scripts, styles and controls leave nothing. Nor does furniture, unless it is to be kept:
     elements that declare themselves menus, adverts and the like. Every other container leaves blank
     lines where it opens and where it closes, unless it merely divides an `article` element.
+
+    Some sites wrap the whole page in a form, or name a wrapper after the sidebar in it. What holds
+    the only headline and most of the text is therefore no furniture, whatever it declares.
     """
-    reader = _Reader(keep_furniture)
+    first = _read(html, _Reader(keep_furniture))
+    if first.around_hidden_headlines and not any(line.is_headline for line in first.page.lines):
+        second = _read(html, _Reader(keep_furniture, wrappers=first.around_hidden_headlines))
+        if second.page.body_length > 2 * first.page.body_length:
+            return second.page
+    return first.page
+
+
+def _read(html: str, reader: "_Reader") -> "_Reader":
     position = 0
     while tag := _TAG.search(html, position):
         if tag.start() > position:
@@ -98,14 +132,17 @@ def strip_markup(html: str, keep_furniture: bool = False) -> Page:
             reader.open(name, attributes)
     reader.add_text(html[position:])
     reader.end_line()
-    return reader.page
+    return reader
 
 
 class _Reader:
-    def __init__(self, keep_furniture: bool) -> None:
+    def __init__(self, keep_furniture: bool, wrappers: Set[int] = frozenset()) -> None:
         self.page = Page()
+        self.around_hidden_headlines: set[int] = set()
         self._keep_furniture = keep_furniture
-        self._open = [_Element("", False, False, False, 0)]
+        self._wrappers = wrappers
+        self._n_elements = self._n_texts = 0
+        self._open = [_Element("", 0, 0, False, False, False, Box())]
         self._depths: dict[str, int] = {}
         self._parts: list[str] = []
         self._link_length = 0
@@ -123,7 +160,8 @@ class _Reader:
         if text := " ".join("".join(self._parts).split()):
             around = self._open[-1]
             length = max(len(text) - self._link_length, 0)
-            self.page.lines.append(Line(text, length, around.layout, around.in_headline))
+            self.page.lines.append(Line(text, length, around.box, around.in_headline))
+            self._n_texts += 1
         self._parts, self._link_length = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -142,17 +180,21 @@ class _Reader:
         if target:
             self.page.links.append(_decode(target))
         around = self._open[-1]
-        # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
+        self._n_elements += 1
         hidden = name != "main" and (around.hidden or self._is_left_out(name, attributes))
+        if name == "h1" and around.hidden:
+            self._note_hidden_headline()
         if name in _BLOCKS and not around.hidden:
             self.end_line()
         if name in ("h1", "p") and around.name == "td" and not around.is_container:
             # A cell with paragraphs in it lays out the page; it is not part of a table of data.
             self._make_container(len(self.page.lines))
         in_link, in_headline = around.in_link or bool(target), around.in_headline or name == "h1"
-        self._open.append(_Element(name, hidden, in_link, in_headline, self._open[-1].layout))
+        place, box = (self._n_elements, self._n_texts), self._open[-1].box
+        self._open.append(_Element(name, *place, hidden, in_link, in_headline, box))
         if name in _CONTAINERS:
-            self._make_container(_attributes(attributes).get("class"))
+            # An article is complete in itself, so no other is laid out like it.
+            self._make_container(self._n_elements if name == "article" else _style(attributes))
         self._depths[name] = self._depths.get(name, 0) + 1
         if name not in _BLOCKS and name != "a" and attributes.endswith("/"):
             self.close(name)
@@ -168,14 +210,38 @@ class _Reader:
             self._open.pop()
             self._depths[element.name] -= 1
             if element.name == name:
+                if name in _SUBHEADINGS and self._announces_furniture(element):
+                    self._hide_rest()
+                return
+
+    def _note_hidden_headline(self) -> None:
+        for element in reversed(self._open):
+            if element.number in self.around_hidden_headlines:
                 return
+            self.around_hidden_headlines.add(element.number)
+
+    def _announces_furniture(self, heading: _Element) -> bool:
+        """Whether a heading is the first text of a part of the page, and gives it away."""
+        part = self._open[-1]
+        return (
+            not self._keep_furniture
+            and part.name in ("div", "section", "td")
+            and part.texts_before == heading.texts_before == self._n_texts - 1
+            and _FURNITURE_HEADING.fullmatch(self.page.lines[-1].text) is not None
+        )
+
+    def _hide_rest(self) -> None:
+        """Take back the last line, and leave out all else in the innermost open element."""
+        self.page.lines[-1] = BLANK
+        self._open[-1] = self._open[-1]._replace(hidden=True)
 
     def _make_container(self, style: object) -> None:
         element = self._open[-1]
         if element.hidden or (self._depths.get("article") and element.name != "article"):
             return
-        layout = hash((element.layout, element.name, style))
-        self._open[-1] = element._replace(layout=layout, is_container=True)
+        layout = hash((element.box.layout, element.name, style))
+        box = Box(element.number, layout, is_plain=element.name == "div" and not style)
+        self._open[-1] = element._replace(box=box, is_container=True)
         self._add_gap()
 
     def _add_gap(self) -> None:
@@ -187,6 +253,8 @@ class _Reader:
     def _is_left_out(self, name: str, attributes: str) -> bool:
         if self._keep_furniture or name in ("html", "body", "main"):
             return name in _CONTROLS
+        if name in _MAY_WRAP_PAGE and self._n_elements in self._wrappers:
+            return "hidden" in _labels(attributes)
         if name in _FURNITURE or name in _CONTROLS:
             return True
         labels = _labels(attributes)
@@ -208,12 +276,20 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 
 
+@lru_cache(maxsize=4096)
+def _style(source: str) -> str:
+    """An element's class, or else its id without the numbers that count the parts of a text."""
+    attributes = _attributes(source)
+    return attributes.get("class") or re.sub(r"\d+", "", attributes.get("id", ""))
+
+
 @lru_cache(maxsize=4096)
 def _labels(source: str) -> frozenset[str]:
-    """The words in an element's class, id and role, and "hidden" if it is not displayed."""
+    """The words by which an element describes itself, and "hidden" if it is not displayed."""
     attributes = _attributes(source)
-    labels: set[str] = set()
-    for name in ("class", "id", "role"):
+    # A spoken label is free text, so it counts only as a whole.
+    labels = {attributes.get("aria-label", "").lower()} & _FURNITURE_LABELS
+    for name in ("class", "id", "itemprop", "role"):
         for label in attributes.get(name, "").split():
             words = {word.lower() for word in _LABEL_WORD.findall(label)}
             if words.isdisjoint(_REMARKS):

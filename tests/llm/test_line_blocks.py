@@ -17,6 +17,8 @@ ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 30)
 STORY = f"<h1>Headline</h1><p>{ONE}</p><p>So.</p><p>{TWO}</p>"
 STORY_TEXT = f"Headline {ONE} So. {TWO}"
 MENU = "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 4)}</a>' for i in range(30)) + "</ul>"
+REMARKS = f"<p>{OTHER}</p>" * 3
+BOXED_REMARKS = f"<div><b>Reader</b><p>{OTHER}</p></div>" * 3
 
 
 def main_text(html: str) -> str:
@@ -39,6 +41,15 @@ def main_text(html: str) -> str:
         f'<div class="c3ad9f"><div>We use cookies.</div>{STORY}<p class="AD2">{OTHER}</div>',
         f"<form><div>{OTHER}</div><main>{STORY}</main><div>{OTHER}</div></form>",
         f'<body class="sidebar"><div class="has-sidebar">{STORY}<p hidden>{OTHER}</div>',
+        f"<div id=story>{STORY}</div><div id=right>{OTHER}</div><div id=talk>{REMARKS}</div>",
+        f"<div>{STORY}</div><div>{MENU}</div><div>{BOXED_REMARKS}</div><div>{OTHER}</div>",
+        f"<div><div>{STORY}</div><div><h3>More</h3>{MENU}<p>{OTHER}</div></div>",
+        f"<article>{STORY}<section><h2>3 Comments</h2>{BOXED_REMARKS}</section></article>",
+        f"<main><article>{STORY}</article><article>{REMARKS}</article></main>",
+        f"<div class=box>{STORY}</div><div class=box><h3>Kommentare (3)</h3>{REMARKS}</div>"
+        f"<div class=box>&copy; 2017 {OTHER}</div>",
+        f"<div>{STORY}<ol class=commentlist><li>{REMARKS}</ol></div>",
+        f"<article>{STORY}<p aria-label=Advertisement>{OTHER}<p itemprop=comment>{OTHER}</article>",
     ],
 )
 def test_what_surrounds_the_article_goes_with_or_without_labels(page):
@@ -54,12 +65,41 @@ def test_what_surrounds_the_article_goes_with_or_without_labels(page):
         f"<div class=p>{TWO}</div></div><div class=z>{OTHER}</div>",
         f"<article><h1>Headline</h1><section><p>{ONE}</section><section><h2>So.</h2></section>"
         f"<div><div><blockquote>{TWO}</blockquote></div></div></article><div>{OTHER}</div>",
+        f"<div id=part1><h1>Headline</h1><p>{ONE}<p>So.</div><div id=part2><p>{TWO}</div>",
+        f"<div><h1>Headline</h1><p>{ONE}</div><div><img></div><div><p>So.<p>{TWO}</div>",
+        f"<article><h1>Headline</h1><p>{ONE}<div><h4>Advertisement</h4>{OTHER}</div><p>So.<p>{TWO}",
     ],
 )
 def test_an_article_in_several_parts_stays_whole(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post comments-open">{STORY}<div id=comments>{REMARKS}</div></article>',
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{REMARKS}</div>",
+        f"<header><h1>Site</h1></header><form><div>{STORY}</div></form><div>{OTHER}</div>",
+    ],
+)
+def test_a_wrapper_that_sounds_like_furniture_keeps_its_article(page):
+    assert main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div><h1>A</h1><div>{ONE}</div><div>So.</div></div><div>Contact</div>", f"A {ONE} So."),
+        (f"<div><h1>A</h1><p>{ONE}<div><img></div><p>So.</div><div>Contact</div>", f"A {ONE} So."),
+        (f"<div><h1>A</h1><p>{ONE}<h2>Comments</h2><p>{TWO}</div>", f"A {ONE} Comments {TWO}"),
+        (f"<div class=modal><h1>Welcome</h1>{OTHER}</div><div><h2>A</h2>{ONE}</div>", f"A {ONE}"),
+    ],
+    ids=["short last box", "short after a picture", "section on comments", "headline in a notice"],
+)
+def test_where_an_article_begins_and_ends(page, text):
+    assert main_text(page) == text
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
