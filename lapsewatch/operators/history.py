@@ -11,7 +11,7 @@ from lapsewatch.functions.dates import in_days, midnight, whole_days_until
 from lapsewatch.functions.numbers import money_total, or_zero
 from lapsewatch.operators.orders import RECEIPT_KEY, order_times
 from lapsewatch.operators.running import running_totals_by_heat
-from lapsewatch.operators.skew import hot_keys
+from lapsewatch.operators.skew import HotKeys, hot_keys
 
 RECENT_WINDOWS = (30, 90, 365)
 
@@ -203,7 +203,7 @@ def repurchase_survival(accounts: DataFrame, receipts: DataFrame, as_of: date) -
     )
 
 
-def _consecutive_orders(receipts: DataFrame, as_of: date) -> tuple[DataFrame, Column | None]:
+def _consecutive_orders(receipts: DataFrame, as_of: date) -> tuple[DataFrame, HotKeys | None]:
     """The orders before `as_of`, each with `ordered_at_before`, and which customers are hot."""
     lines = receipts.where(F.col("signal_date") < midnight(as_of))
     hot = hot_keys(lines, ["customer_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import or_zero
+from lapsewatch.operators.skew import HotKeys
 from lapsewatch.runtime import materialize
 
 
@@ -64,7 +65,7 @@ def running_totals_by_heat(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    hot: Column | None,
+    hot: HotKeys | None,
     *,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
@@ -75,8 +76,8 @@ def running_totals_by_heat(
     """
     if hot is None:
         return _windowed(rows, keys, order, sums, maxima)
-    return _windowed(rows.where(~hot), keys, order, sums, maxima).unionByName(
-        running_totals(rows.where(hot), keys, order, sums=sums, maxima=maxima)
+    return _windowed(rows.where(~hot.is_hot), keys, order, sums, maxima).unionByName(
+        running_totals(rows.where(hot.is_hot), keys, order, sums=sums, maxima=maxima)
     )
 
 

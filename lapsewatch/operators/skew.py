@@ -5,7 +5,9 @@ do: adaptive execution splits a skewed join only if neither side has just been a
 join key, and it never splits the right side of a left join.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,16 @@ MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 32
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that is true for the keys with very many rows, or None if there is no such key.
+@dataclass(frozen=True)
+class HotKeys:
+    """Of the key in a row: whether it `is_hot`, and the `salts` that its rows need (else 1)."""
+
+    is_hot: Column
+    salts: Column
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with very many rows, or None if there is no such key.
 
     The counts come from a small sample of the key columns. They decide only how work is spread,
     never what is computed.
@@ -37,10 +47,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .where(f"count >= {sampled_rows}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(key_hash)
+        .select(key_hash, "count")
         .collect()
     )
-    return key_hash.isin([row[0] for row in hottest]) if hottest else None
+    if not hottest:
+        return None
+    # Just enough salts that no part of a key is still hot. Powers of two keep the cases few.
+    by_salts, most = defaultdict(list), shuffle_partitions(rows.sparkSession)
+    for hashed, count in hottest:
+        by_salts[min(1 << (count // sampled_rows).bit_length(), most)].append(hashed)
+    cases = [F.when(key_hash.isin(hashes), salts) for salts, hashes in by_salts.items()]
+    return HotKeys(key_hash.isin([hashed for hashed, _ in hottest]), F.coalesce(*cases, F.lit(1)))
 
 
 def salted_join(
@@ -49,8 +66,8 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    hot_left: Column | None = None,
-    hot_right: Column | None = None,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """`left.join(right, keys, how)` with the rows of hot keys spread over all partitions.
 
@@ -70,12 +87,12 @@ def salted_join(
         raise ValueError(f"the right side of a {how} join cannot be split")
     # A null key matches nothing, so it is not worth shuffling, nor copying left rows for.
     filled = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    copied = hot_right & filled
+    copied = HotKeys(hot_right.is_hot & filled, F.when(filled, hot_right.salts).otherwise(1))
     right = right.where(filled).withColumn("_found", F.lit(True))
     right, left = _salt(right, left, copied, "_right_salt")
     helpers.append("_right_salt")
     # A key that is hot on the right has partners there, so a copy that met none is surplus.
-    joined = left.join(right, [*keys, *helpers], how).where(F.col("_found") | ~copied)
+    joined = left.join(right, [*keys, *helpers], how).where(F.col("_found") | ~copied.is_hot)
     return joined.drop(*helpers, "_found")
 
 
@@ -87,14 +104,13 @@ def lookup_join(
 
 
 def _salt(
-    crowded: DataFrame, partner: DataFrame, hot: Column, name: str
+    crowded: DataFrame, partner: DataFrame, hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of `crowded` one salt, and each of its partners a copy for every salt.
 
     The salt is the row's source partition: unlike a hash of the row it separates exact copies,
     and unlike a random number it is the same when a task is retried.
     """
-    salts = shuffle_partitions(crowded.sparkSession)
-    own_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    own_salt = F.spark_partition_id() % hot.salts
+    every_salt = F.explode(F.sequence(F.lit(0), hot.salts - 1))
     return crowded.withColumn(name, own_salt), partner.withColumn(name, every_salt)

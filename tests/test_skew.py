@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.running import running_totals
-from lapsewatch.operators.skew import hot_keys, lookup_join, salted_join
+from lapsewatch.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup_join, salted_join
 from lapsewatch.runtime import small_table
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, settings
 
@@ -48,6 +48,13 @@ def test_lookups_give_the_usual_rows(spark, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_a_key_gets_salts_by_its_rows(spark):
+    rows = keyed(spark, "l", {1: 9, 2: 10, 3: 45, 4: 900})
+    with settings(spark, {HOT_ROWS_SETTING: 10, "spark.sql.shuffle.partitions": 20}):
+        hot = hot_keys(rows, ["key"])
+    assert dict(rows.select("key", hot.salts).collect()) == {1: 1, 2: 2, 3: 8, 4: 20}
+
+
 def test_copies_of_one_row_are_joined_in_many_tasks(spark):
     rows = spark.range(0, 9000, numPartitions=64).selectExpr("if(id % 2 = 0, 0, id) AS key")
     lookup = spark.range(9000).toDF("key")
