@@ -12,7 +12,9 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +25,9 @@ from lapsewatch.llm.tasks import SLICE_BYTES, Batches, map_batches
 Fields = list[tuple[str, str]]
 
 RECORD_COLUMNS = "fields array<struct<name: string, value: string>>, block binary"
+WHOLE_FILE_BYTES = 64 << 20
 
+_BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _MAX_LENGTH_DIGITS = 12
 
@@ -65,8 +69,28 @@ def read_fields(stream: BinaryIO) -> Fields:
 def parse_records(content: bytes) -> Iterator[Record]:
     """The records of a file that is plain, gzipped whole or gzipped record by record."""
     stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    return _records(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that arrives as the pieces between its blank lines."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces = pieces
+        self._current = io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(_BLANK_LINE.encode() + piece)
+        return size
+
+
+def _records(stream: BinaryIO) -> Iterator[Record]:
     stray = bytearray()
     try:
         while line := stream.readline():
@@ -108,21 +132,35 @@ def in_batches(records: Iterable[Record]) -> Iterator[dict]:
         yield dict(zip(Record._fields, zip(*held)))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """`file`, `fields`, `block` and `problem` of each record in the files under `path`.
 
-    A task holds one file as it is stored, at most 2 GB, and unpacks it record by record.
+    A `.gz` file of more than `whole_bytes`, as crawlers write them, streams through its task and
+    may have any size. Spark unpacks it, and fails the job if the gzip data itself is damaged. Any
+    other file is held as it is stored, which Spark allows up to 2 GB.
     """
+    is_long = F.col("_metadata.file_size") > whole_bytes
+    streams = is_long & F.col("_metadata.file_name").endswith(".gz")
+    whole = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(~streams)
+    cut = spark.read.text(path, lineSep=_BLANK_LINE, recursiveFileLookup=True).where(streams)
+    return _parsed(whole, "content", lambda pieces: parse_records(next(pieces))).union(
+        _parsed(cut, "value", lambda pieces: _records(io.BufferedReader(_Rejoined(pieces))))
+    )
+
+
+def _parsed(
+    scan: DataFrame, column: str, parse: Callable[[Iterator[bytes]], Iterator[Record]]
+) -> DataFrame:
+    """Pass the pieces of each file to `parse`. The scan must leave files unsplit and in order."""
 
-    def parse(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for columns in in_batches(parse_records(content.as_py())):
-                    yield columns | {"file": [name] * len(columns["block"])}
+    def run(batches: Batches) -> Iterator[dict]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own_rows in groupby(rows, key=itemgetter(0)):
+            for columns in in_batches(parse(map(itemgetter(1), own_rows))):
+                yield columns | {"file": [name] * len(columns["block"])}
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    schema = f"file string, {RECORD_COLUMNS}, problem string"
-    return map_batches(files.select("path", "content"), parse, schema)
+    pieces = scan.select("_metadata.file_path", F.col(column).cast("binary"))
+    return map_batches(pieces, run, f"file string, {RECORD_COLUMNS}, problem string")
 
 
 def write_warc(
@@ -142,4 +180,4 @@ def write_warc(
     # The text writer passes the bytes of a string on unchecked, so binary blocks stay as they are.
     whole = F.concat(head.cast("binary"), block).cast("string")
     writer = records.select(whole.alias("record")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, compression, "\r\n\r\n")
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, compression, _BLANK_LINE)

@@ -115,6 +115,25 @@ def test_binary_blocks_survive_the_round_trip(spark, output_dir, compression):
     assert content == b"".join(written(*record) for record in records)
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 30], ids=["streamed", "held whole"])
+def test_gzipped_files_give_the_same_records_however_they_are_read(spark, tmp_path, whole_bytes):
+    bodies = [b"", b"\r\r\n\r\n\r\n\r", bytes(range(256)) * 9000, written(*response(b"quoted"))]
+    parts = [written(*response(body, number=n)) for n, body in enumerate(bodies)]
+    parts += [b"litter\n", written([("Content-Length", "0")], b""), parts[1][:-5]]
+    files = {
+        "by-record.warc.gz": b"".join(map(gzip.compress, parts)),
+        "whole.warc.gz": gzip.compress(b"".join(parts[:-1])),
+        "empty.warc.gz": gzip.compress(b""),
+        "plain.warc": b"".join(parts),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_warc(spark, str(tmp_path), whole_bytes).collect()
+    assert len(rows) == 20
+    for name, content in files.items():
+        assert [row[1:] for row in rows if row.file.endswith(name)] == list(parse_records(content))
+
+
 def test_odd_records_are_derived_written_and_read_again(spark, output_dir):
     long_text = prose("long", 200_000)
     twice = response(f"<p>{long_text}".encode())
