@@ -40,6 +40,7 @@ def start_delivery(
             quarantine.add(reduce(DataFrame.unionByName, rejected), number)
             entries = _ledger_entries(lines, quarantine.read_batch(number), feeds)
             ledger.add(new_totals(ledger, entries), number)
+        quarantine.compact()
 
     return start(stream_delivery(spark, data_dir, pace), ledger, apply_batch, pace)
 

@@ -55,8 +55,7 @@ def start(
 
     def apply_and_compact(batch: DataFrame, number: int) -> None:
         apply_batch(batch, number)
-        if table.key:
-            table.compact()
+        table.compact()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (

@@ -98,8 +98,19 @@ def test_small_batches_and_compaction_change_nothing(
     spark, awkward_dir, output_dir, monkeypatch, start, statement
 ):
     monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 1)
-    result = start(spark, awkward_dir, output_dir, pace=ONE_FILE_AT_A_TIME).finish()
-    assert_same_rows(result, duckdb_result(getattr(streams_sql, statement), awkward_dir))
+    stream = start(spark, awkward_dir, output_dir, pace=ONE_FILE_AT_A_TIME)
+    assert_same_rows(stream.finish(), duckdb_result(getattr(streams_sql, statement), awkward_dir))
+    assert len(stream.table.live_folders()) == 1
+
+
+def test_the_quarantine_and_the_ledger_are_compacted(spark, awkward_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 1)
+    ledger = start_delivery(spark, awkward_dir, output_dir, pace=ONE_FILE_AT_A_TIME).finish()
+    quarantine = quarantine_table(spark, output_dir)
+    assert_same_rows(ledger, duckdb_result(ingestion_sql.DELIVERY_LEDGER, awkward_dir))
+    rejected = duckdb_result(ingestion_sql.QUARANTINE_EXPORT_LINES, awkward_dir)
+    assert_same_rows(quarantine.read(), rejected)
+    assert len(quarantine.live_folders()) == 1
 
 
 def test_stopped_purchase_features_end_as_the_batch_table(spark, tmp_path):
