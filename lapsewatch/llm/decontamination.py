@@ -29,7 +29,7 @@ _MATCHES = "key binary, doc_id long, item_id long, passage_chars long, edits lon
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a leak: `passage_chars` of an item (about 13 words), within `error_rate`.
+    """What counts as a leak: any `passage_chars` of an item (about 13 words) within `error_rate`.
 
     `block_bytes` bounds the items that are indexed and broadcast at a time.
     """
@@ -110,12 +110,12 @@ def _search_block(texts: DataFrame, items: list[Row], search: Search) -> DataFra
     def match(batches: Batches) -> Iterator[dict]:
         passages, item_of_passage = shared.value
         for batch in slices(batches, "text"):
-            rows, found, edits = passages.search(batch["text"].to_pylist())
+            rows, found, lengths, edits = passages.search(batch["text"].to_pylist())
             yield {
                 "key": batch["key"].take(rows),
                 "doc_id": batch["doc_id"].take(rows),
                 "item_id": item_of_passage.take(found),
-                "passage_chars": passages.lengths[found],
+                "passage_chars": lengths,
                 "edits": edits,
             }
 

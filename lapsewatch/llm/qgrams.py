@@ -66,10 +66,14 @@ class PassageIndex:
     straddle the cuts; a shorter item is one passage. If a whole item occurs within the error rate,
     one of its passages does. A passage's budget is its share of errors, lowered where it is so
     short that no q-gram would be sure to survive. Items shorter than q have no passage.
+
+    A quote need not begin where a passage does. So a passage also answers for every window of
+    `passage_chars` that begins before the next passage: the filter counts q-grams as far as these
+    reach, and they are aligned wherever the passage itself is not found.
     """
 
     def __init__(self, items: Sequence[bytes], q: int, error_rate: float, passage_chars: int):
-        self.q = q
+        self.q, self._error_rate, self._window = q, error_rate, passage_chars
         self.chars, offsets = normalise(items)
         item_lengths = np.diff(offsets) - 1
         item_lengths -= (item_lengths > 0) & (self.chars[offsets[1:] - 2] == _SPACE)
@@ -81,11 +85,15 @@ class PassageIndex:
         begins = half * whole // halves[self.items]
         self.starts = offsets[self.items] + begins
         self.lengths = (half + 2) * whole // halves[self.items] - begins
-        wanted = np.floor(self.lengths * error_rate + 1e-9).astype(np.int64)
-        self.budgets = np.minimum(wanted, self.lengths // q - 1)
-        self._needed = self.lengths + 1 - q * (self.budgets + 1)
-
-        n_grams = self.lengths - q + 1
+        self.budgets = self._budget(self.lengths)
+        is_last = half == n_passages[self.items] - 1
+        following = np.where(is_last, whole, np.roll(begins, -1))
+        self.n_windows = (np.minimum(following, whole - passage_chars + 1) - begins).clip(0)
+        shortest = self.lengths.clip(max=passage_chars)
+        self._needed = np.minimum(self._surviving(self.lengths), self._surviving(shortest))
+
+        self._extents = np.maximum(self.lengths, self.n_windows - 1 + shortest)
+        n_grams = self._extents - q + 1
         hashes = _gram_hashes(self.chars, q)[ranges(self.starts, n_grams)]
         order = np.argsort(hashes, kind="stable")
         self._hashes = hashes[order]
@@ -97,20 +105,29 @@ class PassageIndex:
         self._slots = offsets_of(per_slot).astype(np.int32)
         self._occupied = per_slot > 0
 
-    def search(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, passage number and least edits, for each passage that occurs in a text."""
+    def search(self, texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+        """Text number, passage number, length and least edits, for each passage found in a text.
+
+        Length and edits are those of the passage if it occurs whole, and else of its best window.
+        """
         chars, offsets = normalise(texts)
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((4, 0), np.int64)]
         for passages, diagonals, positions in self._promising_bands(chars):
             rows = np.searchsorted(offsets, positions, "right") - 1
             bands = np.unique(np.stack([rows, passages, diagonals]), axis=1)
             for first in range(0, bands.shape[1], _BANDS_PER_STEP):
-                text, passage, diagonal = bands[:, first : first + _BANDS_PER_STEP]
-                edits = self._align(chars, offsets[text], offsets[text + 1], passage, diagonal)
-                found.append(np.stack([text, passage, edits])[:, edits <= self.budgets[passage]])
-        text, passage, edits = np.unique(np.concatenate(found, axis=1), axis=1)
+                found += self._verify(chars, offsets, bands[:, first : first + _BANDS_PER_STEP])
+        text, passage, negated_length, edits = np.unique(np.concatenate(found, axis=1), axis=1)
         best = changes(text) | changes(passage)
-        return text[best], passage[best], edits[best]
+        return text[best], passage[best], -negated_length[best], edits[best]
+
+    def _budget(self, lengths: np.ndarray) -> np.ndarray:
+        wanted = np.floor(lengths * self._error_rate + 1e-9).astype(np.int64)
+        return np.minimum(wanted, lengths // self.q - 1)
+
+    def _surviving(self, lengths: np.ndarray) -> np.ndarray:
+        """The q-grams that are sure to survive the budget of edits."""
+        return lengths + 1 - self.q * (self._budget(lengths) + 1)
 
     def _promising_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each hit in a band that meets the bound: passage, band's first diagonal, position."""
@@ -123,7 +140,7 @@ class PassageIndex:
 
         # Hits are counted in steps of bounded size. Each step reaches back by the longest possible
         # occurrence, so that all the hits of an occurrence meet in one of them.
-        reach = int((self.lengths + self.budgets).max(initial=0))
+        reach = int((self._extents + self.budgets).max(initial=0))
         steps = np.flatnonzero(changes(offsets_of(counts)[:-1] // _HITS_PER_STEP))
         for first, end in pairwise([*steps, len(positions)]):
             step = slice(np.searchsorted(positions, positions[first] - reach), end)
@@ -149,29 +166,54 @@ class PassageIndex:
         first_strips = np.concatenate([strips[in_first], strips[in_second] - 1])
         return passages[hits], first_strips * widths[hits], positions[hits]
 
-    def _align(
-        self,
-        chars: np.ndarray,
-        text_starts: np.ndarray,
-        text_ends: np.ndarray,
-        passages: np.ndarray,
-        diagonals: np.ndarray,
-    ) -> np.ndarray:
-        """The least edits between each passage and any stretch of its text near the band.
-
-        All bands advance together, one passage character a step. A band is widened by the budget
-        on either side, because edits before the first hit or after the last can leave it.
+    def _verify(
+        self, chars: np.ndarray, offsets: np.ndarray, bands: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Text, passage, negated length and edits of what occurs in (text, passage, diagonal)."""
+
+        def align(bands: np.ndarray, shifts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            parts, edits = np.vstack([bands, shifts, lengths]), np.zeros_like(lengths)
+            for first in range(0, len(edits), _BANDS_PER_STEP):
+                step = slice(first, first + _BANDS_PER_STEP)
+                edits[step] = self._align(chars, offsets, parts[:, step])
+            return edits
+
+        lengths = self.lengths[bands[1]]
+        edits = align(bands, np.zeros_like(lengths), lengths)
+        is_whole = edits <= self.budgets[bands[1]]
+        yield np.vstack([bands[:2], -lengths, edits])[:, is_whole]
+
+        # No window of a run occurs unless the part they all share does, so that is tried first.
+        bands = bands[:, ~is_whole]
+        shifts, counts = np.zeros_like(bands[1]), self.n_windows[bands[1]]
+        for per_run in (self._window // 5 + 1, 1):
+            n_runs = -(-counts // per_run)
+            skipped = per_run * ranges(0, n_runs)
+            bands, shifts = bands.repeat(n_runs, axis=1), shifts.repeat(n_runs) + skipped
+            counts = np.minimum(counts.repeat(n_runs) - skipped, per_run)
+            edits = align(bands, shifts + counts - 1, self._window - counts + 1)
+            near = edits <= self._budget(np.int64(self._window))
+            bands, shifts, counts, edits = bands[:, near], shifts[near], counts[near], edits[near]
+        yield np.vstack([bands[:2], np.full_like(edits, -self._window), edits])
+
+    def _align(self, chars: np.ndarray, offsets: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """The least edits between each part of an item and any stretch of its text near the band.
+
+        A part is a band, with its shift from the passage's start and its length. All parts advance
+        together, one character a step. A band is widened by the passage's budget on either side,
+        because edits before the first hit or after the last can leave it.
         """
-        lengths, budgets = self.lengths[passages], self.budgets[passages]
+        texts, passages, diagonals, shifts, lengths = parts
+        starts, budgets = self.starts[passages] + shifts, self.budgets[passages]
         across = np.arange(4 * budgets.max() + 2, dtype=np.int32)[:, None]
-        reached = (diagonals - budgets) + np.arange(lengths.max() + len(across))[:, None]
-        inside = (reached >= text_starts) & (reached < text_ends)
+        reached = (diagonals + shifts - budgets) + np.arange(lengths.max() + len(across))[:, None]
+        inside = (reached >= offsets[texts]) & (reached < offsets[texts + 1])
         text = np.where(inside, chars.take(reached, mode="clip"), _END_OF_TEXT)
 
-        edits = np.zeros((len(across), len(passages)), np.int32)
-        least = np.zeros(len(passages), np.int64)
+        edits = np.zeros((len(across), len(starts)), np.int32)
+        least = np.zeros(len(starts), np.int64)
         for row in range(lengths.max()):
-            wanted = self.chars.take(self.starts[passages] + row, mode="clip")
+            wanted = self.chars.take(starts + row, mode="clip")
             stepped = edits + (text[row : row + len(across)] != wanted)
             np.minimum(stepped[:-1], edits[1:] + 1, out=stepped[:-1])
             edits = np.minimum.accumulate(stepped - across) + across

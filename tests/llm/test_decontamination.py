@@ -44,17 +44,36 @@ def test_the_filter_loses_no_occurrence_and_the_alignment_is_exact(seed, monkeyp
     texts += ["", items[0][:6], items[0][6:]]
     index = PassageIndex([item.encode() for item in items], q=4, error_rate=0.15, passage_chars=24)
     indexed = "".join(map(chr, index.chars))
-    passages = [indexed[start : start + n] for start, n in zip(index.starts, index.lengths)]
+
+    def occurrence(number: int, text: str) -> tuple[int, int] | None:
+        start, length = index.starts[number], index.lengths[number]
+        if (edits := least_edits(indexed[start : start + length], text)) <= index.budgets[number]:
+            return length, edits
+        windows = (indexed[at : at + 24] for at in range(start, start + index.n_windows[number]))
+        edits = min((least_edits(window, text) for window in windows), default=24)
+        return (24, edits) if edits <= 3 else None
+
     expected = [
-        (row, number, edits)
+        (row, number, *found)
         for row, text in enumerate(texts)
-        for number, passage in enumerate(passages)
-        if (edits := least_edits(passage, text)) <= index.budgets[number]
+        for number in range(len(index.starts))
+        if (found := occurrence(number, text))
     ]
     assert expected
     assert list(zip(*index.search([text.encode() for text in texts]))) == expected
 
 
+@pytest.mark.parametrize("item_chars", [80, 81, 159, 160, 239, 401])
+def test_a_quote_is_found_wherever_in_its_item_it_begins(item_chars):
+    rng = random.Random(item_chars)
+    item = "".join(rng.choices("cdefghijklmnop", k=item_chars))
+    index = PassageIndex([item.encode()], q=9, error_rate=0.08, passage_chars=80)
+    starts = range(item_chars - 79)
+    quotes = [f"zz {misspelt(item[at : at + 80], rng, 6)} zz".encode() for at in starts]
+    too_short = [f"zz {item[at : at + 73]} zz".encode() for at in starts]
+    assert set(index.search(quotes + too_short)[0]) == set(starts)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_bytes=600)], ids=["whole", "in blocks"])
 def test_leaks_are_found_among_odd_rows(spark, search):
     around = prose("around", 80)
