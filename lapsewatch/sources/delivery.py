@@ -150,15 +150,17 @@ def identify_lines(lines: DataFrame, files_before: int = 0) -> DataFrame:
 
 def _locate(text: DataFrame, depth: int) -> DataFrame:
     """Label the rows of a text scan with their file and their folder, `depth` levels down."""
-    url_form = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)/?(.*)"
+    # This runs for every line, so it counts slashes instead of matching a pattern.
+    url = "_metadata.file_path"
+    levels = f"{depth + 2} + if(contains({url}, '://'), 2, 0)"
+    folder_url = f"substring_index({url}, '/', {levels})"
 
-    def part(number: int) -> str:
-        encoded = f"regexp_extract(_metadata.file_path, '{url_form}', {number})"
-        return f"url_decode(replace({encoded}, '+', '%2B'))"
+    def decoded(part: str) -> str:
+        return f"if(contains({url}, '%'), url_decode(replace({part}, '+', '%2B')), {part})"
 
     return text.selectExpr(
-        f"{part(1)} AS folder",
-        f"{part(2)} AS file_name",
+        decoded(f"substring_index({folder_url}, '/', -1)") + " AS folder",
+        decoded(f"substring({url}, length({folder_url}) + 2)") + " AS file_name",
         "_metadata.file_block_start AS block_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
