@@ -17,7 +17,7 @@ from lapsewatch.operators.examples import (
     label_counts,
     with_subset,
 )
-from lapsewatch.runtime import materialize
+from lapsewatch.runtime import fresh_folder
 
 VECTOR = "vector"
 
@@ -29,7 +29,7 @@ def with_vector(examples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Examples with their `subset`, computed once because a fit reads them many times."""
+    """Examples with their `subset`, stored once because a fit reads them many times."""
 
     examples: DataFrame
     features: Sequence[str]
@@ -43,7 +43,11 @@ class Dataset:
         train_share: float = TRAIN_SHARE,
         seed: int = DEFAULT_SEED,
     ) -> "Dataset":
-        return cls(materialize(with_subset(examples, train_share, seed)), features, seed)
+        """Store the subsets apart: a fit reads no held-out row, and a label count no feature."""
+        spark, rows = examples.sparkSession, with_subset(examples, train_share, seed)
+        folder = fresh_folder(spark, "examples")
+        rows.write.parquet(folder, partitionBy="subset")
+        return cls(spark.read.schema(rows.schema).parquet(folder), features, seed)
 
     def train(self, balance: bool = False) -> DataFrame:
         """The training examples; with `balance`, stayers are thinned to the number of leavers."""
