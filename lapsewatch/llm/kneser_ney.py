@@ -1,18 +1,16 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), counted by Spark.
 
-Every n-gram of the corpus is counted. One of several words that is counted only once passes all its
-weight to the lower orders; otherwise a scrambled document would vouch for its own word sequences.
+Every n-gram of the corpus is counted, in both views of the blocks that `ngrams` describes. One of
+several words that is counted only once passes all its weight to the lower orders; otherwise a
+scrambled document would vouch for its own word sequences.
 
 The model grows with the corpus. It is a table of shards, each a sorted array of n-gram hashes with
 their statistics beside it, and is never broadcast: a block of documents asks each shard once about
 each of its distinct n-grams, so a very common n-gram costs no more than a rare one.
-
-A block is a row with `block` (a unique number), `ids` (see `pack_ids`), and the `lengths` in words
-and `weights` of its documents. Weighted counts are rounded up. An n-gram is one integer, with its
-last word in the lowest bits.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,19 +18,30 @@ from itertools import pairwise
 from math import ceil
 
 import numpy as np
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import changes, factorize, mix, offsets_of, ranges
+from lapsewatch.llm.arrays import factorize, offsets_of, pack, unpack
+from lapsewatch.llm.ngrams import (
+    EMPTY_KEYS,
+    VIEWS,
+    corpus_size,
+    count_ngrams,
+    extended,
+    packed,
+    padded,
+    passes_for,
+    range_of,
+    rows_of,
+    runs,
+    unpacked,
+)
 from lapsewatch.llm.scratch import Scratch, write_table
 from lapsewatch.llm.tasks import Batches, groups, map_batches
-from lapsewatch.llm.vocabulary import END, START, Vocabulary
+from lapsewatch.llm.vocabulary import Vocabulary
 from lapsewatch.runtime import shuffle_partitions
 from lapsewatch.sources.filesystem import FileSystem
 
-ID_BITS = 15
-MAX_ORDER = 4
 NGRAMS_PER_SHARD = 1 << 20
 
 # A small model has at most this many shards, so that a block's questions to each stay worth a row.
@@ -44,129 +53,131 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Of an n-gram: its discounted count; and as a context, the counts after it and what was discounted.
 _STATISTICS = ("own", "total", "freed")
-_SCATTERING_PRIME = 16_777_213
 
-_QUESTIONS = "block long, shard int, gaps binary"
+_QUESTIONS = "block long, shard int, wanted binary"
 _ANSWERS = "block long, shard int, statistics binary"
 _SHARDS = "shard int, hashes binary, statistics binary"
-
-
-def pack_ids(ids: np.ndarray) -> bytes:
-    return _packed(ids.astype(np.uint16))
+_SCORES = ", ".join(["block long", *(f"{view} array<double>" for view in VIEWS)])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model: its settings, and the `folder` whose `shards` table holds the arrays."""
+    """A stored model: its settings, and the `folder` whose `shards` table holds the arrays.
+
+    `n_symbols` has the number of possible symbols in each view. All unseen words count as one.
+    """
 
     folder: str
     order: int
     n_shards: int
     vocabulary: Vocabulary
+    n_symbols: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         saved = json.loads(FileSystem(spark, folder).read(f"{folder}/model.json"))
-        return cls(folder, saved["order"], saved["n_shards"], Vocabulary(saved["word_hashes"]))
-
-    def log_probabilities(self, blocks: DataFrame) -> DataFrame:
-        """Per block, `log_probs`: for each document, that of all its words and of its end."""
-        asked = map_batches(blocks.select("block", "ids", "lengths"), self._ask, _QUESTIONS)
-        shards = blocks.sparkSession.read.parquet(f"{self.folder}/shards")
-        copies = ceil(shuffle_partitions(blocks.sparkSession) / self.n_shards)
-        asked = asked.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+        if "n_symbols" not in saved:
+            raise ValueError(f"the model in {folder} has no counts of all words; train it again")
+        vocabulary = Vocabulary(saved["word_hashes"])
+        return cls(folder, saved["order"], saved["n_shards"], vocabulary, saved["n_symbols"])
+
+    def log_probabilities(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+        """Per block, an array per view: for each document, that of all its words and of its end."""
+        passes = passes_for(corpus_size(blocks))
+        texts, turns = blocks.select("block", *VIEWS, "lengths"), F.pmod(F.hash("block"), passes)
+        scores = (self._scores(texts.where(turns == turn)) for turn in range(passes))
+        return reduce(DataFrame.union, [scratch.store(rows, "scores") for rows in scores])
+
+    def _scores(self, texts: DataFrame) -> DataFrame:
+        shards = texts.sparkSession.read.schema(_SHARDS).parquet(f"{self.folder}/shards")
+        copies = ceil(shuffle_partitions(texts.sparkSession) / self.n_shards)
+        asked = map_batches(texts, self._ask, _QUESTIONS)
+        asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)))
         at_shards = (
             shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             .unionByName(asked, allowMissingColumns=True)
-            .repartitionById(self.n_shards * copies, F.col("shard") * copies + F.col("copy"))
+            .repartition("shard", "copy")
             .sortWithinPartitions("shard", F.isnotnull("block"))
         )
         at_blocks = (
-            blocks.select("block", "ids", "lengths")
-            .unionByName(map_batches(at_shards, _answer, _ANSWERS), allowMissingColumns=True)
+            texts.unionByName(map_batches(at_shards, _answer, _ANSWERS), allowMissingColumns=True)
             .repartition("block")
             .sortWithinPartitions("block", "shard")
         )
-        return map_batches(at_blocks, self._score, "block long, log_probs array<double>")
-
-    def _needed(self, ngrams: np.ndarray) -> np.ndarray:
-        """The n-grams' endings and their contexts, in the order of shards and then of keys."""
-        endings = [ngrams & _mask(n) for n in range(1, self.order + 1)]
-        keys = np.sort(np.concatenate([*endings, *(ending >> ID_BITS for ending in endings)]))
-        keys = keys[changes(keys)]
-        return keys[np.argsort(_shard_of(keys, self.n_shards), kind="stable")]
+        return map_batches(at_blocks, self._score, _SCORES)
+
+    def _needed(self, block: dict) -> tuple[np.ndarray, dict]:
+        """A block's distinct keys; and by (view, n), which of them ends at each padded position."""
+        distinct, places = [EMPTY_KEYS], {}
+        for view, empty in enumerate(EMPTY_KEYS):
+            symbols = padded(block, view, self.order)
+            keys = np.full(len(symbols), empty)
+            places[view, 0] = np.full(len(symbols), view, np.int32)
+            for n in range(1, self.order + 1):
+                keys = extended(np.roll(keys, 1), symbols)
+                found, numbers = factorize(keys)
+                places[view, n] = numbers + sum(map(len, distinct))
+                distinct.append(found)
+        return np.concatenate(distinct), places
 
     def _ask(self, batches: Batches) -> Iterator[dict]:
-        for block in _rows(batches):
-            keys = self._needed(factorize(_ngrams(block, self.order))[0])
-            shards = _shard_of(keys, self.n_shards)
-            firsts = np.flatnonzero(changes(shards))
+        for block in rows_of(batches):
+            keys = np.sort(self._needed(block)[0])
+            shards, offsets = runs(range_of(keys, self.n_shards))
             yield {
-                "block": [block["block"]] * len(firsts),
-                "shard": shards[firsts],
-                "gaps": [
-                    _packed(np.diff(keys[first:end], prepend=0))
-                    for first, end in pairwise([*firsts, len(keys)])
-                ],
+                "block": [block["block"]] * len(shards),
+                "shard": shards,
+                "wanted": pack(keys, offsets),
             }
 
     def _score(self, batches: Batches) -> Iterator[dict]:
-        for group in groups(batches, "block"):
-            block, *answers = group.to_pylist()
-            ngrams, numbers = factorize(_ngrams(block, self.order))
-            keys = self._needed(ngrams)
-            by_key = np.argsort(keys)
-            keys = keys[by_key]
-            own, total, freed = np.hstack([_statistics(row) for row in answers])[:, by_key]
-
-            chances = np.full(len(ngrams), 1 / (self.vocabulary.n_ids - 1))
+        return (self._score_block(*group.to_pylist()) for group in groups(batches, "block"))
+
+    def _score_block(self, block: dict, *answers: dict) -> dict:
+        keys, places = self._needed(block)
+        statistics = np.empty((len(_STATISTICS), len(keys)), np.float32)
+        statistics[:, np.argsort(keys)] = np.hstack([_statistics(row) for row in answers])
+        own, total, freed = statistics
+        firsts = offsets_of(np.add(block["lengths"], self.order))[:-1]
+
+        scores = {"block": [block["block"]]}
+        for view, name in enumerate(VIEWS):
+            chances = np.full(len(places[view, 0]), 1 / self.n_symbols[view])
             for n in range(1, self.order + 1):
-                endings = ngrams & _mask(n)
-                ending, context = keys.searchsorted(endings), keys.searchsorted(endings >> ID_BITS)
-                counted = own[ending] + freed[context] * chances
-                np.divide(counted, total[context], out=chances, where=total[context] > 0)
-            firsts = offsets_of(np.add(block["lengths"], 1))[:-1]
-            log_probs = np.add.reduceat(np.log(chances)[numbers], firsts)
-            yield {"block": [block["block"]], "log_probs": [log_probs]}
+                context = np.roll(places[view, n - 1], 1)
+                counted = own.take(places[view, n]) + freed.take(context) * chances
+                after = total.take(context)
+                np.divide(counted, after, out=chances, where=after > 0)
+            # The padding before a document is certain.
+            chances[firsts[:, None] + np.arange(self.order - 1)] = 1
+            scores[name] = [np.add.reduceat(np.log(chances), firsts)]
+        return scores
 
 
 def estimate(blocks: DataFrame, vocabulary: Vocabulary, order: int, folder: str) -> LanguageModel:
-    """Count the n-grams of all blocks, and store the model in the new `folder`."""
-    if not 1 <= order <= MAX_ORDER or vocabulary.n_ids >= 1 << ID_BITS:
-        raise ValueError(f"at most order {MAX_ORDER} and {1 << ID_BITS} words are possible")
+    """Count the n-grams of all stored `blocks`, and store the model in the new `folder`."""
+    if order < 1:
+        raise ValueError("the order must be at least 1")
     spark = blocks.sparkSession
-
-    def count(batches: Batches) -> Iterator[dict]:
-        for block in _rows(batches):
-            ngrams, numbers = factorize(_ngrams(block, order))
-            weights = np.repeat(block["weights"], np.add(block["lengths"], 1))
-            yield {"key": ngrams, "count": np.bincount(numbers, weights)}
-
     with Scratch(spark, "language-model") as scratch:
-        texts = blocks.select("ids", "lengths", "weights")
-        seen = map_batches(texts, count, "key long, count double")
-        tables = []
-        for n in range(order, 0, -1):
-            summed = seen.groupBy("key").agg(F.ceil(F.sum("count")).alias("count"))
-            tables.append(scratch.store(summed, "ngrams").withColumn("n", F.lit(n)))
-            # Below the highest order, an n-gram counts the distinct words that precede it.
-            shorter = F.col("key").bitwiseAND(_mask(n - 1))
-            seen = tables[-1].select(shorter.alias("key"), F.lit(1).alias("count"))
-        counts = reduce(DataFrame.union, tables)
-
-        tally = counts.groupBy("n", F.least("count", F.lit(5))).count().collect()
-        tally = {(n, times): how_many for n, times, how_many in tally}
-        discounts = [
-            discount
-            for n in range(1, order + 1)
-            for discount in estimate_discounts([tally.get((n, k), 0) for k in (1, 2, 3, 4)])
-        ]
+        counts = count_ngrams(blocks, order, scratch)
+        tallied = counts.select("view", "n", F.posexplode("tally")).groupBy("view", "n", "pos")
+        tallies = defaultdict(lambda: [0] * 5)
+        for view, n, place, how_many in tallied.sum("col").collect():
+            tallies[view, n][place] = how_many
+        discounts = {level: estimate_discounts(tally[:4]) for level, tally in tallies.items()}
         fewest = min(shuffle_partitions(spark), _SHARDS_OF_SMALL_MODEL)
-        n_shards = max(fewest, ceil(sum(tally.values()) / NGRAMS_PER_SHARD))
+        n_shards = max(fewest, ceil(sum(map(sum, tallies.values())) / NGRAMS_PER_SHARD))
         write_table(_shards(counts, discounts, n_shards), f"{folder}/shards")
-    settings = {"order": order, "n_shards": n_shards, "word_hashes": vocabulary.word_hashes}
+    n_symbols = [vocabulary.n_ids - 1, sum(tallies[VIEWS.index("words"), 1]) + 1]
+    settings = {
+        "order": order,
+        "n_shards": n_shards,
+        "word_hashes": vocabulary.word_hashes,
+        "n_symbols": n_symbols,
+    }
     FileSystem(spark, folder).create(f"{folder}/model.json", json.dumps(settings))
-    return LanguageModel(folder, order, n_shards, vocabulary)
+    return LanguageModel(folder, order, n_shards, vocabulary, n_symbols)
 
 
 def estimate_discounts(seen_times: list[int]) -> tuple[float, ...]:
@@ -178,33 +189,38 @@ def estimate_discounts(seen_times: list[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _shards(counts: DataFrame, discounts: list[float], n_shards: int) -> DataFrame:
-    place = 3 * (F.col("n") - 1) + F.least("count", F.lit(3)).cast("int") - 1
-    is_pruned = (F.col("n") > 1) & (F.col("count") == 1)
-    discount = F.when(is_pruned, 1.0).otherwise(F.get(F.lit(discounts), place))
-    ngrams = counts.where(~is_pruned).select("key", (F.col("count") - discount).alias("own"))
-    contexts = counts.groupBy(F.shiftright("key", ID_BITS).alias("key")).agg(
-        F.sum("count").cast("double").alias("total"), F.sum(discount).alias("freed")
-    )
+def _shards(counts: DataFrame, discounts: dict, n_shards: int) -> DataFrame:
+    def discount(batches: Batches) -> Iterator[dict]:
+        for part in rows_of(batches):
+            once, *more = discounts[part["view"], part["n"]]
+            by_count = np.array([once if part["n"] == 1 else 1.0, *more])
+            keys, own = np.frombuffer(part["keys"], np.uint64), unpacked(part["counts"], np.int64)
+            followers = unpacked(part["followers"], np.float64).reshape(4, -1)
+            statistics = np.zeros((len(_STATISTICS), len(keys)))
+            statistics[0, : len(own)] = own - by_count[np.minimum(own, 3) - 1]
+            statistics[1, len(own) :] = followers[0]
+            statistics[2, len(own) :] = (by_count[:, None] * followers[1:]).sum(0)
+            by_key = np.argsort(keys)
+            shards, offsets = runs(range_of(keys[by_key], n_shards))
+            yield {
+                "shard": shards,
+                "hashes": pack(keys[by_key], offsets),
+                "statistics": [packed(statistics[:, by_key[a:b]]) for a, b in pairwise(offsets)],
+            }
 
-    def pack(batches: Batches) -> Iterator[dict]:
+    def merge(batches: Batches) -> Iterator[dict]:
         for shard in groups(batches, "shard"):
-            hashes, numbers = np.unique(_hashes(shard["key"].to_numpy()), return_inverse=True)
-            merged = [np.bincount(numbers, shard[name].to_numpy()) for name in _STATISTICS]
+            hashes, numbers = np.unique(unpack(shard["hashes"], np.uint64)[0], return_inverse=True)
+            shares = np.hstack([_statistics(row, np.float64) for row in shard.to_pylist()])
+            merged = [np.bincount(numbers, values) for values in shares]
             yield {
                 "shard": shard["shard"][:1],
                 "hashes": [hashes.tobytes()],
-                "statistics": [_packed(np.array(merged, np.float32))],
+                "statistics": [packed(np.array(merged, np.float32))],
             }
 
-    entries = (
-        ngrams.unionByName(contexts, allowMissingColumns=True)
-        .fillna(0.0)
-        .withColumn("shard", _shard_of(F.col("key"), n_shards).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .sortWithinPartitions("shard")
-    )
-    return map_batches(entries, pack, _SHARDS)
+    entries = map_batches(counts, discount, _SHARDS).repartition("shard")
+    return map_batches(entries.sortWithinPartitions("shard"), merge, _SHARDS)
 
 
 def _answer(batches: Batches) -> Iterator[dict]:
@@ -216,51 +232,12 @@ def _answer(batches: Batches) -> Iterator[dict]:
             if row["block"] is None:
                 hashes, statistics = np.frombuffer(row["hashes"], np.uint64), _statistics(row)
                 continue
-            wanted = _hashes(np.cumsum(_unpacked(row["gaps"], np.int64)))
+            wanted = np.frombuffer(row["wanted"], np.uint64)
             places = np.minimum(hashes.searchsorted(wanted), len(hashes) - 1)
-            answers.append(_packed(statistics[:, places] * (hashes[places] == wanted)))
+            answers.append(packed(statistics[:, places] * (hashes[places] == wanted)))
         asked = batch.select(["block", "shard"]).drop_null()
         yield {"block": asked["block"], "shard": asked["shard"], "statistics": answers}
 
 
-def _ngrams(block: dict, order: int) -> np.ndarray:
-    """The n-gram that ends in each word and in each document's end, padded with `START`."""
-    lengths = np.array(block["lengths"], np.int64)
-    offsets = offsets_of(lengths + order)
-    padded = np.full(offsets[-1], START, np.int64)
-    padded[ranges(offsets[:-1] + order - 1, lengths)] = _unpacked(block["ids"], np.uint16)
-    padded[offsets[1:] - 1] = END
-    keys = padded.copy()
-    for back in range(1, order):
-        keys[back:] |= padded[:-back] << (ID_BITS * back)
-    return keys[padded != START]
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
-def _mask(n_words: int) -> int:
-    return (1 << ID_BITS * n_words) - 1
-
-
-def _shard_of(keys, n_shards: int):
-    """The same on Spark columns and on NumPy arrays."""
-    return keys % _SCATTERING_PRIME * 2_654_435_761 % _SCATTERING_PRIME % n_shards
-
-
-def _hashes(keys: np.ndarray) -> np.ndarray:
-    """One to one, so no two n-grams collide."""
-    return mix(keys.view(np.uint64))
-
-
-def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
-
-
-def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), dtype)
-
-
-def _statistics(row: dict) -> np.ndarray:
-    return _unpacked(row["statistics"], np.float32).reshape(len(_STATISTICS), -1)
+def _statistics(row: dict, dtype: type = np.float32) -> np.ndarray:
+    return unpacked(row["statistics"], dtype).reshape(len(_STATISTICS), -1)

@@ -4,6 +4,9 @@ Prose is neither very predictable nor very surprising. Lists, tables and symbol
 perplexity that is usual for their language, and scrambled text rises above it. Each language gets a
 band around its own median, since a model finds some languages easier than others.
 
+`perplexity` sees rare words by their shape, which shows lists but makes nonsense look predictable.
+`word_perplexity` knows every word as itself, so nonsense raises it. It has its own upper limit.
+
 A null or empty text has no words and fails the rules. Texts of any length are scored whole. A null
 language has a band like any other, and a perplexity on the edge of its band is inside. Each
 repeated row is judged, whatever its id, and shares its weight in the model with its copies. An
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import Words, lists, unpack
 from lapsewatch.llm.columns import row_key, unused_name, utf8
 from lapsewatch.llm.families import Families, count_families
-from lapsewatch.llm.kneser_ney import LanguageModel, estimate, pack_ids
+from lapsewatch.llm.kneser_ney import LanguageModel, estimate
+from lapsewatch.llm.ngrams import VIEWS, pack_symbols
 from lapsewatch.llm.scratch import Scratch, store
 from lapsewatch.llm.tasks import Batches, map_batches, slices
 from lapsewatch.llm.text_rules import RULE_COUNTS, rule_counts
@@ -34,7 +38,7 @@ WORDS_PER_BLOCK = 1 << 20
 _DOCUMENT_WEIGHT = 32
 _COUNTS = ", ".join(f"{name}: long" for name in RULE_COUNTS)
 _DOCUMENT = f"key: binary, doc_id: long, lang: string, weight: double, {_COUNTS}"
-_BLOCKS = f"ids binary, documents array<struct<{_DOCUMENT}>>"
+_BLOCKS = f"shapes binary, words binary, documents array<struct<{_DOCUMENT}>>"
 
 
 @dataclass(frozen=True)
@@ -42,10 +46,11 @@ class QualityRules:
     """What a document must meet, and how a model is trained where none is given.
 
     A language's band runs from its median perplexity divided by `below` to the median times
-    `above`. `bands` can fix the (lowest, highest) perplexity of some languages instead.
+    `above`, as does the limit on word perplexity. For some languages, `bands` can fix the (lowest,
+    highest) perplexity instead, and `word_limits` the highest word perplexity.
 
-    The model knows a word that makes up `min_word_share` of the corpus as itself, and counts copies
-    that make up `min_family_share` of the documents as one.
+    A word is rare below `min_word_share` of the corpus. The model counts copies that make up
+    `min_family_share` of the documents as one.
     """
 
     min_words: int = 50
@@ -56,6 +61,7 @@ class QualityRules:
     order: int = 3
     min_word_share: float = 1e-4
     min_family_share: float = 5e-5
+    word_limits: Mapping[str, float] = field(default_factory=dict)
 
 
 def train_model(
@@ -64,13 +70,15 @@ def train_model(
     """Store a model of all `docs` in the new `folder`, to judge other corpora with."""
     families = count_families(docs, rules.min_family_share)
     vocabulary = count_vocabulary(docs, families, rules.min_word_share)
-    return estimate(_blocks(docs, families, vocabulary), vocabulary, rules.order, folder)
+    with Scratch(docs.sparkSession, "quality") as scratch:
+        blocks = scratch.store(_blocks(docs, families, vocabulary), "blocks")
+        return estimate(blocks, vocabulary, rules.order, folder)
 
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
-    """Per document: the rule counts, `base_failed`, `kept`, its `perplexity` and its band.
+    """Per document: the rule counts, `base_failed`, `kept`, both perplexities and their limits.
 
     Without a `model`, one is trained on all of `docs`.
     """
@@ -93,6 +101,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
     scored = _scored(docs, rules, model).withColumn("base_failed", base_failed)
     bands = broadcast_if_small(store(_bands(scored.where(~F.col("base_failed")), rules), "bands"))
     in_band = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
+    in_band &= F.col("word_perplexity") <= F.col("word_highest")
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "key",
         "doc_id",
@@ -102,6 +111,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
         "perplexity",
         "lowest",
         "highest",
+        "word_perplexity",
+        "word_highest",
     )
 
 
@@ -115,58 +126,64 @@ def _scored(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     with Scratch(spark, "quality") as scratch:
         blocks = scratch.store(_blocks(docs, families, vocabulary), "blocks")
         model = model or estimate(blocks, vocabulary, rules.order, fresh_folder(spark, "model"))
-        perplexity = F.exp(-F.col("log_probs") / (F.col("documents.n_words") + 1))
+        shapes, words = (F.exp(-F.col(view) / (F.col("documents.n_words") + 1)) for view in VIEWS)
         scored = (
             blocks.select("block", "documents")
-            .join(model.log_probabilities(blocks), "block")
-            .select(F.inline(F.arrays_zip("documents", "log_probs")))
-            .select("documents.*", perplexity.alias("perplexity"))
+            .join(model.log_probabilities(blocks, scratch), "block")
+            .select(F.inline(F.arrays_zip("documents", *VIEWS)))
+            .select("documents.*", shapes.alias("perplexity"), words.alias("word_perplexity"))
         )
         return store(scored, "perplexities")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """`band_lang`, `lowest` and `highest`. Medians come from a histogram with steps of 1%.
+    """`band_lang`, `lowest`, `highest` and `word_highest`, from histograms with steps of 1%.
 
     A family of copies has one vote, so that however large it is, it cannot pull a band to itself.
     """
 
-    def limit(side: int, fitted: Column) -> Column:
-        fixed = [F.when(F.col("lang") == name, band[side]) for name, band in rules.bands.items()]
-        return F.coalesce(*fixed, fitted)
+    def limit(given: Mapping[str, float], signal: str, fitted: Column) -> Column:
+        fixed = [F.when(F.col("lang") == name, value) for name, value in given.items()]
+        return F.coalesce(*fixed, F.max(F.when(F.col("signal") == signal, fitted)))
 
-    step = F.round(F.log("perplexity"), 2).alias("step")
-    histogram = scored.groupBy("lang", step).agg(F.ceil(F.sum("weight")).alias("count"))
-    median = F.exp(F.percentile("step", 0.5, F.col("count"))).alias("median")
-    return histogram.groupBy("lang").agg(median).select(
-        F.col("lang").alias("band_lang"),
-        limit(0, F.col("median") / rules.below).alias("lowest"),
-        limit(1, F.col("median") * rules.above).alias("highest"),
+    lowest, highest = ({name: band[side] for name, band in rules.bands.items()} for side in (0, 1))
+    histogram = (
+        scored.unpivot(["lang", "weight"], ["perplexity", "word_perplexity"], "signal", "value")
+        .groupBy("lang", "signal", F.round(F.log("value"), 2).alias("step"))
+        .agg(F.ceil(F.sum("weight")).alias("count"))
     )
+    median = F.exp(F.percentile("step", 0.5, F.col("count"))).alias("median")
+    upper = F.col("median") * rules.above
+    return histogram.groupBy("lang", "signal").agg(median).groupBy("lang").agg(
+        limit(lowest, "perplexity", F.col("median") / rules.below).alias("lowest"),
+        limit(highest, "perplexity", upper).alias("highest"),
+        limit(rules.word_limits, "word_perplexity", upper).alias("word_highest"),
+    ).withColumnRenamed("lang", "band_lang")
 
 
 def _blocks(docs: DataFrame, families: Families, vocabulary: Vocabulary) -> DataFrame:
-    """The corpus as blocks of word ids, with the key and rule counts of their `documents`."""
+    """The corpus as blocks of symbols, with the key and rule counts of their `documents`."""
 
-    def block_of(documents: list[pa.RecordBatch], ids: list[np.ndarray]) -> dict:
+    def block_of(documents: list[pa.RecordBatch], symbols: list[tuple]) -> dict:
         rows = pa.concat_batches(documents).to_struct_array()
-        return {"ids": [pack_ids(np.concatenate(ids))], "documents": lists(rows, [0, len(rows)])}
+        shapes, words = (pack_symbols(np.concatenate(view)) for view in zip(*symbols))
+        return {"shapes": [shapes], "words": [words], "documents": lists(rows, [0, len(rows)])}
 
     def encode(batches: Batches) -> Iterator[dict]:
-        documents, ids, weight = [], [], 0
+        documents, symbols, weight = [], [], 0
         for batch in slices(batches, "text"):
             words = Words.split(*unpack(batch["text"]))
             hashes = words.hashes()
             carried = {name: batch[name] for name in ("key", "doc_id", "lang")}
             carried["weight"] = families.weights(words, hashes)
             documents.append(pa.record_batch(carried | rule_counts(batch["text"], words, hashes)))
-            ids.append(vocabulary.ids(words, hashes))
+            symbols.append((vocabulary.ids(words, hashes), hashes))
             weight += len(hashes) + _DOCUMENT_WEIGHT * len(batch)
             if weight >= WORDS_PER_BLOCK:
-                yield block_of(documents, ids)
-                documents, ids, weight = [], [], 0
+                yield block_of(documents, symbols)
+                documents, symbols, weight = [], [], 0
         if documents:
-            yield block_of(documents, ids)
+            yield block_of(documents, symbols)
 
     rows = docs.select(
         row_key("lang").alias("key"),

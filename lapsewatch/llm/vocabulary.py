@@ -1,7 +1,7 @@
-"""The symbols of the language model: frequent words as themselves, all others by their shape.
+"""The language model's coarse view: frequent words as themselves, all others by their shape.
 
-Rare words say more about a document's topic than about its quality. Seen as shapes they still
-count, and a run of numbers, capitals or symbols shows as what it is.
+In this view a run of numbers, capitals or symbols shows as what it is, however its words vary. The
+model's other view has every word as itself and needs no vocabulary.
 """
 
 from collections.abc import Iterator

@@ -2,11 +2,12 @@
 
 import random
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import ngrams, queries
 from lapsewatch.llm.arrays import Words, unpack
 from lapsewatch.llm.families import count_families
 from lapsewatch.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, estimate_discounts
@@ -57,6 +58,33 @@ def test_a_stored_model_scores_seen_and_unseen_text_like_the_textbook(spark, out
     expected = [textbook.perplexity(ids) for ids in word_ids(model, judged)]
     assert [row.perplexity for row in found.collect()] == pytest.approx(expected, rel=1e-5)
 
+    words = [text.split() for text in seen]
+    textbook = brute_force.KneserNey(words, weights, order, len(set().union(*words)) + 2)
+    expected = [textbook.perplexity(text.split()) for text in judged]
+    assert [row.word_perplexity for row in found.collect()] == pytest.approx(expected, rel=1e-5)
+
+
+def test_all_words_score_like_the_textbook_in_several_parts_and_passes(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "NGRAMS_PER_PART", 5_000)
+    monkeypatch.setattr(ngrams, "NGRAMS_PER_PASS", 25_000)
+    texts = [*(prose(i, 3 * i) for i in range(50)), " ".join(f"w{i}" for i in range(1 << 15))]
+    words = [text.split() for text in texts]
+    n_symbols = len(set().union(*words)) + 2
+    textbook = brute_force.KneserNey(words, weights_of(spark, texts), 3, n_symbols)
+    found = judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = [textbook.perplexity(text) for text in words[:12]]
+    assert len(found) == len(texts)
+    assert [row.word_perplexity for row in found[:12]] == pytest.approx(expected, rel=1e-5)
+
+
+def test_nonsense_words_raise_the_word_perplexity_over_its_limit(spark):
+    # Made up for the test: prose with every other word replaced by random letters.
+    rng, nonsense = random.Random(0), prose("nonsense", 200).split()
+    nonsense[::2] = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in nonsense[::2]]
+    docs = documents(spark, enumerate([" ".join(nonsense), *(prose(i, 200) for i in range(900))]))
+    (rejected,) = judge_quality(docs).where("NOT kept").collect()
+    assert rejected.doc_id == 0 and rejected.word_perplexity > rejected.word_highest
+
 
 def test_rule_counts_of_odd_rows_and_at_the_limits(spark):
     distinct = [f"w{i}" for i in range(50)]
