@@ -78,7 +78,7 @@ class LanguageModel:
         saved = json.loads(FileSystem(spark, folder).read(f"{folder}/model.json"))
         if "n_symbols" not in saved:
             raise ValueError(f"the model in {folder} has no counts of all words; train it again")
-        vocabulary = Vocabulary(saved["word_hashes"])
+        vocabulary = Vocabulary(saved["word_hashes"], saved["id_counts"])
         return cls(folder, saved["order"], saved["n_shards"], vocabulary, saved["n_symbols"])
 
     def log_probabilities(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -174,6 +174,7 @@ def estimate(blocks: DataFrame, vocabulary: Vocabulary, order: int, folder: str)
         "order": order,
         "n_shards": n_shards,
         "word_hashes": vocabulary.word_hashes,
+        "id_counts": vocabulary.counts,
         "n_symbols": n_symbols,
     }
     FileSystem(spark, folder).create(f"{folder}/model.json", json.dumps(settings))

@@ -2,10 +2,12 @@
 
 Prose is neither very predictable nor very surprising. Lists, tables and symbol soup fall below the
 perplexity that is usual for their language, and scrambled text rises above it. Each language gets a
-band around its own median, since a model finds some languages easier than others.
+band from its own median and spread, since a model finds some languages easier than others.
 
 `perplexity` sees rare words by their shape, which shows lists but makes nonsense look predictable.
-`word_perplexity` knows every word as itself, so nonsense raises it. It has its own upper limit.
+`word_perplexity` knows every word as itself, so nonsense raises it. It has its own upper limit. So
+has `order_ratio`, which is `perplexity` over that of the same words by their frequencies alone. The
+choice of words cancels out of it, so scrambled text shows even where its words are easy ones.
 
 A null or empty text has no words and fails the rules. Texts of any length are scored whole. A null
 language has a band like any other, and a perplexity on the edge of its band is inside. Each
@@ -18,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import Words, lists, unpack
@@ -36,8 +38,10 @@ WORDS_PER_BLOCK = 1 << 20
 
 # A document weighs this many words more in a block, which bounds the documents in it too.
 _DOCUMENT_WEIGHT = 32
+# Turns a median absolute deviation into the standard deviation of a normal distribution.
+_DEVIATIONS_PER_SPREAD = 1.4826
 _COUNTS = ", ".join(f"{name}: long" for name in RULE_COUNTS)
-_DOCUMENT = f"key: binary, doc_id: long, lang: string, weight: double, {_COUNTS}"
+_DOCUMENT = f"key: binary, doc_id: long, lang: string, weight: double, unordered: double, {_COUNTS}"
 _BLOCKS = f"shapes binary, words binary, documents array<struct<{_DOCUMENT}>>"
 
 
@@ -45,9 +49,11 @@ _BLOCKS = f"shapes binary, words binary, documents array<struct<{_DOCUMENT}>>"
 class QualityRules:
     """What a document must meet, and how a model is trained where none is given.
 
-    A language's band runs from its median perplexity divided by `below` to the median times
-    `above`, as does the limit on word perplexity. For some languages, `bands` can fix the (lowest,
-    highest) perplexity instead, and `word_limits` the highest word perplexity.
+    A language's band starts at its median perplexity divided by `below`. Both perplexities may lie
+    `spreads_above` robust standard deviations of their logarithm over its median; where documents
+    hardly differ, at least `min_above` times the median. The order ratio may be `order_above` times
+    its median. For some languages, `bands` can fix the (lowest, highest) perplexity instead,
+    `word_limits` the highest word perplexity, and `order_limits` the highest order ratio.
 
     A word is rare below `min_word_share` of the corpus. The model counts copies that make up
     `min_family_share` of the documents as one.
@@ -56,12 +62,15 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     below: float = 6.0
-    above: float = 6.0
+    spreads_above: float = 3.5
+    min_above: float = 2.0
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     order: int = 3
     min_word_share: float = 1e-4
     min_family_share: float = 5e-5
     word_limits: Mapping[str, float] = field(default_factory=dict)
+    order_above: float = 1.7
+    order_limits: Mapping[str, float] = field(default_factory=dict)
 
 
 def train_model(
@@ -78,7 +87,7 @@ def train_model(
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
-    """Per document: the rule counts, `base_failed`, `kept`, both perplexities and their limits.
+    """Per document: the rule counts, `base_failed`, `kept`, its three scores and their limits.
 
     Without a `model`, one is trained on all of `docs`.
     """
@@ -102,6 +111,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
     bands = broadcast_if_small(store(_bands(scored.where(~F.col("base_failed")), rules), "bands"))
     in_band = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
     in_band &= F.col("word_perplexity") <= F.col("word_highest")
+    in_band &= F.col("order_ratio") <= F.col("order_highest")
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "key",
         "doc_id",
@@ -113,6 +123,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
         "highest",
         "word_perplexity",
         "word_highest",
+        "order_ratio",
+        "order_highest",
     )
 
 
@@ -132,12 +144,13 @@ def _scored(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
             .join(model.log_probabilities(blocks, scratch), "block")
             .select(F.inline(F.arrays_zip("documents", *VIEWS)))
             .select("documents.*", shapes.alias("perplexity"), words.alias("word_perplexity"))
+            .withColumn("order_ratio", F.col("perplexity") / F.col("unordered"))
         )
         return store(scored, "perplexities")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """`band_lang`, `lowest`, `highest` and `word_highest`, from histograms with steps of 1%.
+    """`band_lang` and the limits of each score, from histograms with steps of 1%.
 
     A family of copies has one vote, so that however large it is, it cannot pull a band to itself.
     """
@@ -147,17 +160,26 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
         return F.coalesce(*fixed, F.max(F.when(F.col("signal") == signal, fitted)))
 
     lowest, highest = ({name: band[side] for name, band in rules.bands.items()} for side in (0, 1))
+    signals = ["perplexity", "word_perplexity", "order_ratio"]
     histogram = (
-        scored.unpivot(["lang", "weight"], ["perplexity", "word_perplexity"], "signal", "value")
+        scored.unpivot(["lang", "weight"], signals, "signal", "value")
         .groupBy("lang", "signal", F.round(F.log("value"), 2).alias("step"))
         .agg(F.ceil(F.sum("weight")).alias("count"))
     )
-    median = F.exp(F.percentile("step", 0.5, F.col("count"))).alias("median")
-    upper = F.col("median") * rules.above
-    return histogram.groupBy("lang", "signal").agg(median).groupBy("lang").agg(
-        limit(lowest, "perplexity", F.col("median") / rules.below).alias("lowest"),
+    median = F.percentile("step", 0.5, F.col("count")).over(Window.partitionBy("lang", "signal"))
+    deviation = F.percentile(F.abs(F.col("step") - F.col("median")), 0.5, F.col("count"))
+    fits = (
+        histogram.withColumn("median", median)
+        .groupBy("lang", "signal", "median")
+        .agg((_DEVIATIONS_PER_SPREAD * deviation).alias("spread"))
+    )
+    above = F.greatest(F.exp(rules.spreads_above * F.col("spread")), F.lit(rules.min_above))
+    upper, order_upper = F.exp("median") * above, F.exp("median") * rules.order_above
+    return fits.groupBy("lang").agg(
+        limit(lowest, "perplexity", F.exp("median") / rules.below).alias("lowest"),
         limit(highest, "perplexity", upper).alias("highest"),
         limit(rules.word_limits, "word_perplexity", upper).alias("word_highest"),
+        limit(rules.order_limits, "order_ratio", order_upper).alias("order_highest"),
     ).withColumnRenamed("lang", "band_lang")
 
 
@@ -176,8 +198,11 @@ def _blocks(docs: DataFrame, families: Families, vocabulary: Vocabulary) -> Data
             hashes = words.hashes()
             carried = {name: batch[name] for name in ("key", "doc_id", "lang")}
             carried["weight"] = families.weights(words, hashes)
+            ids = vocabulary.ids(words, hashes)
+            log_probs = vocabulary.unordered_log_probs(ids, words.offsets)
+            carried["unordered"] = np.exp(-log_probs / (np.diff(words.offsets) + 1))
             documents.append(pa.record_batch(carried | rule_counts(batch["text"], words, hashes)))
-            symbols.append((vocabulary.ids(words, hashes), hashes))
+            symbols.append((ids, hashes))
             weight += len(hashes) + _DOCUMENT_WEIGHT * len(batch)
             if weight >= WORDS_PER_BLOCK:
                 yield block_of(documents, symbols)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import Words, factorize, unpack
+from lapsewatch.llm.arrays import Words, factorize, owners, unpack
 from lapsewatch.llm.columns import utf8
 from lapsewatch.llm.families import Families
 from lapsewatch.llm.scratch import Scratch
@@ -24,6 +24,8 @@ _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = 1, 2, 4, 8, 16
 # Ids 1 to 15 are the shapes without symbols. Words follow from `_FIRST_WORD` on.
 _ONLY_SYMBOLS, _WITH_SYMBOLS, START, END, _FIRST_WORD = range(16, 21)
 
+_WORD_COUNTS = "word long, shape int, n double"
+
 
 def _trait(byte: int) -> int:
     char = bytes([byte])
@@ -46,9 +48,10 @@ def _shapes(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the frequent words, commonest first."""
+    """The hashes of the frequent words, commonest first, and how often each id from 0 on occurs."""
 
     word_hashes: list[int]
+    counts: list[float]
 
     @property
     def n_ids(self) -> int:
@@ -60,6 +63,11 @@ class Vocabulary:
         ranks = pc.index_in(hashes.view(np.int64), known).fill_null(-1).to_numpy()
         return np.where(ranks < 0, _shapes(words), _FIRST_WORD + ranks).astype(np.uint16)
 
+    def unordered_log_probs(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log probability of each text by the frequencies of its ids, in whatever order."""
+        counts = np.add(self.counts, 1)
+        return np.bincount(owners(offsets), np.log(counts / counts.sum())[ids], len(offsets) - 1)
+
 
 def count_vocabulary(docs: DataFrame, families: Families, min_share: float) -> Vocabulary:
     """The words without symbols that make up `min_share` of them; at most 1 / `min_share` do."""
@@ -67,14 +75,23 @@ def count_vocabulary(docs: DataFrame, families: Families, min_share: float) -> V
     def count(batches: Batches) -> Iterator[dict]:
         for batch in slices(batches, "text", 4 * SLICE_BYTES):
             words = Words.split(*unpack(batch["text"]))
-            hashes, is_plain = words.hashes(), _shapes(words) < _ONLY_SYMBOLS
+            hashes = words.hashes()
             weights = np.repeat(families.weights(words, hashes), np.diff(words.offsets))
-            distinct, numbers = factorize(hashes[is_plain])
-            yield {"word": distinct.view(np.int64), "n": np.bincount(numbers, weights[is_plain])}
+            distinct, numbers = factorize(hashes.view(np.int64))
+            shapes = np.empty(len(distinct), np.int32)
+            shapes[numbers] = _shapes(words)
+            yield {"word": distinct, "shape": shapes, "n": np.bincount(numbers, weights)}
 
-    partial = map_batches(docs.select(utf8("text").alias("text")), count, "word long, n double")
+    partial = map_batches(docs.select(utf8("text").alias("text")), count, _WORD_COUNTS)
     with Scratch(docs.sparkSession, "vocabulary") as scratch:
-        counts = scratch.store(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        frequent = counts.where(F.col("n") >= min_share * total).collect()
-    return Vocabulary([word for _, word in sorted((-row.n, row.word) for row in frequent)])
+        counts = scratch.store(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")), "words")
+        by_shape = np.zeros(_FIRST_WORD)
+        for shape, n in counts.groupBy("shape").sum("n").collect():
+            by_shape[shape] = n
+        fewest = min_share * float(by_shape[:_ONLY_SYMBOLS].sum())
+        frequent = counts.where((F.col("shape") < _ONLY_SYMBOLS) & (F.col("n") >= fewest)).collect()
+    frequent.sort(key=lambda row: (-row.n, row.word))
+    for row in frequent:
+        by_shape[row.shape] -= row.n
+    id_counts = [*by_shape.tolist(), *(row.n for row in frequent)]
+    return Vocabulary([row.word for row in frequent], id_counts)

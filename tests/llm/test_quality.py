@@ -129,6 +129,23 @@ def test_prose_stays_even_if_its_copies_are_most_of_the_corpus(spark):
     assert drop_low_quality(documents(spark, enumerate(texts))).count() == len(texts)
 
 
+def test_most_shuffled_documents_rise_above_their_band(spark, data_dir):
+    rows = table_rows(data_dir, "documents", "doc_id", "text", "lang")
+    good = {i for i, quality in table_rows(data_dir, "labels", "doc_id", "quality") if quality}
+    originals = [(text.split(), lang) for i, text, lang in rows if i in good]
+    originals = [(words, lang) for words, lang in originals if len(words) >= 50][:40]
+    # Made up for the test: good documents with their words in random order.
+    shuffled = [
+        (-1 - i, " ".join(random.Random(i).sample(words, len(words))), lang)
+        for i, (words, lang) in enumerate(originals)
+    ]
+    found = judge_quality(documents(spark, [*rows, *shuffled])).where("NOT base_failed").collect()
+    rejected = [row for row in found if not row.kept]
+    above = [r for r in rejected if r.perplexity > r.highest or r.order_ratio > r.order_highest]
+    assert sum(row.doc_id < 0 for row in above) > 20
+    assert not good & {row.doc_id for row in rejected}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
