@@ -1,44 +1,29 @@
-"""Weights under which a large family of copies counts as one document.
+"""Weights under which a family of copies counts as one document.
 
 A language model that counted a thousand copies in full would learn their text by heart, and then
 reject it as too predictable. A document's fingerprints are the least hashes of its phrases under a
 few hash functions, and it shares at least one with nearly all of its copies and near copies.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import GOLDEN, Words, changes, lists, mix, offsets_of, unpack
-from lapsewatch.llm.columns import utf8
+from lapsewatch.llm.scratch import Scratch
 from lapsewatch.llm.tasks import map_texts
 from lapsewatch.llm.text_rules import phrases_of
+from lapsewatch.runtime import broadcast_if_small
 
 FINGERPRINTS = 4
 
 
-@dataclass(frozen=True)
-class Families:
-    """The fingerprints that many documents share, in ascending order, and how many share each."""
-
-    fingerprints: np.ndarray
-    sizes: np.ndarray
-
-    def weights(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """About 1 over the size of each text's family: a power of two, so that sums are exact."""
-        sizes = np.ones(len(words.offsets) - 1)
-        if len(self.sizes):
-            texts, own = _fingerprints(words, hashes)
-            places = np.minimum(self.fingerprints.searchsorted(own), len(self.sizes) - 1)
-            sizes[texts] = np.where(self.fingerprints[places] == own, self.sizes[places], 1).max(1)
-        return 2 ** -np.ceil(np.log2(sizes))
-
+def with_weights(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """`rows`, whose `key` tells their binary `text`s apart, with a `weight` held in `scratch`.
 
-def count_families(docs: DataFrame, min_share: float) -> Families:
-    """The families that make up `min_share` of the documents; at most `FINGERPRINTS` / that do."""
+    It is about 1 over the size of the text's family: a power of two, so that sums are exact.
+    """
 
     def fingerprint(batch: pa.Array) -> dict:
         words = Words.split(*unpack(batch))
@@ -46,15 +31,13 @@ def count_families(docs: DataFrame, min_share: float) -> Families:
         counts = np.bincount(texts, minlength=len(batch)) * FINGERPRINTS
         return {"fingerprints": lists(own.ravel(), offsets_of(counts))}
 
-    texts = docs.select(utf8("text").alias("text"))
-    shared = (
-        map_texts(texts, "text", fingerprint, "fingerprints array<long>")
-        .select(F.explode("fingerprints").alias("fingerprint"))
-        .groupBy("fingerprint")
-        .count()
-        .where(F.col("count") >= max(min_share * docs.count(), 2))
-    )
-    return Families(*(column.to_numpy() for column in shared.toArrow().sort_by("fingerprint")))
+    listed = map_texts(rows.select("key", "text"), "text", fingerprint, "fingerprints array<long>")
+    own = scratch.store(listed.select("key", F.explode("fingerprints").alias("fingerprint")), "own")
+    shared = scratch.store(own.groupBy("fingerprint").count().where(F.col("count") > 1), "shared")
+    doublings = F.length(F.bin(F.max("count") - 1))
+    members = own.join(broadcast_if_small(shared), "fingerprint").groupBy("key")
+    weights = scratch.store(members.agg(F.pow(0.5, doublings).alias("weight")), "weights")
+    return rows.join(broadcast_if_small(weights), "key", "left").fillna(1.0, "weight")
 
 
 def _fingerprints(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import Words, lists, unpack
 from lapsewatch.llm.columns import row_key, unused_name, utf8
-from lapsewatch.llm.families import Families, count_families
+from lapsewatch.llm.families import with_weights
 from lapsewatch.llm.kneser_ney import LanguageModel, estimate
 from lapsewatch.llm.ngrams import VIEWS, pack_symbols
 from lapsewatch.llm.scratch import Scratch, store
@@ -55,8 +55,7 @@ class QualityRules:
     its median. For some languages, `bands` can fix the (lowest, highest) perplexity instead,
     `word_limits` the highest word perplexity, and `order_limits` the highest order ratio.
 
-    A word is rare below `min_word_share` of the corpus. The model counts copies that make up
-    `min_family_share` of the documents as one.
+    A word is rare below `min_word_share` of the corpus.
     """
 
     min_words: int = 50
@@ -67,7 +66,6 @@ class QualityRules:
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     order: int = 3
     min_word_share: float = 1e-4
-    min_family_share: float = 5e-5
     word_limits: Mapping[str, float] = field(default_factory=dict)
     order_above: float = 1.7
     order_limits: Mapping[str, float] = field(default_factory=dict)
@@ -77,10 +75,10 @@ def train_model(
     docs: DataFrame, folder: str, rules: QualityRules = QualityRules()
 ) -> LanguageModel:
     """Store a model of all `docs` in the new `folder`, to judge other corpora with."""
-    families = count_families(docs, rules.min_family_share)
-    vocabulary = count_vocabulary(docs, families, rules.min_word_share)
     with Scratch(docs.sparkSession, "quality") as scratch:
-        blocks = scratch.store(_blocks(docs, families, vocabulary), "blocks")
+        texts = _weighted_texts(docs, scratch)
+        vocabulary = count_vocabulary(texts, rules.min_word_share)
+        blocks = scratch.store(_blocks(texts, vocabulary), "blocks")
         return estimate(blocks, vocabulary, rules.order, folder)
 
 
@@ -130,13 +128,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: LanguageModel | None)
 
 def _scored(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
     spark = docs.sparkSession
-    families = count_families(docs, rules.min_family_share)
-    if model:
-        vocabulary = model.vocabulary
-    else:
-        vocabulary = count_vocabulary(docs, families, rules.min_word_share)
     with Scratch(spark, "quality") as scratch:
-        blocks = scratch.store(_blocks(docs, families, vocabulary), "blocks")
+        texts = _weighted_texts(docs, scratch)
+        vocabulary = model.vocabulary if model else count_vocabulary(texts, rules.min_word_share)
+        blocks = scratch.store(_blocks(texts, vocabulary), "blocks")
         model = model or estimate(blocks, vocabulary, rules.order, fresh_folder(spark, "model"))
         shapes, words = (F.exp(-F.col(view) / (F.col("documents.n_words") + 1)) for view in VIEWS)
         scored = (
@@ -183,7 +178,17 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     ).withColumnRenamed("lang", "band_lang")
 
 
-def _blocks(docs: DataFrame, families: Families, vocabulary: Vocabulary) -> DataFrame:
+def _weighted_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    rows = docs.select(
+        row_key("lang").alias("key"),
+        F.col("doc_id").cast("long"),
+        F.col("lang").cast("string"),
+        utf8("text").alias("text"),
+    )
+    return with_weights(rows, scratch)
+
+
+def _blocks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The corpus as blocks of symbols, with the key and rule counts of their `documents`."""
 
     def block_of(documents: list[pa.RecordBatch], symbols: list[tuple]) -> dict:
@@ -196,8 +201,7 @@ def _blocks(docs: DataFrame, families: Families, vocabulary: Vocabulary) -> Data
         for batch in slices(batches, "text"):
             words = Words.split(*unpack(batch["text"]))
             hashes = words.hashes()
-            carried = {name: batch[name] for name in ("key", "doc_id", "lang")}
-            carried["weight"] = families.weights(words, hashes)
+            carried = {name: batch[name] for name in ("key", "doc_id", "lang", "weight")}
             ids = vocabulary.ids(words, hashes)
             log_probs = vocabulary.unordered_log_probs(ids, words.offsets)
             carried["unordered"] = np.exp(-log_probs / (np.diff(words.offsets) + 1))
@@ -210,13 +214,7 @@ def _blocks(docs: DataFrame, families: Families, vocabulary: Vocabulary) -> Data
         if documents:
             yield block_of(documents, symbols)
 
-    rows = docs.select(
-        row_key("lang").alias("key"),
-        F.col("doc_id").cast("long"),
-        F.col("lang").cast("string"),
-        utf8("text").alias("text"),
-    )
-    return map_batches(rows, encode, _BLOCKS).select(
+    return map_batches(texts, encode, _BLOCKS).select(
         "*",
         F.monotonically_increasing_id().alias("block"),
         F.col("documents.n_words").alias("lengths"),

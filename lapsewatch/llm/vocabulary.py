@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import Words, factorize, owners, unpack
-from lapsewatch.llm.columns import utf8
-from lapsewatch.llm.families import Families
 from lapsewatch.llm.scratch import Scratch
 from lapsewatch.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 
@@ -69,21 +67,24 @@ class Vocabulary:
         return np.bincount(owners(offsets), np.log(counts / counts.sum())[ids], len(offsets) - 1)
 
 
-def count_vocabulary(docs: DataFrame, families: Families, min_share: float) -> Vocabulary:
-    """The words without symbols that make up `min_share` of them; at most 1 / `min_share` do."""
+def count_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
+    """The words without symbols that make up `min_share` of them; at most 1 / `min_share` do.
+
+    `texts` has a binary `text`, and the `weight` with which its words count.
+    """
 
     def count(batches: Batches) -> Iterator[dict]:
         for batch in slices(batches, "text", 4 * SLICE_BYTES):
             words = Words.split(*unpack(batch["text"]))
             hashes = words.hashes()
-            weights = np.repeat(families.weights(words, hashes), np.diff(words.offsets))
+            weights = np.repeat(batch["weight"].to_numpy(), np.diff(words.offsets))
             distinct, numbers = factorize(hashes.view(np.int64))
             shapes = np.empty(len(distinct), np.int32)
             shapes[numbers] = _shapes(words)
             yield {"word": distinct, "shape": shapes, "n": np.bincount(numbers, weights)}
 
-    partial = map_batches(docs.select(utf8("text").alias("text")), count, _WORD_COUNTS)
-    with Scratch(docs.sparkSession, "vocabulary") as scratch:
+    partial = map_batches(texts.select("text", "weight"), count, _WORD_COUNTS)
+    with Scratch(texts.sparkSession, "vocabulary") as scratch:
         counts = scratch.store(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")), "words")
         by_shape = np.zeros(_FIRST_WORD)
         for shape, n in counts.groupBy("shape").sum("n").collect():

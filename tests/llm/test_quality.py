@@ -9,9 +9,10 @@ import pytest
 
 from lapsewatch.llm import ngrams, queries
 from lapsewatch.llm.arrays import Words, unpack
-from lapsewatch.llm.families import count_families
+from lapsewatch.llm.families import with_weights
 from lapsewatch.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, estimate_discounts
 from lapsewatch.llm.quality import QualityRules, drop_low_quality, judge_quality, train_model
+from lapsewatch.llm.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.support import bag, documents, edited, odd_rows, prose, table_rows
 from tests.support import settings
@@ -24,9 +25,9 @@ def word_ids(model: LanguageModel, texts: list[str]) -> list[list[int]]:
 
 
 def weights_of(spark, texts: list[str]) -> list[float]:
-    words = Words.split(*unpack(pa.array(texts, pa.binary())))
-    families = count_families(documents(spark, enumerate(texts)), min_share=0.001)
-    return families.weights(words, words.hashes()).tolist()
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id AS key", "binary(text) AS text")
+    with Scratch(spark, "weights") as scratch:
+        return [row.weight for row in with_weights(rows, scratch).orderBy("key").collect()]
 
 
 def sentences(seed: int) -> list[str]:
@@ -129,6 +130,11 @@ def test_prose_stays_even_if_its_copies_are_most_of_the_corpus(spark):
     assert drop_low_quality(documents(spark, enumerate(texts))).count() == len(texts)
 
 
+def test_a_pair_of_copies_shares_one_weight_however_large_the_corpus(spark):
+    texts = ["a pair of copies"] * 2 + [f"text number {i}" for i in range(41_000)]
+    assert weights_of(spark, texts) == [0.5] * 2 + [1.0] * 41_000
+
+
 def test_most_shuffled_documents_rise_above_their_band(spark, data_dir):
     rows = table_rows(data_dir, "documents", "doc_id", "text", "lang")
     good = {i for i, quality in table_rows(data_dir, "labels", "doc_id", "quality") if quality}
