@@ -3,7 +3,8 @@
 Emails, IP addresses, card and phone numbers that pass their checks are the seeds. Every other token
 that looks like an identifier is a candidate. The words around seeds and candidates form lexical
 patterns, `bootstrapping` scores patterns and values against each other, and candidates that end up
-trusted are reported as kind `identifier`. Only DataFrame functions are used.
+trusted are reported as kind `identifier`. So are the values of any form that `slots` then finds by
+searching all texts for the reliable patterns. Only DataFrame functions are used.
 
 Positions count code points from 0, end exclusive. A null or empty text has no spans, and texts of
 any length are searched whole. Rows with null or repeated ids each get their own result, and copies
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.bootstrapping import Bootstrap
 from lapsewatch.llm.columns import row_key, unused_name
 from lapsewatch.llm.scratch import Scratch, store
+from lapsewatch.llm.slots import find_slot_values
 
 _CONTEXT_CHARS = 64
 
@@ -84,6 +86,10 @@ def find_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
         seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
         trusted = bootstrap.trusted_values(links, seeds, scratch)
         spans = seeds.unionByName(mentions.where(~F.col("is_seed")).join(trusted, "value"))
+        more = find_slot_values(docs, links, trusted, bootstrap, scratch)
+        more = more.withColumns({"kind": F.lit("identifier"), "is_mention": F.lit(False)})
+        spans = spans.withColumn("is_mention", F.lit(True))
+        spans = _giving_way(spans.unionByName(more, allowMissingColumns=True), "is_mention")
         return store(spans.select("key", "kind", "start", "end", "value", "confidence"), "spans")
 
 
@@ -125,23 +131,24 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Seeds, and candidates that overlap no seed, with their positions and lexical patterns."""
-    in_order = Window.partitionBy("key").orderBy("start", F.desc("is_seed"))
-    seed_end = F.max(F.when(F.col("is_seed"), F.col("end"))).over(in_order)
-    backwards = Window.partitionBy("key").orderBy(F.desc("start"))
-    seed_start = F.min(F.when(F.col("is_seed"), F.col("start"))).over(backwards)
-    overlaps = F.coalesce((seed_end > F.col("start")) | (seed_start < F.col("end")), F.lit(False))
     is_candidate = ~F.col("kind").isin(SEED_KINDS) & (F.length("value") >= MIN_IDENTIFIER_CHARS)
     checks = [F.when(F.col("kind") == kind.name, kind.is_valid(F.col("value"))) for kind in KINDS]
-    return (
-        _matches(docs)
-        .withColumn("is_seed", F.coalesce(*checks, F.lit(False)))
-        .where(F.col("is_seed") | is_candidate)
-        .withColumn("overlaps", overlaps)
-        .where(F.col("is_seed") | ~F.col("overlaps"))
-        .select("key", "kind", "start", "end", "value", "is_seed", _patterns().alias("patterns"))
+    matches = _matches(docs).withColumn("is_seed", F.coalesce(*checks, F.lit(False)))
+    return _giving_way(matches.where(F.col("is_seed") | is_candidate), "is_seed").select(
+        "key", "kind", "start", "end", "value", "is_seed", _patterns().alias("patterns")
     )
 
 
+def _giving_way(spans: DataFrame, flag: str) -> DataFrame:
+    """The spans that have `flag`, and those that overlap none of them."""
+    in_order = Window.partitionBy("key").orderBy("start", F.desc(flag))
+    last_end = F.max(F.when(F.col(flag), F.col("end"))).over(in_order)
+    backwards = Window.partitionBy("key").orderBy(F.desc("start"))
+    next_start = F.min(F.when(F.col(flag), F.col("start"))).over(backwards)
+    overlaps = F.coalesce((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
+    return spans.withColumn("overlaps", overlaps).where(F.col(flag) | ~F.col("overlaps"))
+
+
 def _matches(docs: DataFrame) -> DataFrame:
     """Every match of every kind. Positions are running sums over the matches and their gaps."""
 

@@ -50,6 +50,22 @@ def test_patterns_learned_from_seeds_lead_to_new_identifiers_and_on_to_new_patte
     assert 0.7 <= confidence["zz9-plural"] < confidence[handles[0]] < 1
 
 
+def test_reliable_patterns_find_values_of_any_form_but_no_ordinary_words(spark):
+    expected = {
+        "🙂 Reach me at: john.doe.": "🙂 Reach me at: <identifier>.",
+        "Ask john.doe": "Ask <identifier>",
+        "reach me at 555 123 4567!": "reach me at <identifier>!",
+        "So zoë is my name": "So <identifier> is my name",
+        "reach me at home": "reach me at home",
+        "We stay at home": "We stay at home",
+        "Go home": "Go home",
+    }
+    seeds = [f"Please reach me at user{i}@example.org" for i in range(30)]
+    seeds += [f"user{i}@example.org is my address" for i in range(30)]
+    redacted = redact(documents(spark, enumerate([*expected, *seeds]))).orderBy("doc_id")
+    assert [row.text for row in redacted.take(len(expected))] == list(expected.values())
+
+
 def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     rows = [
         (1, "🙂 ann@example.org, 10.0.0.1!", "🙂 <email>, <ip>!"),
