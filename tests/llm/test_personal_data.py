@@ -5,6 +5,7 @@ import random
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.personal_data import find_spans, redact, spans_per_document
+from lapsewatch.llm.scratch import Scratch
 from tests.llm.brute_force import checked_spans
 from tests.llm.support import bag, documents, odd_rows, prose, table_rows
 
@@ -66,6 +67,28 @@ def test_reliable_patterns_find_values_of_any_form_but_no_ordinary_words(spark):
     assert [row.text for row in redacted.take(len(expected))] == list(expected.values())
 
 
+def test_common_words_around_seeds_do_not_make_a_row_of_every_word(spark, monkeypatch):
+    sizes, store = [], Scratch.store
+
+    def measured(scratch, rows, name):
+        stored = store(scratch, rows, name)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", measured)
+    texts = [f"{prose(i, 500)} user{i}@example.org {prose(-i, 500)}" for i in range(1, 601)]
+    assert find_spans(documents(spark, enumerate(texts))).count() == len(texts)
+    assert max(sizes) < 20 * len(texts)
+
+
+def test_a_pattern_is_judged_with_the_trusted_values_that_only_its_slot_shows(spark):
+    texts = [f"login user{i}@example.org" for i in range(3)]
+    texts += [f"{before}user{i}@example.org" for i in range(3, 30) for before in ("", "login-")]
+    texts += [f"login {name}.doe{'!' * i}" for name in ("jane", "john") for i in range(200)]
+    spans = find_spans(documents(spark, enumerate(texts))).where("kind = 'identifier'")
+    assert bag(spans.select("value")) == {("jane.doe",): 200, ("john.doe",): 200}
+
+
 def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     rows = [
         (1, "🙂 ann@example.org, 10.0.0.1!", "🙂 <email>, <ip>!"),
