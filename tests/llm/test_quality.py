@@ -2,8 +2,11 @@
 
 import random
 from itertools import pairwise
+from pathlib import Path
 from string import ascii_lowercase
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -78,6 +81,30 @@ def test_all_words_score_like_the_textbook_in_several_parts_and_passes(spark, mo
     assert [row.word_perplexity for row in found[:12]] == pytest.approx(expected, rel=1e-5)
 
 
+def test_working_tables_never_hold_all_ngrams_at_once(spark, monkeypatch):
+    files, sizes, store = [], [], Scratch.store
+
+    def measured(scratch, rows, name):
+        stored = store(scratch, rows, name)
+        files.extend(Path(urlparse(uri).path) for uri in stored.inputFiles())
+        sizes.append(sum(file.stat().st_size for file in files if file.exists()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", measured)
+    monkeypatch.setattr(ngrams, "NGRAMS_PER_PASS", 300_000)
+    words = [f"w{i}" for i in range(10_000)]
+    texts = [" ".join(random.Random(i).choices(words, k=2000)) for i in range(250)]
+    assert judge_quality(documents(spark, enumerate(texts))).count() == len(texts)
+    assert max(sizes) < sum(map(len, texts))
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_too():
+    hashes = np.array([2**64 - 1, 7, 2**63 + 1, 5, 2**63, 7, 0], np.uint64)
+    order, in_order = ngrams.sorted_hashes(hashes)
+    assert order.tolist() == [6, 3, 1, 5, 4, 2, 0]
+    assert in_order.tolist() == sorted(hashes.tolist())
+
+
 def test_nonsense_words_raise_the_word_perplexity_over_its_limit(spark):
     # Made up for the test: prose with every other word replaced by random letters.
     rng, nonsense = random.Random(0), prose("nonsense", 200).split()
