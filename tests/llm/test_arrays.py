@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapsewatch.llm.arrays import Words, pack, unpack
+from lapsewatch.llm.arrays import HashIndex, Words, numbered, pack, unpack
 from lapsewatch.llm.tasks import groups, slices
 
 TEXTS = st.lists(st.text("ab \n\x00é", max_size=40).map(str.encode), min_size=1, max_size=6)
+HASHES = st.lists(st.integers(0, 9) | st.integers(2**64 - 3, 2**64 - 1) | st.integers(0, 2**64 - 1))
 
 
 @settings(deadline=None, database=None)
@@ -41,3 +42,20 @@ def test_a_group_that_spans_batches_comes_out_as_one(keys, size):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size)
     found = [group["key"].to_pylist() for group in groups(iter(batches), "key")]
     assert found == [[key] * keys.count(key) for key in sorted(set(keys))]
+
+
+@settings(deadline=None, database=None)
+@given(HASHES)
+def test_hashes_are_numbered_in_order_of_appearance_even_in_one_slot(hashes):
+    firsts, numbers = numbered(np.array(hashes, np.uint64))
+    distinct = list(dict.fromkeys(hashes))
+    assert firsts.tolist() == list(map(hashes.index, distinct))
+    assert numbers.tolist() == list(map(distinct.index, hashes))
+
+
+@settings(deadline=None, database=None)
+@given(HASHES, HASHES)
+def test_an_index_finds_its_own_hashes_and_no_others(hashes, others):
+    known, keys = sorted(set(hashes)), hashes + others
+    found = HashIndex(np.array(known, np.uint64)).find(np.array(keys, np.uint64))
+    assert found.tolist() == [known.index(key) if key in known else -1 for key in keys]

@@ -3,9 +3,12 @@
 import hashlib
 import random
 
-from lapsewatch.llm import queries
+from pyspark.sql.classic.dataframe import DataFrame
+
+from lapsewatch.llm import queries, slots
 from lapsewatch.llm.personal_data import find_spans, redact, spans_per_document
 from lapsewatch.llm.scratch import Scratch
+from lapsewatch.runtime import small_table
 from tests.llm.brute_force import checked_spans
 from tests.llm.support import bag, documents, odd_rows, prose, table_rows
 
@@ -81,6 +84,41 @@ def test_common_words_around_seeds_do_not_make_a_row_of_every_word(spark, monkey
     assert max(sizes) < 20 * len(texts)
 
 
+def test_a_word_is_joined_once_however_many_patterns_it_stands_in(spark, monkeypatch):
+    sizes, join = [], DataFrame.join
+
+    def measured(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        if isinstance(on, str) and on == "word":
+            sizes.append((left.count(), joined.count()))
+        return joined
+
+    monkeypatch.setattr(DataFrame, "join", measured)
+    wanted = ["to _", "to to _", "to _ to", "_ to to"]
+    texts = small_table(spark, [(1, "to to 42 to to")], "content long, text string")
+    patterns = small_table(spark, zip(wanted), "pattern string")
+    filled = slots._filled(texts, patterns).where("value = '42'")
+    assert bag(filled.select("pattern")) == bag(zip(wanted))
+    assert sizes == [(4, 4)]
+
+
+def test_texts_that_share_only_a_common_word_with_a_pattern_are_not_taken_apart(spark, monkeypatch):
+    sizes, words = [], slots._words
+
+    def measured(texts, telltale):
+        rows = words(texts, telltale)
+        sizes.append(rows.select("content").distinct().count())
+        return rows
+
+    monkeypatch.setattr(slots, "_words", measured)
+    texts = [f"Écris to user{i}@example.org" for i in range(30)]
+    texts += ["(ÉCRIS TO jane.doe)"]
+    texts += [f"Go to {prose(i, 8).replace(' ', '')}" for i in range(3000)]
+    spans = find_spans(documents(spark, enumerate(texts))).where("kind = 'identifier'")
+    assert bag(spans.select("value")) == {("jane.doe",): 1}
+    assert max(sizes) < len(texts) / 10
+
+
 def test_a_pattern_is_judged_with_the_trusted_values_that_only_its_slot_shows(spark):
     texts = [f"login user{i}@example.org" for i in range(3)]
     texts += [f"{before}user{i}@example.org" for i in range(3, 30) for before in ("", "login-")]
