@@ -119,6 +119,24 @@ def test_texts_that_share_only_a_common_word_with_a_pattern_are_not_taken_apart(
     assert max(sizes) < len(texts) / 10
 
 
+def test_common_words_of_a_pattern_are_joined_only_next_to_its_rarest(spark, monkeypatch):
+    sizes, join = [], DataFrame.join
+
+    def measured(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        if isinstance(on, str) and on == "word":
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(DataFrame, "join", measured)
+    texts = [f"Écris to user{i}@example.org" for i in range(30)]
+    texts += [f"Go to room-{i}777" for i in range(30)]
+    texts += [f"{'go to bed, ' * 1000}ÉCRIS to jane.doe{', go to bed' * 1000}"]
+    spans = find_spans(documents(spark, enumerate(texts))).where("kind = 'identifier'")
+    assert bag(spans.select("value")) == {("jane.doe",): 1}
+    assert max(sizes) < 2 * len(texts)
+
+
 def test_a_pattern_is_judged_with_the_trusted_values_that_only_its_slot_shows(spark):
     texts = [f"login user{i}@example.org" for i in range(3)]
     texts += [f"{before}user{i}@example.org" for i in range(3, 30) for before in ("", "login-")]
