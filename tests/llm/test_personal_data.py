@@ -137,6 +137,31 @@ def test_common_words_of_a_pattern_are_joined_only_next_to_its_rarest(spark, mon
     assert max(sizes) < 2 * len(texts)
 
 
+def test_only_the_passages_around_a_clue_are_cut_into_pieces(spark):
+    text = f"{prose(1, 10_000)} login jane.doe {prose(2, 10_000)}"
+    texts = small_table(spark, [(1, text, "login")], "content long, text string, telltale string")
+    pieces = [piece for row in slots._passages(texts).collect() for piece in row.pieces]
+    assert "jane.doe " in pieces and len(pieces) < 300
+
+
+def test_slots_are_found_wherever_passages_end_and_with_any_number_of_clues(spark, monkeypatch):
+    rng, clues = random.Random(0), [f"key{letter}" for letter in "abcdefghijké"]
+    parts = [*FRAGMENTS, " to ", " to ", " " * 250, "x" * 250, "\u0301", f" {prose(0, 90)} "]
+    rows = [
+        (i, "".join(rng.choices([*parts, *(f" {x.title()} " for x in clues[: i % 13])], k=80)))
+        for i in range(200)
+    ]
+    forms = ["{} _", "{} to _", "to {} _", "to _ {}", "{} _ to", "_ to {}", "_ {} to"]
+    wanted = [(form.format(clue), clue) for clue in clues for form in forms]
+    texts = small_table(spark, rows, "content long, text string").repartition(3)
+    patterns = small_table(spark, wanted, "pattern string, clue string")
+    patterns = patterns.selectExpr("pattern", "xxhash64(clue) AS clue")
+    with Scratch(spark, "slots") as scratch:
+        found = bag(slots._filled_at_clues(texts, patterns, scratch))
+    monkeypatch.setattr(slots, "_PASSAGE", "(?s).+")
+    assert len(found) > 1000 and found == bag(slots._filled(texts, patterns))
+
+
 def test_a_pattern_is_judged_with_the_trusted_values_that_only_its_slot_shows(spark):
     texts = [f"login user{i}@example.org" for i in range(3)]
     texts += [f"{before}user{i}@example.org" for i in range(3, 30) for before in ("", "login-")]
