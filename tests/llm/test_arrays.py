@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapsewatch.llm.arrays import HashIndex, Words, numbered, pack, unpack
+from lapsewatch.llm.arrays import HashIndex, HashSet, Words, numbered, pack, places_among, unpack
 from lapsewatch.llm.tasks import groups, slices
 
 TEXTS = st.lists(st.text("ab \n\x00é", max_size=40).map(str.encode), min_size=1, max_size=6)
@@ -59,3 +59,18 @@ def test_an_index_finds_its_own_hashes_and_no_others(hashes, others):
     known, keys = sorted(set(hashes)), hashes + others
     found = HashIndex(np.array(known, np.uint64)).find(np.array(keys, np.uint64))
     assert found.tolist() == [known.index(key) if key in known else -1 for key in keys]
+
+
+def test_a_hash_set_has_its_hashes_even_where_they_share_a_slot():
+    keys = np.array([0, 1, 2, 2**62, 2**62 + 1, 2**63, 2**64 - 2, 2**64 - 1], np.uint64)
+    for members in ([], [0], [0, 2, 3], [1, 5, 6, 7]):
+        assert np.flatnonzero(HashSet(keys[members]).has(keys)).tolist() == members
+
+
+def test_all_places_of_wanted_values_are_found_among_repeated_ones():
+    rng = np.random.default_rng(0)
+    for size in range(1, 200):
+        ascending = np.sort(rng.integers(1, 30, size))
+        wanted = np.unique(rng.integers(0, 32, size % 25))
+        expected = np.flatnonzero(np.isin(ascending, wanted))
+        assert places_among(ascending, wanted).tolist() == expected.tolist()

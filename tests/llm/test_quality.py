@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import ngrams, quality, queries, vocabulary
+from lapsewatch.llm import kneser_ney, ngrams, quality, queries, vocabulary
 from lapsewatch.llm.arrays import Words, unpack
 from lapsewatch.llm.families import with_weights
 from lapsewatch.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, estimate_discounts
@@ -132,6 +132,23 @@ def test_scoring_passes_share_their_readings_of_the_corpus(spark, output_dir, mo
     assert len(readings) == 2
 
 
+def test_a_shard_answers_with_all_entries_of_a_beginning_and_builds_no_index(monkeypatch):
+    monkeypatch.setattr(kneser_ney, "HashIndex", None)
+    model = LanguageModel("unused", 3, 1, vocabulary.Vocabulary([], []), [1, 1])
+    hashes = np.array([3 << 32, 5 << 32, (5 << 32) + 9, 8 << 32, 2**64 - 1], np.uint64)
+    statistics = np.arange(15, dtype=np.float32).reshape(3, 5)
+    rows = {
+        "block": [None, 7],
+        "shard": [0, 0],
+        "hashes": [hashes.tobytes(), None],
+        "statistics": [ngrams.packed(statistics), None],
+        "wanted": [None, kneser_ney._packed_gaps(np.array([0, 5, 6, 2**32 - 1], np.uint32))],
+    }
+    (answer,) = model._answer([pa.record_batch(rows)])
+    assert answer["hashes"] == [kneser_ney._packed_gaps(hashes[[1, 2, 4]])]
+    assert answer["statistics"] == [ngrams.packed(statistics[:, [1, 2, 4]])]
+
+
 def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_too():
     hashes = np.array([2**64 - 1, 7, 2**63 + 1, 5, 2**63, 7, 0], np.uint64)
     order, in_order = ngrams.sorted_hashes(hashes)
