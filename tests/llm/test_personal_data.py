@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from lapsewatch.llm import queries, slots
@@ -137,6 +138,27 @@ def test_common_words_of_a_pattern_are_joined_only_next_to_its_rarest(spark, mon
     assert max(sizes) < 2 * len(texts)
 
 
+@pytest.mark.parametrize(("max_listed", "rows_per_text"), [(100, 3), (0, 50)])
+def test_searching_all_texts_makes_no_row_of_every_word(
+    spark, monkeypatch, max_listed, rows_per_text
+):
+    sizes, join = [], DataFrame.join
+
+    def measured(left, right, on=None, how=None):
+        if left.columns in (["content", "written", "clue"], ["content", "value"]):
+            sizes.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(DataFrame, "join", measured)
+    monkeypatch.setattr(slots, "_MAX_LISTED", max_listed, raising=False)
+    texts = [f"Écris to user{i}@example.org" for i in range(30)]
+    texts += ["ÉCRIS TO jane.doe", "Ask jane.doe or jane.doe", None]
+    texts += [f"{prose(i, 40)} " * 20 for i in range(100)]
+    spans = find_spans(documents(spark, enumerate(texts))).where("kind = 'identifier'")
+    assert bag(spans.select("value")) == {("jane.doe",): 3}
+    assert 0 < max(sizes) < rows_per_text * len(texts)
+
+
 def test_only_the_passages_around_a_clue_are_cut_into_pieces(spark):
     text = f"{prose(1, 10_000)} login jane.doe {prose(2, 10_000)}"
     texts = small_table(spark, [(1, text, "login")], "content long, text string, telltale string")
