@@ -1,5 +1,7 @@
 """The helpers that tasks use on batches of texts."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm.arrays import HashIndex, HashSet, Words, numbered, pack, places_among, unpack
-from lapsewatch.llm.tasks import groups, slices
+from lapsewatch.llm.tasks import groups, map_batches, slices
 
 TEXTS = st.lists(st.text("ab \n\x00é", max_size=40).map(str.encode), min_size=1, max_size=6)
 HASHES = st.lists(st.integers(0, 9) | st.integers(2**64 - 3, 2**64 - 1) | st.integers(0, 2**64 - 1))
@@ -53,6 +55,14 @@ def test_hashes_are_numbered_in_order_of_appearance_even_in_one_slot(hashes):
     assert numbers.tolist() == list(map(distinct.index, hashes))
 
 
+def test_hashes_are_numbered_alike_where_they_outnumber_the_slots():
+    rng = np.random.default_rng(0)
+    hashes = rng.choice(rng.integers(0, 2**64, 900_000, np.uint64), 1_000_000)
+    firsts, numbers = numbered(hashes)
+    assert np.array_equal(firsts, np.sort(np.unique(hashes, return_index=True)[1]))
+    assert np.array_equal(hashes[firsts][numbers], hashes)
+
+
 @settings(deadline=None, database=None)
 @given(HASHES, HASHES)
 def test_an_index_finds_its_own_hashes_and_no_others(hashes, others):
@@ -61,6 +71,17 @@ def test_an_index_finds_its_own_hashes_and_no_others(hashes, others):
     assert found.tolist() == [known.index(key) if key in known else -1 for key in keys]
 
 
+def test_later_tasks_of_a_worker_do_not_search_its_libraries_for_garbage(spark):
+    def counted(batches):
+        for _ in batches:
+            yield {"searched": [len(gc.get_objects())], "spared": [gc.get_freeze_count()]}
+
+    tasks = 20 * spark.sparkContext.defaultParallelism
+    rows = spark.range(tasks, numPartitions=tasks)
+    found = map_batches(rows, counted, "searched long, spared long").collect()
+    assert any(row.spared > 10 * row.searched for row in found)
+
+
 def test_a_hash_set_has_its_hashes_even_where_they_share_a_slot():
     keys = np.array([0, 1, 2, 2**62, 2**62 + 1, 2**63, 2**64 - 2, 2**64 - 1], np.uint64)
     for members in ([], [0], [0, 2, 3], [1, 5, 6, 7]):

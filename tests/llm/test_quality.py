@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from pathlib import Path
 from string import ascii_lowercase
 from urllib.parse import urlparse
@@ -132,6 +134,27 @@ def test_scoring_passes_share_their_readings_of_the_corpus(spark, output_dir, mo
     assert len(readings) == 2
 
 
+def test_both_views_are_counted_in_one_reading_of_the_corpus(spark, output_dir, monkeypatch):
+    readings, map_batches = [], ngrams.map_batches
+
+    def recorded(rows, *arguments, **options):
+        readings.append("text" in rows.columns)
+        return map_batches(rows, *arguments, **options)
+
+    monkeypatch.setattr(ngrams, "map_batches", recorded)
+    train_model(documents(spark, enumerate(prose(i, 100) for i in range(20))), output_dir)
+    assert sum(readings) == 1
+
+
+def test_a_shape_has_the_traits_of_its_whole_word_and_of_no_neighbour():
+    rng, parts = random.Random(0), [*"aA1.# \né", "a" * 7, "a" * 15, "1" * 40]
+    for _ in range(500):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(8))).encode() for _ in range(4)]
+        words = [word.translate(vocabulary._TRAITS) for text in texts for word in text.split()]
+        expected = [min(reduce(or_, traits), vocabulary._WITH_SYMBOLS) for traits in words]
+        assert vocabulary._shapes(Words.split(*unpack(pa.array(texts)))).tolist() == expected
+
+
 def test_a_shard_answers_with_all_entries_of_a_beginning_and_builds_no_index(monkeypatch):
     monkeypatch.setattr(kneser_ney, "HashIndex", None)
     model = LanguageModel("unused", 3, 1, vocabulary.Vocabulary([], []), [1, 1])
